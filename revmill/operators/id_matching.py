@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmill.functions.id_lists import entries, mentioned_ids
-from revmill.operators.joins import lookup
+from revmill.operators.joins import lookup, with_children
 from revmill.settings import IdMatch
 
 
@@ -40,9 +40,7 @@ def id_list_join(
 ) -> DataFrame:
     """Each entity with every event whose list names it; an entity without any stays, once."""
     links = _links(entities, events, id_list, key, match)
-    named = lookup(lookup(events, links, id_list, "inner"), entities, key, "inner")
-    unnamed = entities.join(links.select(key).distinct(), key, "left_anti")
-    return unnamed.unionByName(named, allowMissingColumns=True)
+    return with_children(entities, lookup(events, links, id_list, "inner"), key)
 
 
 def id_list_semi_join(

@@ -32,6 +32,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+    """A left join from unique parents to their children.
+
+    Spark cannot split the right side of a left join, so a parent with very many children would
+    be one task. The children look up their parent instead, and childless parents are added.
+    """
+    childless = parents.join(children.select(on).distinct(), on, "left_anti")
+    return childless.unionByName(lookup(children, parents, on, "inner"), allowMissingColumns=True)
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: str, name: str) -> DataFrame:
     """Add a boolean column: whether ``table`` has the row's key. Rows are never multiplied."""
     keys = table.select(on).distinct().withColumn(name, F.lit(True))

@@ -68,7 +68,7 @@ def select_active(leads: DataFrame, rules: ScoringRules) -> DataFrame:
         full_name().alias("full_name"),
         "date_entered",
         "lead_source",
-        replace_placeholders("country", ["0", ""], words.NONE).alias("country"),
+        replace_placeholders("country", words.UNKNOWN_COUNTRIES, words.NONE).alias("country"),
         "assign_to",
         "status",
         F.col("leadlifetime").alias("lifetime_days"),

@@ -12,6 +12,7 @@ from revmill.settings import ScoringRules, WorkCalendar
 from revmill.sources.jdbc import Database
 from revmill.sources.lake import publish, read_table, read_tables
 
+SCORING_SOURCES = ("leads", "customers", "interactions")
 MATCHED_COLUMNS = (
     "customer_ids",
     "interaction",
@@ -29,7 +30,7 @@ MATCHED_COLUMNS = (
 
 def lead_scores(spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
     """Score the handling of each of this month's leads from 1 to 10, as view ``lead_scores``."""
-    tables = read_tables(spark, source, "leads", "customers", "interactions")
+    tables = read_tables(spark, source, *SCORING_SOURCES)
     return publish(grading.score_leads(*tables, rules), "lead_scores")
 
 
@@ -37,19 +38,15 @@ def lead_scores_one_per_lead(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """The score report with only each lead's longest chain, so that totals count it once."""
-    tables = read_tables(spark, source, "leads", "customers", "interactions")
+    tables = read_tables(spark, source, *SCORING_SOURCES)
     return grading.score_leads(*tables, replace(rules, one_row_per_lead=True))
 
 
 def load_lead_scores(
-    spark: SparkSession,
-    source: str,
-    warehouse: Database,
-    table: str = "lead_scores",
-    rules: ScoringRules = ScoringRules(),
+    spark: SparkSession, warehouse: Database, table: str = "lead_scores"
 ) -> DataFrame:
-    """Replace the rows of a relational table by the score report, and return that table."""
-    warehouse.replace_rows(table, lead_scores(spark, source, rules))
+    """Replace a relational table's rows by the published view ``lead_scores``, and read it back."""
+    warehouse.replace_rows(table, spark.table("lead_scores"))
     return warehouse.read_table(table)
 
 
@@ -120,7 +117,7 @@ def lead_overview(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Headline figures of the month: leads, sales, returning leads and the mean score."""
-    tables = read_tables(spark, source, "leads", "customers", "interactions")
+    tables = read_tables(spark, source, *SCORING_SOURCES)
     return dashboard.overview(grading.score_leads(*tables, rules))
 
 

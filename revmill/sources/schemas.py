@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
-JSON = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
@@ -117,21 +116,21 @@ SCHEMAS = {
         updated_at=TEXT,
         start_date=DATE,
         end_date=DATE,
-        category=JSON,
-        creator=JSON,
-        manager=JSON,
-        assigned=JSON,
+        category=TEXT,
+        creator=TEXT,
+        manager=TEXT,
+        assigned=TEXT,
     ),
     "tasks": _table(
         id=BIGINT,
         ticket=TEXT,
         title=TEXT,
         description=TEXT,
-        project=JSON,
-        task_list=JSON,
-        stage=JSON,
-        creator=JSON,
-        assigned=JSON,
+        project=TEXT,
+        task_list=TEXT,
+        stage=TEXT,
+        creator=TEXT,
+        assigned=TEXT,
         comment_count=INT,
         percent_progress=INT,
         parent_id=BIGINT,
@@ -150,6 +149,12 @@ SCHEMAS = {
     "categories": _table(id=BIGINT, category_name=TEXT),
 }
 
+# The text columns that hold JSON, and that are nested values in landed API files.
+JSON_COLUMNS = {
+    "projects": ("category", "creator", "manager", "assigned"),
+    "tasks": ("project", "task_list", "stage", "creator", "assigned"),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
+    rows: DataFrame, label: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, plus aggregates of the rows that are taken while they are written."""
     seen = Observation()

@@ -5,11 +5,12 @@ PRIVATE_PRODUCT = "product_a"
 CLOUD_PRODUCT = "product_b"
 SIM_PRODUCT = "product_c"
 
-# Lead statuses, owners and sources with a meaning of their own.
+# Lead statuses, owners, sources and countries with a meaning of their own.
 NEW = "New"
 CONVERTED = "Converted"
 UNASSIGNED = "unassigned"
 SELF_SERVICE_SOURCE = "Internet Site"
+UNKNOWN_COUNTRIES = ("0", "")
 
 # What marks a lead as a test record.
 TEST_LEAD_ID = "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx"
