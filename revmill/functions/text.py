@@ -52,5 +52,5 @@ def strip_markup(html: ColumnLike, replacement: str = "") -> Column:
 
 def phone_key(phone: ColumnLike) -> Column:
     """The last ten digits of a phone number in any format; null if it has fewer."""
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
-    return F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS)))
+    last_digits = F.right(F.regexp_replace(phone, "[^0-9]+", ""), F.lit(PHONE_DIGITS))
+    return F.when(F.length(last_digits) == PHONE_DIGITS, last_digits)

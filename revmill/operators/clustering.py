@@ -9,33 +9,40 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.functions.values import recode
+from revmill.functions.values import ColumnLike, recode
+from revmill.sources.scratch import materialize_measured
 
 CELLS_PER_CLUSTER = 5
 
 
 def cluster_vectors(
-    rows: DataFrame, vector: str, weight: str, clusters: int, name: str, seed: int = 0
+    rows: DataFrame, vector: str, weight: ColumnLike, clusters: int, name: str, seed: int = 0
 ) -> DataFrame:
     """Add a column that numbers each row's cluster from 0, the heaviest first.
 
-    Spark fits several times more cells than there are to be clusters, and the few centres are then
-    merged by Ward's rule. That is cheaper than restarting from many seeds. ``rows`` is read more
-    than once and must not be empty.
+    Spark fits several times more cells than there are to be clusters, on the weighted distinct
+    vectors, and the few centres are then merged by Ward's rule. That is cheaper than restarting
+    from many seeds.
     """
+    distinct = rows.groupBy(vector).agg(F.sum(weight).alias("weight"))
+    points, seen = materialize_measured(distinct, "points", points=F.count("*"))
+    if seen["points"] < 2:
+        return rows.withColumn(name, F.lit(0))
+    cells = min(clusters * CELLS_PER_CLUSTER, seen["points"])
     model = KMeans(
         featuresCol=vector,
-        weightCol=weight,
+        weightCol="weight",
         predictionCol=name,
-        k=clusters * CELLS_PER_CLUSTER,
+        k=cells,
+        # Only drawing without replacement is sure to make every point a centre.
+        initMode="random" if cells == seen["points"] else "k-means||",
         maxIter=10,
         seed=seed,
-    ).fit(rows)
-    cells = model.transform(rows)
-    weights = dict(cells.groupBy(name).sum(weight).collect())
+    ).fit(points)
+    weights = dict(model.transform(points).groupBy(name).sum("weight").collect())
     groups = _merge_cells(np.array(model.clusterCenters()), weights, clusters)
     numbers = {cell: number for number, group in enumerate(groups) for cell in group}
-    return cells.withColumn(name, recode(name, numbers))
+    return model.transform(rows).withColumn(name, recode(name, numbers))
 
 
 def _merge_cells(centres: np.ndarray, weights: dict[int, float], clusters: int) -> list[list[int]]:

@@ -1,9 +1,9 @@
 """Window functions for groups that may be too large for one task.
 
-A window sends each group to a single task. ``scan_groups`` instead cuts the rows, sorted by key
-and order, into slices of about equal size, so a frequent key spans many slices. Windows run
-within a slice, and what a group needs to know from its other slices (a count, a sum, one
-neighbouring value) is carried over from a summary with at most two rows per slice.
+A window sends each group to a single task. ``scan_groups`` first looks for crowded groups and
+cuts their rows, sorted by key and order, into slices of about equal size. Windows then run within
+a slice, and what a group needs to know from its other slices (a count, a sum, one neighbouring
+value) is carried over from a small summary. All other groups get a plain window.
 
 Groups that the calendar bounds, such as one row per month, need none of this.
 """
@@ -18,9 +18,17 @@ from pyspark.sql import functions as F
 
 from revmill.functions.values import ColumnLike, column, or_zero
 from revmill.operators.joins import lookup
-from revmill.sources.scratch import materialize
+from revmill.sources.scratch import materialize, materialize_measured
 
 SLICE = "_slice"
+UNSLICED = -1
+
+# A group is crowded if it has more rows than this setting allows and also more than one part in
+# MOST_CROWDED_GROUPS of all rows, which bounds how many such groups there can be.
+GROUP_ROWS_SETTING = "spark.revmill.unsplitGroupRows"
+DEFAULT_GROUP_ROWS = 10_000
+MOST_CROWDED_GROUPS = 10_000
+PROBE_ROWS = 30 * MOST_CROWDED_GROUPS
 
 
 @dataclass(frozen=True)
@@ -29,7 +37,7 @@ class Scan:
 
     ``summary`` aggregates a group's rows in one slice, given their sort key. ``carry`` turns the
     summaries, in a window over the group's slices, into what one slice needs. ``result`` combines
-    a window inside the slice with that value, which is null for a group in a single slice.
+    a window inside the slice with that value, which is null for a group that is not sliced.
     """
 
     summary: Callable[[Column], Column]
@@ -109,30 +117,49 @@ def scan_groups(
     """Add one column per scan, computed over each group in ascending order with nulls first.
 
     Null keys form a group, and without keys the whole table is one. To descend, negate a value;
-    to put nulls last, sort by ``isNull()`` first. The slices are written to shared storage at
-    once: their borders come from a sample and must not move when work is repeated.
+    to put nulls last, sort by ``isNull()`` first. The input is computed at once, into shared
+    storage, because it has to be measured before the rest can be planned.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    carried = {name: F.lit(None) for name in scans}
-    if len(sliced.inputFiles()) > 1:
+    unsliced = rows.withColumn(SLICE, F.lit(UNSLICED))
+    stored, seen = materialize_measured(unsliced, "groups", rows=F.count("*"))
+    partition = list(keys) or [SLICE]
+    group = F.xxhash64(*partition)
+    carried = dict.fromkeys(scans, F.lit(None))
+    if crowded := _crowded_groups(stored, group, seen["rows"]):
+        is_crowded = group.isin(crowded)
+        sliced = _slice(stored.where(is_crowded), keys, order)
+        partition = [SLICE, *keys]
         carries = F.broadcast(_carries(sliced, keys, order, scans))
-        sliced = lookup(sliced, carries, [SLICE, *keys], nulls_match=True)
+        stored = stored.where(~is_crowded).unionByName(
+            lookup(sliced, carries, partition, nulls_match=True), allowMissingColumns=True
+        )
         carried = {name: F.col(_carry_name(name)) for name in scans}
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    results = {name: scan.result(in_slice, carried[name]) for name, scan in scans.items()}
-    return sliced.withColumns(results).drop(SLICE, *map(_carry_name, scans))
+    window = Window.partitionBy(*partition).orderBy(*order)
+    results = {name: scan.result(window, carried[name]) for name, scan in scans.items()}
+    return stored.withColumns(results).drop(SLICE, *map(_carry_name, scans))
+
+
+def _crowded_groups(rows: DataFrame, group: Column, total: int) -> list[int]:
+    """Hashes of the crowded groups, judged from a probe. A wrong guess costs only time."""
+    allowed = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    if total <= allowed:
+        return []
+    fraction = min(PROBE_ROWS / total, 1.0)
+    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
+    crowded = sizes.where(F.col("count") > fraction * max(allowed, total / MOST_CROWDED_GROUPS))
+    return [row["group"] for row in crowded.collect()]
+
+
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Slices are stored because their borders would move if Spark had to draw them again."""
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    """At most two rows per slice: only its first and last group can continue in another."""
-    if keys:
-        group = F.struct(*keys)
-        borders = sliced.groupBy(SLICE).agg(F.min(group).alias("_low"), F.max(group).alias("_high"))
-        at_border = (group == F.col("_low")) | (group == F.col("_high"))
-        sliced = sliced.join(F.broadcast(borders), SLICE).where(at_border)
+    """Slices are ranges, so this has fewer rows than there are slices and crowded groups together."""
     sort_key = F.struct(*order)
     by_carry = {_carry_name(name): scan for name, scan in scans.items()}
     summaries = sliced.groupBy(SLICE, *keys).agg(

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmill.functions.aggregates import conditional_counts
 from revmill.operators.joins import lookup
 from revmill.operators.ordered import running_sum, scan_groups
 
@@ -53,16 +54,55 @@ def count_in_intervals(
     """Add to each interval, per condition, how many of its key's events lie in ``[start, end)``.
 
     A null end is open; a null start or key counts nothing. Equal interval rows are returned once.
+    """
+    outlined = lookup(events, interval_outlines(intervals, key, start, end), key, "inner")
+    stretches = outlined.groupBy(key, stretch_start(time).alias(time))
+    counts = stretches.agg(*conditional_counts(conditions))
+    return sum_in_intervals(intervals, counts, key, start, end, time, list(conditions))
+
+
+def interval_outlines(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per key, the outermost starts and ends of its intervals, for ``stretch_start``."""
+    return intervals.groupBy(key).agg(
+        F.min(start).alias("first_start"),
+        F.max(start).alias("last_start"),
+        F.min(end).alias("first_end"),
+        F.greatest(F.max(start), F.max(end)).alias("last_border"),
+    )
+
+
+def stretch_start(time: str) -> Column:
+    """A time that lies in the same intervals as the event's own; null before the first of them.
+
+    Needs the key's ``interval_outlines`` on the row. Events that no border separates mostly get
+    the same time, so they can be aggregated before anything is sorted: a key with one interval
+    has two stretches however many events it has.
+    """
+    at = F.col(time)
+    inside_all = (at >= F.col("last_start")) & (at < F.col("first_end"))
+    return (
+        F.when(at >= F.col("last_border"), F.col("last_border"))
+        .when(inside_all, F.col("last_start"))
+        .when(at >= F.col("first_start"), at)
+    )
+
+
+def sum_in_intervals(
+    intervals: DataFrame,
+    events: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    time: str,
+    measures: Sequence[str],
+) -> DataFrame:
+    """Add to each distinct interval the sums of its key's events in ``[start, end)``.
 
     Joining would pair every event of a busy key with every one of its intervals. Instead events
-    and interval borders go on one timeline, and a count is the running count at the end of the
+    and interval borders go on one timeline, and a sum is the running sum at the end of the
     interval minus that at its start.
     """
-    ticks = events.where(F.isnotnull(key) & F.isnotnull(time)).select(
-        key,
-        F.col(time).alias("_at"),
-        *[condition.cast("int").alias(name) for name, condition in conditions.items()],
-    )
+    timed = events.where(F.isnotnull(key) & F.isnotnull(time))
     is_empty = F.isnull(start) | (F.col(end) < F.col(start))
     closes = F.when(is_empty, F.col(start)).otherwise(F.col(end))
     both_ends = F.array(
@@ -70,15 +110,18 @@ def count_in_intervals(
         F.struct(closes.alias("_at"), F.lit(1).alias("_sign")),
     )
     borders = intervals.distinct().select(key, F.struct("*").alias("_row"), F.inline(both_ends))
+    ticks = timed.select(key, F.col(time).alias("_at"), *measures)
+    # Borders come before events at the same time; the hash lets a run of equal borders be split.
+    order = [F.isnull("_at"), "_at", F.isnull("_sign"), F.xxhash64("_row")]
     timeline = scan_groups(
         ticks.unionByName(borders, allowMissingColumns=True),
         [key],
-        [F.isnull("_at"), "_at", F.isnull("_sign")],
-        **{name: running_sum(name) for name in conditions},
+        order,
+        **{name: running_sum(name) for name in measures},
     )
     return (
         timeline.where(F.isnotnull("_sign"))
-        .groupBy("_row")
-        .agg(*[F.sum(F.col(name) * F.col("_sign")).alias(name) for name in conditions])
-        .select("_row.*", *conditions)
+        .groupBy(key, "_row")
+        .agg(*[F.sum(F.col(name) * F.col("_sign")).alias(name) for name in measures])
+        .select("_row.*", *measures)
     )

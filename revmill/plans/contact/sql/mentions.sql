@@ -1,5 +1,2 @@
--- One row per interaction row and distinct id that it mentions.
-SELECT *
-FROM (SELECT *, unnest(list_distinct([trim(piece, ' ') FOR piece IN string_split(customer_ids, ',')])) AS leadid
-      FROM interactions)
-WHERE leadid <> ''
+-- uses: list_entries
+SELECT * FROM list_entries WHERE leadid <> ''

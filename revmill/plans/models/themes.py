@@ -67,8 +67,8 @@ def _assign_themes(tasks: DataFrame, themes: int) -> DataFrame:
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="vector"),
     ]
-    vectors = Pipeline(stages=stages).fit(tasks).transform(tasks).withColumn("one", F.lit(1))
-    clustered = cluster_vectors(vectors, "vector", "one", themes, "theme")
+    vectors = Pipeline(stages=stages).fit(tasks).transform(tasks)
+    clustered = cluster_vectors(vectors, "vector", F.lit(1), themes, "theme")
     return materialize(clustered.select(*tasks.columns, "theme"), "task-themes")
 
 

@@ -1,3 +1,3 @@
--- uses: mentions
+-- uses: list_entries
 SELECT leadid, product, interaction_id, interaction, interaction_at
-FROM leads LEFT JOIN mentions USING (leadid)
+FROM leads LEFT JOIN list_entries USING (leadid)

@@ -10,20 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmill import vocabulary as words
+from revmill.functions.aggregates import conditional_counts
 from revmill.functions.dates import wall_clock
 from revmill.functions.id_lists import entries, other_ids, pieces
 from revmill.functions.values import yes_no
 from revmill.functions.working_time import working_hours
+from revmill.operators import temporal
 from revmill.operators.id_matching import match_lists
 from revmill.operators.joins import lookup
 from revmill.operators.ranking import top_per_key
-from revmill.operators.temporal import count_in_intervals, earliest_events
 from revmill.plans.scoring import inputs
 from revmill.settings import ScoringRules
 from revmill.sources.scratch import materialize
 
 CHAIN_KEY = ("leadid", "is_returning", "previous_lead_ids")
 CHAIN_COLUMNS = (*CHAIN_KEY, "previous_status", "next_entered_at")
+# The key, start and end of the time in which interactions count for a lead.
+LEAD_SPAN = ("leadid", "date_entered", "next_entered_at")
 
 
 def counters() -> dict[str, Column]:
@@ -41,48 +44,50 @@ def link_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -
     """One row per active lead and distinct id list of the month's interactions that holds it.
 
     ``is_mentioned`` says that the list's interactions count for the lead, and ``is_member`` that
-    it is in the list's chain, for which it must equal an untrimmed piece. Windows over a list
-    are no larger than that one list.
+    it is in the list's chain, for which it must equal an untrimmed piece. Members also get their
+    neighbours in that chain. A window over a list is no larger than that one list.
     """
-    tagged = inputs.product_interactions(interactions, rules.product)
-    lists = tagged.select("customer_ids").distinct()
-    recent = inputs.recent_leads(leads, rules).select(
-        "leadid", "date_entered", "status", inputs.is_real_lead().alias("is_active")
+    is_of_month = F.col("is_mentioned") & (F.col("date_entered") < wall_clock(rules.next_month_start))
+    is_member = F.array_contains(pieces("customer_ids"), F.col("leadid"))
+    chain = Window.partitionBy("customer_ids", "is_member").orderBy("date_entered", "leadid")
+    links = (
+        _leads_in_lists(leads, interactions, rules)
+        .withColumn("is_matched", F.bool_or(is_of_month).over(Window.partitionBy("customer_ids")))
+        .where("is_matched AND is_active")
+        .withColumn("is_member", is_member)
+        .withColumn("previous_status", F.lag("status").over(chain))
+        .withColumn("next_entered_at", F.when(F.col("is_member"), F.lead("date_entered").over(chain)))
     )
-    if rules.id_match == "substring":
-        links = match_lists(lists, recent, "customer_ids", "leadid", "substring")
-        is_mentioned = F.lit(True)
-    else:
-        spellings = F.array_union(entries("customer_ids"), pieces("customer_ids"))
-        links = lookup(lists.withColumn("leadid", F.explode(spellings)), recent, "leadid", "inner")
-        is_mentioned = F.array_contains(entries("customer_ids"), F.col("leadid"))
-    is_of_month = is_mentioned & (F.col("date_entered") < wall_clock(rules.next_month_start))
-    flags = {
-        "is_mentioned": is_mentioned,
-        "is_member": F.array_contains(pieces("customer_ids"), F.col("leadid")),
-        "is_matched": F.bool_or(is_of_month).over(Window.partitionBy("customer_ids")),
-    }
-    return links.withColumns(flags).where("is_matched AND is_active").drop("is_matched", "is_active")
+    return materialize(links.drop("is_matched", "is_active", "status"), "lead-links")
 
 
 def lead_contacts(links: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """One row per active lead and interaction that mentions it at or after its entry."""
+    """The counters and earliest time of each active lead's interactions from its entry on.
+
+    There is a row per lead, type of interaction and ``stretch`` of time that none of its chains
+    divides. This is the only step that sees every interaction, and it aggregates them in place.
+    """
     events = (
         inputs.normalize_interactions(inputs.product_interactions(interactions, rules.product))
         .where(F.col("interaction_at") >= wall_clock(rules.month_start))
         .select("customer_ids", "interaction_at", "interaction", "status")
     )
-    mentions = links.where("is_mentioned").select("customer_ids", "leadid", "date_entered")
+    mentions = lookup(
+        links.where("is_mentioned").select("customer_ids", "leadid"),
+        temporal.interval_outlines(links, *LEAD_SPAN),
+        "leadid",
+    )
     return (
         lookup(events, mentions, "customer_ids", "inner")
-        .where("interaction_at >= date_entered")
-        .select("leadid", "interaction_at", "interaction", "status")
+        .where("interaction_at >= first_start")
+        .groupBy("leadid", "interaction", temporal.stretch_start("interaction_at").alias("stretch"))
+        .agg(F.min("interaction_at").alias("interaction_at"), *conditional_counts(counters()))
     )
 
 
 def with_first_touch(active: DataFrame, contacts: DataFrame, rules: ScoringRules) -> DataFrame:
     """Add the time and channel of each lead's first contact and the working hours until it."""
-    first = earliest_events(contacts, ["leadid"], "interaction_at", ["interaction"])
+    first = temporal.earliest_events(contacts, ["leadid"], "interaction_at", ["interaction"])
     hours = working_hours(
         "date_entered", "interaction_at", rules.calendar, clamp=rules.clamp_early_responses
     )
@@ -101,41 +106,42 @@ def chain_leads(active: DataFrame, links: DataFrame, rules: ScoringRules) -> Dat
     Every distinct list is a chain of its own, so a lead has a row for each distinct outcome. With
     ``one_row_per_lead`` only its longest list counts. A lead in no list has a single row.
     """
-    in_entry_order = Window.partitionBy("customer_ids").orderBy("date_entered", "leadid")
-    length = F.size(pieces("customer_ids"))
-    members = links.where("is_member").withColumns(
-        {
-            "is_returning": yes_no(length > 1),
-            "previous_lead_ids": other_ids("customer_ids", "leadid"),
-            "previous_status": F.lag("status").over(in_entry_order),
-            "next_entered_at": F.lead("date_entered").over(in_entry_order),
-        }
-    )
-    if rules.one_row_per_lead:
-        members = top_per_key(members, ["leadid"], [length.desc(), "customer_ids"])
-    unchained = active.join(
-        links.where("is_member").select("leadid").distinct(), "leadid", "left_anti"
-    ).select(
+    members = links.where("is_member")
+    unchained = active.join(members.select("leadid").distinct(), "leadid", "left_anti").select(
         "leadid",
         "date_entered",
         F.lit("N").alias("is_returning"),
         F.lit(words.NONE).alias("previous_lead_ids"),
     )
-    chained = members.select(*CHAIN_COLUMNS, "date_entered")
+    length = F.size(pieces("customer_ids"))
+    if rules.one_row_per_lead:
+        members = top_per_key(members, ["leadid"], [length.desc(), "customer_ids"])
+    chained = members.withColumns(
+        {"is_returning": yes_no(length > 1), "previous_lead_ids": other_ids("customer_ids", "leadid")}
+    ).select(*CHAIN_COLUMNS, "date_entered")
     return chained.unionByName(unchained, allowMissingColumns=True).distinct()
 
 
-def with_counters(chains: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add the contact counters from a lead's entry until the next lead of its chain."""
-    return count_in_intervals(
-        chains, contacts, "leadid", "date_entered", "next_entered_at", "interaction_at", counters()
+def lead_handling(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Each active lead and chain with its first touch, and its counters until the next lead."""
+    active = inputs.select_active(leads, rules)
+    links = link_lists(leads, interactions, rules)
+    contacts = materialize(lead_contacts(links, interactions, rules), "lead-contacts")
+    counted = temporal.sum_in_intervals(
+        chain_leads(active, links, rules), contacts, *LEAD_SPAN, "stretch", list(counters())
     )
+    return lookup(counted.drop("date_entered"), with_first_touch(active, contacts, rules), "leadid")
 
 
-def lead_handling(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """Each active lead and chain with its first touch and counters: all that grading needs."""
-    active = inputs.select_active(leads, rules)
-    links = materialize(link_lists(leads, interactions, rules), "lead-links")
-    contacts = lead_contacts(links, interactions, rules)
-    counted = with_counters(chain_leads(active, links, rules), contacts).drop("date_entered")
-    return lookup(counted, with_first_touch(active, contacts, rules), "leadid", "inner")
+def _leads_in_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Recent leads, test records included, with each distinct list that mentions or holds them."""
+    lists = inputs.product_interactions(interactions, rules.product).select("customer_ids").distinct()
+    recent = inputs.recent_leads(leads, rules).select(
+        "leadid", "date_entered", "status", inputs.is_real_lead().alias("is_active")
+    )
+    if rules.id_match != "entry":
+        found = match_lists(lists, recent, "customer_ids", "leadid", rules.id_match)
+        return found.withColumn("is_mentioned", F.lit(True))
+    spellings = F.explode(F.array_union(entries("customer_ids"), pieces("customer_ids")))
+    found = lookup(lists.withColumn("leadid", spellings), recent, "leadid", "inner")
+    return found.withColumn("is_mentioned", F.array_contains(entries("customer_ids"), F.col("leadid")))

@@ -110,11 +110,15 @@ def totals_by_source(staged: DataFrame) -> DataFrame:
         .groupBy(*levels, F.when(has_customer(), F.col("customer_id")).alias("buyer"))
         .agg(F.count("*").alias("leads"), F.count_if(has_customer()).alias("sold_leads"))
     )
-    totals = per_buyer.rollup(*levels).agg(
+    # A rollup of nothing has no grand total, so it is given one row of zeros.
+    zeros = per_buyer.limit(0).agg(F.count("*").alias("leads"), F.count("*").alias("sold_leads"))
+    seeded = per_buyer.unionByName(zeros, allowMissingColumns=True)
+    totals = seeded.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("leads").alias("leads"),
         F.sum("sold_leads").alias("sold_leads"),
         F.count_distinct("buyer").alias("buyers"),
     )
     rate = ratio("sold_leads", "leads").alias("conversion_rate")
-    return totals.select("depth", *levels, "leads", "sold_leads", "buyers", rate)
+    occurring = totals.where("leads > 0 OR depth = 0")
+    return occurring.select("depth", *levels, "leads", "sold_leads", "buyers", rate)

@@ -19,8 +19,9 @@ from revmill.settings import StagingRules
 VALUE_COLUMNS = ("opportunity_sale", "opportunity_failed", "open_opportunity")
 SALES_COLUMNS = ("has_sale", "total_sales", "temp_sales", "sales_group", "group_category")
 COST_COLUMNS = {"USD": "cost_per_lead_usd", "ILS": "cost_per_lead_ils"}
+FIGURE_COLUMNS = (*COST_COLUMNS.values(), *VALUE_COLUMNS, *SALES_COLUMNS)
 LEADING_COLUMNS = ("product", "activity", "leadid")
-TRAILING_COLUMNS = (*COST_COLUMNS.values(), *VALUE_COLUMNS, *SALES_COLUMNS, "country")
+TRAILING_COLUMNS = (*FIGURE_COLUMNS, "country")
 
 
 def has_real_status() -> Column:
@@ -78,7 +79,7 @@ def with_value(
 ) -> DataFrame:
     """Add won, failed and open value. A private lead has won its account's estimated profit."""
     profits = customers.select("accountid", "estimated_profit")
-    valued = lookup(with_offered_value(leads, opportunities), profits, "accountid")
+    valued = with_offered_value(lookup(leads, profits, "accountid"), opportunities)
     times = F.lit(1) if rules.count_profit_once else F.coalesce("opportunities", F.lit(1))
     is_private = F.col("product") == words.PRIVATE_PRODUCT
     won = F.when(is_private, F.col("estimated_profit") * times).otherwise(F.col("opportunity_sale"))
@@ -134,8 +135,14 @@ def stage_leads(
     sales_ledger: DataFrame,
     rules: StagingRules,
 ) -> DataFrame:
-    """Recent leads with all their own columns, campaign cost, value and sales."""
-    valued = with_value(select_staged(leads, rules), opportunities, customers, rules)
-    staged = with_campaign_cost(with_sales(valued, customers, sales_ledger), campaign_costs)
+    """Recent leads with all their own columns, campaign cost, value and sales.
+
+    Only a lead's keys go through the joins with the child tables; its wide row is joined once.
+    """
+    recent = select_staged(leads, rules)
+    keys = recent.select("leadid", "product", "accountid", "customer_id", "campaignnum", "date_entered")
+    sold = with_sales(with_campaign_cost(keys, campaign_costs), customers, sales_ledger)
+    figures = with_value(sold, opportunities, customers, rules).select("leadid", *FIGURE_COLUMNS)
+    staged = recent.join(figures, "leadid")
     details = [name for name in leads.columns if name not in LEADING_COLUMNS + TRAILING_COLUMNS]
     return staged.select(*LEADING_COLUMNS, *details, *TRAILING_COLUMNS)

@@ -65,10 +65,11 @@ def merge_batch(table: StoredTable, batch: DataFrame, name: str | None = None) -
         return
     fetched = batch.withColumns({"first_loaded_at": F.col("loaded_at"), BUCKET: hash_bucket("id")})
     notes = {MERGED_BATCHES: [*merged, name]} if name else {}
-    table.merge(fetched, lambda stored, new: _newest(stored.unionByName(new)), **notes)
+    table.merge(fetched, lambda stored, new: newest_versions(stored.unionByName(new)), **notes)
 
 
-def _newest(versions: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each task's newest version, with the earliest ``first_loaded_at`` of any of them."""
     state = F.struct(versions.drop("id", "first_loaded_at").columns)
     tasks = versions.groupBy("id").agg(
         F.max_by(state, F.struct(*TASK_VERSION)).alias("state"),

@@ -18,6 +18,11 @@ def sql_definition(name: str) -> str:
     return with_dependencies(_statements()[name])
 
 
+def defined_names() -> set[str]:
+    """The names of all statements, including those that only others use."""
+    return set(_statements())
+
+
 def with_dependencies(statement: str) -> str:
     """The statement preceded by everything it uses, as common table expressions."""
     names = dict.fromkeys(_dependencies(statement))

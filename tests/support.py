@@ -12,9 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from revmill.operators.ordered import GROUP_ROWS_SETTING
+from revmill.session import build_session
 from revmill.sources import schemas
 
 PARSERS = {
@@ -24,6 +27,23 @@ PARSERS = {
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# Settings under which a handful of rows takes the paths meant for very large groups.
+SPLIT_EVERYTHING = {GROUP_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def start_test_session() -> SparkSession:
+    """A local session tuned for many short queries."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.maxMetadataStringLength": "2000",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("revmill-tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
 
 def data_folder(scale: str) -> str:
     """One of the generated data sets."""
@@ -42,6 +62,13 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of literal rows that needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def write_lake(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A lake with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -106,6 +133,11 @@ def assert_matches_sql(result: DataFrame, source: str, statement: str) -> int:
     return len(rows)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as Spark prints it; after ``collect`` it shows what adaptive execution chose."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
