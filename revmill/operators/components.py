@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         merged_into = _choose_leaders(edges, seed=len(merges))
         merges.append(merged_into)
-        edges, remaining = _store(resolve_roles(edges, merged_into, {"a": F.col("a"), "b": F.col("b")}))
+        edges, remaining = _store(
+            resolve_roles(edges, merged_into, {"a": F.col("a"), "b": F.col("b")})
+        )
     labels = merges.pop()
     for earlier in reversed(merges):
         followed = resolve_roles(earlier, labels, {"final": F.col("label")})
@@ -34,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _store(edges: DataFrame) -> tuple[DataFrame, int]:
-    undirected = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    undirected = edges.where("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
     stored, counts = materialize_measured(undirected.distinct(), "edges", edges=F.count("*"))
     return stored, counts["edges"]
 

@@ -60,7 +60,9 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     knows the totals of ``reach`` levels hands them to its ancestor ``reach`` levels up, which
     then knows twice as many.
     """
-    start = nodes.select("id", F.col("parent_id").alias("above"), F.lit(0).alias("height"), *measures)
+    start = nodes.select(
+        "id", F.col("parent_id").alias("above"), F.lit(0).alias("height"), *measures
+    )
     state, settled, reach = materialize(start, "subtrees"), [], 1
     at_top = F.isnull("above")
     while True:
@@ -80,7 +82,9 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _climb(climbing: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each node's path by the whole path of the node just above it."""
-    paths = known.select(F.col("id").alias("above"), F.struct(known.drop("id").columns).alias("path"))
+    paths = known.select(
+        F.col("id").alias("above"), F.struct(known.drop("id").columns).alias("path")
+    )
     return lookup(climbing, paths, "above").select(
         "id",
         F.coalesce("path.root_id", "root_id").alias("root_id"),

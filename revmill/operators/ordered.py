@@ -159,7 +159,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) ->
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    """Slices are ranges, so this has fewer rows than there are slices and crowded groups together."""
+    """Slices are ranges, so this has fewer rows than slices and crowded groups together."""
     sort_key = F.struct(*order)
     by_carry = {_carry_name(name): scan for name, scan in scans.items()}
     summaries = sliced.groupBy(SLICE, *keys).agg(

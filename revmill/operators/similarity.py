@@ -11,7 +11,7 @@ ANYWHERE = 0
 
 
 def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
-    """Every pair ``a < b`` of distinct texts that differ by one inserted, deleted or replaced letter.
+    """Every pair of texts ``a < b`` that differ by one inserted, deleted or replaced letter.
 
     Two texts differ by a replacement if deleting the same position makes them equal, and by an
     insertion if some deletion from one gives the other. Joining on hashes of those shortened

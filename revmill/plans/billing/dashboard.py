@@ -90,4 +90,6 @@ def _with_net_change(summary: DataFrame) -> DataFrame:
     net = (F.col("total_features_difference") - F.col("final_bill")).cast(TOTAL)
     names = summary.columns
     after = names.index("total_features_difference") + 1
-    return summary.select(*names[:after], net.alias("feature_diff_minus_final_bill"), *names[after:])
+    return summary.select(
+        *names[:after], net.alias("feature_diff_minus_final_bill"), *names[after:]
+    )

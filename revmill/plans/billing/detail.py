@@ -54,7 +54,9 @@ def recent_detail(monthly: DataFrame, rules: BillingRules) -> DataFrame:
     current, previous = F.col("current_month_total_features"), F.col("prev_month_total")
     step = current - previous
     change = F.when((current != 0) & (previous != 0), step).when(step.isNotNull(), 0)
-    owned = with_lost_revenue(monthly, rules).where(F.col("invoice_date") >= rules.first_owned_month)
+    owned = with_lost_revenue(monthly, rules).where(
+        F.col("invoice_date") >= rules.first_owned_month
+    )
     return owned.select(
         "invoice_date",
         *SUBSCRIPTION,

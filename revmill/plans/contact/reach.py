@@ -22,17 +22,19 @@ def rolling_reach(interactions: DataFrame) -> DataFrame:
     Theta sketches give the same estimate whatever the order and partitioning of the rows.
     """
     days = (
-        explode_mentions(interactions.where(F.isnotnull("interaction_at")), "customer_ids", "leadid")
+        explode_mentions(
+            interactions.where(F.isnotnull("interaction_at")), "customer_ids", "leadid"
+        )
         .groupBy("department", F.to_date("interaction_at").alias("contact_date"))
         .agg(F.theta_sketch_agg("leadid", SKETCH_SIZE_LOG2).alias("contacted"))
     )
     in_order = Window.partitionBy("department").orderBy(F.unix_date("contact_date"))
     merged = F.theta_union_agg("contacted", SKETCH_SIZE_LOG2)
-    reach = [
-        F.theta_sketch_estimate(merged.over(in_order.rangeBetween(1 - span, 0))).alias(f"reach_{span}d")
+    reach = {
+        f"reach_{span}d": F.theta_sketch_estimate(merged.over(in_order.rangeBetween(1 - span, 0)))
         for span in REACH_DAYS
-    ]
-    return days.select("department", "contact_date", *reach)
+    }
+    return days.withColumns(reach).drop("contacted")
 
 
 def heavy_leads(interactions: DataFrame, share: float) -> DataFrame:

@@ -55,7 +55,9 @@ def wait_percentiles(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     sources = leads.select(
         "leadid", "date_entered", fill_blank("lead_source", words.BLANK).alias("lead_source")
     )
-    reached = _with_first_contact(sources, interactions, ["leadid"]).where(F.isnotnull("interaction_at"))
+    reached = _with_first_contact(sources, interactions, ["leadid"]).where(
+        F.isnotnull("interaction_at")
+    )
     wait = elapsed("date_entered", "interaction_at", MINUTE)
     estimates = F.percentile_approx(wait, [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY)
     return reached.groupBy("lead_source").agg(

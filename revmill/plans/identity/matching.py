@@ -42,7 +42,7 @@ def cluster_leads(leads: DataFrame, interactions: DataFrame) -> DataFrame:
 
     A list links each of its leads to its smallest one, which connects them without forming pairs.
     """
-    lists = interactions.select("customer_ids").where(F.col("customer_ids").contains(",")).distinct()
+    lists = interactions.select("customer_ids").where("customer_ids LIKE '%,%'").distinct()
     known = leads.select("leadid").where("leadid <> ''")
     hub = F.min("leadid").over(Window.partitionBy("customer_ids"))
     links = match_lists(lists, known, "customer_ids", "leadid").select(
@@ -62,7 +62,10 @@ def cluster_leads(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     )
     one = F.lit(1).cast("bigint")
     alone = leads.join(components, F.col("leadid") == F.col("id"), "left_anti").select(
-        "leadid", F.col("leadid").alias("cluster_id"), one.alias("cluster_size"), one.alias("visit_number")
+        "leadid",
+        F.col("leadid").alias("cluster_id"),
+        one.alias("cluster_size"),
+        one.alias("visit_number"),
     )
     return alone.unionByName(clustered.drop("date_entered"))
 

@@ -14,7 +14,7 @@ def duplicate_leads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lead_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Overlapping id lists merged into whole contacts, to find returning leads that one list misses."""
+    """Overlapping id lists merged into whole contacts, which reveal more returning leads."""
     return matching.cluster_leads(*read_tables(spark, source, "leads", "interactions"))
 
 

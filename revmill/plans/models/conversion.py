@@ -25,7 +25,7 @@ KNOWN_AT_ENTRY = (
     "campaignnum",
     "marketing_campaign",
 )
-HASHED_FEATURES = 2**14
+HASHED_FEATURES = 2**12
 
 
 def predict_conversion(leads: DataFrame, holdout: Holdout, model_path: str) -> DataFrame:
@@ -42,13 +42,19 @@ def predict_conversion(leads: DataFrame, holdout: Holdout, model_path: str) -> D
         *[F.col(name).cast("string") for name in KNOWN_AT_ENTRY],
     )
     history = described.where(F.col("date_entered") < wall_clock(holdout.cutoff))
-    examples = with_prior(history.withColumn("label", F.col("converted").cast("double")), [0.0, 1.0])
+    examples = with_prior(
+        history.withColumn("label", F.col("converted").cast("double")), [0.0, 1.0]
+    )
     stages = [
         FeatureHasher(
-            inputCols=[*KNOWN_AT_ENTRY, "weekday"], outputCol="features", numFeatures=HASHED_FEATURES
+            inputCols=[*KNOWN_AT_ENTRY, "weekday"],
+            outputCol="features",
+            numFeatures=HASHED_FEATURES,
         ),
         LogisticRegression(regParam=0.6 / sqrt(examples.count()), elasticNetParam=1.0, maxIter=20),
     ]
     model = fit_and_reload(stages, examples, model_path)
-    scored = model.transform(described.where(in_period("date_entered", holdout.cutoff, holdout.end)))
+    scored = model.transform(
+        described.where(in_period("date_entered", holdout.cutoff, holdout.end))
+    )
     return scored.select("leadid", "converted", positive_probability().alias("probability"))

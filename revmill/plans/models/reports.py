@@ -32,7 +32,9 @@ def lead_conversion_model(
 ) -> DataFrame:
     """Predict at entry which leads will convert, so that agents call the best ones first."""
     run = _run_folder(spark, target, "lead_conversion_model")
-    scored = conversion.predict_conversion(read_table(spark, source, "leads"), holdout, f"{run}/model")
+    scored = conversion.predict_conversion(
+        read_table(spark, source, "leads"), holdout, f"{run}/model"
+    )
     _report(spark, run, ranking_quality(scored, "converted", "probability"))
     return scored
 
@@ -64,7 +66,9 @@ def revenue_forecast(
 ) -> DataFrame:
     """Forecast each feature's revenue for the next months, next to what was really billed."""
     forecasts = forecast.forecast_features(read_table(spark, source, "billing_lines"), holdout)
-    _report(spark, _run_folder(spark, target, "revenue_forecast"), forecast.forecast_quality(forecasts))
+    _report(
+        spark, _run_folder(spark, target, "revenue_forecast"), forecast.forecast_quality(forecasts)
+    )
     return forecasts.drop("last_revenue")
 
 
@@ -89,10 +93,14 @@ def feature_recommendations(
     """Suggest the features that each subscription is most likely to add."""
     lines, is_history = _lines(spark, source), F.col("billing_month") < holdout.cutoff
     held = segments.holdings(lines.where(is_history))
-    suggestions = segments.suggest_features(held, segments.segment_mixes(held, segment_count), count)
+    suggestions = segments.suggest_features(
+        held, segments.segment_mixes(held, segment_count), count
+    )
     quality = segments.suggestion_quality(suggestions, lines.where(~is_history))
     _report(spark, _run_folder(spark, target, "feature_recommendations"), quality)
-    listed = suggestions.select("domain_name", F.posexplode("suggested").alias("place", "feature_name"))
+    listed = suggestions.select(
+        "domain_name", F.posexplode("suggested").alias("place", "feature_name")
+    )
     return listed.withColumn("place", F.col("place") + 1)
 
 

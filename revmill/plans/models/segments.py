@@ -25,12 +25,16 @@ def segment_mixes(held: DataFrame, segments: int) -> DataFrame:
     far fewer rows.
     """
     mixes, seen = materialize_measured(
-        held.groupBy("features").agg(F.count("*").alias("subscriptions")), "mixes", rows=F.count("*")
+        held.groupBy("features").agg(F.count("*").alias("subscriptions")),
+        "mixes",
+        rows=F.count("*"),
     )
     if not seen["rows"]:
         return mixes.withColumn("segment", F.lit(0))
     encoder = CountVectorizer(inputCol="features", outputCol="vector", binary=True).fit(mixes)
-    clustered = cluster_vectors(encoder.transform(mixes), "vector", "subscriptions", segments, "segment")
+    clustered = cluster_vectors(
+        encoder.transform(mixes), "vector", "subscriptions", segments, "segment"
+    )
     return clustered.drop("vector")
 
 
@@ -54,7 +58,9 @@ def suggest_features(held: DataFrame, mixes: DataFrame, count: int) -> DataFrame
     Lists are worked out once per distinct set of features.
     """
     overall = _holders(mixes).agg(_most_held_first()).scalar()
-    by_segment = _holders(mixes, "segment").groupBy("segment").agg(_most_held_first().alias("usual"))
+    by_segment = _holders(mixes, "segment").groupBy("segment").agg(
+        _most_held_first().alias("usual")
+    )
     lists = lookup(mixes, by_segment, "segment").withColumn("overall", overall)
     return lookup(
         held,

@@ -42,7 +42,9 @@ def discover_themes(current: DataFrame, themes: int, terms: int) -> DataFrame:
     tasks, overall = materialize_measured(
         task_words(current), "task-words", tasks=F.count("*"), minutes=F.sum("estimate_minutes")
     )
-    themed = _assign_themes(tasks, themes) if overall["tasks"] else tasks.withColumn("theme", F.lit(0))
+    themed = tasks.withColumn("theme", F.lit(0))
+    if overall["tasks"] > 1:
+        themed = _assign_themes(tasks, themes)
     figures = themed.groupBy("theme").agg(
         F.min_by("title", F.when(F.isnotnull("title"), F.col("task_id"))).alias("example_title"),
         F.count("*").alias("tasks"),

@@ -20,7 +20,9 @@ def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
     This is Laplace smoothing: it vanishes among real data and keeps probabilities off 0 and 1
     while a history is empty or has only one outcome.
     """
-    blank = examples.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(labels))).alias("label"))
+    blank = examples.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(labels))).alias("label")
+    )
     return examples.unionByName(blank, allowMissingColumns=True)
 
 
@@ -44,10 +46,13 @@ def ranking_quality(scored: DataFrame, label: str, score: str) -> dict[str, floa
     ordered_pairs = score_total = 0.0
     for _, hits, misses, scores in sorted(bins.collect()):
         ordered_pairs += hits * (negatives + misses / 2)
-        positives, negatives, score_total = positives + hits, negatives + misses, score_total + scores
+        positives += hits
+        negatives += misses
+        score_total += scores
+    rows, pairs = positives + negatives, positives * negatives
     return {
-        "rows": positives + negatives,
+        "rows": rows,
         "positives": positives,
-        "mean_score": score_total / (positives + negatives) if positives + negatives else None,
-        "area_under_roc": ordered_pairs / (positives * negatives) if positives and negatives else None,
+        "mean_score": score_total / rows if rows else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
     }

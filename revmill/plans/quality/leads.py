@@ -36,12 +36,14 @@ def violations(as_of: date) -> dict[str, Column]:
 def split_by_validity(leads: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
     """The leads that break no rule, unchanged, and the others with ``reasons`` and their count."""
     broken = F.array_compact(F.array(*[F.when(v, name) for name, v in violations(as_of).items()]))
-    judged = leads.withColumns({"reasons": F.array_join(broken, ","), "reason_count": F.size(broken)})
+    judged = leads.withColumns(
+        {"reasons": F.array_join(broken, ","), "reason_count": F.size(broken)}
+    )
     return judged.where("reason_count = 0").select(*leads.columns), judged.where("reason_count > 0")
 
 
 def compare_id_matching(leads: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Per lead, the interactions that contain its id anywhere against those that list it properly."""
+    """Per lead, the interactions that contain its id anywhere against those that list it."""
     ids = leads.select("leadid")
     lists = interactions.groupBy("customer_ids").agg(F.count("*").alias("deliveries"))
     is_entry = F.array_contains(mentioned_ids("customer_ids"), F.col("leadid"))

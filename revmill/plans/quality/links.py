@@ -29,7 +29,9 @@ LINKS = {
     "task_parent": Link("tasks", "parent_id", "tasks", "id"),
     "task_completer": Link("tasks", "completed_by", "people", "id"),
 }
-LINKED_TABLES = sorted({name for link in LINKS.values() for name in (link.table, link.target_table)})
+LINKED_TABLES = sorted(
+    {name for link in LINKS.values() for name in (link.table, link.target_table)}
+)
 
 
 def count_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:

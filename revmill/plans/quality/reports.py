@@ -39,7 +39,9 @@ def substring_match_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """The keys that the reports' joins would silently fail to resolve, counted per link."""
-    return links.count_orphans({name: read_table(spark, source, name) for name in links.LINKED_TABLES})
+    return links.count_orphans(
+        {name: read_table(spark, source, name) for name in links.LINKED_TABLES}
+    )
 
 
 def invoice_reconciliation(spark: SparkSession, source: str) -> DataFrame:

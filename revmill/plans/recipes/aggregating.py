@@ -20,7 +20,10 @@ def billed_by_month_and_type(spark: SparkSession, source: str) -> DataFrame:
     return (
         read_table(spark, source, "billing_lines")
         .groupBy(month_start("invoice_date").alias("billing_month"), "customer_type")
-        .agg(F.count("*").alias("line_count"), aggregates.total("feature_total_price").alias("amount"))
+        .agg(
+            F.count("*").alias("line_count"),
+            aggregates.total("feature_total_price").alias("amount"),
+        )
     )
 
 
@@ -60,7 +63,9 @@ def customer_accounts(spark: SparkSession, source: str) -> DataFrame:
 def final_invoice_flags(spark: SparkSession, source: str) -> DataFrame:
     """Whether each invoice has any final-bill line."""
     lines = read_table(spark, source, "billing_lines")
-    return lines.groupBy("invoice_id").agg(aggregates.any_flag(is_final_bill()).alias("if_final_bill"))
+    return lines.groupBy("invoice_id").agg(
+        aggregates.any_flag(is_final_bill()).alias("if_final_bill")
+    )
 
 
 def project_teams(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +76,9 @@ def project_teams(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_tariffs(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's distinct tariff groups and categories as sorted lists."""
-    lists = [aggregates.joined_distinct(name).alias(name) for name in ("account_group", "groupcategory")]
+    lists = [
+        aggregates.joined_distinct(name).alias(name) for name in ("account_group", "groupcategory")
+    ]
     return read_table(spark, source, "customers").groupBy("customer_id").agg(*lists)
 
 

@@ -21,7 +21,8 @@ def invoiced_lines(spark: SparkSession, source: str) -> DataFrame:
     """Recurring lines that are on a live invoice, with that invoice's number."""
     lines, invoices = read_tables(spark, source, "billing_lines", "invoices")
     headers = live(invoices).select("invoice_id", "invoice_num")
-    return joins.lookup(recurring_lines(lines, BillingRules()), headers, "invoice_id", "inner").select(
+    recurring = recurring_lines(lines, BillingRules())
+    return joins.lookup(recurring, headers, "invoice_id", "inner").select(
         "invoice_id", "invoice_num", "invoice_date", "feature_name", "feature_total_price"
     )
 
@@ -41,7 +42,9 @@ def lead_costs(spark: SparkSession, source: str) -> DataFrame:
 def lead_account_flags(spark: SparkSession, source: str) -> DataFrame:
     """Whether the account that each lead names exists."""
     leads, customers = read_tables(spark, source, "leads", "customers")
-    return joins.flag_matches(leads.select("leadid", "accountid"), customers, "accountid", "has_account")
+    return joins.flag_matches(
+        leads.select("leadid", "accountid"), customers, "accountid", "has_account"
+    )
 
 
 def project_roles(spark: SparkSession, source: str) -> DataFrame:
@@ -107,7 +110,9 @@ def project_members(spark: SparkSession, source: str) -> DataFrame:
     return slots.withColumn("person_id", parse_whole_number("person_id"))
 
 
-def _leads_and_mentions(spark: SparkSession, source: str, *times: str) -> tuple[DataFrame, DataFrame]:
+def _leads_and_mentions(
+    spark: SparkSession, source: str, *times: str
+) -> tuple[DataFrame, DataFrame]:
     leads, interactions = read_tables(spark, source, "leads", "interactions")
     mentions = id_matching.explode_mentions(interactions, "customer_ids", "leadid")
     return leads.select("leadid", *times), mentions

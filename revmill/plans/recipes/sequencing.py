@@ -14,21 +14,29 @@ from revmill.sources.lake import read_table
 
 def previous_lead_status(spark: SparkSession, source: str) -> DataFrame:
     """Each lead with the status of the lead that its agent was given just before."""
-    leads = read_table(spark, source, "leads").select("leadid", "assign_to", "date_entered", "status")
-    return scan_groups(leads, ["assign_to"], _entry_order(), previous_status=previous_value("status"))
+    leads = read_table(spark, source, "leads").select(
+        "leadid", "assign_to", "date_entered", "status"
+    )
+    return scan_groups(
+        leads, ["assign_to"], _entry_order(), previous_status=previous_value("status")
+    )
 
 
 def next_lead_entry(spark: SparkSession, source: str) -> DataFrame:
     """Each lead with the time at which its source delivered the next one."""
     leads = read_table(spark, source, "leads").select("leadid", "lead_source", "date_entered")
-    return scan_groups(leads, ["lead_source"], _entry_order(), next_entered_at=next_value("date_entered"))
+    return scan_groups(
+        leads, ["lead_source"], _entry_order(), next_entered_at=next_value("date_entered")
+    )
 
 
 def last_paid_amounts(spark: SparkSession, source: str, months: int = 2) -> DataFrame:
-    """For each subscription and billed month, the nearest positive amount up to some months back."""
+    """Per subscription and billed month, the nearest positive amount up to some months back."""
     amounts = monthly_amounts(subscription_lines(read_table(spark, source, "billing_lines")))
     series = by_month(["domain_name"], "billing_month")
-    found = amounts.withColumn("paid", first_positive_looking_back("amount", "amount", series, months))
+    found = amounts.withColumn(
+        "paid", first_positive_looking_back("amount", "amount", series, months)
+    )
     return found.select(
         "domain_name", "billing_month", F.col("paid.value").alias("last_paid"), "paid.months_back"
     )
@@ -42,7 +50,9 @@ def newest_leads_first(spark: SparkSession, source: str) -> DataFrame:
 
 def best_account_per_customer(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's most profitable account."""
-    accounts = read_table(spark, source, "customers").select("customer_id", "accountid", "estimated_profit")
+    accounts = read_table(spark, source, "customers").select(
+        "customer_id", "accountid", "estimated_profit"
+    )
     best_first = [F.desc_nulls_last("estimated_profit"), "accountid"]
     return top_per_key(accounts, ["customer_id"], best_first).drop("place")
 

@@ -60,13 +60,8 @@ def adoption(lines: DataFrame) -> DataFrame:
 
 def frequent_bundles(lines: DataFrame, min_support: Decimal) -> DataFrame:
     """Every set of two or more features that is in at least that share of the monthly bills."""
-    baskets, seen = materialize_measured(
-        feature_sets(lines.where(F.isnotnull("feature_name")), "domain_name", "billing_month").select(
-            "features"
-        ),
-        "baskets",
-        baskets=F.count("*"),
-    )
+    bills = feature_sets(lines.where(F.isnotnull("feature_name")), "domain_name", "billing_month")
+    baskets, seen = materialize_measured(bills.select("features"), "baskets", baskets=F.count("*"))
     all_baskets = max(seen["baskets"], 1)
     # Half a basket below the exact threshold, so that float rounding cannot move it.
     support = (ceil(min_support * all_baskets) - 0.5) / all_baskets

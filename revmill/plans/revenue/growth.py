@@ -21,7 +21,7 @@ LOWEST_CLASS = "C"
 
 
 def bridge(amounts: DataFrame) -> DataFrame:
-    """Each month's revenue as the last one's plus new, returning, grown, shrunk and lost revenue."""
+    """From each month's opening to its closing revenue, by the kind of movement."""
     before, now = F.col("before"), F.col("now")
     starts = (before == 0) & (now > 0)
     stays = (before > 0) & (now > 0)
@@ -37,7 +37,9 @@ def bridge(amounts: DataFrame) -> DataFrame:
     months = materialize(
         _month_to_month(amounts)
         .groupBy("billing_month")
-        .agg(F.bool_or("is_billed").alias("is_billed"), *[parts[name].alias(name) for name in parts])
+        .agg(
+            F.bool_or("is_billed").alias("is_billed"), *[parts[name].alias(name) for name in parts]
+        )
     )
     span = months.where("is_billed").agg(
         F.min("billing_month").alias("first"), F.max("billing_month").alias("last")
@@ -90,7 +92,9 @@ def anomalies(
     """Months billed at more than ``factor`` times, or less than that part of, the recent median."""
     recent = by_month(["domain_name"], "billing_month").rangeBetween(-baseline_months, -1)
     levelled = amounts.withColumn("recent", F.sort_array(F.collect_list("amount").over(recent)))
-    baseline = F.expr("(get(recent, (size(recent) - 1) DIV 2) + get(recent, size(recent) DIV 2)) / 2")
+    baseline = F.expr(
+        "(get(recent, (size(recent) - 1) DIV 2) + get(recent, size(recent) DIV 2)) / 2"
+    )
     amount = F.col("amount")
     anomaly = F.when(amount > baseline * factor, "spike").when(amount * factor < baseline, "drop")
     is_judged = (F.size("recent") >= least_months) & (baseline > 0)

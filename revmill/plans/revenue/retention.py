@@ -67,7 +67,10 @@ def survival_curve(lines: DataFrame) -> DataFrame:
         lines.groupBy("domain_name")
         .agg(tenure.alias("tenure_months"), left_in.isNotNull().alias("has_left"))
         .groupBy("tenure_months")
-        .agg(F.count_if("has_left").alias("churned"), F.count_if(~F.col("has_left")).alias("censored"))
+        .agg(
+            F.count_if("has_left").alias("churned"),
+            F.count_if(~F.col("has_left")).alias("censored"),
+        )
     )
     ended = F.col("churned") + F.col("censored")
     exposed = scan_groups(tenures, [], [-F.col("tenure_months")], at_risk=running_sum(ended))

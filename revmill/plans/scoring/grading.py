@@ -86,7 +86,11 @@ def with_tier(flagged: DataFrame, rules: ScoringRules) -> DataFrame:
         & (F.col("first_response_hours") <= rules.excellent_hours)
         & (F.col("lifetime_days") < rules.overdue_days)
     )
-    tiers = [(_any_of(CRITICAL_FLAGS), CRITICAL), (_any_of(FLAGS), PROBLEMATIC), (is_prompt, EXCELLENT)]
+    tiers = [
+        (_any_of(CRITICAL_FLAGS), CRITICAL),
+        (_any_of(FLAGS), PROBLEMATIC),
+        (is_prompt, EXCELLENT),
+    ]
     return flagged.withColumn("quality_tier", first_match(tiers, GOOD))
 
 

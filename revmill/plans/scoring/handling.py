@@ -47,7 +47,9 @@ def link_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -
     it is in the list's chain, for which it must equal an untrimmed piece. Members also get their
     neighbours in that chain. A window over a list is no larger than that one list.
     """
-    is_of_month = F.col("is_mentioned") & (F.col("date_entered") < wall_clock(rules.next_month_start))
+    is_of_month = F.col("is_mentioned") & (
+        F.col("date_entered") < wall_clock(rules.next_month_start)
+    )
     is_member = F.array_contains(pieces("customer_ids"), F.col("leadid"))
     chain = Window.partitionBy("customer_ids", "is_member").orderBy("date_entered", "leadid")
     links = (
@@ -56,7 +58,9 @@ def link_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -
         .where("is_matched AND is_active")
         .withColumn("is_member", is_member)
         .withColumn("previous_status", F.lag("status").over(chain))
-        .withColumn("next_entered_at", F.when(F.col("is_member"), F.lead("date_entered").over(chain)))
+        .withColumn(
+            "next_entered_at", F.when(F.col("is_member"), F.lead("date_entered").over(chain))
+        )
     )
     return materialize(links.drop("is_matched", "is_active", "status"), "lead-links")
 
@@ -117,7 +121,10 @@ def chain_leads(active: DataFrame, links: DataFrame, rules: ScoringRules) -> Dat
     if rules.one_row_per_lead:
         members = top_per_key(members, ["leadid"], [length.desc(), "customer_ids"])
     chained = members.withColumns(
-        {"is_returning": yes_no(length > 1), "previous_lead_ids": other_ids("customer_ids", "leadid")}
+        {
+            "is_returning": yes_no(length > 1),
+            "previous_lead_ids": other_ids("customer_ids", "leadid"),
+        }
     ).select(*CHAIN_COLUMNS, "date_entered")
     return chained.unionByName(unchained, allowMissingColumns=True).distinct()
 
@@ -135,7 +142,8 @@ def lead_handling(leads: DataFrame, interactions: DataFrame, rules: ScoringRules
 
 def _leads_in_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
     """Recent leads, test records included, with each distinct list that mentions or holds them."""
-    lists = inputs.product_interactions(interactions, rules.product).select("customer_ids").distinct()
+    tagged = inputs.product_interactions(interactions, rules.product)
+    lists = tagged.select("customer_ids").distinct()
     recent = inputs.recent_leads(leads, rules).select(
         "leadid", "date_entered", "status", inputs.is_real_lead().alias("is_active")
     )
@@ -144,4 +152,6 @@ def _leads_in_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRul
         return found.withColumn("is_mentioned", F.lit(True))
     spellings = F.explode(F.array_union(entries("customer_ids"), pieces("customer_ids")))
     found = lookup(lists.withColumn("leadid", spellings), recent, "leadid", "inner")
-    return found.withColumn("is_mentioned", F.array_contains(entries("customer_ids"), F.col("leadid")))
+    return found.withColumn(
+        "is_mentioned", F.array_contains(entries("customer_ids"), F.col("leadid"))
+    )

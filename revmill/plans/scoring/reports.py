@@ -28,7 +28,9 @@ MATCHED_COLUMNS = (
 )
 
 
-def lead_scores(spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
+def lead_scores(
+    spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
     """Score the handling of each of this month's leads from 1 to 10, as view ``lead_scores``."""
     tables = read_tables(spark, source, *SCORING_SOURCES)
     return publish(grading.score_leads(*tables, rules), "lead_scores")
@@ -79,7 +81,9 @@ def business_hours(
     )
 
 
-def first_touch(spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()) -> DataFrame:
+def first_touch(
+    spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
     """Each active lead's first interaction, entry channel and response time in working hours."""
     return _touched(spark, source, rules).select(
         "leadid", "first_interaction_at", "entry_channel", "first_response_hours"

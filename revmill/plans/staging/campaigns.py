@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from revmill.functions.aggregates import total, total_or_zero
 from revmill.functions.values import or_zero, ratio
-from revmill.operators.joins import lookup
 from revmill.operators.ordered import group_sum, position, scan_groups
 from revmill.operators.temporal import earliest_events
 from revmill.plans.staging.funnel import entry_month

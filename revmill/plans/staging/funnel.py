@@ -51,7 +51,9 @@ def funnel_by_month(valued: DataFrame) -> DataFrame:
 
 def profit_overstatement(valued: DataFrame) -> DataFrame:
     """Per month, private leads' won value against their profit taken once per lead."""
-    won = valued.where((F.col("product") == words.PRIVATE_PRODUCT) & F.isnotnull("opportunity_sale"))
+    won = valued.where(
+        (F.col("product") == words.PRIVATE_PRODUCT) & F.isnotnull("opportunity_sale")
+    )
     return won.groupBy(entry_month()).agg(
         F.count("*").alias("leads"),
         F.count_if(F.col("opportunities") > 1).alias("inflated_leads"),
@@ -76,7 +78,12 @@ def open_value_by_age(valued: DataFrame, as_of: date) -> DataFrame:
     )
     share = ratio("open_value", F.sum("open_value").over(Window.partitionBy("assign_to")))
     return bands.select(
-        "assign_to", "age_band", "leads", "open_value", share.alias("agent_share"), "oldest_entered_at"
+        "assign_to",
+        "age_band",
+        "leads",
+        "open_value",
+        share.alias("agent_share"),
+        "oldest_entered_at",
     )
 
 

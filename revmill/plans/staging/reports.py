@@ -15,7 +15,10 @@ STAGING_SOURCES = ("leads", "opportunities", "customers", "campaign_costs", "sal
 
 
 def lead_staging(
-    spark: SparkSession, source: str, target: str | None = None, rules: StagingRules = StagingRules()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    rules: StagingRules = StagingRules(),
 ) -> DataFrame:
     """Rebuild the table ``lead_staging``: recent leads with campaign cost, value and sales."""
     staged = table.stage_leads(*read_tables(spark, source, *STAGING_SOURCES), rules)

@@ -109,7 +109,8 @@ def with_sales(leads: DataFrame, customers: DataFrame, sales_ledger: DataFrame)
         "customer_id",
         *conditional_counts(counts),
         F.coalesce(
-            joined_distinct(F.when(is_cloud, F.col("sales_group"))), joined_distinct("account_group")
+            joined_distinct(F.when(is_cloud, F.col("sales_group"))),
+            joined_distinct("account_group"),
         ).alias("sales_group"),
         joined_distinct("groupcategory").alias("group_category"),
     )
@@ -140,7 +141,9 @@ def stage_leads(
     Only a lead's keys go through the joins with the child tables; its wide row is joined once.
     """
     recent = select_staged(leads, rules)
-    keys = recent.select("leadid", "product", "accountid", "customer_id", "campaignnum", "date_entered")
+    keys = recent.select(
+        "leadid", "product", "accountid", "customer_id", "campaignnum", "date_entered"
+    )
     sold = with_sales(with_campaign_cost(keys, campaign_costs), customers, sales_ledger)
     figures = with_value(sold, opportunities, customers, rules).select("leadid", *FIGURE_COLUMNS)
     staged = recent.join(figures, "leadid")

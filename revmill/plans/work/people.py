@@ -54,7 +54,9 @@ def weekly_output(current: DataFrame) -> DataFrame:
     hours = elapsed("created_at", "completed_at", HOUR)
     done = current.where(is_completed() & F.isnotnull("completed_at") & F.isnotnull("completed_by"))
     weeks = median_and_totals(
-        done.withColumns({"person_id": F.col("completed_by"), "week_start": week_start("completed_at")}),
+        done.withColumns(
+            {"person_id": F.col("completed_by"), "week_start": week_start("completed_at")}
+        ),
         ["person_id", "week_start"],
         F.when(hours >= 0, hours),
         "median_hours",

@@ -100,12 +100,16 @@ def daily_backlog(current: DataFrame, as_of: date) -> DataFrame:
     stretches = busy_days.withColumns(
         {
             "open_tasks": F.sum(F.col("opened") - F.col("closed")).over(in_order),
-            "quiet_until": F.coalesce(F.date_sub(F.lead("event_day").over(in_order), 1), F.lit(as_of)),
+            "quiet_until": F.coalesce(
+                F.date_sub(F.lead("event_day").over(in_order), 1), F.lit(as_of)
+            ),
         }
     )
     days = stretches.withColumn("calendar_day", F.explode(F.sequence("event_day", "quiet_until")))
     is_busy = F.col("calendar_day") == F.col("event_day")
-    counts = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")]
+    counts = [
+        F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")
+    ]
     return days.select("project_id", "calendar_day", *counts, "open_tasks")
 
 
@@ -128,7 +132,11 @@ def roll_up_subtasks(current: DataFrame) -> DataFrame:
     )
     totals = subtree_totals(own, ["subtree_tasks", "completed_tasks", "estimate_minutes"])
     return totals.select(
-        F.col("id").alias("task_id"), "subtree_tasks", "completed_tasks", "height", "estimate_minutes"
+        F.col("id").alias("task_id"),
+        "subtree_tasks",
+        "completed_tasks",
+        "height",
+        "estimate_minutes",
     )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from revmill.plans.work import flatten, people, progress, versions
 from revmill.settings import DEFAULT_AS_OF, WorkCalendar, shift_months
 from revmill.sources.lake import read_table, read_tables
-from revmill.sources.tables import BUCKET, warehouse_table
+from revmill.sources.tables import warehouse_table
 
 log = logging.getLogger(__name__)
 
 PROJECT_SOURCES = ("projects", "people", "categories")
 TASK_SOURCES = ("tasks", "people")
+DEFAULT_BATCH_BORDERS = (shift_months(DEFAULT_AS_OF, -6), shift_months(DEFAULT_AS_OF, -1))
 
 
 def projects_flat(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def tasks_upsert(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    batch_borders: Sequence[date] = (shift_months(DEFAULT_AS_OF, -6), shift_months(DEFAULT_AS_OF, -1)),
+    batch_borders: Sequence[date] = DEFAULT_BATCH_BORDERS,
 ) -> DataFrame:
     """Merge task fetches, batch by batch, into the table ``tasks_current``.
 
@@ -49,12 +50,12 @@ def tasks_upsert(
     The last batch is open-ended, so every run merges it to pick up what has arrived since.
     """
     tasks = read_table(spark, source, "tasks")
-    table = warehouse_table(spark, target, "tasks_current", partition_by=BUCKET)
+    table = warehouse_table(spark, target, "tasks_current", partition_by=versions.ID_RANGE)
     *closed, (_, since_last_border) = versions.arrival_batches(sorted(batch_borders))
     for name, arrived in closed:
         versions.merge_batch(table, tasks.where(arrived), name)
     versions.merge_batch(table, tasks.where(since_last_border))
-    return table.read().drop(BUCKET)
+    return table.read().drop(versions.ID_RANGE)
 
 
 def task_stage_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

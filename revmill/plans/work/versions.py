@@ -13,10 +13,23 @@ from revmill.functions.json_values import json_text
 from revmill.operators.ordered import next_value, position, previous_value, scan_groups
 from revmill.operators.ranking import latest_per_key
 from revmill.plans.work.flatten import TASK_VERSION
-from revmill.sources.tables import BUCKET, StoredTable, hash_bucket
+from revmill.sources.tables import StoredTable
 
 MERGED_BATCHES = "merged_batches"
 
+ID_RANGE = "id_range"
+IDS_PER_RANGE_LOG2 = 24
+MOST_ID_RANGES = 1024
+
+
+def id_range() -> Column:
+    """The partition of a stored task.
+
+    Ids are issued in order and old tasks rarely change, so a batch touches few ranges. Wrapping
+    around bounds the number of partitions whatever the ids are.
+    """
+    return F.pmod(F.shiftright("id", IDS_PER_RANGE_LOG2), F.lit(MOST_ID_RANGES)).cast("int")
+
 
 def stage_periods(tasks: DataFrame) -> DataFrame:
     """The consecutive periods that each task spent in one stage, the last of them open-ended."""
@@ -63,7 +76,7 @@ def merge_batch(table: StoredTable, batch: DataFrame, name: str | None = None) -
     merged = table.note(MERGED_BATCHES, [])
     if name in merged:
         return
-    fetched = batch.withColumns({"first_loaded_at": F.col("loaded_at"), BUCKET: hash_bucket("id")})
+    fetched = batch.withColumns({"first_loaded_at": F.col("loaded_at"), ID_RANGE: id_range()})
     notes = {MERGED_BATCHES: [*merged, name]} if name else {}
     table.merge(fetched, lambda stored, new: newest_versions(stored.unionByName(new)), **notes)
 

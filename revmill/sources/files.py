@@ -1,7 +1,9 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Small metadata files and temporary folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,12 +38,25 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was created by another writer")
 
-    def new_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a new subfolder that is removed when this application ends; return its path."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._make_child(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that is removed at the end of the block."""
+        child = self._make_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _make_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(child)
+        return child
+
     def _child(self, name: str):
         return self._make_path(self._path, name)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -19,7 +21,7 @@ _application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -30,11 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = shared.new_temporary_child("revmill")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -56,6 +54,22 @@ def materialize_measured(
     return materialize(rows.observe(seen, *named(measures)), label), seen.get
 
 
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` into the given session for one block only, for jobs that never end."""
+    with Folder(spark, _application_folder(spark)).temporary_child("staged") as path:
+        rows.write.mode("append").parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        shared = Folder(spark, shared_folder(spark))
+        _application_folders[application] = shared.child_until_exit("revmill")
+    return _application_folders[application]
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="revmill-")

@@ -16,16 +16,15 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revmill.sources.files import Folder
 from revmill.sources.schemas import check_schema
-from revmill.sources.scratch import materialize, scratch_path
+from revmill.sources.scratch import scratch_path
 
 LOAD = "load_id"
-BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class StoredTable:
         schema = StructType.fromJson(version.schema)
         paths = [f"{self.location}/data/{folder}" for folder in version.folders]
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
-        return reader.parquet(*paths).drop(LOAD).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Replace the whole table."""
@@ -96,12 +95,11 @@ class StoredTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
     ) -> StoredTable:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``."""
-        changes, touched = self._watch_partitions(changes)
-        changes = materialize(changes, "changes")
-        values = touched()
+        touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
         stored = self.read() if self.exists() else changes.limit(0)
-        stored = stored.where(F.col(self.partition_by).cast("string").isin(values))
-        return self.replace_partitions(combine(stored, changes), set(values).__contains__, **notes)
+        merged = combine(stored.where(F.col(self.partition_by).isin(touched)), changes)
+        owned = set(map(str, touched))
+        return self.replace_partitions(merged, lambda value: value in owned, **notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], **notes: Any) -> StoredTable:
         """Insert rows, replacing stored ones with the same keys. Null is a key like any other."""
@@ -133,31 +131,21 @@ class StoredTable:
         return self
 
     def _write(self, rows: DataFrame) -> list[str]:
-        load = f"{LOAD}=r{uuid4().hex}"
+        load = f"{LOAD}={uuid4()}"
         path = f"{self.location}/data/{load}"
         if self.partition_by is None:
             rows.write.parquet(path)
             return [load]
+        seen, value = Observation(), F.col(self.partition_by)
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        rows, written = self._watch_partitions(rows.hint("rebalance", self.partition_by))
-        rows.write.partitionBy(self.partition_by).parquet(path)
-        return [f"{load}/{self.partition_by}={value}" for value in written()]
-
-    def _watch_partitions(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], list[str]]]:
-        """The rows, and a function that lists their partition values once they are written."""
-        seen = Observation()
-        value = F.col(self.partition_by)
-        watched = rows.observe(
+        watched = rows.hint("rebalance", self.partition_by).observe(
             seen, F.collect_set(value).alias("values"), F.count_if(value.isNull()).alias("nulls")
         )
-
-        def values() -> list[str]:
-            found = seen.get
-            if found["nulls"]:
-                raise ValueError(f"{self.location}: {self.partition_by} must not be null")
-            return sorted(map(str, found["values"]))
-
-        return watched, values
+        watched.write.partitionBy(self.partition_by).parquet(path)
+        written = seen.get
+        if written["nulls"]:
+            raise ValueError(f"{self.location}: {self.partition_by} must not be null")
+        return [f"{load}/{self.partition_by}={value}" for value in sorted(written["values"])]
 
     def _current(self) -> Version:
         """Versions are numbered without gaps, so the last is found in a few existence checks."""
@@ -180,11 +168,6 @@ def warehouse_table(
     return StoredTable(spark, location, partition_by)
 
 
-def hash_bucket(key: str, buckets: int = 8) -> Column:
-    """A partition value for tables that are merged by a key with no natural range."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -2,7 +2,7 @@
 
 A stream-stream join would keep all interactions of a busy id in one state partition. Here every
 watched lead keeps just its earliest contact, and only contacts whose lead has not arrived are
-parked in a table, which is searched when new leads come in.
+parked in a table. New leads search it from their own entry time on.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmill.functions.dates import wall_clock
+from revmill.functions.dates import in_period, wall_clock
 from revmill.functions.values import yes_no
 from revmill.functions.working_time import working_hours
 from revmill.operators.id_matching import explode_mentions
 from revmill.operators.joins import lookup
 from revmill.operators.temporal import first_event_after
 from revmill.settings import ScoringRules
-from revmill.sources.tables import warehouse_table
+from revmill.sources.tables import StoredTable, warehouse_table
 from revmill.streaming.runtime import LAST_BATCH, Feed, LiveTable, lacks_batch
 
 WATCHED_COLUMNS = ("leadid", "date_entered", "first_interaction_at")
@@ -43,21 +43,26 @@ def watch_responses(
     parked = warehouse_table(spark, target, "response_watch_parked")
 
     def load(batch: DataFrame, **notes: int) -> None:
-        is_lead = F.isnotnull("date_entered")
-        watched = batch.where(is_lead).toDF(*WATCHED_COLUMNS)
-        contacts = batch.where(~is_lead).drop("date_entered")
-        if watch.exists():
-            watched = watched.unionByName(watch.read().select(*WATCHED_COLUMNS))
-        watched = watched.groupBy("leadid").agg(*[F.min(c).alias(c) for c in WATCHED_COLUMNS[1:]])
-        known = contacts.unionByName(parked.read()) if parked.exists() else contacts
+        new_leads = batch.where(F.isnotnull("date_entered")).toDF(*WATCHED_COLUMNS)
+        contacts = batch.where(F.isnull("date_entered")).drop("date_entered")
+        watched = _all_watched(watch, new_leads)
         if lacks_batch(parked, notes[LAST_BATCH]):
             parked.append(lookup(contacts, watched, "leadid", "left_anti"), **notes)
-        watch.replace(_judge(watched, known, rules), **notes)
+        first_entry = new_leads.agg(F.min("date_entered")).first()[0]
+        if first_entry:
+            contacts = contacts.union(parked.read().where(in_period("interaction_at", first_entry)))
+        watch.replace(_with_alerts(watched, contacts, rules), **notes)
 
     query = feed.apply_to(watch, arriving, load)
     return LiveTable([query], lambda: watch.read().where(F.isnotnull("alert")))
 
 
+def _all_watched(watch: StoredTable, new_leads: DataFrame) -> DataFrame:
+    """The stored and the new leads, each once even if it is delivered again."""
+    leads = new_leads.union(watch.read().select(*WATCHED_COLUMNS)) if watch.exists() else new_leads
+    return leads.groupBy("leadid").agg(*[F.min(name).alias(name) for name in WATCHED_COLUMNS[1:]])
+
+
 def _closing_time(rules: ScoringRules) -> Column:
     return wall_clock(datetime.combine(rules.as_of, rules.calendar.closes))
 
@@ -66,13 +71,15 @@ def _in_watch(time: str, rules: ScoringRules) -> Column:
     return F.col(time).between(wall_clock(rules.month_start), _closing_time(rules))
 
 
-def _judge(watched: DataFrame, contacts: DataFrame, rules: ScoringRules) -> DataFrame:
+def _with_alerts(watched: DataFrame, contacts: DataFrame, rules: ScoringRules) -> DataFrame:
     kind = yes_no(F.isnotnull("first_interaction_at"), "late_response", "no_response")
     return (
         first_event_after(watched, contacts, ["leadid"], "date_entered", "interaction_at")
         .withColumn("first_interaction_at", F.least("first_interaction_at", "interaction_at"))
         .withColumn("until", F.coalesce("first_interaction_at", _closing_time(rules)))
-        .withColumn("waited_hours", working_hours("date_entered", "until", rules.calendar, clamp=True))
+        .withColumn(
+            "waited_hours", working_hours("date_entered", "until", rules.calendar, clamp=True)
+        )
         .withColumn("alert", F.when(F.col("waited_hours") > rules.sla_hours, kind))
         .drop("interaction_at", "until")
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revmill.operators.ranking import latest_per_key
 from revmill.plans.work.flatten import TASK_VERSION, is_completed, task_labels
-from revmill.sources.tables import BUCKET, hash_bucket, warehouse_table
+from revmill.plans.work.versions import ID_RANGE, id_range
+from revmill.sources.tables import warehouse_table
 from revmill.streaming.runtime import LAST_BATCH, Feed, LiveTable, lacks_batch
 
 CELL = ("project_id", "stage_name")
@@ -22,9 +23,9 @@ def keep_task_board(spark: SparkSession, feed: Feed, target: str) -> LiveTable:
     changes = (
         feed.read(spark, "tasks")
         .withColumns(task_labels())
-        .select("id", *TASK_VERSION, *CELL, "completed", hash_bucket("id").alias(BUCKET))
+        .select("id", *TASK_VERSION, *CELL, "completed", id_range().alias(ID_RANGE))
     )
-    positions = warehouse_table(spark, target, "task_positions", partition_by=BUCKET)
+    positions = warehouse_table(spark, target, "task_positions", partition_by=ID_RANGE)
     board = warehouse_table(spark, target, "task_board")
 
     def load(batch: DataFrame, **notes: int) -> None:

@@ -49,7 +49,9 @@ def ingest_json(spark: SparkSession, feed: Feed, target: str, name: str) -> Live
     so loading the same folder again adds nothing.
     """
     nested = JSON_COLUMNS.get(name, ())
-    fields = [T.StructField(f.name, T.VariantType()) if f.name in nested else f for f in SCHEMAS[name]]
+    fields = [
+        T.StructField(f.name, T.VariantType()) if f.name in nested else f for f in SCHEMAS[name]
+    ]
     lines = (
         feed.reader(spark, name)
         .schema(T.StructType(fields).add(RAW_LINE, T.StringType()))

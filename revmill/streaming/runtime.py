@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from revmill.session import session_settings
 from revmill.sources.schemas import SCHEMAS
+from revmill.sources.scratch import staged
 from revmill.sources.tables import StoredTable
 
 LAST_BATCH = "last_batch"
@@ -50,15 +51,19 @@ class Feed:
         with session_settings(spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{location}/_progress")
 
-    def apply_to(self, table: StoredTable, rows: DataFrame, load: Callable[..., object]) -> StreamingQuery:
-        """Start a query that calls ``load(batch, **notes)`` for each batch the table lacks."""
+    def apply_to(
+        self, table: StoredTable, rows: DataFrame, load: Callable[..., object]
+    ) -> StreamingQuery:
+        """Start a query that calls ``load(batch, **notes)`` for each batch that the table lacks.
+
+        Every batch, even a replayed one, is first staged. That runs its stateful steps exactly
+        once, and lets ``load`` use adaptive skew handling, which streaming sessions turn off.
+        """
 
         def load_once(batch: DataFrame, number: int) -> None:
-            if lacks_batch(table, number):
-                load(batch, **{LAST_BATCH: number})
-            else:
-                # A replayed batch must still run, or its state would not be saved.
-                batch.write.format("noop").mode("append").save()
+            with staged(table.spark, batch) as arrived:
+                if lacks_batch(table, number):
+                    load(arrived, **{LAST_BATCH: number})
 
         writer = rows.writeStream.outputMode("update").foreachBatch(load_once)
         return self.start(table.spark, writer, table.location)

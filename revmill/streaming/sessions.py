@@ -4,68 +4,80 @@ Spark's ``session_window`` needs a watermark to emit anything, and sorts all of
 in one task. Here a batch is first reduced to time slots as long as the session gap: whatever
 shares a slot shares a session. That leaves even a switchboard a calendar-bounded number of rows,
 which are then merged with the stored sessions like overlapping intervals.
+
+Sessions are stored cut at the turn of the month, so that a batch rewrites only the months that
+it has rows for. The few that run across are joined up when the table is read.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revmill.functions.dates import elapsed_micros, epoch_micros
+from revmill.functions.dates import epoch_micros, month_start
 from revmill.plans.contact.calls import is_call
-from revmill.sources.tables import BUCKET, hash_bucket, warehouse_table
+from revmill.sources.tables import warehouse_table
 from revmill.streaming.runtime import Feed, LiveTable, first_deliveries
 
-MICROSECOND = timedelta(microseconds=1)
-
 
 def track_sessions(
     spark: SparkSession, feed: Feed, target: str, gap: timedelta = timedelta(minutes=30)
 ) -> LiveTable:
     """Keep ``contact_sessions``. A pause of ``gap`` or more ends one; a late row can join two."""
-    arriving = feed.read(spark, "interactions").select(
-        "interaction_id", "customer_ids", "interaction", "interaction_at"
+    arriving = (
+        feed.read(spark, "interactions")
+        .where("interaction_at IS NOT NULL AND customer_ids <> ''")
+        .select("interaction_id", "customer_ids", "interaction", "interaction_at")
     )
-    known = first_deliveries(arriving.where("interaction_at IS NOT NULL AND customer_ids <> ''"))
-    table = warehouse_table(spark, target, "contact_sessions", partition_by=BUCKET)
-    gap_micros = gap // MICROSECOND
+    table = warehouse_table(spark, target, "contact_sessions", partition_by="month")
+
+    def absorb(stored: DataFrame, slots: DataFrame) -> DataFrame:
+        return _join_spans(stored.unionByName(slots), ["customer_ids", "month"], gap)
 
     def load(batch: DataFrame, **notes: int) -> None:
-        table.merge(_slots(batch, gap_micros), partial(_absorb, gap_micros=gap_micros), **notes)
+        table.merge(_slots(batch, gap), absorb, **notes)
 
-    return LiveTable([feed.apply_to(table, known, load)], lambda: table.read().drop(BUCKET))
+    query = feed.apply_to(table, first_deliveries(arriving), load)
+    return LiveTable([query], lambda: _join_across_months(table.read().drop("month"), gap))
 
 
-def _slots(interactions: DataFrame, gap_micros: int) -> DataFrame:
+def _slots(interactions: DataFrame, gap: timedelta) -> DataFrame:
     moment = epoch_micros("interaction_at")
-    slot = (moment - F.pmod(moment, F.lit(gap_micros))).alias("slot")
-    slots = interactions.groupBy("customer_ids", slot).agg(
-        F.min("interaction_at").alias("session_start"),
-        F.max("interaction_at").alias("session_end"),
-        F.count("*").alias("total_interactions"),
-        F.count_if(is_call()).alias("calls"),
+    slot = moment - F.pmod(moment, F.lit(gap // timedelta(microseconds=1)))
+    return (
+        interactions.withColumns({"month": month_start("interaction_at"), "slot": slot})
+        .groupBy("customer_ids", "month", "slot")
+        .agg(
+            F.min("interaction_at").alias("session_start"),
+            F.max("interaction_at").alias("session_end"),
+            F.count("*").alias("total_interactions"),
+            F.count_if(is_call()).alias("calls"),
+        )
+        .drop("slot")
     )
-    return slots.drop("slot").withColumn(BUCKET, hash_bucket("customer_ids"))
 
 
-def _absorb(stored: DataFrame, slots: DataFrame, gap_micros: int) -> DataFrame:
-    """Merge new slots into the sessions of the same people; everyone else's pass through."""
-    people = slots.select("customer_ids").distinct()
-    spans = stored.join(people, "customer_ids", "left_semi").unionByName(slots)
-    in_order = Window.partitionBy("customer_ids").orderBy("session_start", "session_end")
+def _join_spans(spans: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    """Merge the spans of each key that overlap or are less than ``gap`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     last_heard = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        spans.withColumn("after_pause", elapsed_micros(last_heard, "session_start") >= gap_micros)
+    return (
+        spans.withColumn("after_pause", F.col("session_start") >= last_heard + gap)
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("customer_ids", BUCKET, "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("total_interactions").alias("total_interactions"),
             F.sum("calls").alias("calls"),
         )
+        .drop("session")
     )
-    return stored.join(people, "customer_ids", "left_anti").unionByName(merged.drop("session"))
+
+
+def _join_across_months(stored: DataFrame, gap: timedelta) -> DataFrame:
+    is_whole = month_start(F.col("session_start") - gap) == month_start(F.col("session_end") + gap)
+    rejoined = _join_spans(stored.where(~is_whole), ["customer_ids"], gap)
+    return stored.where(is_whole).unionByName(rejoined)

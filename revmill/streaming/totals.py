@@ -1,92 +1,150 @@
-"""Running totals. Spark keeps the aggregates, and each batch stores only those that changed."""
+"""Running totals. The tables are partitioned by time, and a batch rewrites only what it touches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmill.functions.aggregates import amount_if, any_flag, conditional_counts, total_or_zero
-from revmill.functions.dates import hour_start, in_period, month_start
+from revmill.functions.dates import hour_start, in_period, month_start, week_start
 from revmill.functions.text import normalized
 from revmill.functions.values import floor_at_zero
 from revmill.operators.id_matching import explode_mentions
+from revmill.operators.joins import lookup
 from revmill.plans.billing.monthly import is_final_bill, live, recurring_lines
 from revmill.plans.contact.calls import is_call, is_missed
 from revmill.plans.scoring.handling import counters
 from revmill.plans.scoring.inputs import leads_of_month, product_interactions
 from revmill.settings import BillingRules, ScoringRules
-from revmill.sources.tables import BUCKET, hash_bucket, warehouse_table
+from revmill.sources.tables import warehouse_table
 from revmill.streaming.runtime import Feed, LiveTable, first_deliveries
 
 
 def count_lead_contacts(
-    spark: SparkSession, feed: Feed, leads: DataFrame, target: str, rules: ScoringRules = ScoringRules()
+    spark: SparkSession,
+    feed: Feed,
+    leads: DataFrame,
+    target: str,
+    rules: ScoringRules = ScoringRules(),
 ) -> LiveTable:
     """Keep ``lead_contact_counters``: calls, chats and emails of each of this month's leads."""
-    arriving = product_interactions(feed.read(spark, "interactions"), rules.product)
-    recent = first_deliveries(arriving.where(in_period("interaction_at", rules.month_start)))
-    conditions = counters()
-    for outcome in ("answered_calls", "unanswered_calls"):
-        conditions[outcome] &= is_call()
-    totals = (
-        explode_mentions(recent, "customer_ids", "leadid")
-        .join(leads_of_month(leads, rules).select("leadid", "date_entered"), "leadid")
-        .where("interaction_at >= date_entered")
-        .groupBy("leadid")
-        .agg(
-            *conditional_counts(conditions),
-            F.min("interaction_at").alias("first_contact_at"),
-            F.max("interaction_at").alias("last_contact_at"),
-        )
-        .withColumn(BUCKET, hash_bucket("leadid"))
+    arriving = (
+        product_interactions(feed.read(spark, "interactions"), rules.product)
+        .where(in_period("interaction_at", rules.month_start))
+        .select("interaction_id", "customer_ids", "interaction", "status", "interaction_at")
     )
-    table = warehouse_table(spark, target, "lead_contact_counters", partition_by=BUCKET)
-    query = feed.apply_to(table, totals, partial(table.upsert, keys=["leadid"]))
-    return LiveTable([query], lambda: table.read().drop(BUCKET))
+    entries = leads_of_month(leads, rules).select("leadid", "date_entered")
+    table = warehouse_table(spark, target, "lead_contact_counters", partition_by="entry_week")
+    add_up = _adding_up(["leadid", "entry_week"], first_contact_at=F.min, last_contact_at=F.max)
+
+    def load(batch: DataFrame, **notes: int) -> None:
+        table.merge(_contacts_per_lead(batch, entries), add_up, **notes)
+
+    query = feed.apply_to(table, first_deliveries(arriving), load)
+    return LiveTable([query], lambda: table.read().drop("entry_week"))
 
 
 def count_hourly_traffic(spark: SparkSession, feed: Feed, target: str) -> LiveTable:
     """Keep ``hourly_traffic``: contact volume and talk time per department and clock hour."""
-    timed = feed.read(spark, "interactions").where(F.isnotnull("interaction_at"))
-    totals = (
+    timed = (
+        feed.read(spark, "interactions")
+        .where(F.isnotnull("interaction_at"))
+        .select(
+            "interaction_id",
+            hour_start("interaction_at").alias("hour_start"),
+            "department",
+            is_call().alias("is_call"),
+            (is_call() & is_missed()).alias("is_missed"),
+            amount_if(is_call() & (F.col("duration") > 0), "duration").alias("talk_seconds"),
+        )
+    )
+    hours = (
         first_deliveries(timed)
-        .groupBy(hour_start("interaction_at").alias("hour_start"), "department")
+        .groupBy("hour_start", "department")
         .agg(
             F.count("*").alias("total_interactions"),
-            F.count_if(is_call()).alias("calls"),
-            F.count_if(is_call() & is_missed()).alias("missed_calls"),
-            F.sum(amount_if(is_call() & (F.col("duration") > 0), "duration")).alias("talk_seconds"),
+            F.count_if("is_call").alias("calls"),
+            F.count_if("is_missed").alias("missed_calls"),
+            F.sum("talk_seconds").alias("talk_seconds"),
         )
         .withColumn("month", month_start("hour_start"))
     )
     table = warehouse_table(spark, target, "hourly_traffic", partition_by="month")
-    query = feed.apply_to(table, totals, partial(table.upsert, keys=["hour_start", "department"]))
+    query = feed.apply_to(table, hours, partial(table.upsert, keys=["hour_start", "department"]))
     return LiveTable([query], lambda: table.read().drop("month"))
 
 
 def total_billing(
-    spark: SparkSession, feed: Feed, invoices: DataFrame, target: str, rules: BillingRules = BillingRules()
+    spark: SparkSession,
+    feed: Feed,
+    invoices: DataFrame,
+    target: str,
+    rules: BillingRules = BillingRules(),
 ) -> LiveTable:
     """Keep ``billing_totals``: billed and final-bill amounts per subscription and month.
 
-    A negative total is shown as 0, while the running sum behind it still offsets later lines.
+    A negative total is stored as it is, to offset later lines, and read as 0.
     """
-    lines = recurring_lines(feed.read(spark, "billing_lines"), rules).where(F.isnotnull("invoice_date"))
-    totals = (
-        lines.join(live(invoices).select("invoice_id"), "invoice_id")
-        .groupBy(
+    lines = (
+        recurring_lines(feed.read(spark, "billing_lines"), rules)
+        .where(F.isnotnull("invoice_date"))
+        .select(
+            "invoice_id",
             month_start("invoice_date").alias("billing_month"),
             normalized("domain_name").alias("domain_name"),
+            F.col("feature_total_price").alias("price"),
+            is_final_bill().alias("is_final"),
         )
-        .agg(
+    )
+    keys = ["billing_month", "domain_name"]
+    table = warehouse_table(spark, target, "billing_totals", partition_by="billing_month")
+
+    def load(batch: DataFrame, **notes: int) -> None:
+        invoiced = lookup(batch, live(invoices), "invoice_id", "left_semi")
+        changes = invoiced.groupBy(*keys).agg(
             F.count("*").alias("line_count"),
-            floor_at_zero(total_or_zero("feature_total_price")).alias("total_features"),
-            any_flag(is_final_bill()).alias("if_final_bill"),
-            total_or_zero("feature_total_price", is_final_bill()).alias("final_bill"),
+            total_or_zero("price").alias("total_features"),
+            any_flag(F.col("is_final")).alias("if_final_bill"),
+            total_or_zero("price", F.col("is_final")).alias("final_bill"),
+        )
+        table.merge(changes, _adding_up(keys, if_final_bill=F.max), **notes)
+
+    def read() -> DataFrame:
+        return table.read().withColumn("total_features", floor_at_zero("total_features"))
+
+    return LiveTable([feed.apply_to(table, lines, load)], read)
+
+
+def _contacts_per_lead(interactions: DataFrame, entries: DataFrame) -> DataFrame:
+    conditions = counters()
+    for outcome in ("answered_calls", "unanswered_calls"):
+        conditions[outcome] &= is_call()
+    return (
+        lookup(explode_mentions(interactions, "customer_ids", "leadid"), entries, "leadid", "inner")
+        .where("interaction_at >= date_entered")
+        .groupBy("leadid", week_start("date_entered").alias("entry_week"))
+        .agg(
+            *conditional_counts(conditions),
+            F.min("interaction_at").alias("first_contact_at"),
+            F.max("interaction_at").alias("last_contact_at"),
         )
     )
-    table = warehouse_table(spark, target, "billing_totals", partition_by="billing_month")
-    query = feed.apply_to(table, totals, partial(table.upsert, keys=["billing_month", "domain_name"]))
-    return LiveTable([query], table.read)
+
+
+def _adding_up(
+    keys: Sequence[str], **not_summed: Callable[[str], Column]
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge rule that sums every column but the keys, unless it is given another aggregate."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = [
+            not_summed.get(name, F.sum)(name).cast(kind).alias(name)
+            for name, kind in changes.dtypes
+            if name not in keys
+        ]
+        return stored.unionByName(changes).groupBy(*keys).agg(*totals)
+
+    return combine

@@ -15,9 +15,19 @@ ACCOUNTS = ["", *(f"A{number}" for number in range(12))]
 CUSTOMERS = [0, 1, 1, 1, 2, 3, 4, 5, 6]
 PRODUCTS = ["product_a"] * 6 + ["product_b", "product_b", "product_c", "product_d", "Product_A"]
 LEAD_DAYS = ["2025-07-31", "2025-08-01", "2025-11-02", "2026-01-31", "2026-03-01", "2026-03-08"]
-LEAD_DAYS += ["2026-02-01", "2026-02-02", "2026-02-05", "2026-02-06", "2026-02-08", "2026-02-26"] * 2
+LEAD_DAYS += [f"2026-02-{day:02d}" for day in (1, 2, 5, 6, 8, 26)] * 2
 TASK_DAYS = ["2026-01-03", "2026-01-04", "2026-01-25", "2026-02-01", "2026-02-26", "2026-02-27"]
-TIMES = ["00:00", "02:30", "08:30", "09:00", "10:00", "13:29:59.999999", "13:30", "18:00", "23:59:59"]
+TIMES = [
+    "00:00",
+    "02:30",
+    "08:30",
+    "09:00",
+    "10:00",
+    "13:29:59.999999",
+    "13:30",
+    "18:00",
+    "23:59:59",
+]
 PRICES = ["0", "0", "10.00", "25.55", "99.99", "400.01", "-30.00"]
 PERSON_IDS = ["1", '"2"', "3.0", "4", "5", "99", "null", "2.5", '"x"', "5000000007.0", "true"]
 ISO_TEXTS = [
@@ -41,23 +51,38 @@ class OddRows:
         self.random = Random(seed)
 
     def tables(self) -> dict[str, list[dict]]:
-        names = [("Ann", "Lee"), ("Bo", "Kim"), ("Ann", "Lee"), ("Cy", None), ("", ""), ("Ю" * 1200, "Ж")]
+        names = [
+            ("Ann", "Lee"),
+            ("Bo", "Kim"),
+            ("Ann", "Lee"),
+            ("Cy", None),
+            ("", ""),
+            ("Ю" * 1200, "Ж"),
+        ]
         return {
             "leads": [self.lead(leadid) for leadid in LEAD_IDS],
             "interactions": self.with_copies([self.interaction(number) for number in range(600)]),
             "customers": [self.account(accountid) for accountid in ACCOUNTS[:-2]],
             "opportunities": self.with_copies([self.opportunity() for _ in range(200)]),
-            "campaign_costs": [self.cost(campaign, month) for campaign in range(3) for month in (1, 2)],
+            "campaign_costs": [
+                self.cost(campaign, month) for campaign in range(3) for month in (1, 2)
+            ],
             "sales_ledger": [self.sale() for _ in range(30)],
             "invoices": [self.invoice(number) for number in range(30)],
             "billing_lines": self.with_copies([self.line() for _ in range(700)]),
             "projects": [self.project(number) for number in range(25)],
-            "tasks": self.with_copies([task for number in range(60) for task in self.versions(number)]),
+            "tasks": self.with_copies(
+                [task for number in range(60) for task in self.versions(number)]
+            ),
             "people": [
                 {"id": person, "first_name": first, "last_name": last}
                 for person, (first, last) in zip([1, 2, 3, 4, 5, 5000000007], names, strict=True)
             ],
-            "categories": [{"id": 1, "category_name": "é" * 1100}, {"id": 2}, {"id": 3, "category_name": ""}],
+            "categories": [
+                {"id": 1, "category_name": "é" * 1100},
+                {"id": 2},
+                {"id": 3, "category_name": ""},
+            ],
         }
 
     def pick(self, values, missing: float = 0.06):
@@ -78,14 +103,30 @@ class OddRows:
             accountid=ACCOUNTS,
             customer_id=CUSTOMERS,
             assign_to=["ann", "bo", "cy", "unassigned", "Unassigned"],
-            company_name=["Café Nord", " café nord ", "Cafe Nord", "Café Norrd", "Caf🔧 Nord", "Café Nor", "Tiny"],
+            company_name=[
+                "Café Nord",
+                " café nord ",
+                "Cafe Nord",
+                "Café Norrd",
+                "Caf🔧 Nord",
+                "Café Nor",
+                "Tiny",
+            ],
             first_name=["Ann", "Bo", "", " Cy", "Ünal", "Di", "Ed", "ConTESTa"],
             last_name=["Lee", "Kim", ""],
             phone_mobile=["0000-000001", "+999 (000) 000-0001", "0000000002", "123", "٠١٢٣٤٥٦٧٨٩"],
             date_entered=times,
             date_converted=times,
             status_changed=times,
-            status=["New", "New", "Converted", "Converted", "converted", "In Process", "Invalid_test"],
+            status=[
+                "New",
+                "New",
+                "Converted",
+                "Converted",
+                "converted",
+                "In Process",
+                "Invalid_test",
+            ],
             leadlifetime=[-1, 0, 1, 1, 2, 4, 5, 30],
             lead_source=["Internet Site", "Other", "Other", "", "Blank"],
             campaignnum=range(8),
@@ -94,11 +135,16 @@ class OddRows:
         )
 
     def id_list(self) -> str:
-        ids = [self.pick([*LEAD_IDS, *["L1"] * 15, "unknown"], 0) for _ in range(self.pick([1, 1, 2, 3], 0))]
-        return self.pick([",", ",", ",", ",", ", ", ";"], 0).join(ids) + self.pick(["", "", "", ","], 0)
+        ids = [
+            self.pick([*LEAD_IDS, *["L1"] * 15, "unknown"], 0)
+            for _ in range(self.pick([1, 1, 2, 3], 0))
+        ]
+        separator = self.pick([",", ",", ",", ",", ", ", ";"], 0)
+        return separator.join(ids) + self.pick(["", "", "", ","], 0)
 
     def interaction(self, number: int) -> dict:
-        return {"interaction_id": number, "loaded_at": self.pick(_moments(LEAD_DAYS), 0)} | self.draw(
+        delivery = {"interaction_id": number, "loaded_at": self.pick(_moments(LEAD_DAYS), 0)}
+        return delivery | self.draw(
             customer_ids=["L3,L4,L5", self.id_list(), self.id_list()],
             interaction=["call", "call", "call", "omni_channel", "email", "sms", "Call"],
             interaction_at=_moments(LEAD_DAYS),
@@ -143,7 +189,9 @@ class OddRows:
         )
 
     def invoice(self, number: int) -> dict:
-        header = self.draw(invoice_num=[1, 3, 4, 4, 4, 5], customer_id=CUSTOMERS, is_deleted=[False] * 9 + [True])
+        header = self.draw(
+            invoice_num=[1, 3, 4, 4, 4, 5], customer_id=CUSTOMERS, is_deleted=[False] * 9 + [True]
+        )
         return {"invoice_id": number} | header
 
     def line(self) -> dict:
@@ -152,7 +200,15 @@ class OddRows:
         return {"loaded_at": self.pick(_moments(LEAD_DAYS[:4]), 0)} | self.draw(
             invoice_id=range(3, 32),
             invoice_date=days,
-            domain_name=["a.example", " A.example ", "a.example", "b.example", "c.example", "d.example", ""],
+            domain_name=[
+                "a.example",
+                " A.example ",
+                "a.example",
+                "b.example",
+                "c.example",
+                "d.example",
+                "",
+            ],
             customer_id=["1", " 1 ", "+1", "01", "1", "1", "1.0", "n/a", "9" * 30],
             customer_name=["Acme", "ACME ", "acme", "Acme", "Acme", " Acme"],
             feature_name=["line", "line", "mail", "menu", "Menu", "credit"],
@@ -163,7 +219,9 @@ class OddRows:
         )
 
     def id_object(self) -> str:
-        return self.pick([f'{{"id": {person}}}' for person in PERSON_IDS] + ["{}", "null", '{"id": 1', ""], 0)
+        return self.pick(
+            [f'{{"id": {person}}}' for person in PERSON_IDS] + ["{}", "null", '{"id": 1', ""], 0
+        )
 
     def team(self) -> str:
         members = ", ".join(self.random.choices(PERSON_IDS, k=self.random.randrange(5)))
@@ -189,7 +247,10 @@ class OddRows:
             (self.pick(times[:30], 0), self.pick(_moments(LEAD_DAYS), 0))
             for _ in range(60 if number == 0 else 2)
         }
-        labels = [f'{{"name": "{name}"}}' for name in ("Backlog", "Doing", "Done", "done", "", 'a \\"b\\"')]
+        labels = [
+            f'{{"name": "{name}"}}'
+            for name in ("Backlog", "Doing", "Done", "done", "", 'a \\"b\\"')
+        ]
         labels += ["{}", "null", "{broken"]
         return [
             {"id": number, "updated_at": updated_at, "loaded_at": loaded_at}

@@ -28,14 +28,16 @@ PARSERS = {
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 # Settings under which a handful of rows takes the paths meant for very large groups.
-SPLIT_EVERYTHING = {GROUP_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SPLIT_EVERYTHING = {
+    GROUP_ROWS_SETTING: "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def start_test_session() -> SparkSession:
     """A local session tuned for many short queries."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -50,7 +50,8 @@ def source(lake) -> str:
 
 
 def test_final_bills_are_valued_from_the_same_subscription_only(spark, source):
-    assert by_key(reports.churn_value(spark, source, RULES), "customer_id", "final_bill", "basis") == {
+    valued = reports.churn_value(spark, source, RULES)
+    assert by_key(valued, "customer_id", "final_bill", "basis") == {
         1: (90, "p0"),
         2: (70, "p1"),
         3: (60, "p2"),

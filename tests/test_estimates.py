@@ -18,18 +18,23 @@ from tests.support import data_folder, query, rows_of
 
 @pytest.fixture(params=["generated", "odd"])
 def source(request, lake) -> str:
-    return data_folder("sf0.01") if request.param == "generated" else lake(**OddRows(seed=2).tables())
+    return data_folder("sf0.01") if request.param == "generated" else lake(
+        **OddRows(seed=2).tables()
+    )
 
 
 def test_percentiles_lie_within_half_a_percent_of_rank(spark, source):
     statement = """-- uses: mentions
-        SELECT lead_source, min(interaction_at) - date_entered FROM leads JOIN mentions USING (leadid)
-        WHERE interaction_at >= date_entered GROUP BY leadid, lead_source, date_entered ORDER BY 2"""
+        SELECT lead_source, min(interaction_at) - date_entered
+        FROM leads JOIN mentions USING (leadid) WHERE interaction_at >= date_entered
+        GROUP BY leadid, lead_source, date_entered ORDER BY 2"""
     waits = defaultdict(list)
     for lead_source, wait in query(source, with_dependencies(statement)):
         waits[lead_source or "Blank"].append(wait / timedelta(minutes=1))
     found = reports.approx_response_percentiles(spark, source).collect()
-    assert {row.lead_source: row.responded for row in found} == {k: len(v) for k, v in waits.items()}
+    assert {row.lead_source: row.responded for row in found} == {
+        k: len(v) for k, v in waits.items()
+    }
     for lead_source, count, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             lowest = max(floor((share - 0.005) * count), 1)
@@ -66,13 +71,15 @@ def test_large_reach_is_close_and_independent_of_repeats_and_order(spark):
 def test_heavy_leads_are_found_among_many_light_ones(spark, ids_per_list):
     light = F.array_join(F.sequence(F.col("id") * 100 + 1, F.col("id") * 100 + ids_per_list), ",")
     heavy = F.when(F.col("id") % 500 == 0, "just").when(F.col("id") % 3 == 0, "hub, hub")
-    contacts = spark.range(0, 5000, 1, 4).select(F.concat_ws(",", light, heavy).alias("customer_ids"))
+    contacts = spark.range(0, 5000, 1, 4).select(
+        F.concat_ws(",", light, heavy).alias("customer_ids")
+    )
     assert rows_of(reach.heavy_leads(contacts, 0.002)) == [("hub", 1663, 5000), ("just", 10, 5000)]
 
 
 def test_the_sample_fills_every_stratum_and_depends_only_on_the_seed(spark, source):
     statement = """
-        SELECT admin_user_name, date_trunc('month', interaction_at)::DATE, list(DISTINCT interaction_id)
+        SELECT admin_user_name, date_trunc('month', interaction_at)::DATE, list(interaction_id)
         FROM interactions WHERE interaction = 'call' AND status = 'answered'
           AND admin_user_name IS NOT NULL AND interaction_at IS NOT NULL GROUP BY ALL"""
     strata = {(agent, month): set(ids) for agent, month, ids in query(source, statement)}
@@ -86,13 +93,24 @@ def test_the_sample_fills_every_stratum_and_depends_only_on_the_seed(spark, sour
     assert numbers == {stratum: [1, 2, 3][: len(ids)] for stratum, ids in strata.items()}
 
     interactions = read_table(spark, source, "interactions")
-    assert rows_of(calls.review_sample(interactions.union(interactions).repartition(5), 3, 7)) == sample
+    doubled = interactions.union(interactions).repartition(5)
+    assert rows_of(calls.review_sample(doubled, 3, 7)) == sample
     assert rows_of(calls.review_sample(interactions, 3, 8)) != sample
 
 
 def test_every_call_of_a_stratum_is_equally_likely(spark):
-    same_for_all = {"interaction": "call", "status": "answered", "interaction_at": datetime(2026, 1, 5)}
-    strata_of_ten = spark.range(20_000).selectExpr("id AS interaction_id", "id DIV 10 AS admin_user_name")
-    answered = strata_of_ten.withColumns({name: F.lit(value) for name, value in same_for_all.items()})
-    draws = Counter(row.interaction_id % 10 for row in calls.review_sample(answered, 5, 0).collect())
+    same_for_all = {
+        "interaction": "call",
+        "status": "answered",
+        "interaction_at": datetime(2026, 1, 5),
+    }
+    strata_of_ten = spark.range(20_000).selectExpr(
+        "id AS interaction_id", "id DIV 10 AS admin_user_name"
+    )
+    answered = strata_of_ten.withColumns(
+        {name: F.lit(value) for name, value in same_for_all.items()}
+    )
+    draws = Counter(
+        row.interaction_id % 10 for row in calls.review_sample(answered, 5, 0).collect()
+    )
     assert list(draws.values()) == pytest.approx([1000] * 10, rel=0.08)

@@ -58,7 +58,10 @@ TEXT_CASES = {
         },
     ),
     "pieces": (id_lists.pieces, {"a, b,,a,": ["a", " b", "", "a", ""], "": None}),
-    "mentioned_ids": (id_lists.mentioned_ids, {" a , b,,a,A": ["a", "b", "A"], "a;b": ["a;b"], " ": []}),
+    "mentioned_ids": (
+        id_lists.mentioned_ids,
+        {" a , b,,a,A": ["a", "b", "A"], "a;b": ["a;b"], " ": []},
+    ),
     "other_ids": (lambda c: id_lists.other_ids(c, F.lit("a")), {"a,b,,a, a": "b,, a", "a": ""}),
     "json_text": (
         lambda c: json_values.json_text(c, "id"),
@@ -78,7 +81,10 @@ TEXT_CASES = {
         json_values.json_ids,
         {'[7, "7", 7.0, null, 2.5, "x", [1], 8]': [7, 8], "[]": [], "{}": None, "[1,": None},
     ),
-    "is_not_array": (json_values.is_not_array, {"[]": False, "{}": True, "null": True, None: False}),
+    "is_not_array": (
+        json_values.is_not_array,
+        {"[]": False, "{}": True, "null": True, None: False},
+    ),
 }
 
 

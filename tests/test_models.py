@@ -37,7 +37,9 @@ def features_held(source: str, condition: str) -> dict[str, set[str]]:
     statement = f"""-- uses: subscription_lines
         SELECT domain_name, list(feature_name) FROM subscription_lines
         WHERE feature_name IS NOT NULL AND {condition} GROUP BY 1"""
-    return {domain: set(features) for domain, features in query(source, with_dependencies(statement))}
+    return {
+        domain: set(features) for domain, features in query(source, with_dependencies(statement))
+    }
 
 
 def test_conversion_scores_rank_well_and_are_calibrated(spark, source, target):
@@ -45,7 +47,9 @@ def test_conversion_scores_rank_well_and_are_calibrated(spark, source, target):
     labels, scores = np.array(rows_of(scored, "converted", "probability")).T
     assert area_under_roc(labels, scores) >= 0.7
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.02)
-    assert reported(target)["area_under_roc"] == pytest.approx(area_under_roc(labels, scores), abs=0.002)
+    assert reported(target)["area_under_roc"] == pytest.approx(
+        area_under_roc(labels, scores), abs=0.002
+    )
     (saved,) = Path(target).rglob("model")
     assert PipelineModel.load(str(saved)).stages
 
@@ -58,7 +62,9 @@ def test_churn_risk_ranks_well_and_covers_the_subscriptions_in_place(spark, sour
         FROM subscription_lines GROUP BY 1
         HAVING bool_or(billing_month = '2025-10-01')
            AND count(*) FILTER (is_final AND billing_month < '2025-11-01') = 0"""
-    assert_same_rows(rows_of(scored, "domain_name", "churned"), query(source, with_dependencies(statement)))
+    assert_same_rows(
+        rows_of(scored, "domain_name", "churned"), query(source, with_dependencies(statement))
+    )
 
 
 def test_durations_beat_the_training_median(spark, source, target):
@@ -84,15 +90,28 @@ def test_the_forecast_extends_trends_and_stops_at_zero(spark, lake):
         "later": {"11": 1},
     }
     lines = [
-        {"feature_name": name, "invoice_date": f"2025-{month}-15", "feature_total_price": price, "is_deleted": False}
+        {
+            "feature_name": name,
+            "invoice_date": f"2025-{month}-15",
+            "feature_total_price": price,
+            "is_deleted": False,
+        }
         for name, months in billed.items()
         for month, price in months.items()
     ]
     months = [date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 1)]
-    expected = {"rising": ([0, 7, 0], [40.0, 50.0, 60.0]), "gone": ([0] * 3, [0.0] * 3), "new": ([0] * 3, [5.0] * 3)}
+    expected = {
+        "rising": ([0, 7, 0], [40.0, 50.0, 60.0]),
+        "gone": ([0] * 3, [0.0] * 3),
+        "new": ([0] * 3, [5.0] * 3),
+    }
     assert_same_rows(
         rows_of(reports.revenue_forecast(spark, lake(billing_lines=lines))),
-        [(name, *row) for name, series in expected.items() for row in zip(months, *series, strict=True)],
+        [
+            (name, *row)
+            for name, series in expected.items()
+            for row in zip(months, *series, strict=True)
+        ],
     )
 
 
@@ -122,7 +141,10 @@ def test_recommendations_are_new_and_beat_popularity(spark, source, target):
     before = features_held(source, "billing_month < '2025-11-01'")
     after = features_held(source, "billing_month >= '2025-11-01'")
     assert suggested.keys() == before.keys()
-    assert all(list(suggested[d].values()) == [1, 2, 3] and before[d].isdisjoint(suggested[d]) for d in before)
+    assert all(
+        list(suggested[d].values()) == [1, 2, 3] and before[d].isdisjoint(suggested[d])
+        for d in before
+    )
     adopted = {d: new for d in before if (new := after.get(d, set()) - before[d])}
     hit_rate = np.mean([not new.isdisjoint(suggested[domain]) for domain, new in adopted.items()])
     assert reported(target)["hit_rate"] == pytest.approx(hit_rate)
@@ -140,7 +162,9 @@ def test_themes_recover_planted_topics_from_the_end_of_long_texts(spark, lake):
         for n in range(60)
     ]
     themes = reports.task_themes(spark, lake(tasks=[*tasks, {"id": 99}]), count=2, terms=3)
-    found = [(size, sorted(terms.split(", "))) for size, terms in rows_of(themes, "tasks", "top_terms")]
+    found = [
+        (size, sorted(terms.split(", "))) for size, terms in rows_of(themes, "tasks", "top_terms")
+    ]
     assert found == [(20, topics[1]), (40, topics[0])]
 
 
@@ -149,13 +173,19 @@ def with_another_future(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
 
     def changed(table: str, time: str, **outcome) -> list[dict]:
         is_later = [row[time] is not None and str(row[time]) >= "2025-11" for row in tables[table]]
-        return [row | outcome if later else row for row, later in zip(tables[table], is_later, strict=True)]
+        return [
+            row | outcome if later else row
+            for row, later in zip(tables[table], is_later, strict=True)
+        ]
 
     return {
         "leads": changed("leads", "date_entered", status="Converted", customer_id=77),
         "tasks": changed("tasks", "completed_at", completed_at="2027-01-01"),
         "billing_lines": changed(
-            "billing_lines", "invoice_date", customerinvoicestatus="FINAL BILL", feature_name="novel"
+            "billing_lines",
+            "invoice_date",
+            customerinvoicestatus="FINAL BILL",
+            feature_name="novel",
         ),
     }
 
@@ -178,4 +208,6 @@ def test_odd_rows_are_scored_and_the_future_changes_no_prediction(spark, lake, m
     }
     predictions = rows_of(model(spark, lake(**tables)), *columns)
     assert predictions and all(row[-1] is not None for row in predictions)
-    assert set(predictions) <= set(rows_of(model(spark, lake(**with_another_future(tables))), *columns))
+    assert set(predictions) <= set(
+        rows_of(model(spark, lake(**with_another_future(tables))), *columns)
+    )

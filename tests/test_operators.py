@@ -40,9 +40,13 @@ def test_scans_across_slices_equal_plain_windows(splitting, keys):
         "next": (ordered.next_value("x"), F.lead("x").over(window)),
     }
     with session_settings(splitting, {"spark.sql.shuffle.partitions": "16"}):
-        scanned = ordered.scan_groups(table, keys, ["day", "id"], **{n: s[0] for n, s in scans.items()})
+        scanned = ordered.scan_groups(
+            table, keys, ["day", "id"], **{n: s[0] for n, s in scans.items()}
+        )
     assert "_carry_" in physical_plan(scanned)
-    assert_same_rows(rows_of(scanned), rows_of(table.withColumns({n: s[1] for n, s in scans.items()})))
+    assert_same_rows(
+        rows_of(scanned), rows_of(table.withColumns({n: s[1] for n, s in scans.items()}))
+    )
 
 
 def test_ties_share_a_rank_across_slices(splitting):
@@ -56,7 +60,9 @@ def test_a_crowded_group_is_spread_over_tasks(splitting):
     table = splitting.range(3000).withColumn("key", F.expr("IF(id % 3 = 0, -1, id)"))
     with session_settings(splitting, {"spark.sql.shuffle.partitions": "16"}):
         scanned = ordered.scan_groups(table, ["key"], ["id"], place=ordered.position())
-        tasks = Counter(task for task, _ in scanned.select(F.spark_partition_id(), "place").collect())
+        tasks = Counter(
+            task for task, _ in scanned.select(F.spark_partition_id(), "place").collect()
+        )
     assert max(tasks.values()) < 500
 
 
@@ -104,11 +110,15 @@ def test_id_lists_join_like_a_nested_loop(spark, match):
     pairs = [(i, found) for i in ids for found in [x for x in lists if x and names(x, i)] or [None]]
     naming = [(x,) for x in lists if x and any(names(x, i) for i in ids)]
     assert_same_rows(rows_of(id_matching.id_list_join(entities, events, "ids", "id", match)), pairs)
-    assert_same_rows(rows_of(id_matching.id_list_semi_join(events, entities, "ids", "id", match)), naming)
+    assert_same_rows(
+        rows_of(id_matching.id_list_semi_join(events, entities, "ids", "id", match)), naming
+    )
 
 
 def test_spark_can_split_a_hot_key_between_two_aggregations(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS pad")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS pad"
+    )
     table = spark.range(5_000).groupBy((F.col("id") % 2_500).alias("key")).count()
     as_if_large = {
         "spark.sql.shuffle.partitions": "16",
@@ -118,7 +128,9 @@ def test_spark_can_split_a_hot_key_between_two_aggregations(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with session_settings(spark, as_if_large):
-        result = joins.lookup(rows, table, "key").groupBy("key").agg(F.sum("count"), F.count(F.unhex("pad")))
+        result = joins.lookup(rows, table, "key").groupBy("key").agg(
+            F.sum("count"), F.count(F.unhex("pad"))
+        )
         assert (0, 60_000, 30_000) in result.collect()
     assert "skew=true" in physical_plan(result)
 

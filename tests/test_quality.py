@@ -23,7 +23,11 @@ def test_every_lead_is_accepted_unchanged_or_quarantined_with_reasons(spark, lak
     source = lake(
         leads=[
             VALID | {"leadid": "good"},
-            VALID | {"leadid": "early", "date_entered": "2026-02-27", "date_converted": "2026-01-01"},
+            VALID | {
+                "leadid": "early",
+                "date_entered": "2026-02-27",
+                "date_converted": "2026-01-01",
+            },
             {"leadid": "bare", "last_name": "ProTESTer"},
         ]
     )

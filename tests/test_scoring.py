@@ -60,7 +60,9 @@ CONTACTS = [
 
 @pytest.fixture
 def source(lake) -> str:
-    return lake(leads=LEADS, interactions=CONTACTS, customers=[{"accountid": "A1"}, {"accountid": "A6"}])
+    return lake(
+        leads=LEADS, interactions=CONTACTS, customers=[{"accountid": "A1"}, {"accountid": "A6"}]
+    )
 
 
 def test_the_published_report(spark, source):
@@ -88,7 +90,14 @@ def test_the_published_report(spark, source):
         "overdue_lifetime": "NNNNNY",
     }
     assert {flag: "".join(column(flag)) for flag in flags} == flags
-    assert column("quality_tier") == ["Excellent", "Critical", "Critical", "Problematic", "Good", "Critical"]
+    assert column("quality_tier") == [
+        "Excellent",
+        "Critical",
+        "Critical",
+        "Problematic",
+        "Good",
+        "Critical",
+    ]
     assert column("total_score") == [10, 1, 1, 2, 3, 6]
 
 

@@ -32,7 +32,9 @@ def database(spark) -> Database:
 
 def test_missing_and_mistyped_columns_stop_a_read(spark, tmp_path):
     pq.write_table(pa.table({"id": ["1"], "first_name": ["Ann"]}), tmp_path / "people.parquet")
-    with pytest.raises(SchemaMismatch, match="people: id is string, not bigint; last_name is missing"):
+    with pytest.raises(
+        SchemaMismatch, match="people: id is string, not bigint; last_name is missing"
+    ):
         read_table(spark, str(tmp_path), "people")
 
 
@@ -45,7 +47,9 @@ def test_extra_columns_are_not_read(spark, tmp_path):
 def test_a_failed_load_leaves_the_previous_rows(spark, target):
     table = StoredTable(spark, target).replace(spark.range(2), batch=1)
     before = table.read()
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")))
+    failing = spark.range(9).select(
+        F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop"))
+    )
     with pytest.raises(Exception, match="stop"):
         table.replace(failing.toDF("id"), batch=2)
     reopened = StoredTable(spark, target)
@@ -92,14 +96,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = {scratch.CHECKPOINT_SETTING: "hdfs:///shared"}
-    assert scratch.shared_folder(SimpleNamespace(conf=named, sparkContext=cluster)) == "hdfs:///shared"
+    named = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: "/shared"}, sparkContext=cluster)
+    assert scratch.shared_folder(named) == "/shared"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
 def test_a_database_load_is_an_exact_round_trip_and_keeps_the_definition(spark, database):
-    rows = [(1, None, None), (2, "", datetime(2026, 2, 1, 8, 0, 0, 123456)), (3, "שלום🔧 " * 9000, None)]
+    rows = [
+        (1, None, None),
+        (2, "", datetime(2026, 2, 1, 8, 0, 0, 123456)),
+        (3, "שלום🔧 " * 9000, None),
+    ]
     schema = "id int, note string, at timestamp_ntz"
     database.write("report", frame(spark, [(9, "earlier", None)], schema))
     database.execute("ALTER TABLE report ADD COLUMN origin INT DEFAULT 7")
@@ -109,7 +117,9 @@ def test_a_database_load_is_an_exact_round_trip_and_keeps_the_definition(spark,
 
 
 def test_a_rejected_swap_keeps_the_earlier_load(spark, database):
-    database.execute('CREATE TABLE report ("id" BIGINT CHECK ("id" < 3))', "INSERT INTO report VALUES -1")
+    database.execute(
+        'CREATE TABLE report ("id" BIGINT CHECK ("id" < 3))', "INSERT INTO report VALUES -1"
+    )
     with pytest.raises(Exception, match="check constraint"):
         database.replace_rows("report", spark.range(5))
     assert rows_of(database.read_table("report")) == [(-1,)]
@@ -120,7 +130,12 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, database,
     write, doublings = Database.write, [True] * 3
 
     def write_twice(self, table, rows, mode="append"):
-        write(self, table, rows.union(rows) if mode == "append" and doublings and doublings.pop() else rows, mode)
+        write(
+            self,
+            table,
+            rows.union(rows) if mode == "append" and doublings and doublings.pop() else rows,
+            mode,
+        )
 
     monkeypatch.setattr(Database, "write", write_twice)
     with pytest.raises(RowCountMismatch):
@@ -135,4 +150,5 @@ def test_parallel_slices_neither_overlap_nor_miss_rows(spark, database):
     sliced = database.read_query("SELECT * FROM numbers", split_by="id")
     assert "numPartitions=3" in physical_plan(sliced)
     assert rows_of(sliced) == rows
-    assert rows_of(database.read_query('SELECT * FROM numbers WHERE "id" IS NULL', "id")) == [(None,)]
+    without_range = database.read_query('SELECT * FROM numbers WHERE "id" IS NULL', "id")
+    assert rows_of(without_range) == [(None,)]

@@ -12,7 +12,13 @@ from tests.support import by_key, rows_of
 
 
 def lead(leadid: str, product: str | None, **other) -> dict:
-    return {"leadid": leadid, "product": product, "date_entered": "2026-02-02", "status": "New", **other}
+    return {
+        "leadid": leadid,
+        "product": product,
+        "date_entered": "2026-02-02",
+        "status": "New",
+        **other,
+    }
 
 
 def offer(leadid: str, state: str | None, amount: int, price: int, **other) -> dict:
@@ -37,7 +43,11 @@ def test_won_failed_and_open_value(spark, lake, once, profit):
         ],
     )
     buckets = reports.opportunity_buckets(spark, source, StagingRules(count_profit_once=once))
-    assert rows_of(buckets) == [("A", profit, None, None), ("B", 20, 5, 12), ("X", None, None, None)]
+    assert rows_of(buckets) == [
+        ("A", profit, None, None),
+        ("B", 20, 5, 12),
+        ("X", None, None, None),
+    ]
 
 
 def test_sales_come_from_the_record_that_fits_the_product(spark, lake):
@@ -49,7 +59,12 @@ def test_sales_come_from_the_record_that_fits_the_product(spark, lake):
             lead("owner", "product_a", customer_id=1),
         ],
         customers=[
-            {"accountid": f"A{n}", "customer_id": 1, "account_group": group, "is_temporary": temporary}
+            {
+                "accountid": f"A{n}",
+                "customer_id": 1,
+                "account_group": group,
+                "is_temporary": temporary,
+            }
             for n, (group, temporary) in enumerate(accounts)
         ],
     )
@@ -72,8 +87,11 @@ def test_a_load_replaces_everything_from_the_load_before(spark, lake, target):
             lead("test", "product_b", status="Invalid_test"),
             lead("unknown", "product_b", status=None),
         ],
-        campaign_costs=[{"campaignid": 1, "cost_year": 2025, "cost_month": 7, "cost_per_lead_usd": 3}],
+        campaign_costs=[
+            {"campaignid": 1, "cost_year": 2025, "cost_month": 7, "cost_per_lead_usd": 3}
+        ],
     )
     january = reports.lead_staging(spark, source, target, StagingRules(date(2026, 1, 31)))
     assert by_key(january, "leadid", "cost_per_lead_usd") == {"july": 3, "august": None}
-    assert by_key(reports.lead_staging(spark, source, target), "leadid", "media") == {"august": "NoMedia"}
+    february = reports.lead_staging(spark, source, target)
+    assert by_key(february, "leadid", "media") == {"august": "NoMedia"}

@@ -37,7 +37,9 @@ def crash(monkeypatch) -> Callable:
         raise InterruptedError
 
     def run(start: Callable[[], LiveTable]) -> None:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="Interrupted"
+        ):
             patch.setattr(Folder, "create_text", create_and_die)
             start().finish()
 
@@ -75,7 +77,8 @@ def test_interactions_are_ingested_once_across_restarts(spark, feed, target):
         3: ("Sent", date(2025, 1, 1), True),
     }
     assert Path(target, "interactions", "interaction_month=2025-01-01").is_dir()
-    assert rows_of(spark.read.parquet(f"{target}/interactions_quarantine"), "interaction_id") == [(2,)]
+    quarantine = spark.read.parquet(f"{target}/interactions_quarantine")
+    assert rows_of(quarantine, "interaction_id") == [(2,)]
 
 
 def test_counters_ignore_copies_and_contact_before_entry(spark, feed, lake, target):
@@ -84,18 +87,32 @@ def test_counters_ignore_copies_and_contact_before_entry(spark, feed, lake, targ
     answered = call(1, "a, a,b", "11:00", status="answered")
     land(feed, "interactions", answered, call(2, "a", "08:59"))
     totals.count_lead_contacts(spark, feed, leads, target).finish()
-    land(feed, "interactions", answered, call(3, "a", "09:00", interaction="email", status="answered"))
+    land(
+        feed,
+        "interactions",
+        answered,
+        call(3, "a", "09:00", interaction="email", status="answered"),
+    )
     counters = totals.count_lead_contacts(spark, feed, leads, target).finish()
     assert rows_of(counters) == [("a", 2, 1, 0, 0, 1, monday("09:00"), monday("11:00"))]
 
 
 def test_a_running_wallboard_is_updated_after_each_batch(spark, feed, target):
-    live = totals.count_hourly_traffic(spark, Feed(feed.landing, interval="100 milliseconds"), target)
+    live = totals.count_hourly_traffic(
+        spark, Feed(feed.landing, interval="100 milliseconds"), target
+    )
     try:
-        land(feed, "interactions", call(1, "a", "10:00", duration=30), call(2, "a", "10:59:59", duration=-5))
+        land(
+            feed,
+            "interactions",
+            call(1, "a", "10:00", duration=30),
+            call(2, "a", "10:59:59", duration=-5),
+        )
         live.queries[0].processAllAvailable()
         assert rows_of(live.read()) == [(monday("10:00"), None, 2, 2, 0, 30)]
-        land(feed, "interactions", call(3, "a", "10:30", direction="inbound", status="not_answered"))
+        land(
+            feed, "interactions", call(3, "a", "10:30", direction="inbound", status="not_answered")
+        )
         live.queries[0].processAllAvailable()
         assert rows_of(live.read()) == [(monday("10:00"), None, 3, 3, 1, 30)]
     finally:
@@ -103,8 +120,15 @@ def test_a_running_wallboard_is_updated_after_each_batch(spark, feed, target):
 
 
 def test_a_replayed_billing_batch_is_not_added_twice(spark, feed, lake, target, crash):
-    invoices = read_table(spark, lake(invoices=[{"invoice_id": 1, "is_deleted": False}]), "invoices")
-    line = {"invoice_id": 1, "invoice_date": "2026-01-15", "customer_type": "pbx", "is_deleted": False}
+    invoices = read_table(
+        spark, lake(invoices=[{"invoice_id": 1, "is_deleted": False}]), "invoices"
+    )
+    line = {
+        "invoice_id": 1,
+        "invoice_date": "2026-01-15",
+        "customer_type": "pbx",
+        "is_deleted": False,
+    }
 
     def start() -> LiveTable:
         return totals.total_billing(spark, feed, invoices, target)
@@ -112,7 +136,11 @@ def test_a_replayed_billing_batch_is_not_added_twice(spark, feed, lake, target,
     land(feed, "billing_lines", line | {"feature_total_price": -30})
     crash(start)
     assert rows_of(start().finish()) == [(date(2026, 1, 1), None, 1, 0, "N", 0)]
-    land(feed, "billing_lines", line | {"feature_total_price": 100, "customerinvoicestatus": "Final bill "})
+    land(
+        feed,
+        "billing_lines",
+        line | {"feature_total_price": 100, "customerinvoicestatus": "Final bill "},
+    )
     assert rows_of(start().finish()) == [(date(2026, 1, 1), None, 2, 70, "Y", 100)]
 
 
@@ -130,6 +158,16 @@ def test_a_late_row_joins_two_sessions(spark, feed, target, crash):
     ]
 
 
+def test_a_session_may_run_across_the_turn_of_a_month(spark, feed, target):
+    times = ["2026-01-31 23:10", "2026-01-31 23:35", "2026-02-01 00:04", "2026-02-01 00:34"]
+    times = [datetime.fromisoformat(time) for time in times]
+    land(feed, "interactions", *[call(n, "a", None, interaction_at=t) for n, t in enumerate(times)])
+    assert rows_of(sessions.track_sessions(spark, feed, target).finish()) == [
+        ("a", times[0], times[2], 3, 3),
+        ("a", times[3], times[3], 1, 1),
+    ]
+
+
 def test_late_contact_corrects_or_withdraws_an_alert(spark, feed, target, crash):
     def start() -> LiveTable:
         return alerts.watch_responses(spark, feed, target)
@@ -158,11 +196,28 @@ def test_the_board_drops_emptied_cells_and_ignores_old_versions(spark, feed, tar
 
     def version(number: int, time: str, stage: str) -> dict:
         times = {"updated_at": monday(time), "loaded_at": monday(time)}
-        return {"id": number, "stage": json.dumps({"name": stage}), "completed": stage == "Done", **times}
-
-    land(feed, "tasks", version(1, "10:00", "Doing"), version(2, "09:00", "Doing"), version(3, "09:00", "Review"))
+        return {
+            "id": number,
+            "stage": json.dumps({"name": stage}),
+            "completed": stage == "Done",
+            **times,
+        }
+
+    land(
+        feed,
+        "tasks",
+        version(1, "10:00", "Doing"),
+        version(2, "09:00", "Doing"),
+        version(3, "09:00", "Review"),
+    )
     assert start().finish().count() == 2
-    land(feed, "tasks", version(1, "11:00", "Done"), version(2, "08:00", "Backlog"), version(3, "12:00", "Done"))
+    land(
+        feed,
+        "tasks",
+        version(1, "11:00", "Done"),
+        version(2, "08:00", "Backlog"),
+        version(3, "12:00", "Done"),
+    )
     crash(start)
     assert rows_of(start().finish()) == [
         (None, "Doing", 1, 1, monday("09:00")),

@@ -69,7 +69,9 @@ def test_any_calendar_agrees_with_counting_day_by_day(spark, spans, days, hours)
     assert found == [(counted_by_day(start, end, calendar),) for start, end in spans]
 
 
-@pytest.mark.parametrize("wrong", [{"working_days": (7,)}, {"working_days": ()}, {"opens": time(19)}])
+@pytest.mark.parametrize(
+    "wrong", [{"working_days": (7,)}, {"working_days": ()}, {"opens": time(19)}]
+)
 def test_impossible_calendars_are_refused(wrong):
     with pytest.raises(ValueError):
         WorkCalendar(**wrong)
