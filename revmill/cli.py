@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from revmill.catalog import REPORTS
+from revmill.functions.working_time import register_working_hours
+from revmill.plans.billing.reports import billing_remote_extract
 from revmill.plans.warehouse import JOBS, refresh_warehouse
 from revmill.session import build_session
-from revmill.settings import DEFAULT_AS_OF
-from revmill.sources.lake import read_table
+from revmill.settings import DEFAULT_AS_OF, BillingRules
+from revmill.sources.jdbc import Database
+from revmill.sources.lake import publish, read_table
 from revmill.sources.schemas import SCHEMAS
 from revmill.streaming import alerts, board, ingest, sessions, totals
 from revmill.streaming.runtime import Feed
@@ -44,12 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
-    report = REPORTS[options.name]
-    result = report(spark, options.source, **_arguments_for(report, spark, options))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(_report(options.name, spark, options), options)
 
 
 def _run_daily(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,6 +62,44 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(spark, feed, **_arguments_for(job, spark, options)).finish()
 
 
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    register_working_hours(spark)
+    for name in options.using:
+        if name in SCHEMAS:
+            publish(read_table(spark, options.source, name), name)
+        else:
+            publish(_report(name, spark, options), name)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _run_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = _report(options.name, spark, options)
+    _database(spark, options).replace_rows(options.table or options.name, rows)
+
+
+def _run_extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    rules = BillingRules(options.as_of)
+    billing_remote_extract(spark, _database(spark, options), options.target, rules)
+
+
+def _report(name: str, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    report = REPORTS[name]
+    return report(spark, options.source, **_arguments_for(report, spark, options))
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    """Credentials come from a file, which keeps them out of the process list."""
+    settings = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
+    return Database(spark, options.url, settings)
+
+
 def _arguments_for(job: Callable, spark: SparkSession, options: argparse.Namespace) -> dict:
     """The target, the as-of date and any static tables, as far as the job takes them."""
     arguments = {}
@@ -92,7 +130,6 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _run_report, "run one report", {"source"})
     report.add_argument("name", choices=REPORTS, metavar="NAME")
-    report.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
 
     daily = command("daily", _run_daily, "refresh the warehouse tables", {"source", "target"})
     daily.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS))
@@ -102,4 +139,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder per table")
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and end')
+
+    sql = command("sql", _run_sql, "query source tables and reports with SQL", {"source"})
+    sql.add_argument("statement")
+    sql.add_argument(
+        "--using", nargs="+", choices=[*SCHEMAS, *REPORTS], default=[], metavar="TABLE_OR_REPORT"
+    )
+
+    export = command("export", _run_export, "load a report into a database table", {"source"})
+    export.add_argument("name", choices=REPORTS, metavar="NAME")
+    export.add_argument("--table", help="by default the report's name")
+
+    extract = command("extract", _run_extract, "copy billing rows from a database", {"target"})
+
+    for sub in (report, sql):
+        sub.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
+    for sub in (export, extract):
+        sub.add_argument("--url", required=True, help="JDBC address of the database")
+        sub.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and more")
     return parser

@@ -19,7 +19,9 @@ def pieces(id_list: ColumnLike) -> Column:
 
 def entries(id_list: ColumnLike) -> Column:
     """The distinct trimmed pieces; null for a null or empty list."""
-    return F.when(column(id_list) != "", F.array_distinct(F.split(F.trim(id_list), " *, *")))
+    # Splitting at a pattern is several times slower than at a comma, and few lists need it.
+    trimmed = F.when(column(id_list).contains(" "), F.split(F.trim(id_list), " *, *"))
+    return F.array_distinct(trimmed.otherwise(pieces(id_list)))
 
 
 def mentioned_ids(id_list: ColumnLike) -> Column:

@@ -17,7 +17,8 @@ def json_text(document: ColumnLike, key: str) -> Column:
     Numerals with a fraction are quoted before parsing. The parser would pass them through a
     double, which turns ``5000000007.0`` into ``5.000000007E9`` and alters long ids.
     """
-    exact = F.regexp_replace(document, rf'("\Q{key}\E"\s*:\s*)({FRACTIONAL_NUMERAL})', '$1"$2"')
+    quoted = F.regexp_replace(document, rf'("\Q{key}\E"\s*:\s*)({FRACTIONAL_NUMERAL})', '$1"$2"')
+    exact = F.when(column(document).contains("."), quoted).otherwise(column(document))
     return F.from_json(exact, f"`{key}` string", STRICT_JSON)[key]
 
 

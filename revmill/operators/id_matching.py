@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmill.functions.id_lists import entries, mentioned_ids
-from revmill.operators.joins import lookup, with_children
+from revmill.operators.joins import lookup
 from revmill.settings import IdMatch
 
 
@@ -40,7 +40,8 @@ def id_list_join(
 ) -> DataFrame:
     """Each entity with every event whose list names it; an entity without any stays, once."""
     links = _links(entities, events, id_list, key, match)
-    return with_children(entities, lookup(events, links, id_list, "inner"), key)
+    unnamed = entities.join(links.select(key).distinct(), key, "left_anti")
+    return unnamed.unionByName(lookup(events, links, id_list, "inner"), allowMissingColumns=True)
 
 
 def id_list_semi_join(
@@ -54,7 +55,7 @@ def id_list_semi_join(
 def _links(
     entities: DataFrame, events: DataFrame, id_list: str, key: str, match: IdMatch
 ) -> DataFrame:
-    return match_lists(events.select(id_list).distinct(), entities.select(key), id_list, key, match)
+    return match_lists(events.select(id_list).distinct(), entities, id_list, key, match)
 
 
 def _substrings(lists: DataFrame, entities: DataFrame, id_list: str, key: str) -> DataFrame:

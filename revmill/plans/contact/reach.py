@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revmill.functions.id_lists import mentioned_ids
+from revmill.functions.id_lists import pieces
 from revmill.operators.id_matching import explode_mentions
 
 REACH_DAYS = (1, 7, 30)
@@ -43,11 +43,10 @@ def heavy_leads(interactions: DataFrame, share: float) -> DataFrame:
     A frequent-items sketch names a superset of them, at most 10,000, without a shuffle, and only
     those are counted. Where lists are so long that the sketch cannot, every id is counted.
     """
-    rows, mentioned = interactions.agg(
-        F.count("*"), F.sum(F.array_size(mentioned_ids("customer_ids")))
-    ).first()
+    listed = F.sum(F.array_size(pieces("customer_ids")))
+    rows, most_mentions = interactions.agg(F.count("*"), listed).first()
     mentions = explode_mentions(interactions.select("customer_ids"), "customer_ids", "leadid")
-    support = min(share * rows / (2 * mentioned), 0.5) if mentioned else 0
+    support = min(share * rows / (2 * most_mentions), 0.5) if most_mentions else 0
     if support >= SMALLEST_SKETCH_SUPPORT:
         sketched = mentions.freqItems(["leadid"], support)
         candidates = sketched.select(F.explode("leadid_freqItems").alias("leadid"))

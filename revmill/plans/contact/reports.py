@@ -33,6 +33,14 @@ def response_history_backfill(
     return responses.monthly_responses(*read_tables(spark, source, "leads", "interactions"), rules)
 
 
+def response_speed_conversion(
+    spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """Whether leads that were answered sooner convert more often, per product."""
+    tables = read_tables(spark, source, "leads", "interactions")
+    return responses.conversion_by_response(*tables, rules)
+
+
 def approx_response_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate percentiles of the wait for first contact, per lead source."""
     return responses.wait_percentiles(*read_tables(spark, source, "leads", "interactions"))

@@ -7,38 +7,39 @@ from pyspark.sql import functions as F
 
 from revmill import vocabulary as words
 from revmill.functions.dates import MINUTE, elapsed, month_start
-from revmill.functions.values import fill_blank
+from revmill.functions.values import fill_blank, first_match, ratio
 from revmill.functions.working_time import working_hours
 from revmill.operators.id_matching import explode_mentions
 from revmill.operators.joins import lookup
 from revmill.operators.medians import median_and_totals
 from revmill.operators.temporal import first_event_after
 from revmill.plans.scoring.inputs import channel
-from revmill.settings import ScoringRules
+from revmill.plans.staging.table import has_real_status
+from revmill.settings import ScoringRules, WorkCalendar
 
 PERCENTILES = (50, 90, 99)
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
 
 
-def monthly_responses(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """Per product and month, how many leads were reached, how many too late, and the median wait.
+def with_response_hours(
+    leads: DataFrame, interactions: DataFrame, calendar: WorkCalendar
+) -> DataFrame:
+    """Leads with a product and an entry time, and the working ``hours`` until their first contact.
 
-    Only interactions that are tagged with the lead's own product count.
+    Only interactions that are tagged with the lead's own product count; without any it is null.
     """
-    tagged = leads.where("product IS NOT NULL AND date_entered IS NOT NULL").select(
-        "leadid",
-        "product",
-        "date_entered",
-        F.concat(F.lit(words.LEAD_TAG_PREFIX), "product").alias("products"),
-    )
+    known = leads.where("product IS NOT NULL AND date_entered IS NOT NULL")
+    tagged = known.withColumn("products", F.concat(F.lit(words.LEAD_TAG_PREFIX), "product"))
     touched = _with_first_contact(tagged, interactions, ["leadid", "products"])
-    hours = working_hours("date_entered", "interaction_at", rules.calendar, clamp=True)
-    waits = touched.select(
-        "product",
-        month_start("date_entered").alias("entry_month"),
-        F.when(F.isnotnull("interaction_at"), hours).alias("hours"),
-    )
+    hours = working_hours("date_entered", "interaction_at", calendar, clamp=True)
+    return touched.withColumn("hours", F.when(F.isnotnull("interaction_at"), hours))
+
+
+def monthly_responses(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Per product and month, the leads reached, those reached too late, and the median wait."""
+    timed = with_response_hours(leads, interactions, rules.calendar)
+    waits = timed.withColumn("entry_month", month_start("date_entered"))
     return median_and_totals(
         waits,
         ["product", "entry_month"],
@@ -50,6 +51,33 @@ def monthly_responses(leads: DataFrame, interactions: DataFrame, rules: ScoringR
     )
 
 
+def conversion_by_response(
+    leads: DataFrame, interactions: DataFrame, rules: ScoringRules
+) -> DataFrame:
+    """Per product and speed of first response, the conversion rate and its lift over the mean."""
+    hours = F.col("hours")
+    speed = first_match(
+        [
+            (hours.isNull(), "never"),
+            (hours <= rules.excellent_hours, "prompt"),
+            (hours <= rules.sla_hours, "in_time"),
+        ],
+        "late",
+    )
+    speeds = (
+        with_response_hours(leads.where(has_real_status()), interactions, rules.calendar)
+        .groupBy("product", speed.alias("response"))
+        .agg(
+            F.count("*").alias("leads"),
+            F.count_if(F.col("status") == words.CONVERTED).alias("converted"),
+        )
+    )
+    product = Window.partitionBy("product")
+    rate = ratio("converted", "leads")
+    mean_rate = ratio(F.sum("converted").over(product), F.sum("leads").over(product))
+    return speeds.withColumns({"conversion_rate": rate, "lift": ratio(rate, mean_rate)})
+
+
 def wait_percentiles(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """Approximate percentiles of the minutes until first contact, per lead source."""
     sources = leads.select(

@@ -11,10 +11,12 @@ from revmill.functions.dates import HOUR, elapsed
 from revmill.functions.text import strip_markup
 from revmill.functions.values import or_zero, ratio
 from revmill.operators.clustering import cluster_vectors
+from revmill.operators.joins import lookup
 from revmill.operators.ranking import top_per_key
 from revmill.plans.work.flatten import estimate_minutes, is_completed
 from revmill.sources.scratch import materialize, materialize_measured
 
+# Two or more letters that are not the name of an entity such as "&amp;".
 WORD = r"(?<![&\p{L}])\p{L}[\p{L}\p{M}]+"
 HASHED_WORDS = 2**14
 # A title names the work, while a description also tells where and when.
@@ -24,12 +26,13 @@ TITLE_WEIGHT = 2
 def task_words(current: DataFrame) -> DataFrame:
     """Each task that has any wording, with its ``words`` and the time that it stands for."""
     hours = elapsed("created_at", "completed_at", HOUR)
-    worded = current.withColumns(
-        {"headline": _words(F.col("title")), "body": _words(strip_markup("description", " "))}
-    ).select(
+    headline = F.flatten(F.array_repeat(_words(F.col("title")), TITLE_WEIGHT))
+    tokens = F.concat(headline, _words(strip_markup("description", " ")))
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
+    worded = remover.transform(current.withColumn("tokens", tokens)).select(
         "task_id",
         "title",
-        F.concat(F.flatten(F.array_repeat("headline", TITLE_WEIGHT)), "body").alias("words"),
+        "words",
         is_completed().alias("completed"),
         or_zero(estimate_minutes()).alias("estimate_minutes"),
         F.when(is_completed() & (hours >= 0), hours).alias("hours"),
@@ -40,7 +43,11 @@ def task_words(current: DataFrame) -> DataFrame:
 def discover_themes(current: DataFrame, themes: int, terms: int) -> DataFrame:
     """One row per theme with its telling words, an example, and its share of tasks and effort."""
     tasks, overall = materialize_measured(
-        task_words(current), "task-words", tasks=F.count("*"), minutes=F.sum("estimate_minutes")
+        task_words(current),
+        "task-words",
+        tasks=F.count("*"),
+        words=F.sum(F.size("words")),
+        minutes=F.sum("estimate_minutes"),
     )
     themed = tasks.withColumn("theme", F.lit(0))
     if overall["tasks"] > 1:
@@ -54,13 +61,13 @@ def discover_themes(current: DataFrame, themes: int, terms: int) -> DataFrame:
         ratio(F.sum("estimate_minutes"), F.lit(overall["minutes"])).alias("effort_share"),
         F.round(F.avg("hours"), 2).alias("mean_hours_to_complete"),
     )
-    return _telling_words(themed, terms).join(figures, "theme")
+    return _telling_words(themed, overall["words"], terms).join(figures, "theme")
 
 
 def _words(text: Column) -> Column:
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return F.array_except(found, stop_words)
+    """The distinct words of a whole text, so that a long one does not outweigh its title."""
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))
 
 
 def _assign_themes(tasks: DataFrame, themes: int) -> DataFrame:
@@ -74,11 +81,16 @@ def _assign_themes(tasks: DataFrame, themes: int) -> DataFrame:
     return materialize(clustered.select(*tasks.columns, "theme"), "task-themes")
 
 
-def _telling_words(themed: DataFrame, terms: int) -> DataFrame:
-    """The words that are both frequent in a theme and concentrated in it."""
+def _telling_words(themed: DataFrame, all_words: int | None, terms: int) -> DataFrame:
+    """The words that are frequent in a theme and more so than in the others."""
+    shares = themed.groupBy("theme").agg(
+        ratio(F.sum(F.size("words")), F.lit(all_words)).alias("share")
+    )
     uses = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
-    concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    scored = uses.withColumn("score", F.col("count") * concentration)
-    best = top_per_key(scored, ["theme"], [F.desc("score"), "word"], terms)
+    expected = F.sum("count").over(Window.partitionBy("word")) * F.col("share")
+    scored = lookup(uses, shares, "theme").withColumn(
+        "score", F.col("count") * F.log(F.col("count") / expected)
+    )
+    best = top_per_key(scored, ["theme"], [F.desc("score"), F.desc("count"), "word"], terms)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("theme").agg(F.array_join(in_order, ", ").alias("top_terms"))

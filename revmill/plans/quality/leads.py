@@ -35,11 +35,11 @@ def violations(as_of: date) -> dict[str, Column]:
 
 def split_by_validity(leads: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
     """The leads that break no rule, unchanged, and the others with ``reasons`` and their count."""
-    broken = F.array_compact(F.array(*[F.when(v, name) for name, v in violations(as_of).items()]))
-    judged = leads.withColumns(
-        {"reasons": F.array_join(broken, ","), "reason_count": F.size(broken)}
-    )
-    return judged.where("reason_count = 0").select(*leads.columns), judged.where("reason_count > 0")
+    broken = [F.when(condition, name) for name, condition in violations(as_of).items()]
+    reasons = F.concat_ws(",", *broken)
+    rejected = leads.where(reasons != "").withColumn("reasons", reasons)
+    counted = rejected.withColumn("reason_count", F.size(F.split("reasons", ",")))
+    return leads.where(reasons == ""), counted
 
 
 def compare_id_matching(leads: DataFrame, interactions: DataFrame) -> DataFrame:

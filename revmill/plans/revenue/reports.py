@@ -46,6 +46,13 @@ def customer_survival(spark: SparkSession, source: str) -> DataFrame:
     return retention.survival_curve(_lines(spark, source))
 
 
+def silent_churn(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, quiet_months: int = 2
+) -> DataFrame:
+    """Subscriptions that stopped without a final bill: the churn that the summary cannot see."""
+    return retention.lapsed_without_final_bill(_lines(spark, source), as_of, quiet_months)
+
+
 def feature_adoption(spark: SparkSession, source: str) -> DataFrame:
     """Month by month, who holds each feature, who added it and who dropped it."""
     return features.adoption(_lines(spark, source))

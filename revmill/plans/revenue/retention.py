@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.functions.aggregates import total
+from revmill.functions.aggregates import total, total_or_zero
 from revmill.functions.dates import each_month, month_number, months_apart
 from revmill.functions.values import or_zero, ratio
 from revmill.operators.ordered import running_product, running_sum, scan_groups
@@ -59,6 +61,22 @@ def paying_streaks(amounts: DataFrame) -> DataFrame:
     return streaks.withColumn("gap_before", gap).drop("months_missed")
 
 
+def lapsed_without_final_bill(lines: DataFrame, as_of: date, quiet_months: int) -> DataFrame:
+    """Subscriptions whose last bill was no final one, with so many whole months unbilled since."""
+    bills = lines.groupBy("domain_name", "billing_month").agg(
+        total_or_zero("price").alias("amount"), F.count_if("is_final").alias("final_lines")
+    )
+    paid_month = F.when(F.col("amount") > 0, F.col("billing_month"))
+    subscriptions = bills.groupBy("domain_name").agg(
+        F.max("billing_month").alias("last_month"),
+        (months_apart(F.max("billing_month"), F.lit(as_of)) - 1).alias("months_unbilled"),
+        F.max_by("amount", paid_month).alias("last_paid"),
+        F.max_by("final_lines", "billing_month").alias("final_lines"),
+    )
+    has_lapsed = (F.col("months_unbilled") >= quiet_months) & (F.col("final_lines") == 0)
+    return subscriptions.where(has_lapsed).drop("final_lines")
+
+
 def survival_curve(lines: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate by months of tenure; without a final bill a tenure is censored."""
     left_in = F.min(F.when(F.col("is_final"), F.col("billing_month")))

@@ -44,6 +44,14 @@ def lead_scores_one_per_lead(
     return grading.score_leads(*tables, replace(rules, one_row_per_lead=True))
 
 
+def lead_scores_by_substring(
+    spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """The score report when an id counts anywhere in a list's text, whatever separates the ids."""
+    tables = read_tables(spark, source, *SCORING_SOURCES)
+    return grading.score_leads(*tables, replace(rules, id_match="substring"))
+
+
 def load_lead_scores(
     spark: SparkSession, warehouse: Database, table: str = "lead_scores"
 ) -> DataFrame:

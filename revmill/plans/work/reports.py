@@ -60,10 +60,15 @@ def tasks_upsert(
 
 def task_stage_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the table ``task_stage_history``: the periods each task spent in each stage."""
-    periods = versions.stage_periods(read_table(spark, source, "tasks"))
+    periods = versions.stage_periods(read_table(spark, source, "tasks")).drop("next_stage")
     return warehouse_table(spark, target, "task_stage_history").replace(periods).read()
 
 
+def task_stage_flow(spark: SparkSession, source: str) -> DataFrame:
+    """How tasks move between stages and how long they wait first: bottlenecks and rework."""
+    return versions.stage_moves(versions.stage_periods(read_table(spark, source, "tasks")))
+
+
 def task_completion(spark: SparkSession, source: str) -> DataFrame:
     """Open and completed tasks, completion rate and mean progress per project and task list."""
     return progress.completion(_current(spark, source))

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmill.functions.dates import wall_clock
+from revmill.functions.dates import HOUR, elapsed, wall_clock
 from revmill.functions.json_values import json_text
+from revmill.operators.medians import median_and_totals
 from revmill.operators.ordered import next_value, position, previous_value, scan_groups
 from revmill.operators.ranking import latest_per_key
 from revmill.plans.work.flatten import TASK_VERSION
@@ -47,6 +48,7 @@ def stage_periods(tasks: DataFrame) -> DataFrame:
         ["valid_from"],
         period_number=position(),
         valid_to=next_value("valid_from"),
+        next_stage=next_value("stage_name"),
     )
     return periods.select(
         "task_id",
@@ -55,6 +57,18 @@ def stage_periods(tasks: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
+        "next_stage",
+    )
+
+
+def stage_moves(periods: DataFrame) -> DataFrame:
+    """Per stage and the stage that followed it, how many tasks moved so and after how long."""
+    return median_and_totals(
+        periods.where("NOT is_current"),
+        ["stage_name", "next_stage"],
+        elapsed("valid_from", "valid_to", HOUR),
+        "median_hours",
+        moves=F.count("*"),
     )
 
 

@@ -69,7 +69,7 @@ class OddRows:
             ],
             "sales_ledger": [self.sale() for _ in range(30)],
             "invoices": [self.invoice(number) for number in range(30)],
-            "billing_lines": self.with_copies([self.line() for _ in range(700)]),
+            "billing_lines": self.with_copies([self.line() for _ in range(1000)]),
             "projects": [self.project(number) for number in range(25)],
             "tasks": self.with_copies(
                 [task for number in range(60) for task in self.versions(number)]
@@ -197,18 +197,11 @@ class OddRows:
     def line(self) -> dict:
         days = [f"2025-{month:02d}-15" for month in (5, 6, 7, 8, 9, 11, 12)]
         days += ["2024-11-30", "2025-02-25", "2025-02-26", "2026-01-31", "2026-02-01", "2026-07-01"]
+        rarely_billed = f"small{int(self.random.expovariate(1 / 15))}.example"
         return {"loaded_at": self.pick(_moments(LEAD_DAYS[:4]), 0)} | self.draw(
             invoice_id=range(3, 32),
             invoice_date=days,
-            domain_name=[
-                "a.example",
-                " A.example ",
-                "a.example",
-                "b.example",
-                "c.example",
-                "d.example",
-                "",
-            ],
+            domain_name=["a.example", " A.example ", "b.example", "", *[rarely_billed] * 4],
             customer_id=["1", " 1 ", "+1", "01", "1", "1", "1.0", "n/a", "9" * 30],
             customer_name=["Acme", "ACME ", "acme", "Acme", "Acme", " Acme"],
             feature_name=["line", "line", "mail", "menu", "Menu", "credit"],

@@ -9,7 +9,9 @@ import pytest
 
 from revmill.plans.scoring import reports
 from revmill.settings import ScoringRules, WorkCalendar
-from tests.support import by_key, physical_plan, rows_of
+from revmill.sql_definitions import with_dependencies
+from tests.odd_data import OddRows
+from tests.support import by_key, physical_plan, query, rows_of
 
 RULES = ScoringRules(as_of=date(2024, 1, 31))
 
@@ -124,6 +126,26 @@ def test_an_id_inside_another_counts_only_when_matching_substrings(spark, lake,
     assert by_key(touches, "leadid", "entry_channel") == {"L01": channel}
 
 
+def test_substring_scores_equal_entry_scores_on_clean_lists_of_fixed_width_ids(spark, source):
+    by_substring = reports.lead_scores_by_substring(spark, source, RULES)
+    assert rows_of(by_substring) == rows_of(reports.lead_scores(spark, source, RULES))
+
+
+def test_substring_contacts_equal_a_nested_loop_on_odd_rows(splitting, lake):
+    source = lake(**OddRows(seed=4).tables())
+    statement = """-- uses: active_leads
+        SELECT leadid, min(interaction_at)
+        FROM active_leads
+        LEFT JOIN (SELECT * FROM interactions WHERE products = 'lead - product_a' AND EXISTS (
+                       FROM leads WHERE product = 'product_a' AND contains(customer_ids, leadid)
+                                    AND strftime(date_entered, '%Y-%m') = '2026-02'))
+          ON contains(customer_ids, leadid) AND interaction_at >= date_entered
+        GROUP BY leadid"""
+    scores = reports.lead_scores_by_substring(splitting, source)
+    touches = set(rows_of(scores, "leadid", "first_interaction_at"))
+    assert touches == set(query(source, with_dependencies(statement)))
+
+
 def test_a_future_lead_is_reached_only_through_a_list_with_one_of_this_month(spark, lake):
     source = lake(
         leads=[LEADS[6], lead("F1", "02-05 10:00", "New", 0), lead("F2", "02-05 10:00", "New", 0)],

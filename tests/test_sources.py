@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,13 +21,6 @@ from tests.support import frame, physical_plan, rows_of
 PARTITIONED = "key string, part int, x int"
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    """An empty database inside the session's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(spark, f"jdbc:derby:memory:test{uuid4().hex};create=true", connections=3)
-
-
 def test_missing_and_mistyped_columns_stop_a_read(spark, tmp_path):
     pq.write_table(pa.table({"id": ["1"], "first_name": ["Ann"]}), tmp_path / "people.parquet")
     with pytest.raises(

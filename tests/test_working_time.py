@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from revmill.functions.working_time import register_working_hours, working_hours, working_micros
+from revmill.session import session_settings
 from revmill.settings import WorkCalendar
 from tests.support import frame
 
@@ -55,6 +56,15 @@ def test_hand_worked_cases_from_python_and_sql(spark):
     assert spans.selectExpr("hours_worked(a, b)").collect() == [case[2:3] for case in CASES]
 
 
+def test_the_sql_function_takes_dates_and_zoned_times_as_the_session_shows_them(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        register_working_hours(spark, "hours_worked")
+        hours = spark.sql(
+            "SELECT hours_worked(DATE '2024-01-08', TIMESTAMP '2024-01-08 03:00:00Z')"
+        )
+        assert hours.first() == (3,)
+
+
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(
     spans=st.lists(
