@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _store(edges)
     merges = []
     while remaining or not merges:
-        merged_into = _choose_leaders(edges, seed=len(merges))
+        merged_into = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
         merges.append(merged_into)
         edges, remaining = _store(
             resolve_roles(edges, merged_into, {"a": F.col("a"), "b": F.col("b")})

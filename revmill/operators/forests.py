@@ -101,7 +101,8 @@ def _hand_up(state: DataFrame, measures: Sequence[str], reach: int) -> DataFrame
         F.struct(F.max("height").alias("height"), *sums).alias("below")
     )
     onwards = givers.select(F.col("id").alias("above"), F.col("above").alias("beyond"))
-    return lookup(state.join(handed, "id", "left"), onwards, "above").select(
+    informed = lookup(state, onwards, "above").join(handed, "id", "left")
+    return informed.select(
         "id",
         F.col("beyond").alias("above"),
         F.coalesce(F.col("below.height") + reach, "height").alias("height"),

@@ -7,12 +7,17 @@ cut only once.
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.functions.id_lists import entries, mentioned_ids
+from revmill.functions.id_lists import entries, mentioned_ids, pieces
 from revmill.operators.joins import lookup
 from revmill.settings import IdMatch
+from revmill.sources.scratch import materialize
+
+ListMatch = IdMatch | Literal["entry_or_piece"]
 
 
 def explode_mentions(events: DataFrame, id_list: str, name: str) -> DataFrame:
@@ -21,25 +26,27 @@ def explode_mentions(events: DataFrame, id_list: str, name: str) -> DataFrame:
 
 
 def match_lists(
-    lists: DataFrame, entities: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
+    events: DataFrame, entities: DataFrame, id_list: str, key: str, match: ListMatch = "entry"
 ) -> DataFrame:
-    """One row per row of ``lists`` and entity that it names, with the columns of both.
+    """Each entity with every distinct list that names it, and that list's number of ``events``.
 
-    ``lists`` must be unique by ``id_list`` and ``entities`` by ``key``. With ``entry`` an id must
-    be a whole entry of the list; with ``substring`` it may lie anywhere in its text.
+    Entities must be unique by ``key``. With ``entry`` an id must be a whole entry of the list,
+    with ``entry_or_piece`` it may also equal an untrimmed piece, and with ``substring`` it may
+    lie anywhere in the list's text.
     """
-    if match == "entry":
-        return lookup(lists.withColumn(key, F.explode(entries(id_list))), entities, key, "inner")
-    if match == "substring":
-        return lookup(_substrings(lists, entities, id_list, key), entities, key, "inner").distinct()
-    raise ValueError(f"unknown way to match ids: {match!r}")
+    lists = events.groupBy(id_list).agg(F.count("*").alias("events"))
+    candidates, probe = (
+        _candidates(rows, entities, id_list, key, match) for rows in (lists, events.select(id_list))
+    )
+    matches = lookup(candidates, entities, key, "inner", probe=probe)
+    return matches.distinct() if match == "substring" else matches
 
 
 def id_list_join(
     entities: DataFrame, events: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
 ) -> DataFrame:
     """Each entity with every event whose list names it; an entity without any stays, once."""
-    links = _links(entities, events, id_list, key, match)
+    links = materialize(match_lists(events, entities, id_list, key, match).drop("events"), "links")
     unnamed = entities.join(links.select(key).distinct(), key, "left_anti")
     return unnamed.unionByName(lookup(events, links, id_list, "inner"), allowMissingColumns=True)
 
@@ -48,14 +55,21 @@ def id_list_semi_join(
     events: DataFrame, entities: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
 ) -> DataFrame:
     """The events whose list names at least one entity, each as often as it was there."""
-    naming = _links(entities, events, id_list, key, match).select(id_list).distinct()
-    return lookup(events, naming, id_list, "left_semi")
+    naming = match_lists(events, entities.select(key), id_list, key, match).select(id_list)
+    return lookup(events, naming.distinct(), id_list, "left_semi")
 
 
-def _links(
-    entities: DataFrame, events: DataFrame, id_list: str, key: str, match: IdMatch
+def _candidates(
+    lists: DataFrame, entities: DataFrame, id_list: str, key: str, match: ListMatch
 ) -> DataFrame:
-    return match_lists(events.select(id_list).distinct(), entities, id_list, key, match)
+    """One row per list and text in it that could be an id."""
+    if match == "entry":
+        return lists.withColumn(key, F.explode(entries(id_list)))
+    if match == "entry_or_piece":
+        return lists.withColumn(key, F.explode(F.array_union(entries(id_list), pieces(id_list))))
+    if match == "substring":
+        return _substrings(lists, entities, id_list, key)
+    raise ValueError(f"unknown way to match ids: {match!r}")
 
 
 def _substrings(lists: DataFrame, entities: DataFrame, id_list: str, key: str) -> DataFrame:

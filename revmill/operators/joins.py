@@ -1,4 +1,4 @@
-"""Joins from many rows to a table with few rows per key."""
+"""Joins from many rows, in which a key may be very frequent, to a table with few rows per key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmill.operators.skew import fits_broadcast, hot_keys
+
+SALTS = 1024
+
 
 def lookup(
     rows: DataFrame,
@@ -14,20 +18,34 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    nulls_match: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to ``table`` on same-named columns.
+    """An inner, left, semi or anti join on same-named columns that no hot key can stall.
 
-    Spark broadcasts ``table`` if its size allows, and otherwise splits the partitions of frequent
-    keys over many tasks. It can split them only when both sides are shuffled for this join alone,
-    which is not so when ``table`` was just aggregated by the key or the result is about to be.
-    Null-safe equality is partitioned differently from a plain key and so keeps the split possible.
+    A small ``table`` is left for Spark to broadcast. Otherwise the hot keys of ``rows`` are found
+    first. Their rows are salted with the number of the task that reads them, and only their
+    matches in ``table`` are copied to every salt. Where ``rows`` is costly to compute, give as
+    ``probe`` a cheaper table with the same keys.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    table = table.where(has_key)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    if not fits_broadcast(table):
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        if hot := hot_keys(rows if probe is None else probe, key_hash):
+            return _salted_join(rows, table, keys, how, key_hash.isin(hot))
+    return null_safe_join(rows, table, keys, how)
+
+
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which null matches null, and which Spark's own skew handling can always split.
+
+    Adaptive execution splits a partition only when both sides are shuffled for this join alone,
+    which on a plain key is not so next to an aggregation by that key.
     """
-    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    if not nulls_match:
-        has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in renamed)
-        table = table.where(has_key)
-        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
+    renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
@@ -35,8 +53,8 @@ def lookup(
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """A left join from unique parents to their children.
 
-    Spark cannot split the right side of a left join, so a parent with very many children would
-    be one task. The children look up their parent instead, and childless parents are added.
+    The right side of a left join cannot be split, so a parent with very many children would be
+    one task. The children look up their parent instead, and childless parents are added.
     """
     childless = parents.join(children.select(on).distinct(), on, "left_anti")
     return childless.unionByName(lookup(children, parents, on, "inner"), allowMissingColumns=True)
@@ -71,8 +89,19 @@ def resolve_roles(rows: DataFrame, labels: DataFrame, roles: Mapping[str, Column
 
     ``labels`` has the columns ``id`` and ``label``. Unknown ids give null.
     """
-    labels = labels.select(F.col("id").alias("_role_id"), F.col("label").alias("_role_label"))
-    for role, role_id in roles.items():
-        found = lookup(rows.withColumn("_role_id", role_id), labels, "_role_id")
-        rows = found.withColumn(role, F.col("_role_label")).drop("_role_id", "_role_label")
-    return rows
+    with_ids = rows.withColumns({f"_id_of_{role}": role_id for role, role_id in roles.items()})
+    resolved = with_ids.drop(*roles)
+    for role in roles:
+        key = f"_id_of_{role}"
+        names = labels.select("id", "label").toDF(key, role)
+        resolved = lookup(resolved, names, key, probe=with_ids).drop(key)
+    return resolved
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column
+) -> DataFrame:
+    salts = F.when(is_hot, SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")

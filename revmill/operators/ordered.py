@@ -17,19 +17,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revmill.functions.values import ColumnLike, column, or_zero
-from revmill.operators.joins import lookup
+from revmill.operators.joins import null_safe_join
+from revmill.operators.skew import hot_keys, rows_per_key
 from revmill.sources.scratch import materialize, materialize_measured
 
 SLICE = "_slice"
 UNSLICED = -1
 
-# A group is crowded if it has more rows than this setting allows and also more than one part in
-# MOST_CROWDED_GROUPS of all rows, which bounds how many such groups there can be.
-GROUP_ROWS_SETTING = "spark.revmill.unsplitGroupRows"
-DEFAULT_GROUP_ROWS = 10_000
-MOST_CROWDED_GROUPS = 10_000
-PROBE_ROWS = 30 * MOST_CROWDED_GROUPS
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -125,13 +119,13 @@ def scan_groups(
     partition = list(keys) or [SLICE]
     group = F.xxhash64(*partition)
     carried = dict.fromkeys(scans, F.lit(None))
-    if crowded := _crowded_groups(stored, group, seen["rows"]):
+    if seen["rows"] > rows_per_key(rows.sparkSession) and (crowded := hot_keys(stored, group)):
         is_crowded = group.isin(crowded)
         sliced = _slice(stored.where(is_crowded), keys, order)
         partition = [SLICE, *keys]
         carries = F.broadcast(_carries(sliced, keys, order, scans))
         stored = stored.where(~is_crowded).unionByName(
-            lookup(sliced, carries, partition, nulls_match=True), allowMissingColumns=True
+            null_safe_join(sliced, carries, partition, "left"), allowMissingColumns=True
         )
         carried = {name: F.col(_carry_name(name)) for name in scans}
     window = Window.partitionBy(*partition).orderBy(*order)
@@ -139,17 +133,6 @@ def scan_groups(
     return stored.withColumns(results).drop(SLICE, *map(_carry_name, scans))
 
 
-def _crowded_groups(rows: DataFrame, group: Column, total: int) -> list[int]:
-    """Hashes of the crowded groups, judged from a probe. A wrong guess costs only time."""
-    allowed = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    if total <= allowed:
-        return []
-    fraction = min(PROBE_ROWS / total, 1.0)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    crowded = sizes.where(F.col("count") > fraction * max(allowed, total / MOST_CROWDED_GROUPS))
-    return [row["group"] for row in crowded.collect()]
-
-
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Slices are stored because their borders would move if Spark had to draw them again."""
     ranged = rows.repartitionByRange(*keys, *order)

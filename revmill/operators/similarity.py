@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.operators.joins import resolve_roles
-
+# The gap of a whole text, which matches a deletion at any position.
 ANYWHERE = 0
 
 
@@ -29,7 +28,8 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     offered = shortened.unionByName(whole).withColumnRenamed("id", "other_id")
     candidates = seeking.join(offered, ["form", "gap"]).where("id <> other_id")
     return (
-        resolve_roles(candidates, labels, {"one": F.col("id"), "other": F.col("other_id")})
+        candidates.join(labels.toDF("id", "one"), "id")
+        .join(labels.toDF("other_id", "other"), "other_id")
         .where(F.levenshtein("one", "other", 1) == 1)
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()

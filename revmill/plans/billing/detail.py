@@ -11,17 +11,18 @@ from revmill.operators.series import by_month, first_positive_looking_back
 from revmill.plans.billing.monthly import MONTHLY_KEY, SUBSCRIPTION
 from revmill.settings import BillingRules
 
+SUBSCRIPTION_MONTH = (*SUBSCRIPTION, "invoice_date")
 
-def with_lost_revenue(monthly: DataFrame, rules: BillingRules) -> DataFrame:
-    """Add ``lost`` to all rows of a month with a final bill: what the subscription last paid.
+
+def lost_revenue(monthly: DataFrame, rules: BillingRules) -> DataFrame:
+    """For each subscription and month with a final bill, what it last paid, as ``lost``.
 
     A final bill is usually prorated or empty and so understates the loss. ``lost.value`` is the
     month's previous total, or if that is 0 the previous total of the regular bills one, then two
     calendar months earlier; ``lost.months_back`` says which. It is null if none is positive.
     """
-    month_key = [*SUBSCRIPTION, "invoice_date"]
     is_final = is_yes("if_final_bill")
-    months = monthly.groupBy(*month_key).agg(
+    months = monthly.groupBy(*SUBSCRIPTION_MONTH).agg(
         F.bool_or(is_final).alias("leaves"),
         F.max("prev_month_total").alias("before_any"),
         F.max(F.when(~is_final, F.col("prev_month_total"))).alias("before_regular"),
@@ -31,13 +32,13 @@ def with_lost_revenue(monthly: DataFrame, rules: BillingRules) -> DataFrame:
         "before_any", "before_regular", series, rules.churn_lookback_months
     )
     losses = months.withColumn("lost", lost).where("leaves AND before_any IS NOT NULL")
-    return lookup(monthly, losses.select(*month_key, "lost"), month_key)
+    return losses.select(*SUBSCRIPTION_MONTH, "lost")
 
 
 def value_final_bills(monthly: DataFrame, rules: BillingRules) -> DataFrame:
     """Each final bill with its billed amount, its value and the basis of that value."""
-    final_bills = with_lost_revenue(monthly, rules).where(is_yes("if_final_bill"))
-    return final_bills.select(
+    final_bills = monthly.where(is_yes("if_final_bill"))
+    return lookup(final_bills, lost_revenue(monthly, rules), SUBSCRIPTION_MONTH).select(
         *MONTHLY_KEY,
         F.col("final_bill").alias("billed_amount"),
         F.coalesce("lost.value", "final_bill").alias("final_bill"),
@@ -54,10 +55,8 @@ def recent_detail(monthly: DataFrame, rules: BillingRules) -> DataFrame:
     current, previous = F.col("current_month_total_features"), F.col("prev_month_total")
     step = current - previous
     change = F.when((current != 0) & (previous != 0), step).when(step.isNotNull(), 0)
-    owned = with_lost_revenue(monthly, rules).where(
-        F.col("invoice_date") >= rules.first_owned_month
-    )
-    return owned.select(
+    owned = monthly.where(F.col("invoice_date") >= rules.first_owned_month)
+    return lookup(owned, lost_revenue(monthly, rules), SUBSCRIPTION_MONTH).select(
         "invoice_date",
         *SUBSCRIPTION,
         "current_month_total_features",

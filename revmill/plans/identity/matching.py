@@ -10,7 +10,7 @@ from revmill.functions.text import normalized, phone_key
 from revmill.operators import ordered
 from revmill.operators.components import connected_components
 from revmill.operators.id_matching import match_lists
-from revmill.operators.joins import attach_aggregates, resolve_roles
+from revmill.operators.joins import attach_aggregates
 from revmill.operators.similarity import one_edit_pairs
 from revmill.sources.scratch import materialize
 
@@ -42,10 +42,10 @@ def cluster_leads(leads: DataFrame, interactions: DataFrame) -> DataFrame:
 
     A list links each of its leads to its smallest one, which connects them without forming pairs.
     """
-    lists = interactions.select("customer_ids").where("customer_ids LIKE '%,%'").distinct()
+    shared = interactions.where(F.col("customer_ids").contains(","))
     known = leads.select("leadid").where("leadid <> ''")
     hub = F.min("leadid").over(Window.partitionBy("customer_ids"))
-    links = match_lists(lists, known, "customer_ids", "leadid").select(
+    links = match_lists(shared, known, "customer_ids", "leadid").select(
         hub.alias("a"), F.col("leadid").alias("b")
     )
     components = connected_components(links)
@@ -79,6 +79,10 @@ def near_company_names(leads: DataFrame, min_length: int) -> DataFrame:
         .agg(F.count("*").alias("leads")),
         "company-names",
     )
-    pairs = one_edit_pairs(names, "name").toDF("name_a", "name_b")
-    roles = {"leads_a": F.col("name_a"), "leads_b": F.col("name_b")}
-    return resolve_roles(pairs, names.toDF("id", "label"), roles)
+    return (
+        one_edit_pairs(names, "name")
+        .toDF("name_a", "name_b")
+        .join(names.toDF("name_a", "leads_a"), "name_a")
+        .join(names.toDF("name_b", "leads_b"), "name_b")
+        .select("name_a", "name_b", "leads_a", "leads_b")
+    )

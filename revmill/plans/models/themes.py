@@ -11,7 +11,6 @@ from revmill.functions.dates import HOUR, elapsed
 from revmill.functions.text import strip_markup
 from revmill.functions.values import or_zero, ratio
 from revmill.operators.clustering import cluster_vectors
-from revmill.operators.joins import lookup
 from revmill.operators.ranking import top_per_key
 from revmill.plans.work.flatten import estimate_minutes, is_completed
 from revmill.sources.scratch import materialize, materialize_measured
@@ -82,13 +81,16 @@ def _assign_themes(tasks: DataFrame, themes: int) -> DataFrame:
 
 
 def _telling_words(themed: DataFrame, all_words: int | None, terms: int) -> DataFrame:
-    """The words that are frequent in a theme and more so than in the others."""
+    """The words that are frequent in a theme and more so than in the others.
+
+    What is broadcast has one row per theme.
+    """
     shares = themed.groupBy("theme").agg(
         ratio(F.sum(F.size("words")), F.lit(all_words)).alias("share")
     )
     uses = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
     expected = F.sum("count").over(Window.partitionBy("word")) * F.col("share")
-    scored = lookup(uses, shares, "theme").withColumn(
+    scored = uses.join(F.broadcast(shares), "theme").withColumn(
         "score", F.col("count") * F.log(F.col("count") / expected)
     )
     best = top_per_key(scored, ["theme"], [F.desc("score"), F.desc("count"), "word"], terms)

@@ -45,14 +45,13 @@ def split_by_validity(leads: DataFrame, as_of: date) -> tuple[DataFrame, DataFra
 def compare_id_matching(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per lead, the interactions that contain its id anywhere against those that list it."""
     ids = leads.select("leadid")
-    lists = interactions.groupBy("customer_ids").agg(F.count("*").alias("deliveries"))
     is_entry = F.array_contains(mentioned_ids("customer_ids"), F.col("leadid"))
     matches = (
-        match_lists(lists, ids, "customer_ids", "leadid", "substring")
+        match_lists(interactions, ids, "customer_ids", "leadid", "substring")
         .groupBy("leadid")
         .agg(
-            F.sum("deliveries").alias("substring_matches"),
-            F.sum(F.when(is_entry, F.col("deliveries"))).alias("entry_matches"),
+            F.sum("events").alias("substring_matches"),
+            F.sum(F.when(is_entry, F.col("events"))).alias("entry_matches"),
         )
     )
     return (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from revmill import vocabulary as words
 from revmill.functions.values import first_match, is_yes, recode, yes_no
 from revmill.plans.scoring.handling import lead_handling
-from revmill.plans.scoring.inputs import with_sold_flag
 from revmill.settings import ScoringRules
 
 FLAGS = (
@@ -94,16 +93,16 @@ def with_tier(flagged: DataFrame, rules: ScoringRules) -> DataFrame:
     return flagged.withColumn("quality_tier", first_match(tiers, GOOD))
 
 
-def grade_leads(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """The rows of the score report without ``sold`` and ``total_score``, which need accounts."""
-    return with_tier(with_flags(lead_handling(leads, interactions, rules), rules), rules)
+def grade(handling: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Add the flags and the tier, which do not depend on whether a lead was sold."""
+    return with_tier(with_flags(handling, rules), rules)
 
 
 def score_leads(
     leads: DataFrame, customers: DataFrame, interactions: DataFrame, rules: ScoringRules
 ) -> DataFrame:
     """The score report: the tier's points, plus a bonus for a converted lead with an account."""
-    graded = with_sold_flag(grade_leads(leads, interactions, rules), customers)
+    graded = grade(lead_handling(leads, interactions, rules, customers), rules)
     is_sale = is_yes("sold") & (F.col("status") == words.CONVERTED)
     score = recode("quality_tier", TIER_POINTS) + F.when(is_sale, rules.sale_bonus).otherwise(0)
     return graded.withColumn("total_score", score).select(*REPORT_COLUMNS)

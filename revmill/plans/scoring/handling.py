@@ -47,22 +47,21 @@ def link_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -
     it is in the list's chain, for which it must equal an untrimmed piece. Members also get their
     neighbours in that chain. A window over a list is no larger than that one list.
     """
-    is_of_month = F.col("is_mentioned") & (
-        F.col("date_entered") < wall_clock(rules.next_month_start)
-    )
-    is_member = F.array_contains(pieces("customer_ids"), F.col("leadid"))
+    enters_in_month = F.col("date_entered") < wall_clock(rules.next_month_start)
+    whole_list = Window.partitionBy("customer_ids")
     chain = Window.partitionBy("customer_ids", "is_member").orderBy("date_entered", "leadid")
+    neighbours = {
+        "previous_status": F.lag("status").over(chain),
+        "next_entered_at": F.when(F.col("is_member"), F.lead("date_entered").over(chain)),
+    }
     links = (
         _leads_in_lists(leads, interactions, rules)
-        .withColumn("is_matched", F.bool_or(is_of_month).over(Window.partitionBy("customer_ids")))
-        .where("is_matched AND is_active")
-        .withColumn("is_member", is_member)
-        .withColumn("previous_status", F.lag("status").over(chain))
-        .withColumn(
-            "next_entered_at", F.when(F.col("is_member"), F.lead("date_entered").over(chain))
-        )
+        .withColumn("of_month", F.bool_or(F.col("is_mentioned") & enters_in_month).over(whole_list))
+        .where("of_month AND is_active")
+        .withColumns(neighbours)
+        .select("customer_ids", "leadid", "date_entered", "is_mentioned", "is_member", *neighbours)
     )
-    return materialize(links.drop("is_matched", "is_active", "status"), "lead-links")
+    return materialize(links, "lead-links")
 
 
 def lead_contacts(links: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
@@ -129,29 +128,37 @@ def chain_leads(active: DataFrame, links: DataFrame, rules: ScoringRules) -> Dat
     return chained.unionByName(unchained, allowMissingColumns=True).distinct()
 
 
-def lead_handling(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """Each active lead and chain with its first touch, and its counters until the next lead."""
+def lead_handling(
+    leads: DataFrame,
+    interactions: DataFrame,
+    rules: ScoringRules,
+    customers: DataFrame | None = None,
+) -> DataFrame:
+    """Each active lead and chain with its first touch, and its counters until the next lead.
+
+    Given ``customers``, it also says whether the lead was sold.
+    """
     active = inputs.select_active(leads, rules)
     links = link_lists(leads, interactions, rules)
     contacts = materialize(lead_contacts(links, interactions, rules), "lead-contacts")
     counted = temporal.sum_in_intervals(
         chain_leads(active, links, rules), contacts, *LEAD_SPAN, "stretch", list(counters())
     )
-    return lookup(counted.drop("date_entered"), with_first_touch(active, contacts, rules), "leadid")
+    described = active if customers is None else inputs.with_sold_flag(active, customers)
+    touched = with_first_touch(described, contacts, rules)
+    return lookup(counted.drop("date_entered"), touched, "leadid", probe=links)
 
 
 def _leads_in_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
     """Recent leads, test records included, with each distinct list that mentions or holds them."""
     tagged = inputs.product_interactions(interactions, rules.product)
-    lists = tagged.select("customer_ids").distinct()
     recent = inputs.recent_leads(leads, rules).select(
         "leadid", "date_entered", "status", inputs.is_real_lead().alias("is_active")
     )
-    if rules.id_match != "entry":
-        found = match_lists(lists, recent, "customer_ids", "leadid", rules.id_match)
-        return found.withColumn("is_mentioned", F.lit(True))
-    spellings = F.explode(F.array_union(entries("customer_ids"), pieces("customer_ids")))
-    found = lookup(lists.withColumn("leadid", spellings), recent, "leadid", "inner")
-    return found.withColumn(
-        "is_mentioned", F.array_contains(entries("customer_ids"), F.col("leadid"))
-    )
+    match, is_mentioned = rules.id_match, F.lit(True)
+    if match == "entry":
+        match = "entry_or_piece"
+        is_mentioned = F.array_contains(entries("customer_ids"), F.col("leadid"))
+    is_member = F.array_contains(pieces("customer_ids"), F.col("leadid"))
+    found = match_lists(tagged, recent, "customer_ids", "leadid", match)
+    return found.withColumns({"is_mentioned": is_mentioned, "is_member": is_member})

@@ -167,7 +167,8 @@ def agent_scorecard(
 
 
 def _graded(spark: SparkSession, source: str, rules: ScoringRules) -> DataFrame:
-    return grading.grade_leads(*read_tables(spark, source, "leads", "interactions"), rules)
+    leads, interactions = read_tables(spark, source, "leads", "interactions")
+    return grading.grade(handling.lead_handling(leads, interactions, rules), rules)
 
 
 def _touched(spark: SparkSession, source: str, rules: ScoringRules) -> DataFrame:

@@ -19,9 +19,8 @@ from revmill.settings import StagingRules
 VALUE_COLUMNS = ("opportunity_sale", "opportunity_failed", "open_opportunity")
 SALES_COLUMNS = ("has_sale", "total_sales", "temp_sales", "sales_group", "group_category")
 COST_COLUMNS = {"USD": "cost_per_lead_usd", "ILS": "cost_per_lead_ils"}
-FIGURE_COLUMNS = (*COST_COLUMNS.values(), *VALUE_COLUMNS, *SALES_COLUMNS)
 LEADING_COLUMNS = ("product", "activity", "leadid")
-TRAILING_COLUMNS = (*FIGURE_COLUMNS, "country")
+TRAILING_COLUMNS = (*COST_COLUMNS.values(), *VALUE_COLUMNS, *SALES_COLUMNS, "country")
 
 
 def has_real_status() -> Column:
@@ -78,10 +77,11 @@ def with_value(
     leads: DataFrame, opportunities: DataFrame, customers: DataFrame, rules: StagingRules
 ) -> DataFrame:
     """Add won, failed and open value. A private lead has won its account's estimated profit."""
-    profits = customers.select("accountid", "estimated_profit")
-    valued = with_offered_value(lookup(leads, profits, "accountid"), opportunities)
-    times = F.lit(1) if rules.count_profit_once else F.coalesce("opportunities", F.lit(1))
     is_private = F.col("product") == words.PRIVATE_PRODUCT
+    accounts = leads.where(is_private).select("leadid", "accountid")
+    profits = lookup(accounts, customers, "accountid", "inner").select("leadid", "estimated_profit")
+    valued = with_offered_value(leads.join(profits, "leadid", "left"), opportunities)
+    times = F.lit(1) if rules.count_profit_once else F.coalesce("opportunities", F.lit(1))
     won = F.when(is_private, F.col("estimated_profit") * times).otherwise(F.col("opportunity_sale"))
     return valued.withColumn("opportunity_sale", won.cast(AMOUNT))
 
@@ -138,14 +138,13 @@ def stage_leads(
 ) -> DataFrame:
     """Recent leads with all their own columns, campaign cost, value and sales.
 
-    Only a lead's keys go through the joins with the child tables; its wide row is joined once.
+    Only a lead's keys go through the joins on other columns, so its wide row is shuffled once.
     """
     recent = select_staged(leads, rules)
-    keys = recent.select(
-        "leadid", "product", "accountid", "customer_id", "campaignnum", "date_entered"
+    keys = recent.select("leadid", "product", "customer_id", "campaignnum", "date_entered")
+    sales = with_sales(with_campaign_cost(keys, campaign_costs), customers, sales_ledger)
+    staged = with_value(recent, opportunities, customers, rules).join(
+        sales.select("leadid", *COST_COLUMNS.values(), *SALES_COLUMNS), "leadid", "left"
     )
-    sold = with_sales(with_campaign_cost(keys, campaign_costs), customers, sales_ledger)
-    figures = with_value(sold, opportunities, customers, rules).select("leadid", *FIGURE_COLUMNS)
-    staged = recent.join(figures, "leadid")
     details = [name for name in leads.columns if name not in LEADING_COLUMNS + TRAILING_COLUMNS]
     return staged.select(*LEADING_COLUMNS, *details, *TRAILING_COLUMNS)

@@ -10,7 +10,6 @@ from revmill.functions.aggregates import amount_if, conditional_counts
 from revmill.functions.dates import HOUR, elapsed, week_start
 from revmill.functions.json_values import json_ids
 from revmill.functions.values import or_zero
-from revmill.operators.joins import resolve_roles
 from revmill.operators.medians import median_and_totals
 from revmill.plans.work.flatten import estimate_minutes, is_completed, person_names
 
@@ -37,7 +36,7 @@ def load_per_person(current: DataFrame, people: DataFrame) -> DataFrame:
             F.sum(open_minutes / F.col("team_size")).alias("shared_open_minutes"),
         )
     )
-    named = resolve_roles(loads, person_names(people), {"full_name": F.col("person_id")})
+    named = loads.join(person_names(people).toDF("person_id", "full_name"), "person_id", "left")
     return named.select("person_id", "full_name", *loads.drop("person_id").columns)
 
 

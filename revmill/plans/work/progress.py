@@ -14,6 +14,7 @@ from revmill.operators.forests import resolve_roots, subtree_totals
 from revmill.operators.joins import lookup
 from revmill.plans.work.flatten import estimate_minutes, is_completed
 from revmill.settings import WorkCalendar
+from revmill.sources.scratch import materialize
 
 
 def completion(current: DataFrame) -> DataFrame:
@@ -51,10 +52,9 @@ def past_deadline(current: DataFrame, projects: DataFrame, as_of: date) -> DataF
         F.col("id").alias("project_id"), F.col("end_date").alias("deadline")
     )
     still_open = _with_project_number(current.where(~is_completed()))
-    days = F.datediff(F.lit(as_of), "deadline").alias("days_overdue")
-    return lookup(still_open, ended, "project_id", "inner").select(
-        "task_id", "project_id", "title", "stage_name", "deadline", days
-    )
+    tasks = materialize(still_open.select("task_id", "project_id", "title", "stage_name"), "open")
+    overdue = lookup(tasks, ended, "project_id", "inner")
+    return overdue.withColumn("days_overdue", F.datediff(F.lit(as_of), "deadline"))
 
 
 def timeline(current: DataFrame, projects: DataFrame) -> DataFrame:

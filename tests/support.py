@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from revmill.operators.ordered import GROUP_ROWS_SETTING
+from revmill.operators.skew import ROWS_PER_KEY_SETTING
 from revmill.session import build_session
 from revmill.sources import schemas
 
@@ -29,8 +29,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 
 # Settings under which a handful of rows takes the paths meant for very large groups.
 SPLIT_EVERYTHING = {
-    GROUP_ROWS_SETTING: "2",
+    ROWS_PER_KEY_SETTING: "2",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 

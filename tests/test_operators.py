@@ -115,6 +115,30 @@ def test_id_lists_join_like_a_nested_loop(spark, match):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(splitting, how):
+    key = "int(CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END) AS key"
+    rows = splitting.range(0, 400, 1, 8).selectExpr(key, "id")
+    table = frame(splitting, [(0, "a"), (0, "b"), (7, "c"), (None, "d")], "key bigint, x string")
+    salted = joins.lookup(rows, table, "key", how)
+    assert "_salt" in physical_plan(salted)
+    assert rows_of(salted) == rows_of(rows.join(table, "key", how))
+
+
+def test_salting_spreads_a_hot_key_and_keeps_columns_pruned(splitting, tmp_path):
+    rows = splitting.range(0, 3000, 1, 16).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "'' AS unread"
+    )
+    rows.write.parquet(str(tmp_path / "rows"))
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.files.minPartitionNum": "16"}
+    with session_settings(splitting, many_tasks):
+        stored = splitting.read.parquet(str(tmp_path / "rows"))
+        joined = joins.lookup(stored, splitting.range(3000).toDF("key"), "key", "inner")
+        tasks = joined.select(F.spark_partition_id())
+        assert max(Counter(tasks.collect()).values()) < 500
+    assert "unread" not in physical_plan(tasks)
+
+
 def test_spark_can_split_a_hot_key_between_two_aggregations(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr(
         "IF(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS pad"
@@ -128,7 +152,7 @@ def test_spark_can_split_a_hot_key_between_two_aggregations(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with session_settings(spark, as_if_large):
-        result = joins.lookup(rows, table, "key").groupBy("key").agg(
+        result = joins.null_safe_join(rows, table, ["key"], "left").groupBy("key").agg(
             F.sum("count"), F.count(F.unhex("pad"))
         )
         assert (0, 60_000, 30_000) in result.collect()
