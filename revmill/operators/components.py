@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-In every pass each node joins the neighbour, or stays the node, with the smallest hash, and edges
-inside a merged node vanish. A constant share of the nodes is expected to disappear per pass
-whatever the graph's shape, so long chains take a logarithmic number of passes over a graph that
-only ever shrinks (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In every pass each node is replaced by whichever of itself and its neighbours has the smallest
+hash, and edges inside a merged node vanish. Whatever the graph's shape, a constant share of the
+nodes is expected to disappear, so long chains take a logarithmic number of passes over a shrinking
+graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations

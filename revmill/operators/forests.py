@@ -85,7 +85,7 @@ def _climb(climbing: DataFrame, known: DataFrame) -> DataFrame:
     paths = known.select(
         F.col("id").alias("above"), F.struct(known.drop("id").columns).alias("path")
     )
-    return lookup(climbing, paths, "above").select(
+    return lookup(climbing, paths, "above", spread_by=["id"]).select(
         "id",
         F.coalesce("path.root_id", "root_id").alias("root_id"),
         (F.col("depth") + or_zero(F.col("path.depth") + 1)).alias("depth"),
@@ -101,7 +101,7 @@ def _hand_up(state: DataFrame, measures: Sequence[str], reach: int) -> DataFrame
         F.struct(F.max("height").alias("height"), *sums).alias("below")
     )
     onwards = givers.select(F.col("id").alias("above"), F.col("above").alias("beyond"))
-    informed = lookup(state, onwards, "above").join(handed, "id", "left")
+    informed = lookup(state, onwards, "above", spread_by=["id"]).join(handed, "id", "left")
     return informed.select(
         "id",
         F.col("beyond").alias("above"),

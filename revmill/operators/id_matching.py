@@ -38,7 +38,7 @@ def match_lists(
     candidates, probe = (
         _candidates(rows, entities, id_list, key, match) for rows in (lists, events.select(id_list))
     )
-    matches = lookup(candidates, entities, key, "inner", probe=probe)
+    matches = lookup(candidates, entities, key, "inner", probe=probe, spread_by=[id_list])
     return matches.distinct() if match == "substring" else matches
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revmill.operators.skew import fits_broadcast, hot_keys
 
+SALT = "_salt"
 SALTS = 1024
 
 
@@ -19,13 +20,14 @@ def lookup(
     how: str = "left",
     *,
     probe: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join on same-named columns that no hot key can stall.
 
     A small ``table`` is left for Spark to broadcast. Otherwise the hot keys of ``rows`` are found
-    first. Their rows are salted with the number of the task that reads them, and only their
-    matches in ``table`` are copied to every salt. Where ``rows`` is costly to compute, give as
-    ``probe`` a cheaper table with the same keys.
+    first. Their rows are salted by the task that reads them and by the columns ``spread_by``, and
+    only their matches in ``table`` are copied to every salt. Where ``rows`` is costly to compute,
+    give as ``probe`` a cheaper table with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
@@ -35,8 +37,12 @@ def lookup(
     if not fits_broadcast(table):
         key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         if hot := hot_keys(rows if probe is None else probe, key_hash):
-            return _salted_join(rows, table, keys, how, key_hash.isin(hot))
-    return null_safe_join(rows, table, keys, how)
+            salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+            # Unlike a random salt, this one is the same when a lost task is repeated.
+            rows = rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+            table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append(SALT)
+    return null_safe_join(rows, table, keys, how).drop(SALT)
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -96,12 +102,3 @@ def resolve_roles(rows: DataFrame, labels: DataFrame, roles: Mapping[str, Column
         names = labels.select("id", "label").toDF(key, role)
         resolved = lookup(resolved, names, key, probe=with_ids).drop(key)
     return resolved
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column
-) -> DataFrame:
-    salts = F.when(is_hot, SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")

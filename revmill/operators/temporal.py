@@ -37,7 +37,7 @@ def first_event_after(
     Entities must be unique by ``keys``, so every event meets at most one of them.
     """
     events = events.select(*keys, time, *payload).where(F.isnotnull(time))
-    started = lookup(events, entities.select(*keys, start), keys, "inner")
+    started = lookup(events, entities.select(*keys, start), keys, "inner", spread_by=[time])
     first = earliest_events(started.where(F.col(time) >= F.col(start)), keys, time, payload)
     return entities.join(first, list(keys), "left")
 
@@ -55,7 +55,8 @@ def count_in_intervals(
 
     A null end is open; a null start or key counts nothing. Equal interval rows are returned once.
     """
-    outlined = lookup(events, interval_outlines(intervals, key, start, end), key, "inner")
+    outlines = interval_outlines(intervals, key, start, end)
+    outlined = lookup(events, outlines, key, "inner", spread_by=[time])
     stretches = outlined.groupBy(key, stretch_start(time).alias(time))
     counts = stretches.agg(*conditional_counts(conditions))
     return sum_in_intervals(intervals, counts, key, start, end, time, list(conditions))

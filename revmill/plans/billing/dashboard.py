@@ -29,6 +29,13 @@ def summarize_months(detail: DataFrame) -> DataFrame:
     return _with_net_change(months)
 
 
+def with_overstatement(months: DataFrame, reported: DataFrame) -> DataFrame:
+    """Add by how much another summary's revenue for the month exceeds this one's."""
+    claims = reported.select("invoice_date", F.col("total_features").alias("claimed"))
+    excess = (F.col("claimed") - F.col("total_features")).cast(TOTAL)
+    return months.join(claims, "invoice_date").withColumn("overstatement", excess).drop("claimed")
+
+
 def summarize_quarters(months: DataFrame) -> DataFrame:
     """The monthly summary per quarter, with the growth of its mean monthly revenue.
 

@@ -104,7 +104,7 @@ def attribute_conversions(leads: DataFrame, interactions: DataFrame) -> DataFram
     )
     mentions = explode_mentions(interactions, "customer_ids", "leadid")
     touches = (
-        lookup(mentions, converted, "leadid", "inner")
+        lookup(mentions, converted, "leadid", "inner", spread_by=["interaction_id"])
         .where("interaction_at BETWEEN date_entered AND date_converted")
         .select("leadid", "product", channel().alias("channel"), "interaction_at", "interaction_id")
         .distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revmill.functions.aggregates import total, total_or_zero
 from revmill.functions.dates import each_month, months_apart
-from revmill.functions.values import first_match, or_zero, ratio
+from revmill.functions.values import first_match, named, or_zero, ratio
 from revmill.operators.ordered import group_sum, position, running_sum, scan_groups
 from revmill.operators.series import by_month
 from revmill.plans.billing.monthly import live
@@ -37,9 +37,7 @@ def bridge(amounts: DataFrame) -> DataFrame:
     months = materialize(
         _month_to_month(amounts)
         .groupBy("billing_month")
-        .agg(
-            F.bool_or("is_billed").alias("is_billed"), *[parts[name].alias(name) for name in parts]
-        )
+        .agg(F.bool_or("is_billed").alias("is_billed"), *named(parts))
     )
     span = months.where("is_billed").agg(
         F.min("billing_month").alias("first"), F.max("billing_month").alias("last")

@@ -62,7 +62,7 @@ def paying_streaks(amounts: DataFrame) -> DataFrame:
 
 
 def lapsed_without_final_bill(lines: DataFrame, as_of: date, quiet_months: int) -> DataFrame:
-    """Subscriptions whose last bill was no final one, with so many whole months unbilled since."""
+    """Subscriptions unbilled for ``quiet_months`` whole months after a bill that was not final."""
     bills = lines.groupBy("domain_name", "billing_month").agg(
         total_or_zero("price").alias("amount"), F.count_if("is_final").alias("final_lines")
     )

@@ -79,9 +79,10 @@ def lead_contacts(links: DataFrame, interactions: DataFrame, rules: ScoringRules
         links.where("is_mentioned").select("customer_ids", "leadid"),
         temporal.interval_outlines(links, *LEAD_SPAN),
         "leadid",
+        spread_by=["customer_ids"],
     )
     return (
-        lookup(events, mentions, "customer_ids", "inner")
+        lookup(events, mentions, "customer_ids", "inner", spread_by=["interaction_at"])
         .where("interaction_at >= first_start")
         .groupBy("leadid", "interaction", temporal.stretch_start("interaction_at").alias("stretch"))
         .agg(F.min("interaction_at").alias("interaction_at"), *conditional_counts(counters()))
@@ -146,7 +147,7 @@ def lead_handling(
     )
     described = active if customers is None else inputs.with_sold_flag(active, customers)
     touched = with_first_touch(described, contacts, rules)
-    return lookup(counted.drop("date_entered"), touched, "leadid", probe=links)
+    return lookup(counted.drop("date_entered"), touched, "leadid", probe=links, spread_by=CHAIN_KEY)
 
 
 def _leads_in_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:

@@ -51,9 +51,8 @@ def funnel_by_month(valued: DataFrame) -> DataFrame:
 
 def profit_overstatement(valued: DataFrame) -> DataFrame:
     """Per month, private leads' won value against their profit taken once per lead."""
-    won = valued.where(
-        (F.col("product") == words.PRIVATE_PRODUCT) & F.isnotnull("opportunity_sale")
-    )
+    is_private = F.col("product") == words.PRIVATE_PRODUCT
+    won = valued.where(is_private & F.isnotnull("opportunity_sale"))
     return won.groupBy(entry_month()).agg(
         F.count("*").alias("leads"),
         F.count_if(F.col("opportunities") > 1).alias("inflated_leads"),

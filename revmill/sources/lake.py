@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from revmill.sources.schemas import SCHEMAS, check_schema
@@ -19,8 +23,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    """Read several source tables, in the order named."""
-    return [read_table(spark, source, name) for name in names]
+    """Read several source tables, in the order named. They are listed and checked side by side."""
+    read = inheritable_thread_target(spark)(partial(read_table, spark, source))
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(read, names))
 
 
 def publish(rows: DataFrame, name: str, *, as_function: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmill.functions.dates import in_period, wall_clock
@@ -22,19 +22,20 @@ from revmill.settings import ScoringRules
 from revmill.sources.tables import StoredTable, warehouse_table
 from revmill.streaming.runtime import LAST_BATCH, Feed, LiveTable, lacks_batch
 
-WATCHED_COLUMNS = ("leadid", "date_entered", "first_interaction_at")
+WATCHED_COLUMNS = ("leadid", "date_entered", "earliest_contact_at")
 
 
 def watch_responses(
     spark: SparkSession, feed: Feed, target: str, rules: ScoringRules = ScoringRules()
 ) -> LiveTable:
-    """Keep ``response_watch`` for leads of any product until closing time on the as-of date.
+    """Keep ``response_watch``: this month's leads of any product, as of that day's closing time.
 
-    Reading gives the leads with an alert. An earlier contact that arrives late corrects the
-    alert or withdraws it.
+    Reading gives the leads with an alert. An earlier contact that arrives late corrects the alert
+    or withdraws it. Rows from after closing time are kept for a restart with a later date.
     """
-    leads = feed.read(spark, "leads").where(_in_watch("date_entered", rules))
-    interactions = feed.read(spark, "interactions").where(_in_watch("interaction_at", rules))
+    since = rules.month_start
+    leads = feed.read(spark, "leads").where(in_period("date_entered", since))
+    interactions = feed.read(spark, "interactions").where(in_period("interaction_at", since))
     arriving = leads.select("leadid", "date_entered").unionByName(
         explode_mentions(interactions, "customer_ids", "leadid").select("leadid", "interaction_at"),
         allowMissingColumns=True,
@@ -45,7 +46,7 @@ def watch_responses(
     def load(batch: DataFrame, **notes: int) -> None:
         new_leads = batch.where(F.isnotnull("date_entered")).toDF(*WATCHED_COLUMNS)
         contacts = batch.where(F.isnull("date_entered")).drop("date_entered")
-        watched = _all_watched(watch, new_leads)
+        watched = _all_watched(watch, new_leads).where(in_period("date_entered", since))
         if lacks_batch(parked, notes[LAST_BATCH]):
             parked.append(lookup(contacts, watched, "leadid", "left_anti"), **notes)
         first_entry = new_leads.agg(F.min("date_entered")).first()[0]
@@ -53,8 +54,10 @@ def watch_responses(
             contacts = contacts.union(parked.read().where(in_period("interaction_at", first_entry)))
         watch.replace(_with_alerts(watched, contacts, rules), **notes)
 
-    query = feed.apply_to(watch, arriving, load)
-    return LiveTable([query], lambda: watch.read().where(F.isnotnull("alert")))
+    def read() -> DataFrame:
+        return watch.read().where(F.isnotnull("alert")).drop("earliest_contact_at")
+
+    return LiveTable([feed.apply_to(watch, arriving, load)], read)
 
 
 def _all_watched(watch: StoredTable, new_leads: DataFrame) -> DataFrame:
@@ -63,23 +66,20 @@ def _all_watched(watch: StoredTable, new_leads: DataFrame) -> DataFrame:
     return leads.groupBy("leadid").agg(*[F.min(name).alias(name) for name in WATCHED_COLUMNS[1:]])
 
 
-def _closing_time(rules: ScoringRules) -> Column:
-    return wall_clock(datetime.combine(rules.as_of, rules.calendar.closes))
-
-
-def _in_watch(time: str, rules: ScoringRules) -> Column:
-    return F.col(time).between(wall_clock(rules.month_start), _closing_time(rules))
-
-
 def _with_alerts(watched: DataFrame, contacts: DataFrame, rules: ScoringRules) -> DataFrame:
+    closing = wall_clock(datetime.combine(rules.as_of, rules.calendar.closes))
+    earliest = F.least("earliest_contact_at", "interaction_at")
+    times = {
+        "earliest_contact_at": earliest,
+        "first_interaction_at": F.when(earliest <= closing, earliest),
+        "waited_until": F.least(earliest, closing),
+    }
+    waited = working_hours("date_entered", "waited_until", rules.calendar, clamp=True)
     kind = yes_no(F.isnotnull("first_interaction_at"), "late_response", "no_response")
     return (
         first_event_after(watched, contacts, ["leadid"], "date_entered", "interaction_at")
-        .withColumn("first_interaction_at", F.least("first_interaction_at", "interaction_at"))
-        .withColumn("until", F.coalesce("first_interaction_at", _closing_time(rules)))
-        .withColumn(
-            "waited_hours", working_hours("date_entered", "until", rules.calendar, clamp=True)
-        )
+        .withColumns(times)
+        .withColumn("waited_hours", waited)
         .withColumn("alert", F.when(F.col("waited_hours") > rules.sla_hours, kind))
-        .drop("interaction_at", "until")
+        .drop("interaction_at", "waited_until")
     )

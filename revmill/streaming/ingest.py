@@ -32,14 +32,17 @@ def ingest_interactions(spark: SparkSession, feed: Feed, target: str) -> LiveTab
             "is_late": elapsed_micros("interaction_at", "loaded_at") > DAY,
         }
     )
-    writers = {
-        table: timed.writeStream.partitionBy("interaction_month"),
-        quarantine: arriving.where(~has_time).writeStream,
-    }
-    return LiveTable(
-        [feed.start(spark, w.format("parquet").option("path", p), p) for p, w in writers.items()],
-        lambda: spark.read.schema(timed.schema).parquet(table).select(*timed.columns),
-    )
+    to_table = timed.writeStream.format("parquet").partitionBy("interaction_month")
+    to_quarantine = arriving.where(~has_time).writeStream.format("parquet")
+    queries = [
+        feed.start(spark, to_table.option("path", table), table),
+        feed.start(spark, to_quarantine.option("path", quarantine), quarantine),
+    ]
+
+    def read() -> DataFrame:
+        return spark.read.schema(timed.schema).parquet(table).select(*timed.columns)
+
+    return LiveTable(queries, read)
 
 
 def ingest_json(spark: SparkSession, feed: Feed, target: str, name: str) -> LiveTable:

@@ -29,11 +29,13 @@ class Feed:
     """A landing folder, with one subfolder of arriving files per source table.
 
     Without an ``interval``, such as ``"1 minute"``, a job takes what has arrived and then ends.
+    ``state_partitions`` is fixed at a job's first start, by default to the shuffle partitions.
     """
 
     landing: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession, table: str) -> DataStreamReader:
         """A reader of one table's arriving files that still needs a schema and a format."""
@@ -48,7 +50,10 @@ class Feed:
     def start(self, spark: SparkSession, writer: DataStreamWriter, location: str) -> StreamingQuery:
         """Start a query that saves its progress beside the table at ``location``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{location}/_progress")
 
     def apply_to(

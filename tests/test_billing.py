@@ -97,6 +97,8 @@ def test_a_refresh_keeps_old_months_and_empties_vanished_ones(spark, lake, targe
     refreshed = reports.billing_detail(spark, with_late_lines, target)
     totals = rows_of(refreshed, "invoice_date", "current_month_total_features")
     assert totals == [(date(2025, 6, 1), 10), (date(2025, 8, 1), 20)]
+    caught_up = reports.billing_rolling_refresh(spark, with_late_lines, target)
+    assert rows_of(caught_up) == rows_of(refreshed)
     assert june_folder in reports.detail_table(spark, target).folders()
 
 

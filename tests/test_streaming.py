@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from revmill.settings import ScoringRules
 from revmill.sources.files import Folder
 from revmill.sources.lake import read_table
 from revmill.sources.tables import warehouse_table
@@ -190,6 +191,18 @@ def test_late_contact_corrects_or_withdraws_an_alert(spark, feed, target, crash)
     }
 
 
+def test_rows_after_closing_time_count_once_the_date_moves_on(spark, feed, target):
+    def alerts_on(day: int) -> dict:
+        live = alerts.watch_responses(spark, feed, target, ScoringRules(date(2026, 2, day)))
+        return by_key(live.finish(), "leadid", "waited_hours", "alert")
+
+    land(feed, "leads", {"leadid": "a", "date_entered": monday("09:00")})
+    land(feed, "interactions", call(1, "a", "19:00"))
+    assert alerts_on(2) == {"a": (9, "no_response")}
+    land(feed, "leads", {"leadid": "b", "date_entered": "2026-02-03 17:00"})
+    assert alerts_on(3) == {"a": (9, "late_response")}
+
+
 def test_the_board_drops_emptied_cells_and_ignores_old_versions(spark, feed, target, crash):
     def start() -> LiveTable:
         return board.keep_task_board(spark, feed, target)
