@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from revmill.functions.values import ColumnLike, column
 
 PHONE_DIGITS = 10
+# Taking an unclosed rest in one match, to put it back, keeps the time linear in the text's length.
+TAG_OR_UNCLOSED_REST = r"<[^>]*+>|(<[^>]*+)"
 
 
 def full_name(first: ColumnLike = "first_name", last: ColumnLike = "last_name") -> Column:
@@ -47,7 +49,8 @@ def strip_markup(html: ColumnLike, replacement: str = "") -> Column:
     and the bodies of scripts stay.
     """
     opened = F.replace(column(html), F.lit("&lt;"), F.lit("<"))
-    return F.regexp_replace(F.replace(opened, F.lit("&gt;"), F.lit(">")), "<[^>]*>", replacement)
+    decoded = F.replace(opened, F.lit("&gt;"), F.lit(">"))
+    return F.regexp_replace(decoded, TAG_OR_UNCLOSED_REST, replacement + "$1")
 
 
 def phone_key(phone: ColumnLike) -> Column:

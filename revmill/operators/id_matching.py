@@ -17,6 +17,8 @@ from revmill.operators.joins import lookup
 from revmill.settings import IdMatch
 from revmill.sources.scratch import materialize
 
+LIST_KEY = "list_key"
+
 ListMatch = IdMatch | Literal["entry_or_piece"]
 
 
@@ -33,30 +35,40 @@ def match_lists(
     Entities must be unique by ``key``. With ``entry`` an id must be a whole entry of the list,
     with ``entry_or_piece`` it may also equal an untrimmed piece, and with ``substring`` it may
     lie anywhere in the list's text.
+
+    A list is there both as text and as ``LIST_KEY``. Use the key where possible, so that Spark
+    need not carry a long list along with each of its ids.
     """
-    lists = events.groupBy(id_list).agg(F.count("*").alias("events"))
+    lists = _with_list_key(events.groupBy(id_list).agg(F.count("*").alias("events")), id_list)
     candidates, probe = (
         _candidates(rows, entities, id_list, key, match) for rows in (lists, events.select(id_list))
     )
-    matches = lookup(candidates, entities, key, "inner", probe=probe, spread_by=[id_list])
-    return matches.distinct() if match == "substring" else matches
+    matches = lookup(candidates, entities, key, "inner", probe=probe, spread_by=[LIST_KEY])
+    return matches.dropDuplicates([LIST_KEY, key]) if match == "substring" else matches
 
 
 def id_list_join(
     entities: DataFrame, events: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
 ) -> DataFrame:
     """Each entity with every event whose list names it; an entity without any stays, once."""
-    links = materialize(match_lists(events, entities, id_list, key, match).drop("events"), "links")
+    matches = match_lists(events, entities, id_list, key, match)
+    links = materialize(matches.drop(id_list, "events"), "links")
+    named = lookup(_with_list_key(events, id_list), links, LIST_KEY, "inner").drop(LIST_KEY)
     unnamed = entities.join(links.select(key).distinct(), key, "left_anti")
-    return unnamed.unionByName(lookup(events, links, id_list, "inner"), allowMissingColumns=True)
+    return unnamed.unionByName(named, allowMissingColumns=True)
 
 
 def id_list_semi_join(
     events: DataFrame, entities: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
 ) -> DataFrame:
     """The events whose list names at least one entity, each as often as it was there."""
-    naming = match_lists(events, entities.select(key), id_list, key, match).select(id_list)
-    return lookup(events, naming.distinct(), id_list, "left_semi")
+    naming = match_lists(events, entities.select(key), id_list, key, match).select(LIST_KEY)
+    keyed = _with_list_key(events, id_list)
+    return lookup(keyed, naming.distinct(), LIST_KEY, "left_semi").drop(LIST_KEY)
+
+
+def _with_list_key(rows: DataFrame, id_list: str) -> DataFrame:
+    return rows.withColumn(LIST_KEY, F.unhex(F.sha2(id_list, 256)))
 
 
 def _candidates(
@@ -82,13 +94,12 @@ def _substrings(lists: DataFrame, entities: DataFrame, id_list: str, key: str) -
     shapes = entities.where(F.isnotnull(key)).agg(F.collect_set(shape)).scalar()
     width = F.col("_shape.width")
     texts = F.when(F.col("_shape.has_comma"), F.array(id_list)).otherwise(F.split(id_list, ","))
-    last_start = F.length("_text") - width + 1
+    every_stretch = F.regexp_extract_all("_text", F.format_string("(?s)(?=(.{%d})).?", width))
+    stretches = F.when(F.length("_text") == width, F.array("_text")).otherwise(every_stretch)
     return (
         lists.where(F.isnotnull(id_list))
         .withColumn("_shapes", shapes)
         .withColumn("_shape", F.explode("_shapes"))
         .withColumn("_text", F.explode(texts))
-        .where(last_start >= 1)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*lists.columns, F.substring("_text", "_start", width).alias(key))
+        .select(*lists.columns, F.explode(stretches).alias(key))
     )

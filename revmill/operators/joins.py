@@ -24,25 +24,28 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join on same-named columns that no hot key can stall.
 
-    A small ``table`` is left for Spark to broadcast. Otherwise the hot keys of ``rows`` are found
-    first. Their rows are salted by the task that reads them and by the columns ``spread_by``, and
-    only their matches in ``table`` are copied to every salt. Where ``rows`` is costly to compute,
-    give as ``probe`` a cheaper table with the same keys.
+    A ``table`` within the session's broadcast limit is broadcast. Beyond it, the hot keys of
+    ``rows`` are found first. Their rows are salted by the task that reads them and by the columns
+    ``spread_by``, and only their matches in ``table`` are copied to every salt. Where ``rows`` is
+    costly to compute, give as ``probe`` a cheaper table with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
     table = table.where(has_key)
     if how in ("inner", "left_semi"):
         rows = rows.where(has_key)
-    if not fits_broadcast(table):
-        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        if hot := hot_keys(rows if probe is None else probe, key_hash):
-            salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
-            # Unlike a random salt, this one is the same when a lost task is repeated.
-            rows = rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
-            table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-            keys.append(SALT)
-    return null_safe_join(rows, table, keys, how).drop(SALT)
+    if fits_broadcast(table):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = hot_keys(rows if probe is None else probe, key_hash)
+    if not hot:
+        return null_safe_join(rows, table, keys, how)
+    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    # Unlike a random salt, this one is the same when a lost task is repeated.
+    salted = rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, copied, [*keys, SALT], how).drop(SALT)
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

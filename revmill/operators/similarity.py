@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LETTER_BYTES = 4
 # The gap of a whole text, which matches a deletion at any position.
 ANYWHERE = 0
 
@@ -17,16 +18,22 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     forms therefore brings together only true pairs, but for hash collisions, which the final
     distance check removes. The shuffle carries three numbers per form, however long the text is.
     """
-    labels = texts.select(F.xxhash64(text).alias("id"), F.col(text).alias("label"))
+    # In a fixed-width encoding a letter can be cut out without counting those before it.
+    encoded = texts.select(F.encode(text, "UTF-32").alias("letters"), F.col(text).alias("label"))
+    labels = encoded.select(F.xxhash64("letters").alias("id"), "label")
+    gaps = F.sequence(F.lit(1), F.length("letters"), F.lit(LETTER_BYTES))
+    form = F.xxhash64(F.overlay("letters", F.lit(b""), "gap", LETTER_BYTES))
     shortened = (
-        labels.where(F.length("label") > 0)
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("label"))))
-        .select("id", "gap", F.xxhash64(F.overlay("label", F.lit(""), "gap", 1)).alias("form"))
+        encoded.where("label <> ''")
+        .withColumn("id", F.xxhash64("letters"))
+        .withColumn("gap", F.explode(gaps))
+        .select("id", "gap", form.alias("form"))
     )
     whole = labels.select("id", F.lit(ANYWHERE).alias("gap"), F.col("id").alias("form"))
     seeking = shortened.withColumn("gap", F.explode(F.array("gap", F.lit(ANYWHERE))))
     offered = shortened.unionByName(whole).withColumnRenamed("id", "other_id")
-    candidates = seeking.join(offered, ["form", "gap"]).where("id <> other_id")
+    meetings = seeking.join(offered, ["form", "gap"]).where("id <> other_id")
+    candidates = meetings.select("id", "other_id").distinct()
     return (
         candidates.join(labels.toDF("id", "one"), "id")
         .join(labels.toDF("other_id", "other"), "other_id")

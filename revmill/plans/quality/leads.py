@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmill import vocabulary as words
-from revmill.functions.id_lists import mentioned_ids
 from revmill.functions.text import contains_ignoring_case
 from revmill.functions.values import or_zero
-from revmill.operators.id_matching import match_lists
+from revmill.operators.id_matching import explode_mentions, match_lists
 
 
 def violations(as_of: date) -> dict[str, Column]:
@@ -45,17 +44,19 @@ def split_by_validity(leads: DataFrame, as_of: date) -> tuple[DataFrame, DataFra
 def compare_id_matching(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per lead, the interactions that contain its id anywhere against those that list it."""
     ids = leads.select("leadid")
-    is_entry = F.array_contains(mentioned_ids("customer_ids"), F.col("leadid"))
-    matches = (
+    contained = (
         match_lists(interactions, ids, "customer_ids", "leadid", "substring")
         .groupBy("leadid")
-        .agg(
-            F.sum("events").alias("substring_matches"),
-            F.sum(F.when(is_entry, F.col("events"))).alias("entry_matches"),
-        )
+        .agg(F.sum("events").alias("substring_matches"))
+    )
+    listed = (
+        explode_mentions(interactions, "customer_ids", "leadid")
+        .groupBy("leadid")
+        .agg(F.count("*").alias("entry_matches"))
     )
     return (
-        ids.join(matches, "leadid", "left")
+        ids.join(contained, "leadid", "left")
+        .join(listed, "leadid", "left")
         .withColumns({name: or_zero(name) for name in ("substring_matches", "entry_matches")})
         .withColumn("differs", F.col("substring_matches") != F.col("entry_matches"))
     )

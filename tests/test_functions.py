@@ -21,6 +21,7 @@ TEXT_CASES = {
             "a &lt; b &gt; c": "a  c",
             "<a\nhref>x</a> < y": "x < y",
             "<script>run()</script>": "run()",
+            "<b>$1" + "<" * 300_000: "$1" + "<" * 300_000,
             None: None,
         },
     ),

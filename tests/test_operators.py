@@ -99,8 +99,8 @@ def test_overlapping_open_and_empty_intervals_are_counted_right(splitting):
 
 @pytest.mark.parametrize("match", ["entry", "substring"])
 def test_id_lists_join_like_a_nested_loop(spark, match):
-    ids = ["12", "112", "7", "2,7", "%", "a", "absent"]
-    lists = ["112,7", " 12 ,12", "12;7", "A", "%,", "", None, "112,7"]
+    ids = ["12", "112", "7", "2,7", "%", "a", "?a", "🔧a", "absent"]
+    lists = ["112,7", " 12 ,12", "12;7", "A", "%,", "", None, "112,7", "x\n" * 50_000 + "🔧a"]
 
     def names(id_list: str, wanted: str) -> bool:
         return wanted in (id_list if match == "substring" else map(str.strip, id_list.split(",")))
