@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,7 @@ from revmill.functions.values import ColumnLike, recode
 from revmill.sources.scratch import materialize_measured
 
 CELLS_PER_CLUSTER = 5
+POINTS_PER_TASK = 50_000
 
 
 def cluster_vectors(
@@ -38,13 +40,19 @@ def cluster_vectors(
         initMode="random" if cells == seen["points"] else "k-means||",
         maxIter=10,
         seed=seed,
-    ).fit(points)
+    ).fit(_in_fixed_order(points, vector, seen["points"]))
     weights = dict(model.transform(points).groupBy(name).sum("weight").collect())
     groups = _merge_cells(np.array(model.clusterCenters()), weights, clusters)
     numbers = {cell: number for number, group in enumerate(groups) for cell in group}
     return model.transform(rows).withColumn(name, recode(name, numbers))
 
 
+def _in_fixed_order(points: DataFrame, vector: str, count: int) -> DataFrame:
+    """Seeded draws depend on the layout of the rows, so it is made to follow from their values."""
+    place = F.xxhash64(vector)
+    return points.repartition(ceil(count / POINTS_PER_TASK), place).sortWithinPartitions(place)
+
+
 def _merge_cells(centres: np.ndarray, weights: dict[int, float], clusters: int) -> list[list[int]]:
     def mass(group: list[int]) -> float:
         return float(sum(weights[cell] for cell in group))

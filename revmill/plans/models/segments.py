@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +24,13 @@ def segment_mixes(held: DataFrame, segments: int) -> DataFrame:
     Clustering weighted distinct sets gives the same result as clustering every subscription, on
     far fewer rows.
     """
-    mixes, seen = materialize_measured(
-        held.groupBy("features").agg(F.count("*").alias("subscriptions")),
-        "mixes",
-        rows=F.count("*"),
-    )
-    if not seen["rows"]:
+    counted = held.groupBy("features").agg(F.count("*").alias("subscriptions"))
+    mixes, seen = materialize_measured(counted, "mixes", mixes=F.count("*"))
+    if not seen["mixes"]:
         return mixes.withColumn("segment", F.lit(0))
-    encoder = CountVectorizer(inputCol="features", outputCol="vector", binary=True).fit(mixes)
-    clustered = cluster_vectors(
-        encoder.transform(mixes), "vector", "subscriptions", segments, "segment"
-    )
-    return clustered.drop("vector")
+    catalogue = sorted(CountVectorizer(inputCol="features").fit(mixes).vocabulary)
+    vectors = CountVectorizerModel.from_vocabulary(catalogue, "features", "vector").transform(mixes)
+    return cluster_vectors(vectors, "vector", "subscriptions", segments, "segment").drop("vector")
 
 
 def segment_members(held: DataFrame, mixes: DataFrame) -> DataFrame:

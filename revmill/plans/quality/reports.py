@@ -21,14 +21,16 @@ def lead_validation(
 ) -> DataFrame:
     """Split raw leads into the tables ``leads_accepted`` and ``leads_quarantine``.
 
-    Logs how many leads broke each rule, and returns the quarantined ids with their reasons.
+    Returns the quarantined ids with their reasons. How many leads broke each rule is logged, and
+    kept as the quarantine's note ``per_rule``.
     """
     accepted, rejected = leads.split_by_validity(read_table(spark, source, "leads"), as_of)
     per_rule = Observation()
     counted = rejected.observe(per_rule, *conditional_counts(leads.violations(as_of)))
-    quarantine = warehouse_table(spark, target, "leads_quarantine").replace(counted)
+    quarantine = warehouse_table(spark, target, "leads_quarantine")
+    quarantine.replace(counted, per_rule=per_rule)
     warehouse_table(spark, target, "leads_accepted").replace(accepted)
-    log.info("leads quarantined per rule: %s", per_rule.get)
+    log.info("leads quarantined per rule: %s", quarantine.note("per_rule"))
     return quarantine.read().select("leadid", "reasons", "reason_count")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from revmill.plans.work import flatten, people, progress, versions
 from revmill.settings import DEFAULT_AS_OF, WorkCalendar, shift_months
 from revmill.sources.lake import read_table, read_tables
-from revmill.sources.tables import warehouse_table
+from revmill.sources.tables import StoredTable, warehouse_table
 
 log = logging.getLogger(__name__)
 
@@ -21,20 +21,28 @@ DEFAULT_BATCH_BORDERS = (shift_months(DEFAULT_AS_OF, -6), shift_months(DEFAULT_A
 
 
 def projects_flat(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the table ``projects_flat``, and log how many raw values were unreadable."""
+    """Rebuild the table ``projects_flat``: raw projects with their ids resolved to names.
+
+    How many raw values were unreadable is logged, and kept as the table's note ``defects``.
+    """
     projects, *names = read_tables(spark, source, *PROJECT_SOURCES)
-    _report_defects("projects_flat", flatten.project_defects(projects).first().asDict())
-    flat = flatten.flatten_projects(projects, *names)
-    return warehouse_table(spark, target, "projects_flat").replace(flat).read()
+    defects = flatten.project_defects(projects).first().asDict()
+    table = warehouse_table(spark, target, "projects_flat")
+    table.replace(flatten.flatten_projects(projects, *names), defects=defects)
+    _log_defects(table)
+    return table.read()
 
 
 def tasks_flat(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the table ``tasks_flat``, and log how many assignee lists were no array."""
+    """Rebuild the table ``tasks_flat``: current tasks with names and without markup.
+
+    How many assignee lists were no array is logged, and kept as the table's note ``defects``.
+    """
     defects = Observation()
     flat = flatten.flatten_tasks(*read_tables(spark, source, *TASK_SOURCES))
     audited = flat.observe(defects, flatten.assigned_defects()).select(*flatten.TASK_COLUMNS)
-    table = warehouse_table(spark, target, "tasks_flat").replace(audited)
-    _report_defects("tasks_flat", defects.get)
+    table = warehouse_table(spark, target, "tasks_flat").replace(audited, defects=defects)
+    _log_defects(table)
     return table.read()
 
 
@@ -126,5 +134,7 @@ def _current(spark: SparkSession, source: str) -> DataFrame:
     return flatten.current_tasks(read_table(spark, source, "tasks"))
 
 
-def _report_defects(table: str, counts: dict[str, int]) -> None:
-    log.log(logging.WARNING if any(counts.values()) else logging.INFO, "%s: %s", table, counts)
+def _log_defects(table: StoredTable) -> None:
+    counts = table.note("defects")
+    level = logging.WARNING if any(counts.values()) else logging.INFO
+    log.log(level, "%s: %s", table.location, counts)

@@ -41,7 +41,8 @@ class StoredTable:
     """A table at ``location``, optionally partitioned by a non-null date or integer column.
 
     Every write takes keyword ``notes``, such as the number of the batch it holds. They are
-    committed together with the rows, which is what lets a job resume exactly once.
+    committed together with the rows, which is what lets a job resume exactly once. For an
+    ``Observation`` of the rows, what it measured during the write is noted.
     """
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None) -> None:
@@ -123,8 +124,12 @@ class StoredTable:
         written = self._write(rows)
         if owns and not all(owns(_value_of(folder)) for folder in written):
             raise ValueError(f"{self.location}: rows lie outside the partitions being replaced")
+        noted = {
+            name: note.get if isinstance(note, Observation) else note
+            for name, note in notes.items()
+        }
         after = Version(
-            before.number + 1, rows.schema.jsonValue(), kept + written, {**before.notes, **notes}
+            before.number + 1, rows.schema.jsonValue(), kept + written, before.notes | noted
         )
         self._versions.create_text(_file_name(after.number), json.dumps(asdict(after)))
         self._seen = after

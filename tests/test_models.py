@@ -169,14 +169,11 @@ def test_themes_recover_planted_topics_from_the_end_of_long_texts(spark, lake):
 
 
 def with_another_future(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    """The same past, with other outcomes from the cutoff on."""
+    """The same past in another row order, with other outcomes from the cutoff on."""
 
     def changed(table: str, time: str, **outcome) -> list[dict]:
-        is_later = [row[time] is not None and str(row[time]) >= "2025-11" for row in tables[table]]
-        return [
-            row | outcome if later else row
-            for row, later in zip(tables[table], is_later, strict=True)
-        ]
+        rows = reversed(tables[table])
+        return [row | outcome if str(row[time] or "") >= "2025-11" else row for row in rows]
 
     return {
         "leads": changed("leads", "date_entered", status="Converted", customer_id=77),

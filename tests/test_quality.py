@@ -41,5 +41,6 @@ def test_every_lead_is_accepted_unchanged_or_quarantined_with_reasons(spark, lak
     leads = read_table(spark, source, "leads")
     accepted = warehouse_table(spark, target, "leads_accepted").read()
     assert rows_of(accepted) == rows_of(leads.where("leadid = 'good'"))
-    quarantine = warehouse_table(spark, target, "leads_quarantine").read()
-    assert quarantine.columns == [*leads.columns, "reasons", "reason_count"]
+    quarantine = warehouse_table(spark, target, "leads_quarantine")
+    assert quarantine.read().columns == [*leads.columns, "reasons", "reason_count"]
+    assert list(quarantine.note("per_rule").values()) == [1] * 7
