@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,7 +14,8 @@ from revmill.functions.values import ColumnLike, recode
 from revmill.sources.scratch import materialize_measured
 
 CELLS_PER_CLUSTER = 5
-POINTS_PER_TASK = 50_000
+# Beyond this many points, both the number of tasks and their size grow with the square root.
+POINTS_IN_ONE_TASK = 250
 
 
 def cluster_vectors(
@@ -50,7 +51,8 @@ def cluster_vectors(
 def _in_fixed_order(points: DataFrame, vector: str, count: int) -> DataFrame:
     """Seeded draws depend on the layout of the rows, so it is made to follow from their values."""
     place = F.xxhash64(vector)
-    return points.repartition(ceil(count / POINTS_PER_TASK), place).sortWithinPartitions(place)
+    tasks = ceil(sqrt(count / POINTS_IN_ONE_TASK))
+    return points.repartition(tasks, place).sortWithinPartitions(place)
 
 
 def _merge_cells(centres: np.ndarray, weights: dict[int, float], clusters: int) -> list[list[int]]:

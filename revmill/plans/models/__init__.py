@@ -1 +1 @@
-"""Predictions and groupings learned with Spark ML, each judged on months that it has not seen."""
+"""Predictions and groupings learned with Spark ML, each evaluated on months it has not seen."""

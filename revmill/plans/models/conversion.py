@@ -26,6 +26,8 @@ KNOWN_AT_ENTRY = (
     "marketing_campaign",
 )
 HASHED_FEATURES = 2**12
+# About one and a half standard deviations of the label, for conversion rates near a fifth.
+CHANCE_CORRELATION = 0.6
 
 
 def predict_conversion(leads: DataFrame, holdout: Holdout, model_path: str) -> DataFrame:
@@ -42,19 +44,18 @@ def predict_conversion(leads: DataFrame, holdout: Holdout, model_path: str) -> D
         *[F.col(name).cast("string") for name in KNOWN_AT_ENTRY],
     )
     history = described.where(F.col("date_entered") < wall_clock(holdout.cutoff))
-    examples = with_prior(
-        history.withColumn("label", F.col("converted").cast("double")), [0.0, 1.0]
-    )
+    labelled = history.withColumn("label", F.col("converted").cast("double"))
+    examples = with_prior(labelled, [0.0, 1.0])
+    penalty = CHANCE_CORRELATION / sqrt(examples.count())
     stages = [
         FeatureHasher(
             inputCols=[*KNOWN_AT_ENTRY, "weekday"],
             outputCol="features",
             numFeatures=HASHED_FEATURES,
         ),
-        LogisticRegression(regParam=0.6 / sqrt(examples.count()), elasticNetParam=1.0, maxIter=20),
+        LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=20),
     ]
     model = fit_and_reload(stages, examples, model_path)
-    scored = model.transform(
-        described.where(in_period("date_entered", holdout.cutoff, holdout.end))
-    )
+    held_out = described.where(in_period("date_entered", holdout.cutoff, holdout.end))
+    scored = model.transform(held_out)
     return scored.select("leadid", "converted", positive_probability().alias("probability"))

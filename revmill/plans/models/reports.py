@@ -32,9 +32,8 @@ def lead_conversion_model(
 ) -> DataFrame:
     """Predict at entry which leads will convert, so that agents call the best ones first."""
     run = _run_folder(spark, target, "lead_conversion_model")
-    scored = conversion.predict_conversion(
-        read_table(spark, source, "leads"), holdout, f"{run}/model"
-    )
+    leads = read_table(spark, source, "leads")
+    scored = conversion.predict_conversion(leads, holdout, f"{run}/model")
     _report(spark, run, ranking_quality(scored, "converted", "probability"))
     return scored
 
@@ -66,9 +65,8 @@ def revenue_forecast(
 ) -> DataFrame:
     """Forecast each feature's revenue for the next months, next to what was really billed."""
     forecasts = forecast.forecast_features(read_table(spark, source, "billing_lines"), holdout)
-    _report(
-        spark, _run_folder(spark, target, "revenue_forecast"), forecast.forecast_quality(forecasts)
-    )
+    run = _run_folder(spark, target, "revenue_forecast")
+    _report(spark, run, forecast.forecast_quality(forecasts))
     return forecasts.drop("last_revenue")
 
 
@@ -93,9 +91,8 @@ def feature_recommendations(
     """Suggest the features that each subscription is most likely to add."""
     lines, is_history = _lines(spark, source), F.col("billing_month") < holdout.cutoff
     held = segments.holdings(lines.where(is_history))
-    suggestions = segments.suggest_features(
-        held, segments.segment_mixes(held, segment_count), count
-    )
+    mixes = segments.segment_mixes(held, segment_count)
+    suggestions = segments.suggest_features(held, mixes, count)
     quality = segments.suggestion_quality(suggestions, lines.where(~is_history))
     _report(spark, _run_folder(spark, target, "feature_recommendations"), quality)
     listed = suggestions.select(
@@ -104,9 +101,16 @@ def feature_recommendations(
     return listed.withColumn("place", F.col("place") + 1)
 
 
-def task_themes(spark: SparkSession, source: str, count: int = 6, terms: int = 6) -> DataFrame:
-    """Recurring themes in task titles and descriptions: what kinds of work fill the team's time."""
-    return themes.discover_themes(current_tasks(read_table(spark, source, "tasks")), count, terms)
+def task_themes(
+    spark: SparkSession, source: str, target: str | None = None, count: int = 6, terms: int = 6
+) -> DataFrame:
+    """Recurring themes in task titles and descriptions: what kinds of work fill the team's time.
+
+    Each task's theme is written to the table ``themed_tasks``.
+    """
+    themed = themes.assign_themes(current_tasks(read_table(spark, source, "tasks")), count)
+    stored = warehouse_table(spark, target, "themed_tasks").replace(themed)
+    return themes.describe_themes(stored.read(), terms)
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:

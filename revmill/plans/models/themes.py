@@ -13,7 +13,7 @@ from revmill.functions.values import or_zero, ratio
 from revmill.operators.clustering import cluster_vectors
 from revmill.operators.ranking import top_per_key
 from revmill.plans.work.flatten import estimate_minutes, is_completed
-from revmill.sources.scratch import materialize, materialize_measured
+from revmill.sources.scratch import materialize_measured
 
 # Two or more letters that are not the name of an entity such as "&amp;".
 WORD = r"(?<![&\p{L}])\p{L}[\p{L}\p{M}]+"
@@ -39,18 +39,28 @@ def task_words(current: DataFrame) -> DataFrame:
     return worded.where(F.size("words") > 0)
 
 
-def discover_themes(current: DataFrame, themes: int, terms: int) -> DataFrame:
+def assign_themes(current: DataFrame, themes: int) -> DataFrame:
+    """The rows of ``task_words``, each with the number of its ``theme``."""
+    tasks, seen = materialize_measured(task_words(current), "task-words", tasks=F.count("*"))
+    if not seen["tasks"]:
+        return tasks.withColumn("theme", F.lit(0))
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="vector"),
+    ]
+    vectors = Pipeline(stages=stages).fit(tasks).transform(tasks)
+    clustered = cluster_vectors(vectors, "vector", F.lit(1), themes, "theme")
+    return clustered.select(*tasks.columns, "theme")
+
+
+def describe_themes(themed: DataFrame, terms: int) -> DataFrame:
     """One row per theme with its telling words, an example, and its share of tasks and effort."""
-    tasks, overall = materialize_measured(
-        task_words(current),
-        "task-words",
-        tasks=F.count("*"),
-        words=F.sum(F.size("words")),
-        minutes=F.sum("estimate_minutes"),
-    )
-    themed = tasks.withColumn("theme", F.lit(0))
-    if overall["tasks"] > 1:
-        themed = _assign_themes(tasks, themes)
+    overall = themed.agg(
+        F.count("*").alias("tasks"),
+        F.sum(F.size("words")).alias("words"),
+        F.sum("estimate_minutes").alias("minutes"),
+    ).first()
     figures = themed.groupBy("theme").agg(
         F.min_by("title", F.when(F.isnotnull("title"), F.col("task_id"))).alias("example_title"),
         F.count("*").alias("tasks"),
@@ -69,17 +79,6 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))
 
 
-def _assign_themes(tasks: DataFrame, themes: int) -> DataFrame:
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="vector"),
-    ]
-    vectors = Pipeline(stages=stages).fit(tasks).transform(tasks)
-    clustered = cluster_vectors(vectors, "vector", F.lit(1), themes, "theme")
-    return materialize(clustered.select(*tasks.columns, "theme"), "task-themes")
-
-
 def _telling_words(themed: DataFrame, all_words: int | None, terms: int) -> DataFrame:
     """The words that are frequent in a theme and more so than in the others.
 

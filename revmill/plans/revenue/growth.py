@@ -95,8 +95,8 @@ def anomalies(
     )
     amount = F.col("amount")
     anomaly = F.when(amount > baseline * factor, "spike").when(amount * factor < baseline, "drop")
-    is_judged = (F.size("recent") >= least_months) & (baseline > 0)
-    return levelled.where(is_judged & anomaly.isNotNull()).select(
+    has_baseline = (F.size("recent") >= least_months) & (baseline > 0)
+    return levelled.where(has_baseline & anomaly.isNotNull()).select(
         "domain_name",
         "billing_month",
         "amount",

@@ -57,7 +57,7 @@ def load_lead_scores(
 ) -> DataFrame:
     """Replace a relational table's rows by the published view ``lead_scores``, and read it back."""
     warehouse.replace_rows(table, spark.table("lead_scores"))
-    return warehouse.read_table(table)
+    return warehouse.read_query(f"SELECT * FROM {table}", split_by="date_entered")
 
 
 def matched_interactions(

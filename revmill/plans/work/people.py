@@ -52,11 +52,10 @@ def weekly_output(current: DataFrame) -> DataFrame:
     """Tasks completed per person and week, their median turnaround and a four-week mean."""
     hours = elapsed("created_at", "completed_at", HOUR)
     done = current.where(is_completed() & F.isnotnull("completed_at") & F.isnotnull("completed_by"))
+    groups = {"person_id": F.col("completed_by"), "week_start": week_start("completed_at")}
     weeks = median_and_totals(
-        done.withColumns(
-            {"person_id": F.col("completed_by"), "week_start": week_start("completed_at")}
-        ),
-        ["person_id", "week_start"],
+        done.withColumns(groups),
+        list(groups),
         F.when(hours >= 0, hours),
         "median_hours",
         completed_tasks=F.count("*"),

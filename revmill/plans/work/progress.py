@@ -97,12 +97,11 @@ def daily_backlog(current: DataFrame, as_of: date) -> DataFrame:
         .agg(F.sum(1 - F.col("closing")).alias("opened"), F.sum("closing").alias("closed"))
     )
     in_order = Window.partitionBy("project_id").orderBy("event_day")
+    next_busy_day = F.lead("event_day").over(in_order)
     stretches = busy_days.withColumns(
         {
             "open_tasks": F.sum(F.col("opened") - F.col("closed")).over(in_order),
-            "quiet_until": F.coalesce(
-                F.date_sub(F.lead("event_day").over(in_order), 1), F.lit(as_of)
-            ),
+            "quiet_until": F.coalesce(F.date_sub(next_busy_day, 1), F.lit(as_of)),
         }
     )
     days = stretches.withColumn("calendar_day", F.explode(F.sequence("event_day", "quiet_until")))

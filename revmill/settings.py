@@ -115,7 +115,7 @@ class BillingRules:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Models learn from what happened before ``cutoff`` and are judged on the months after it."""
+    """Models learn from what happened before ``cutoff`` and are tested on the months after it."""
 
     cutoff: date = date(2025, 11, 1)
     months: int = 3

@@ -50,7 +50,7 @@ class Feed:
     def start(self, spark: SparkSession, writer: DataStreamWriter, location: str) -> StreamingQuery:
         """Start a query that saves its progress beside the table at ``location``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = dict(STATE_SETTINGS)
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with session_settings(spark, settings):

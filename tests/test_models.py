@@ -1,4 +1,4 @@
-"""Models judged on held-out months, and checked for leaks from those months."""
+"""Models evaluated on held-out months, and checked for leaks from those months."""
 
 from __future__ import annotations
 

@@ -135,11 +135,13 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, database,
     assert database.replace_rows("report", spark.range(2), attempts=2) == 2
 
 
-def test_parallel_slices_neither_overlap_nor_miss_rows(spark, database):
-    rows = [(None,), (-40,), (0,), (0,), (7,), (1000,)]
-    database.write("numbers", frame(spark, rows, "id bigint"))
-    sliced = database.read_query("SELECT * FROM numbers", split_by="id")
-    assert "numPartitions=3" in physical_plan(sliced)
+@pytest.mark.parametrize("split_by", ["id", "at"])
+def test_parallel_slices_neither_overlap_nor_miss_rows(spark, database, split_by):
+    rows = [(None, None), *[(n, datetime(2026, 2, 10 + n)) for n in (-3, 0, 0, 2, 3, 6)]]
+    database.write("events", frame(spark, rows, "id bigint, at timestamp_ntz"))
+    sliced = database.read_query("SELECT * FROM events", split_by)
+    assert rows_of(sliced.groupBy(F.spark_partition_id()).count()) == [(0, 4), (1, 2), (2, 1)]
     assert rows_of(sliced) == rows
-    without_range = database.read_query('SELECT * FROM numbers WHERE "id" IS NULL', "id")
-    assert rows_of(without_range) == [(None,)]
+    assert rows_of(sliced.where("id > 2")) == rows[-2:]
+    without_range = database.read_query('SELECT * FROM events WHERE "id" IS NULL', split_by)
+    assert rows_of(without_range) == rows[:1]
