@@ -38,6 +38,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = _parser().parse_args(argv)
     if options.command == "list":
         for name, report in REPORTS.items():

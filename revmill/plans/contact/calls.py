@@ -14,18 +14,22 @@ from revmill.operators.ranking import top_per_key
 
 
 def is_call() -> Column:
+    """Whether an interaction is a phone call."""
     return F.col("interaction") == words.CALL
 
 
 def is_answered() -> Column:
+    """Whether the other side picked up."""
     return F.col("status") == words.ANSWERED
 
 
 def is_outbound() -> Column:
+    """Whether the company made the contact."""
     return F.col("direction") == words.OUTBOUND
 
 
 def is_missed() -> Column:
+    """Whether someone tried to reach the company and nobody picked up."""
     return (F.col("direction") == words.INBOUND) & (F.col("status") == words.NOT_ANSWERED)
 
 

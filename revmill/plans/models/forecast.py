@@ -19,24 +19,10 @@ TREND_MONTHS = 6
 def forecast_features(billing_lines: DataFrame, holdout: Holdout) -> DataFrame:
     """Per feature and held-out month: actual and forecast revenue, and the last month's before it.
 
-    The forecast extends a least-squares line through the feature's last months, in which a month
-    without lines counts as 0. Months are counted in ``steps`` from the cutoff.
+    The forecast extends a least-squares line through the feature's last months.
     """
     step = F.col("step")
-    billed = materialize(
-        live(billing_lines)
-        .where(billed_feature().isNotNull() & (F.col("invoice_date") < holdout.end))
-        .groupBy("feature_name", months_apart(F.lit(holdout.cutoff), "invoice_date").alias("step"))
-        .agg(total_or_zero("feature_total_price").alias("revenue"))
-    )
-    first_step = F.greatest(F.min(step), F.lit(-TREND_MONTHS))
-    series = (
-        billed.where(step < 0)
-        .groupBy("feature_name")
-        .agg(F.explode(F.sequence(first_step, F.lit(holdout.months - 1))).alias("step"))
-        .join(billed, ["feature_name", "step"], "left")
-        .withColumn("revenue", or_zero("revenue"))
-    )
+    series = _monthly_series(billing_lines, holdout)
     trends = (
         series.where(step < 0)
         .groupBy("feature_name")
@@ -68,3 +54,22 @@ def forecast_quality(forecasts: DataFrame) -> dict:
         for name, guess in rivals.items()
     ]
     return forecasts.agg(*errors).first().asDict()
+
+
+def _monthly_series(billing_lines: DataFrame, holdout: Holdout) -> DataFrame:
+    """Revenue per known feature and ``step``, in months from the cutoff; unbilled months are 0."""
+    step = F.col("step")
+    billed = materialize(
+        live(billing_lines)
+        .where(billed_feature().isNotNull() & (F.col("invoice_date") < holdout.end))
+        .groupBy("feature_name", months_apart(F.lit(holdout.cutoff), "invoice_date").alias("step"))
+        .agg(total_or_zero("feature_total_price").alias("revenue"))
+    )
+    first_step = F.greatest(F.min(step), F.lit(-TREND_MONTHS))
+    return (
+        billed.where(step < 0)
+        .groupBy("feature_name")
+        .agg(F.explode(F.sequence(first_step, F.lit(holdout.months - 1))).alias("step"))
+        .join(billed, ["feature_name", "step"], "left")
+        .withColumn("revenue", or_zero("revenue"))
+    )

@@ -14,19 +14,6 @@ from revmill.settings import BillingRules
 
 def reconcile(invoices: DataFrame, billing_lines: DataFrame) -> DataFrame:
     """Invoices whose header and live lines disagree, each with its gravest problem."""
-    customer = parse_integer("customer_id")
-    lines = (
-        live(billing_lines)
-        .where(F.isnotnull("invoice_id"))
-        .groupBy("invoice_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("feature_total_price").alias("amount"),
-            F.min(customer).alias("lowest_customer"),
-            F.max(customer).alias("highest_customer"),
-            F.bool_or(customer.isNull()).alias("lacks_customer"),
-        )
-    )
     has_lines = F.isnotnull("line_count")
     is_live = F.col("is_deleted").eqNullSafe(False)
     same_customer = (
@@ -44,7 +31,7 @@ def reconcile(invoices: DataFrame, billing_lines: DataFrame) -> DataFrame:
     )
     return (
         invoices.withColumn("has_header", F.lit(True))
-        .join(lines, "invoice_id", "full")
+        .join(_lines_per_invoice(billing_lines), "invoice_id", "full")
         .select(
             "invoice_id",
             problem.alias("problem"),
@@ -73,3 +60,20 @@ def restatements(billing_lines: DataFrame, rules: BillingRules) -> DataFrame:
             "missed_by_refresh": F.col("months_late") >= rules.refresh_months,
         }
     )
+
+
+def _lines_per_invoice(billing_lines: DataFrame) -> DataFrame:
+    """The range of an invoice's customer ids is enough to tell whether any line disagrees."""
+    customer = parse_integer("customer_id")
+    return (
+        live(billing_lines)
+        .where(F.isnotnull("invoice_id"))
+        .groupBy("invoice_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("feature_total_price").alias("amount"),
+            F.min(customer).alias("lowest_customer"),
+            F.max(customer).alias("highest_customer"),
+            F.bool_or(customer.isNull()).alias("lacks_customer"),
+        )
+    )

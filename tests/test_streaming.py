@@ -249,7 +249,7 @@ def test_damaged_json_lines_are_set_aside_and_files_load_once(spark, feed, targe
         "project": {"id": 5000000007.0},
         "assigned": [1, None, 1],
     }
-    # Lines that are damaged on purpose: cut short, mistyped and no JSON at all.
+    # Damaged lines made up for the test: cut short, mistyped and no JSON at all.
     damaged = [json.dumps(record)[:-1], '{"id": "one"}', "<html>"]
     Path(feed.landing, "tasks", "page1.json").write_text("\n".join([json.dumps(record), *damaged]))
     crash(start)
