@@ -40,9 +40,8 @@ def match_lists(
     need not carry a long list along with each of its ids.
     """
     lists = _with_list_key(events.groupBy(id_list).agg(F.count("*").alias("events")), id_list)
-    candidates, probe = (
-        _candidates(rows, entities, id_list, key, match) for rows in (lists, events.select(id_list))
-    )
+    candidates = _candidates(lists, entities, id_list, key, match)
+    probe = explode_mentions(events, id_list, key)
     matches = lookup(candidates, entities, key, "inner", probe=probe, spread_by=[LIST_KEY])
     return matches.dropDuplicates([LIST_KEY, key]) if match == "substring" else matches
 

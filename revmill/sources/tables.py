@@ -25,6 +25,7 @@ from revmill.sources.schemas import check_schema
 from revmill.sources.scratch import scratch_path
 
 LOAD = "load_id"
+WRITERS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -142,8 +143,7 @@ class StoredTable:
             rows.write.parquet(path)
             return [load]
         seen, value = Observation(), F.col(self.partition_by)
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        watched = rows.hint("rebalance", self.partition_by).observe(
+        watched = _gathered(rows, self.partition_by).observe(
             seen, F.collect_set(value).alias("values"), F.count_if(value.isNull()).alias("nulls")
         )
         watched.write.partitionBy(self.partition_by).parquet(path)
@@ -173,6 +173,12 @@ def warehouse_table(
     return StoredTable(spark, location, partition_by)
 
 
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """A few writers per partition. Spark merges them for small ones and splits them for large."""
+    lanes = rows.withColumn("_writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
+    return lanes.hint("rebalance", partition_by, "_writer").drop("_writer")
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
