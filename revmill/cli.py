@@ -60,7 +60,7 @@ def _run_daily(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAMS[options.name]
     feed = Feed(options.landing, options.files_per_batch, options.interval)
-    job(spark, feed, **_arguments_for(job, spark, options)).finish()
+    job(spark, feed, **_arguments_for(job, spark, options)).wait()
 
 
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -15,14 +15,13 @@ ROC_BINS = 1000
 
 
 def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
-    """Add one example without features per label, so that a model can always be fitted.
+    """Laplace smoothing: one pseudo-example without features per label.
 
-    This is Laplace smoothing: it vanishes among real data and keeps probabilities off 0 and 1
-    while a history is empty or has only one outcome.
+    It vanishes among real data, and keeps probabilities off 0 and 1 while a history is short or
+    has only one outcome.
     """
-    blank = examples.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(labels))).alias("label")
-    )
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    blank = one_row.select(F.explode(F.lit(list(labels))).alias("label"))
     return examples.unionByName(blank, allowMissingColumns=True)
 
 

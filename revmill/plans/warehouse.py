@@ -24,10 +24,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
-    """The source tables that a job reads, and ``store(spark, source, target, as_of)``."""
+    """``store(spark, source, target, as_of)``, with the source and stored tables that it reads."""
 
     sources: tuple[str, ...]
     store: Callable[[SparkSession, str, str, date], object]
+    builds_on: tuple[str, ...] = ()
 
 
 def _store_scores(spark: SparkSession, source: str, target: str, as_of: date) -> None:
@@ -61,7 +62,7 @@ JOBS = {
     "lead_scores": Job(scoring.SCORING_SOURCES, _store_scores),
     "lead_staging": Job(staging.STAGING_SOURCES, _store_staging),
     "billing_detail": Job(billing.BILLING_SOURCES, _store_detail),
-    "billing_summary": Job((), _store_summary),
+    "billing_summary": Job((), _store_summary, builds_on=("billing_detail",)),
     "projects_flat": Job(work.PROJECT_SOURCES, _store_projects),
     "tasks_flat": Job(work.TASK_SOURCES, _store_tasks),
 }
@@ -87,7 +88,7 @@ def refresh_warehouse(
     finished = _finished(run_log, as_of)
     attempt = max(finished.values(), default=0) + 1
     pending = {name: job for name, job in JOBS.items() if name in jobs and name not in finished}
-    read_tables(spark, source, *sorted({name for job in pending.values() for name in job.sources}))
+    _check_inputs(spark, source, pending, finished)
 
     for name in finished.keys() & jobs:
         publish(warehouse_table(spark, target, name).read(), name)
@@ -107,6 +108,16 @@ def refresh_warehouse(
     return run_log.read().where(F.col("as_of_date") == as_of)
 
 
+def _check_inputs(
+    spark: SparkSession, source: str, pending: dict[str, Job], finished: Collection[str]
+) -> None:
+    """Stop if a source table is unsound, or if a job would build on a table of an earlier day."""
+    for name, job in pending.items():
+        if stale := set(job.builds_on) - {*pending, *finished}:
+            raise ValueError(f"{name} needs {', '.join(sorted(stale))} for the same date")
+    read_tables(spark, source, *sorted({name for job in pending.values() for name in job.sources}))
+
+
 def _finished(run_log: StoredTable, as_of: date) -> dict[str, int]:
     """The start that finished each table for the date: at most one entry per job."""
     if not run_log.exists():

@@ -81,16 +81,22 @@ class LiveTable:
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait until the queries have ended and read the table; if one fails, stop the others."""
+    def wait(self) -> None:
+        """Wait until the queries have ended; if one fails, stop the others and raise its error."""
+        running = list(self.queries)
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
+
+    def finish(self) -> DataFrame:
+        """Wait, and then read the table."""
+        self.wait()
         return self.read()
 
     def stop(self) -> None:
+        """Stop the queries; starting the job again continues from their saved progress."""
         for query in self.queries:
             query.stop()
 
