@@ -13,12 +13,10 @@ from revmill.operators.ordered import running_sum, scan_groups
 
 
 def earliest_events(
-    events: DataFrame, keys: Sequence[str], time: str, payload: Sequence[str] = ()
+    events: DataFrame, keys: Sequence[str], time: str, payload: Sequence[str]
 ) -> DataFrame:
     """Each key's earliest time and its payload; ties go to the smallest payload, nulls last."""
     timed = events.where(F.isnotnull(time)).groupBy(*keys)
-    if not payload:
-        return timed.agg(F.min(time).alias(time))
     tie_breaks = [part for name in payload for part in (F.isnull(name), name)]
     first = timed.agg(F.min(F.struct(time, *tie_breaks)).alias("_first"))
     return first.select(*keys, *[f"_first.{name}" for name in (time, *payload)])
@@ -38,7 +36,11 @@ def first_event_after(
     """
     events = events.select(*keys, time, *payload).where(F.isnotnull(time))
     started = lookup(events, entities.select(*keys, start), keys, "inner", spread_by=[time])
-    first = earliest_events(started.where(F.col(time) >= F.col(start)), keys, time, payload)
+    # Hashing finds the earliest time per payload, which leaves few rows to be sorted.
+    later = started.where(F.col(time) >= F.col(start))
+    first = later.groupBy(*keys, *payload).agg(F.min(time).alias(time))
+    if payload:
+        first = earliest_events(first, keys, time, payload)
     return entities.join(first, list(keys), "left")
 
 

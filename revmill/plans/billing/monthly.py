@@ -56,18 +56,25 @@ def invoice_weights(invoices: DataFrame, sales_ledger: DataFrame, rules: Billing
 def eligible_lines(
     billing_lines: DataFrame, invoices: DataFrame, sales_ledger: DataFrame, rules: BillingRules
 ) -> DataFrame:
-    """The lines that count as recurring revenue, with clean keys, their month and their weight."""
+    """The lines that count as recurring revenue, with clean keys, their month and their weight.
+
+    Lines that differ only in price are summed here, by hashing. Choosing among the spellings of
+    a name needs a sort, which is then left with a fraction of the rows.
+    """
     lines = recurring_lines(billing_lines, rules).where(F.col("invoice_date") >= rules.read_from)
     weights = invoice_weights(invoices, sales_ledger, rules)
-    return lookup(lines, weights, "invoice_id", "inner").select(
-        month_start("invoice_date").alias("invoice_date"),
-        normalized("domain_name").alias("domain_name"),
-        parse_integer("customer_id").alias("customer_id"),
-        "invoice_num",
-        "customer_name",
-        is_final_bill().alias("is_final"),
-        "weight",
-        F.col("feature_total_price").alias("price"),
+    return (
+        lookup(lines, weights, "invoice_id", "inner")
+        .groupBy(
+            month_start("invoice_date").alias("invoice_date"),
+            normalized("domain_name").alias("domain_name"),
+            parse_integer("customer_id").alias("customer_id"),
+            "invoice_num",
+            "customer_name",
+            is_final_bill().alias("is_final"),
+            "weight",
+        )
+        .agg(F.sum("feature_total_price").alias("price"))
     )
 
 
