@@ -33,7 +33,11 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that a table is computed from is within Spark's broadcast limit."""
+    """Whether everything that a table is computed from is within Spark's broadcast limit.
+
+    A lookup table is a selection or aggregate of its inputs, so their file sizes bound it. Spark's
+    own estimate multiplies the sizes of joined inputs and would broadcast the wrong side.
+    """
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
     return size <= table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,6 @@
 """Business rules that the jobs take as parameters.
 
-No job reads the clock: "today" is always the ``as_of`` date, so any day can be rerun.
+No result depends on the clock: "today" is always the ``as_of`` date, so any day can be rerun.
 """
 
 from __future__ import annotations

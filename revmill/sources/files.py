@@ -18,9 +18,16 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
         return self._files.exists(self._child(name))
 
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names of the files and subfolders that start with a prefix."""
+        names = [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        return sorted(name for name in names if name.startswith(prefix))
+
     def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

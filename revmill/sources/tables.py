@@ -25,6 +25,7 @@ from revmill.sources.schemas import check_schema
 from revmill.sources.scratch import scratch_path
 
 LOAD = "load_id"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITERS_PER_PARTITION = 16
 
 
@@ -54,6 +55,7 @@ class StoredTable:
         self._seen = Version()
 
     def exists(self) -> bool:
+        """Whether any load has finished."""
         return self._current().number > 0
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -142,15 +144,11 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(path)
             return [load]
-        seen, value = Observation(), F.col(self.partition_by)
-        watched = _gathered(rows, self.partition_by).observe(
-            seen, F.collect_set(value).alias("values"), F.count_if(value.isNull()).alias("nulls")
-        )
-        watched.write.partitionBy(self.partition_by).parquet(path)
-        written = seen.get
-        if written["nulls"]:
+        _gathered(rows, self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        partitions = Folder(self.spark, path).names(f"{self.partition_by}=")
+        if NULL_PARTITION in map(_value_of, partitions):
             raise ValueError(f"{self.location}: {self.partition_by} must not be null")
-        return [f"{load}/{self.partition_by}={value}" for value in sorted(written["values"])]
+        return [f"{load}/{partition}" for partition in partitions]
 
     def _current(self) -> Version:
         """Versions are numbered without gaps, so the last is found in a few existence checks."""

@@ -102,8 +102,15 @@ class LiveTable:
 
 
 def lacks_batch(table: StoredTable, number: int) -> bool:
-    """Whether a micro-batch has yet to be applied to a table."""
-    return number > table.note(LAST_BATCH, -1)
+    """Whether a micro-batch has yet to be applied to a table.
+
+    Spark replays only its last batch. An older number means that its saved progress was lost,
+    and skipping that batch would silently drop new rows.
+    """
+    applied = table.note(LAST_BATCH, -1)
+    if number < applied:
+        raise RuntimeError(f"{table.location} holds batch {applied}, but the stream is at {number}")
+    return number > applied
 
 
 def first_deliveries(interactions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from revmill.sources.files import Folder
 from revmill.sources.lake import read_table
 from revmill.sources.tables import warehouse_table
 from revmill.streaming import alerts, board, ingest, sessions, totals
-from revmill.streaming.runtime import Feed, LiveTable
+from revmill.streaming.runtime import Feed, LiveTable, lacks_batch
 from tests.support import arrow_table, by_key, rows_of
 
 
@@ -116,6 +116,7 @@ def test_a_running_wallboard_is_updated_after_each_batch(spark, feed, target):
         )
         live.queries[0].processAllAvailable()
         assert rows_of(live.read()) == [(monday("10:00"), None, 3, 3, 1, 30)]
+        assert any("rocksdb" in batch.json for batch in live.queries[0].recentProgress)
     finally:
         live.stop()
 
@@ -145,6 +146,13 @@ def test_a_replayed_billing_batch_is_not_added_twice(spark, feed, lake, target,
     assert rows_of(start().finish()) == [(date(2026, 1, 1), None, 2, 70, "Y", 100)]
 
 
+def test_lost_progress_is_an_error_and_not_a_replay(spark, target):
+    table = warehouse_table(spark, target, "totals").replace(spark.range(1), last_batch=2)
+    assert (lacks_batch(table, 2), lacks_batch(table, 3)) == (False, True)
+    with pytest.raises(RuntimeError, match="holds batch 2"):
+        lacks_batch(table, 0)
+
+
 def test_a_late_row_joins_two_sessions(spark, feed, target, crash):
     def start() -> LiveTable:
         return sessions.track_sessions(spark, feed, target)
