@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmill.operators.skew import fits_broadcast, hot_keys
+from revmill.operators.skew import broadcast_limit, hot_keys, looks_small
+from revmill.sources.scratch import materialize_measured
 
 SALT = "_salt"
 SALTS = 1024
@@ -24,18 +25,19 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join on same-named columns that no hot key can stall.
 
-    A ``table`` within the session's broadcast limit is broadcast. Beyond it, the hot keys of
-    ``rows`` are found first. Their rows are salted by the task that reads them and by the columns
-    ``spread_by``, and only their matches in ``table`` are copied to every salt. Where ``rows`` is
-    costly to compute, give as ``probe`` a cheaper table with the same keys.
+    A ``table`` that looks small is left to Spark, which broadcasts it or else splits skewed
+    partitions. For any other, the hot keys of ``rows`` are found first. Their rows are salted by
+    the task that reads them and by the columns ``spread_by``, and only their matches in ``table``
+    are copied to every salt. Where ``rows`` is costly to compute, give as ``probe`` a cheaper
+    table with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
     table = table.where(has_key)
     if how in ("inner", "left_semi"):
         rows = rows.where(has_key)
-    if fits_broadcast(table):
-        return null_safe_join(rows, F.broadcast(table), keys, how)
+    if looks_small(table):
+        return null_safe_join(rows, table, keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot = hot_keys(rows if probe is None else probe, key_hash)
@@ -48,6 +50,23 @@ def lookup(
     return null_safe_join(salted, copied, [*keys, SALT], how).drop(SALT)
 
 
+def measured_lookup(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "left", *, probe: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for wide rows, which are worth a further job to keep them out of a shuffle.
+
+    The table is stored and its uncompressed size is measured on the way. It is broadcast if that
+    size is within the session's limit.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(table.columns) + 1)
+    stored, seen = materialize_measured(
+        table.where(F.isnotnull(on)), "lookup", size=F.sum(row_bytes)
+    )
+    if (seen["size"] or 0) <= broadcast_limit(rows.sparkSession):
+        return null_safe_join(rows, F.broadcast(stored), [on], how)
+    return lookup(rows, stored.hint("merge"), on, how, probe=probe)
+
+
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null matches null, and which Spark's own skew handling can always split.
 

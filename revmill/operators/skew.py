@@ -32,12 +32,17 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
     return [row["key"] for row in hottest.take(MOST_HOT_KEYS)]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that a table is computed from is within Spark's broadcast limit.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast table to have."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-    A lookup table is a selection or aggregate of its inputs, so their file sizes bound it. Spark's
-    own estimate multiplies the sizes of joined inputs and would broadcast the wrong side.
+
+def looks_small(table: DataFrame) -> bool:
+    """Whether the files that a table is computed from are within the broadcast limit.
+
+    Files are compressed, so this bounds nothing and must not force a broadcast. It only says that
+    Spark will probably choose one, which makes a search for hot keys a waste of time.
     """
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    return size <= table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(table.sparkSession)

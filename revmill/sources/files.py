@@ -35,11 +35,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create`` with text in UTF-8."""
+        self.create(name, text.encode("utf-8"))
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is an error."""
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
