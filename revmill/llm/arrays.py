@@ -89,6 +89,11 @@ def bytes_of(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings_of(strings: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Binary values as a list, many times faster than ``to_pylist``."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def binary_array(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of each row of a ragged array."""
     offsets = pa.py_buffer(np.asarray(bounds, np.int64) * flat.itemsize)
