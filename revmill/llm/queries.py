@@ -14,10 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revmill.functions.values import or_zero
 from revmill.llm.arrays import elements_of
 from revmill.llm.decontamination import mark_contamination
+from revmill.llm.jaccard_join import JaccardJoin, Similarity
 from revmill.llm.mixing import mix_sources, tempered_weights
+from revmill.llm.neighbours import TreeIndex
 from revmill.llm.quality import QualityModel, train_quality_model
+from revmill.llm.repeated_spans import remove_repeated_spans
 from revmill.llm.token_counts import count_tokens
 from revmill.llm.token_shards import TokenShards, write_token_shards
 from revmill.sources.scratch import scratch_path
@@ -26,6 +30,9 @@ COUNTING_TOKENIZER, CONTEXT_TOKENS = "byte_bpe_50k.json", 1024
 TRAINING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 QUALITY_THRESHOLD = 0.7
 SOURCE_EXPONENT = 0.5
+QUERY_STRIDE, NEIGHBOURS = 20, 20
+REPEAT_BYTES = 50
+CLOSE_COPIES = Similarity(shingle_words=3, percent=90)
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -72,6 +79,13 @@ def token_checksums(shards: TokenShards) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", ids_crc32)
 
 
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth id, the twenty other vectors with the largest inner products."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return TreeIndex(embeddings).search(queries, NEIGHBOURS)
+
+
 def is_held_out() -> Column:
     """Whether a document is in the quarter whose labels no model sees."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -96,6 +110,25 @@ def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
     return mix_sources(documents, tempered_weights(documents, SOURCE_EXPONENT))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    n_bytes = or_zero(F.octet_length("text")).cast("long")
+    return remove_repeated_spans(documents, REPEAT_BYTES).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, which share nine tenths of their word triples."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return JaccardJoin(documents, CLOSE_COPIES).components()
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words repeat ten words of a benchmark item, and which items."""
     marked = mark_contamination(
