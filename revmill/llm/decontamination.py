@@ -65,7 +65,7 @@ class Windows:
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self.matching = matching
         words = split_words(items["text"], matching.separators)
-        self._codes_by_word = {word: n for n, word in enumerate(words.vocabulary.to_pylist())}
+        self._codes_by_word = {word: n for n, word in enumerate(words.distinct())}
         self.codes = words.codes
         self.item_ids = items["item_id"].combine_chunks()
 
@@ -89,7 +89,7 @@ class Windows:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Texts as a ragged array of the benchmark's word codes."""
         words = split_words(texts, self.matching.separators)
-        known = [self._codes_by_word.get(word, UNKNOWN) for word in words.vocabulary.to_pylist()]
+        known = [self._codes_by_word.get(word, UNKNOWN) for word in words.distinct()]
         return np.array(known, np.int32)[words.codes], words.bounds
 
     def find_shingles(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,10 +9,12 @@ splits in a way not known here.
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
 import string
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -26,7 +28,7 @@ from revmill.llm.arrays import binary_array, bytes_of
 from revmill.llm.words import WHITE_SPACE, Words, is_any_of
 
 ID_BYTES = 4
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 680_000
 LONGEST_CACHED = 48
 
 # How a tokenizer file states a split into words that drops white space, and the normalisers that
@@ -42,8 +44,16 @@ WORD_NORMALISERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
 
+# Byte-level vocabularies spell a visible byte as its Latin-1 character, and the others in turn as
+# the characters after those.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_ALPHABET = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 
 
@@ -63,6 +73,37 @@ class Vocabulary:
         return cls(file.suffix, file.read_bytes())
 
 
+@dataclass(frozen=True)
+class Splitting:
+    """What is known of how a tokenizer splits a text and spells a word for its model."""
+
+    punctuation: bytes
+    keeps_spaces: bool
+    lowers_case: bool
+
+    @classmethod
+    def of(cls, settings: dict) -> Splitting | None:
+        """From the settings in a tokenizer file; None if they are of no known kind."""
+        normalisers = _steps(settings.get("normalizer"), "normalizers")
+        *splits, last = _steps(settings.get("pre_tokenizer"), "pretokenizers") or [{}]
+        by_bytes = not normalisers and not splits and last.get("use_regex", False)
+        by_words = splits == [WORD_SPLIT] and all(step in WORD_NORMALISERS for step in normalisers)
+        if not (BYTE_LEVEL.items() <= last.items() and (by_bytes or by_words)):
+            return None
+        added = settings.get("added_tokens", [])
+        if not all(map(_is_self_contained, added)):
+            return None
+        reserved = "".join(token["content"] for token in added)
+        punctuation = "".join(mark for mark in string.punctuation if mark not in reserved)
+        return cls(punctuation.encode(), by_bytes, {"type": "Lowercase"} in normalisers)
+
+    def spell(self, word: str) -> str:
+        """A ``PLAIN_WORD`` as the tokenizer's model would get it."""
+        word = word if self.keeps_spaces else word.lstrip()
+        word = word.lower() if self.lowers_case else word
+        return codecs.charmap_decode(word.encode(), "strict", BYTE_ALPHABET)[0]
+
+
 class Encoder:
     """A tokenizer with a bounded cache of the pre-tokens it has met.
 
@@ -72,52 +113,45 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._cache: dict[bytes, bytes] = {}
-        self._punctuation = None
         if vocabulary.suffix == ".model":
-            model = SentencePieceProcessor(model_proto=vocabulary.content)
-            self._tokenize = lambda texts: model.encode(texts, num_threads=1)
-            return
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(vocabulary.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._punctuation = _safe_punctuation(json.loads(vocabulary.content))
-        self._tokenize = lambda texts: [
-            encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+            self._splitting = None
+            self._tokenize = SentencePieceProcessor(model_proto=vocabulary.content).encode
+        else:
+            self._splitting = Splitting.of(json.loads(vocabulary.content))
+            self._tokenize = _tokenize_with(Tokenizer.from_buffer(vocabulary.content), self._splitting)
 
     def split(self, texts: pa.Array) -> Words:
         """Cut texts into pre-tokens. No byte is dropped, and null has none."""
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._punctuation is not None and len(data):
-            is_cut[1:-1] = _certain_borders(data, self._punctuation)
+        if self._splitting and len(data):
+            is_cut[1:-1] = _certain_borders(data, self._splitting.punctuation)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return Words.of(binary_array(data, cuts), np.searchsorted(cuts, bounds))
 
     def packed_ids(self, pretokens: list[bytes]) -> list[bytes]:
         """The ids of each pre-token as 32-bit integers, from the cache or else the library."""
-        packed = list(map(self._cache.get, pretokens))
-        misses = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(misses), 1024):
-            places = misses[start : start + 1024]
-            if len(self._cache) > CACHE_ENTRIES:
-                self._cache.clear()
-            encoded = self._tokenize([pretokens[at].decode(errors="replace") for at in places])
-            for place, ids in zip(places, encoded, strict=True):
-                packed[place] = array("i", ids).tobytes()
-                if len(pretokens[place]) <= LONGEST_CACHED:
-                    self._cache[pretokens[place]] = packed[place]
-        return packed
+        cached = self._cache.get
+        return [cached(pretoken) or self._learn(pretoken) for pretoken in pretokens]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of whole texts, as a ragged array."""
         pretokens = self.split(texts)
-        distinct = pa.array(self.packed_ids(pretokens.vocabulary.to_pylist()), pa.large_binary())
+        distinct = pa.array(self.packed_ids(pretokens.distinct()), pa.large_binary())
         data, bounds = bytes_of(distinct.take(pretokens.codes))
         return data.view(np.int32), bounds[pretokens.bounds] // ID_BYTES
 
+    def _learn(self, pretoken: bytes) -> bytes:
+        ids = array("i", self._tokenize(pretoken.decode(errors="replace"))).tobytes()
+        if len(self._cache) >= CACHE_ENTRIES:
+            # Frequent pre-tokens were met early, so the latest make room.
+            for _ in range(CACHE_ENTRIES // 4):
+                self._cache.popitem()
+        if len(pretoken) <= LONGEST_CACHED:
+            self._cache[pretoken] = ids
+        return ids
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(vocabulary: Vocabulary) -> Encoder:
@@ -147,22 +181,24 @@ def _certain_borders(data: np.ndarray, punctuation: bytes) -> np.ndarray:
     return borders
 
 
-def _safe_punctuation(settings: dict) -> bytes | None:
-    """The punctuation before which a text may be cut, or None if it may not be cut at all."""
-    normalisers = _steps(settings.get("normalizer"), "normalizers")
-    first, *later = _steps(settings.get("pre_tokenizer"), "pretokenizers") or [{}]
-    by_bytes = not normalisers and BYTE_LEVEL_SPLIT.items() <= first.items()
-    by_words = first == WORD_SPLIT and all(step in WORD_NORMALISERS for step in normalisers)
-    added = settings.get("added_tokens", [])
-    reserved = set("".join(token["content"] for token in added))
-    reaches_out = any(
-        token[option] for token in added for option in ("lstrip", "rstrip", "single_word")
-    )
-    if reaches_out or reserved & set(string.whitespace) or not (by_bytes or by_words):
-        return None
-    if any(step["type"] != "ByteLevel" for step in later):
-        return None
-    return "".join(sorted(set(string.punctuation) - reserved)).encode()
+def _tokenize_with(tokenizer: Tokenizer, splitting: Splitting | None) -> Callable[[str], list[int]]:
+    """A plain word goes straight to the model, which takes a quarter of the time."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = tokenizer.model
+
+    def tokenize(piece: str) -> list[int]:
+        if splitting and PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in model.tokenize(splitting.spell(piece))]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return tokenize
+
+
+def _is_self_contained(token: dict) -> bool:
+    """Whether an added token takes nothing of its surroundings and is no part of a plain word."""
+    reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not reaches_out and re.fullmatch(r"[<\[][!-~]+", token["content"]) is not None
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:

@@ -125,7 +125,7 @@ def hashed_features(texts: pa.Array, training: Training) -> tuple[np.ndarray, ..
 
 
 def _spellings_and_shapes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    vocabulary = words.vocabulary.to_pylist()
+    vocabulary = words.distinct()
     shapes = hash_strings([_shape(word) for word in vocabulary])[words.codes]
     repeats = np.zeros(len(shapes) + 1, bool)
     repeats[1:-1] = words.codes[1:] == words.codes[:-1]

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.llm.arrays import bounds_of, bytes_of, scramble, slices_within
+from revmill.llm.arrays import bounds_of, bytes_of, scramble, slices_within, strings_of
 from revmill.llm.pretokens import ID_BYTES, Encoder, Vocabulary, worker_encoder
 from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, ship_library, with_fields
 
@@ -90,7 +90,7 @@ def count_tokens(
         pretokens = encoder.split(texts)
         lengths = table.value.get(pretokens.vocabulary)
         misses = np.flatnonzero(lengths < 0)
-        lengths[misses] = _encoded_lengths(encoder, pretokens.vocabulary.take(misses).to_pylist())
+        lengths[misses] = _encoded_lengths(encoder, strings_of(pretokens.vocabulary.take(misses)))
         so_far = bounds_of(lengths[pretokens.codes])
         return {"n_bytes": byte_lengths(texts), "n_tokens": np.diff(so_far[pretokens.bounds])}
 
@@ -108,7 +108,7 @@ def _frequent_lengths(
                 pretokens = encoder.split(batch["text"][part])
                 fits = byte_lengths(pretokens.vocabulary) < KEY_BYTES
                 counts = np.bincount(pretokens.codes)[fits].tolist()
-                short = pretokens.vocabulary.filter(fits).to_pylist()
+                short = strings_of(pretokens.vocabulary.filter(fits))
                 seen.update(dict(zip(short, counts, strict=True)))
                 if len(seen) > 4 * entries:
                     seen = Counter(dict(seen.most_common(2 * entries)))

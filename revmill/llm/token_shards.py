@@ -109,7 +109,7 @@ def write_token_shards(
 ) -> TokenShards:
     """Encode each whole ``text``, append ``end_id``, and write a data set to an unused ``path``.
 
-    Documents lie in ascending ``order_by``, with nulls first and ties in the order of their texts.
+    Documents lie in ascending ``order_by``, with nulls first and ties by a hash of their texts.
     With an empty ``order_by`` they stay as they come and nothing is shuffled.
 
     Every row is written, repeated ones too. A null or empty text is the end id alone. Columns
@@ -134,7 +134,7 @@ def write_token_shards(
                 )
                 written += len(ids)
 
-    ordered = documents.orderBy(*order_by, "text") if order_by else documents
+    ordered = documents.orderBy(*order_by, F.xxhash64("text")) if order_by else documents
     texts = ordered.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with session_settings(spark, FREE_SHUFFLE_FILES):
         encoded = texts.mapInArrow(encode_shard, TOKENS.spark)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from revmill.llm.arrays import binary_array, bounds_of, bytes_of, ranges, scramble
+from revmill.llm.arrays import binary_array, bounds_of, bytes_of, ranges, scramble, strings_of
 
 # Sets of bytes that separate words: ASCII white space, and all ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -29,9 +29,13 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    def distinct(self) -> list[bytes]:
+        """The vocabulary as a list."""
+        return strings_of(self.vocabulary)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word in order, which is the same in every task."""
-        return hash_strings(self.vocabulary.to_pylist())[self.codes]
+        return hash_strings(self.distinct())[self.codes]
 
 
 def hash_strings(strings: list[bytes]) -> np.ndarray:
