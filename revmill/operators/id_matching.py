@@ -27,32 +27,49 @@ def explode_mentions(events: DataFrame, id_list: str, name: str) -> DataFrame:
     return events.withColumn(name, F.explode(mentioned_ids(id_list))).drop(id_list)
 
 
+def distinct_lists(events: DataFrame, id_list: str) -> DataFrame:
+    """Each distinct list, stored, with its short ``LIST_KEY`` and its number of ``events``."""
+    lists = events.groupBy(id_list).agg(F.count("*").alias("events"))
+    return materialize(_with_list_key(lists, id_list), "id-lists")
+
+
 def match_lists(
-    events: DataFrame, entities: DataFrame, id_list: str, key: str, match: ListMatch = "entry"
+    lists: DataFrame, entities: DataFrame, id_list: str, key: str, match: ListMatch = "entry"
 ) -> DataFrame:
-    """Each entity with every distinct list that names it, and that list's number of ``events``.
+    """Each entity with every one of the ``distinct_lists`` that names it, but without its text.
 
     Entities must be unique by ``key``. With ``entry`` an id must be a whole entry of the list,
     with ``entry_or_piece`` it may also equal an untrimmed piece, and with ``substring`` it may
-    lie anywhere in the list's text.
-
-    A list is there both as text and as ``LIST_KEY``. Use the key where possible, so that Spark
-    need not carry a long list along with each of its ids.
+    lie anywhere in the list's text. ``is_piece`` says that it equals a piece, and ``is_mentioned``
+    is false where that is the only way it matches.
     """
-    lists = _with_list_key(events.groupBy(id_list).agg(F.count("*").alias("events")), id_list)
-    candidates = _candidates(lists, entities, id_list, key, match)
-    probe = explode_mentions(events, id_list, key)
+    candidates = _candidates(lists, entities, id_list, key, match).select(
+        LIST_KEY, "events", key, "is_mentioned", "is_piece"
+    )
+    probe = explode_mentions(lists, id_list, key)
     matches = lookup(candidates, entities, key, "inner", probe=probe, spread_by=[LIST_KEY])
-    return matches.dropDuplicates([LIST_KEY, key]) if match == "substring" else matches
+    if match != "substring":
+        return matches
+    each_match = matches.groupBy(matches.drop("is_piece").columns)
+    return each_match.agg(F.bool_or("is_piece").alias("is_piece"))
+
+
+def lookup_by_list(
+    events: DataFrame, lists: DataFrame, table: DataFrame, id_list: str, how: str
+) -> DataFrame:
+    """Join events to a table by ``LIST_KEY``. Their ``distinct_lists`` tell which lists are hot."""
+    keyed = _with_list_key(events, id_list)
+    return lookup(keyed, table, LIST_KEY, how, probe=lists, counted="events").drop(LIST_KEY)
 
 
 def id_list_join(
     entities: DataFrame, events: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
 ) -> DataFrame:
     """Each entity with every event whose list names it; an entity without any stays, once."""
-    matches = match_lists(events, entities, id_list, key, match)
-    links = materialize(matches.drop(id_list, "events"), "links")
-    named = lookup(_with_list_key(events, id_list), links, LIST_KEY, "inner").drop(LIST_KEY)
+    lists = distinct_lists(events, id_list)
+    matches = match_lists(lists, entities, id_list, key, match)
+    links = materialize(matches.select(LIST_KEY, *entities.columns), "links")
+    named = lookup_by_list(events, lists, links, id_list, "inner")
     unnamed = entities.join(links.select(key).distinct(), key, "left_anti")
     return unnamed.unionByName(named, allowMissingColumns=True)
 
@@ -61,9 +78,9 @@ def id_list_semi_join(
     events: DataFrame, entities: DataFrame, id_list: str, key: str, match: IdMatch = "entry"
 ) -> DataFrame:
     """The events whose list names at least one entity, each as often as it was there."""
-    naming = match_lists(events, entities.select(key), id_list, key, match).select(LIST_KEY)
-    keyed = _with_list_key(events, id_list)
-    return lookup(keyed, naming.distinct(), LIST_KEY, "left_semi").drop(LIST_KEY)
+    lists = distinct_lists(events, id_list)
+    naming = match_lists(lists, entities.select(key), id_list, key, match).select(LIST_KEY)
+    return lookup_by_list(events, lists, naming.distinct(), id_list, "left_semi")
 
 
 def _with_list_key(rows: DataFrame, id_list: str) -> DataFrame:
@@ -75,14 +92,36 @@ def _candidates(
 ) -> DataFrame:
     """One row per list and text in it that could be an id."""
     if match == "entry":
-        return lists.withColumn(key, F.explode(entries(id_list)))
+        return _entries_and_pieces(lists, id_list, key).where("is_mentioned")
     if match == "entry_or_piece":
-        return lists.withColumn(key, F.explode(F.array_union(entries(id_list), pieces(id_list))))
+        return _entries_and_pieces(lists, id_list, key)
     if match == "substring":
         return _substrings(lists, entities, id_list, key)
     raise ValueError(f"unknown way to match ids: {match!r}")
 
 
+def _entries_and_pieces(lists: DataFrame, id_list: str, key: str) -> DataFrame:
+    """Texts that are only entries come first and those that are only pieces last.
+
+    A text's place then tells what it is, without a search of the list for each. The two kinds
+    differ only in lists with spaces.
+    """
+    has_spaces = F.col(id_list).contains(" ")
+    only_entries = F.array_except(entries(id_list), pieces(id_list))
+    in_order = F.concat(only_entries, entries(id_list), pieces(id_list))
+    texts = F.array_distinct(F.when(has_spaces, in_order).otherwise(pieces(id_list)))
+    borders = {
+        "_first_piece": F.when(has_spaces, F.size(only_entries)).otherwise(0),
+        "_after_entries": F.when(has_spaces, F.size(entries(id_list))),
+    }
+    flags = {
+        "is_mentioned": F.isnull("_after_entries") | (F.col("_place") < F.col("_after_entries")),
+        "is_piece": F.col("_place") >= F.col("_first_piece"),
+    }
+    placed = lists.withColumns(borders).select("*", F.posexplode(texts).alias("_place", key))
+    return placed.withColumns(flags)
+
+
 def _substrings(lists: DataFrame, entities: DataFrame, id_list: str, key: str) -> DataFrame:
     """Every stretch of a list that is as long as some id.
 
@@ -95,10 +134,12 @@ def _substrings(lists: DataFrame, entities: DataFrame, id_list: str, key: str) -
     texts = F.when(F.col("_shape.has_comma"), F.array(id_list)).otherwise(F.split(id_list, ","))
     every_stretch = F.regexp_extract_all("_text", F.format_string("(?s)(?=(.{%d})).?", width))
     stretches = F.when(F.length("_text") == width, F.array("_text")).otherwise(every_stretch)
+    is_piece = (F.length("_text") == width) & ~F.col("_shape.has_comma") & (F.col(id_list) != "")
     return (
         lists.where(F.isnotnull(id_list))
         .withColumn("_shapes", shapes)
         .withColumn("_shape", F.explode("_shapes"))
         .withColumn("_text", F.explode(texts))
-        .select(*lists.columns, F.explode(stretches).alias(key))
+        .withColumns({"is_mentioned": F.lit(True), "is_piece": is_piece})
+        .withColumn(key, F.explode(stretches))
     )

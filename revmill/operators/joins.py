@@ -21,6 +21,7 @@ def lookup(
     how: str = "left",
     *,
     probe: DataFrame | None = None,
+    counted: str | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join on same-named columns that no hot key can stall.
@@ -29,7 +30,7 @@ def lookup(
     partitions. For any other, the hot keys of ``rows`` are found first. Their rows are salted by
     the task that reads them and by the columns ``spread_by``, and only their matches in ``table``
     are copied to every salt. Where ``rows`` is costly to compute, give as ``probe`` a cheaper
-    table with the same keys.
+    table with the same keys, or one that has their frequencies in the column ``counted``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
@@ -40,7 +41,7 @@ def lookup(
         return null_safe_join(rows, table, keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = hot_keys(rows if probe is None else probe, key_hash)
+    hot = hot_keys(rows if probe is None else probe, key_hash, counted)
     if not hot:
         return null_safe_join(rows, table, keys, how)
     salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
@@ -58,15 +59,27 @@ def measured_lookup(
     The table is stored and its uncompressed size is measured on the way. It is broadcast if that
     size is within the session's limit.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(table.columns) + 1)
     stored, seen = materialize_measured(
-        table.where(F.isnotnull(on)), "lookup", size=F.sum(row_bytes)
+        table.where(F.isnotnull(on)), "lookup", size=F.sum(_row_bytes(table))
     )
     if (seen["size"] or 0) <= broadcast_limit(rows.sparkSession):
         return null_safe_join(rows, F.broadcast(stored), [on], how)
     return lookup(rows, stored.hint("merge"), on, how, probe=probe)
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """The rows of a large table whose key a batch has, if possible without shuffling the table.
+
+    The range of the batch's keys lets the scan skip files. The keys are broadcast if their
+    measured size is within the session's limit.
+    """
+    keys = batch.select(on).distinct()
+    first, last, size = keys.agg(F.min(on), F.max(on), F.sum(_row_bytes(keys))).first()
+    fits = (size or 0) <= broadcast_limit(table.sparkSession)
+    in_range = table.where(F.col(on).between(first, last))
+    return in_range.join(F.broadcast(keys) if fits else keys, on, "left_semi")
+
+
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null matches null, and which Spark's own skew handling can always split.
 
@@ -95,10 +108,14 @@ def flag_matches(rows: DataFrame, table: DataFrame, on: str, name: str) -> DataF
 
 
 def attach_aggregates(
-    parents: DataFrame, children: DataFrame, on: str, *aggregates: Column
+    parents: DataFrame,
+    children: DataFrame,
+    on: str,
+    *aggregates: Column,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates of each parent's children; they are null for a parent without any."""
-    return lookup(parents, children.groupBy(on).agg(*aggregates), on)
+    return lookup(parents, children.groupBy(on).agg(*aggregates), on, probe=probe)
 
 
 def attach_monthly_rates(
@@ -124,3 +141,8 @@ def resolve_roles(rows: DataFrame, labels: DataFrame, roles: Mapping[str, Column
         names = labels.select("id", "label").toDF(key, role)
         resolved = lookup(resolved, names, key, probe=with_ids).drop(key)
     return resolved
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in memory: its values spelled out, and a word for each."""
+    return F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(table.columns) + 1)

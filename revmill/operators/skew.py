@@ -20,14 +20,18 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
+def hot_keys(rows: DataFrame, key_hash: Column, counted: str | None = None) -> list[int]:
     """Hashes of the hot keys, estimated from a small probe of the rows.
 
-    The answer only decides how work is spread, so a wrong guess costs time and changes no result.
+    Rows that are one per key, with its frequency in the column ``counted``, need no probe. The
+    answer only decides how work is spread, so a wrong guess costs time and changes no result.
     """
     allowed = rows_per_key(rows.sparkSession)
-    fraction = min(PROBE_HITS / allowed, 1.0)
-    hits = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    if counted:
+        fraction, hits = 1.0, rows.select(key_hash.alias("key"), F.col(counted).alias("count"))
+    else:
+        fraction = min(PROBE_HITS / allowed, 1.0)
+        hits = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hottest = hits.where(F.col("count") > allowed * fraction).orderBy(F.desc("count"))
     return [row["key"] for row in hottest.take(MOST_HOT_KEYS)]
 

@@ -9,7 +9,7 @@ from revmill.functions.dates import HOUR, elapsed_micros, whole_units
 from revmill.functions.text import normalized, phone_key
 from revmill.operators import ordered
 from revmill.operators.components import connected_components
-from revmill.operators.id_matching import LIST_KEY, match_lists
+from revmill.operators.id_matching import LIST_KEY, distinct_lists, match_lists
 from revmill.operators.joins import attach_aggregates
 from revmill.operators.similarity import one_edit_pairs
 from revmill.sources.scratch import materialize
@@ -42,7 +42,7 @@ def cluster_leads(leads: DataFrame, interactions: DataFrame) -> DataFrame:
 
     A list links each of its leads to its smallest one, which connects them without forming pairs.
     """
-    shared = interactions.where(F.col("customer_ids").contains(","))
+    shared = distinct_lists(interactions.where(F.col("customer_ids").contains(",")), "customer_ids")
     known = leads.select("leadid").where("leadid <> ''")
     hub = F.min("leadid").over(Window.partitionBy(LIST_KEY))
     links = match_lists(shared, known, "customer_ids", "leadid").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revmill import vocabulary as words
 from revmill.functions.text import contains_ignoring_case
 from revmill.functions.values import or_zero
-from revmill.operators.id_matching import explode_mentions, match_lists
+from revmill.operators.id_matching import distinct_lists, explode_mentions, match_lists
 
 
 def violations(as_of: date) -> dict[str, Column]:
@@ -43,16 +43,16 @@ def split_by_validity(leads: DataFrame, as_of: date) -> tuple[DataFrame, DataFra
 
 def compare_id_matching(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per lead, the interactions that contain its id anywhere against those that list it."""
-    ids = leads.select("leadid")
+    ids, lists = leads.select("leadid"), distinct_lists(interactions, "customer_ids")
     contained = (
-        match_lists(interactions, ids, "customer_ids", "leadid", "substring")
+        match_lists(lists, ids, "customer_ids", "leadid", "substring")
         .groupBy("leadid")
         .agg(F.sum("events").alias("substring_matches"))
     )
     listed = (
-        explode_mentions(interactions, "customer_ids", "leadid")
+        explode_mentions(lists, "customer_ids", "leadid")
         .groupBy("leadid")
-        .agg(F.count("*").alias("entry_matches"))
+        .agg(F.sum("events").alias("entry_matches"))
     )
     return (
         ids.join(contained, "leadid", "left")

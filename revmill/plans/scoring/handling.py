@@ -1,22 +1,25 @@
 """What happened to each active lead: its first touch, its chain and its contact counters.
 
 Interactions name leads through packed id lists. ``link_lists`` resolves every distinct list
-once, and all later steps use equi-joins on that small table.
+once, and all later steps use equi-joins on the list's short key. Its text is fetched again only to
+show a lead the other ids in it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmill import vocabulary as words
 from revmill.functions.aggregates import conditional_counts
 from revmill.functions.dates import wall_clock
-from revmill.functions.id_lists import entries, other_ids, pieces
+from revmill.functions.id_lists import other_ids, pieces
 from revmill.functions.values import yes_no
 from revmill.functions.working_time import working_hours
 from revmill.operators import temporal
-from revmill.operators.id_matching import match_lists
+from revmill.operators.id_matching import LIST_KEY, distinct_lists, lookup_by_list, match_lists
 from revmill.operators.joins import lookup
 from revmill.operators.ranking import top_per_key
 from revmill.plans.scoring import inputs
@@ -29,6 +32,14 @@ CHAIN_COLUMNS = (*CHAIN_KEY, "previous_status", "next_entered_at")
 LEAD_SPAN = ("leadid", "date_entered", "next_entered_at")
 
 
+@dataclass(frozen=True)
+class LinkedLists:
+    """The product's distinct id ``lists``, and the ``links`` between them and the active leads."""
+
+    lists: DataFrame
+    links: DataFrame
+
+
 def counters() -> dict[str, Column]:
     """What each contact counter counts among normalised interactions."""
     return {
@@ -40,35 +51,40 @@ def counters() -> dict[str, Column]:
     }
 
 
-def link_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """One row per active lead and distinct id list of the month's interactions that holds it.
+def link_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> LinkedLists:
+    """Link each active lead with every distinct id list of the month's interactions that holds it.
 
-    ``is_mentioned`` says that the list's interactions count for the lead, and ``is_member`` that
+    ``is_mentioned`` says that the list's interactions count for the lead, and ``is_piece`` that
     it is in the list's chain, for which it must equal an untrimmed piece. Members also get their
-    neighbours in that chain. A window over a list is no larger than that one list.
+    neighbours in that chain. A window over a list has one narrow row per id in it.
     """
+    lists = distinct_lists(inputs.product_interactions(interactions, rules.product), "customer_ids")
+    recent = inputs.recent_leads(leads, rules).select(
+        "leadid", "date_entered", "status", inputs.is_real_lead().alias("is_active")
+    )
+    match = "entry_or_piece" if rules.id_match == "entry" else rules.id_match
     enters_in_month = F.col("date_entered") < wall_clock(rules.next_month_start)
-    whole_list = Window.partitionBy("customer_ids")
-    chain = Window.partitionBy("customer_ids", "is_member").orderBy("date_entered", "leadid")
+    whole_list = Window.partitionBy(LIST_KEY)
+    chain = Window.partitionBy(LIST_KEY, "is_piece").orderBy("date_entered", "leadid")
     neighbours = {
         "previous_status": F.lag("status").over(chain),
-        "next_entered_at": F.when(F.col("is_member"), F.lead("date_entered").over(chain)),
+        "next_entered_at": F.when(F.col("is_piece"), F.lead("date_entered").over(chain)),
     }
     links = (
-        _leads_in_lists(leads, interactions, rules)
+        match_lists(lists, recent, "customer_ids", "leadid", match)
         .withColumn("of_month", F.bool_or(F.col("is_mentioned") & enters_in_month).over(whole_list))
         .where("of_month AND is_active")
         .withColumns(neighbours)
-        .select("customer_ids", "leadid", "date_entered", "is_mentioned", "is_member", *neighbours)
+        .select(LIST_KEY, "leadid", "date_entered", "is_mentioned", "is_piece", *neighbours)
     )
-    return materialize(links, "lead-links")
+    return LinkedLists(lists, materialize(links, "lead-links"))
 
 
-def lead_contacts(links: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
+def lead_contacts(linked: LinkedLists, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
     """The counters and earliest time of each active lead's interactions from its entry on.
 
     There is a row per lead, type of interaction and ``stretch`` of time that none of its chains
-    divides. This is the only step that sees every interaction, and it aggregates them in place.
+    divides. This is the only join that sees every interaction, and it aggregates them in place.
     """
     events = (
         inputs.normalize_interactions(inputs.product_interactions(interactions, rules.product))
@@ -76,13 +92,13 @@ def lead_contacts(links: DataFrame, interactions: DataFrame, rules: ScoringRules
         .select("customer_ids", "interaction_at", "interaction", "status")
     )
     mentions = lookup(
-        links.where("is_mentioned").select("customer_ids", "leadid"),
-        temporal.interval_outlines(links, *LEAD_SPAN),
+        linked.links.where("is_mentioned").select(LIST_KEY, "leadid"),
+        temporal.interval_outlines(linked.links, *LEAD_SPAN),
         "leadid",
-        spread_by=["customer_ids"],
+        spread_by=[LIST_KEY],
     )
     return (
-        lookup(events, mentions, "customer_ids", "inner", spread_by=["interaction_at"])
+        lookup_by_list(events, linked.lists, mentions, "customer_ids", "inner")
         .where("interaction_at >= first_start")
         .groupBy("leadid", "interaction", temporal.stretch_start("interaction_at").alias("stretch"))
         .agg(F.min("interaction_at").alias("interaction_at"), *conditional_counts(counters()))
@@ -104,25 +120,26 @@ def with_first_touch(active: DataFrame, contacts: DataFrame, rules: ScoringRules
     return touched.drop("interaction_at", "interaction")
 
 
-def chain_leads(active: DataFrame, links: DataFrame, rules: ScoringRules) -> DataFrame:
+def chain_leads(active: DataFrame, linked: LinkedLists, rules: ScoringRules) -> DataFrame:
     """Place each lead among the active leads that share an id list with it.
 
     Every distinct list is a chain of its own, so a lead has a row for each distinct outcome. With
     ``one_row_per_lead`` only its longest list counts. A lead in no list has a single row.
     """
-    members = links.where("is_member")
+    members = linked.links.where("is_piece")
     unchained = active.join(members.select("leadid").distinct(), "leadid", "left_anti").select(
         "leadid",
         "date_entered",
         F.lit("N").alias("is_returning"),
         F.lit(words.NONE).alias("previous_lead_ids"),
     )
-    length = F.size(pieces("customer_ids"))
+    texts = linked.lists.withColumn("length", F.size(pieces("customer_ids")))
+    listed = lookup(members, texts, LIST_KEY, spread_by=["leadid"])
     if rules.one_row_per_lead:
-        members = top_per_key(members, ["leadid"], [length.desc(), "customer_ids"])
-    chained = members.withColumns(
+        listed = top_per_key(listed, ["leadid"], [F.desc("length"), "customer_ids"])
+    chained = listed.withColumns(
         {
-            "is_returning": yes_no(length > 1),
+            "is_returning": yes_no(F.col("length") > 1),
             "previous_lead_ids": other_ids("customer_ids", "leadid"),
         }
     ).select(*CHAIN_COLUMNS, "date_entered")
@@ -140,26 +157,11 @@ def lead_handling(
     Given ``customers``, it also says whether the lead was sold.
     """
     active = inputs.select_active(leads, rules)
-    links = link_lists(leads, interactions, rules)
-    contacts = materialize(lead_contacts(links, interactions, rules), "lead-contacts")
+    linked = link_lists(leads, interactions, rules)
+    contacts = materialize(lead_contacts(linked, interactions, rules), "lead-contacts")
     counted = temporal.sum_in_intervals(
-        chain_leads(active, links, rules), contacts, *LEAD_SPAN, "stretch", list(counters())
-    )
+        chain_leads(active, linked, rules), contacts, *LEAD_SPAN, "stretch", list(counters())
+    ).drop("date_entered")
     described = active if customers is None else inputs.with_sold_flag(active, customers)
     touched = with_first_touch(described, contacts, rules)
-    return lookup(counted.drop("date_entered"), touched, "leadid", probe=links, spread_by=CHAIN_KEY)
-
-
-def _leads_in_lists(leads: DataFrame, interactions: DataFrame, rules: ScoringRules) -> DataFrame:
-    """Recent leads, test records included, with each distinct list that mentions or holds them."""
-    tagged = inputs.product_interactions(interactions, rules.product)
-    recent = inputs.recent_leads(leads, rules).select(
-        "leadid", "date_entered", "status", inputs.is_real_lead().alias("is_active")
-    )
-    match, is_mentioned = rules.id_match, F.lit(True)
-    if match == "entry":
-        match = "entry_or_piece"
-        is_mentioned = F.array_contains(entries("customer_ids"), F.col("leadid"))
-    is_member = F.array_contains(pieces("customer_ids"), F.col("leadid"))
-    found = match_lists(tagged, recent, "customer_ids", "leadid", match)
-    return found.withColumns({"is_mentioned": is_mentioned, "is_member": is_member})
+    return lookup(counted, touched, "leadid", probe=linked.links, spread_by=CHAIN_KEY)

@@ -103,8 +103,8 @@ def returning_leads(
 ) -> DataFrame:
     """Active leads that share an id list, each with the previous status and the next entry."""
     leads, interactions = read_tables(spark, source, "leads", "interactions")
-    links = handling.link_lists(leads, interactions, rules)
-    chains = handling.chain_leads(inputs.select_active(leads, rules), links, rules)
+    linked = handling.link_lists(leads, interactions, rules)
+    chains = handling.chain_leads(inputs.select_active(leads, rules), linked, rules)
     return chains.select(*handling.CHAIN_COLUMNS)
 
 
@@ -173,6 +173,6 @@ def _graded(spark: SparkSession, source: str, rules: ScoringRules) -> DataFrame:
 
 def _touched(spark: SparkSession, source: str, rules: ScoringRules) -> DataFrame:
     leads, interactions = read_tables(spark, source, "leads", "interactions")
-    links = handling.link_lists(leads, interactions, rules)
-    contacts = handling.lead_contacts(links, interactions, rules)
+    linked = handling.link_lists(leads, interactions, rules)
+    contacts = handling.lead_contacts(linked, interactions, rules)
     return handling.with_first_touch(inputs.select_active(leads, rules), contacts, rules)
