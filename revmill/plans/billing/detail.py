@@ -27,6 +27,8 @@ def lost_revenue(monthly: DataFrame, rules: BillingRules) -> DataFrame:
         F.max("prev_month_total").alias("before_any"),
         F.max(F.when(~is_final, F.col("prev_month_total"))).alias("before_regular"),
     )
+    leavers = monthly.where(is_final).select(*SUBSCRIPTION).distinct()
+    months = months.join(leavers, list(SUBSCRIPTION))
     series = by_month(SUBSCRIPTION, "invoice_date")
     lost = first_positive_looking_back(
         "before_any", "before_regular", series, rules.churn_lookback_months

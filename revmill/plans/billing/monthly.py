@@ -10,7 +10,7 @@ from revmill.functions.aggregates import amount_if, any_flag
 from revmill.functions.dates import month_start
 from revmill.functions.text import folded, normalized, same_label
 from revmill.functions.values import AMOUNT, floor_at_zero, parse_integer
-from revmill.operators.joins import attach_aggregates, lookup
+from revmill.operators.joins import attach_aggregates, null_safe_join
 from revmill.operators.ordered import previous_value, scan_groups
 from revmill.settings import BillingRules
 
@@ -58,24 +58,26 @@ def eligible_lines(
 ) -> DataFrame:
     """The lines that count as recurring revenue, with clean keys, their month and their weight.
 
-    Lines that differ only in price are summed here, by hashing. Choosing among the spellings of
-    a name needs a sort, which is then left with a fraction of the rows.
+    Lines that differ only in price are summed before they meet their invoice, which collapses a
+    large invoice; Spark's own skew handling splits what is left of it. Choosing among the spellings
+    of a name needs a sort, which is then left with a fraction of the rows.
     """
-    lines = recurring_lines(billing_lines, rules).where(F.col("invoice_date") >= rules.read_from)
-    weights = invoice_weights(invoices, sales_ledger, rules)
-    return (
-        lookup(lines, weights, "invoice_id", "inner")
+    bills = (
+        recurring_lines(billing_lines, rules)
+        .where((F.col("invoice_date") >= rules.read_from) & F.isnotnull("invoice_id"))
         .groupBy(
+            "invoice_id",
             month_start("invoice_date").alias("invoice_date"),
-            normalized("domain_name").alias("domain_name"),
-            parse_integer("customer_id").alias("customer_id"),
-            "invoice_num",
+            *SUBSCRIPTION,
             "customer_name",
             is_final_bill().alias("is_final"),
-            "weight",
         )
         .agg(F.sum("feature_total_price").alias("price"))
     )
+    weights = invoice_weights(invoices, sales_ledger, rules)
+    keys = {"domain_name": normalized("domain_name"), "customer_id": parse_integer("customer_id")}
+    weighted = null_safe_join(bills, weights, ["invoice_id"], "inner")
+    return weighted.withColumns(keys).drop("invoice_id")
 
 
 def monthly_totals(eligible: DataFrame, rules: BillingRules) -> DataFrame:

@@ -1,18 +1,18 @@
-"""How many leads are contacted and which ones draw most contact, from fixed-size sketches."""
+"""How many leads are contacted, from fixed-size sketches, and which ones draw most contact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revmill.functions.id_lists import pieces
+from revmill.functions.id_lists import mentioned_ids
+from revmill.functions.values import ratio
 from revmill.operators.id_matching import explode_mentions
+from revmill.sources.scratch import materialize_measured
 
 REACH_DAYS = (1, 7, 30)
 # A sketch keeps the 2^13 smallest hashes: exact below that many ids, about 1.1% off above.
 SKETCH_SIZE_LOG2 = 13
-# The smallest share that Spark's frequent-items sketch can look for.
-SMALLEST_SKETCH_SUPPORT = 1e-4
 
 
 def rolling_reach(interactions: DataFrame) -> DataFrame:
@@ -40,20 +40,16 @@ def rolling_reach(interactions: DataFrame) -> DataFrame:
 def heavy_leads(interactions: DataFrame, share: float) -> DataFrame:
     """The ids that at least ``share`` of all interaction rows mention, with their row counts.
 
-    A frequent-items sketch names a superset of them, at most 10,000, without a shuffle, and only
-    those are counted. Where lists are so long that the sketch cannot, every id is counted.
+    Every row also mentions the null id, so one pass gives exact counts and their total.
     """
-    listed = F.sum(F.array_size(pieces("customer_ids")))
-    rows, most_mentions = interactions.agg(F.count("*"), listed).first()
-    mentions = explode_mentions(interactions.select("customer_ids"), "customer_ids", "leadid")
-    support = min(share * rows / (2 * most_mentions), 0.5) if most_mentions else 0
-    if support >= SMALLEST_SKETCH_SUPPORT:
-        sketched = mentions.freqItems(["leadid"], support)
-        candidates = sketched.select(F.explode("leadid_freqItems").alias("leadid"))
-        mentions = mentions.join(F.broadcast(candidates), "leadid", "left_semi")
-    return (
-        mentions.groupBy("leadid")
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.lit(rows).cast("bigint"))
-        .where(F.try_divide("estimated_rows", "total_rows") >= share)
+    no_id = F.array(F.lit(None).cast("string"))
+    mentions = F.coalesce(F.concat(mentioned_ids("customer_ids"), no_id), no_id)
+    counts, seen = materialize_measured(
+        interactions.select(F.explode(mentions).alias("leadid"))
+        .groupBy("leadid")
+        .agg(F.count("*").alias("estimated_rows")),
+        "mentions",
+        rows=F.max("estimated_rows"),
     )
+    totalled = counts.withColumn("total_rows", F.lit(seen["rows"]).cast("bigint"))
+    return totalled.where(F.isnotnull("leadid") & (ratio("estimated_rows", "total_rows") >= share))

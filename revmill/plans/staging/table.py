@@ -15,10 +15,12 @@ from revmill.functions.dates import in_period
 from revmill.functions.values import AMOUNT, fill_blank, or_zero, recode, yes_no
 from revmill.operators.joins import attach_aggregates, attach_monthly_rates, lookup
 from revmill.settings import StagingRules
+from revmill.sources.scratch import materialize
 
 VALUE_COLUMNS = ("opportunity_sale", "opportunity_failed", "open_opportunity")
 SALES_COLUMNS = ("has_sale", "total_sales", "temp_sales", "sales_group", "group_category")
 COST_COLUMNS = {"USD": "cost_per_lead_usd", "ILS": "cost_per_lead_ils"}
+KEY_COLUMNS = ("leadid", "product", "accountid", "customer_id", "campaignnum", "date_entered")
 LEADING_COLUMNS = ("product", "activity", "leadid")
 TRAILING_COLUMNS = (*COST_COLUMNS.values(), *VALUE_COLUMNS, *SALES_COLUMNS, "country")
 
@@ -74,19 +76,24 @@ def with_offered_value(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
 
 
 def with_value(
-    leads: DataFrame, opportunities: DataFrame, customers: DataFrame, rules: StagingRules
+    leads: DataFrame,
+    opportunities: DataFrame,
+    customers: DataFrame,
+    rules: StagingRules,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add won, failed and open value. A private lead has won its account's estimated profit."""
     is_private = F.col("product") == words.PRIVATE_PRODUCT
-    accounts = leads.where(is_private).select("leadid", "accountid")
-    profits = lookup(accounts, customers, "accountid", "inner").select("leadid", "estimated_profit")
-    valued = with_offered_value(leads.join(profits, "leadid", "left"), opportunities)
+    profits = customers.select("accountid", "estimated_profit")
+    valued = with_offered_value(lookup(leads, profits, "accountid", probe=probe), opportunities)
     times = F.lit(1) if rules.count_profit_once else F.coalesce("opportunities", F.lit(1))
     won = F.when(is_private, F.col("estimated_profit") * times).otherwise(F.col("opportunity_sale"))
     return valued.withColumn("opportunity_sale", won.cast(AMOUNT))
 
 
-def with_sales(leads: DataFrame, customers: DataFrame, sales_ledger: DataFrame) -> DataFrame:
+def with_sales(
+    leads: DataFrame, customers: DataFrame, sales_ledger: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
     """Add the customer's sales count, from the record that fits the product, and its groups.
 
     Accounts and both ledgers are stacked and aggregated together, which makes three joins one.
@@ -113,6 +120,7 @@ def with_sales(leads: DataFrame, customers: DataFrame, sales_ledger: DataFrame)
             joined_distinct("account_group"),
         ).alias("sales_group"),
         joined_distinct("groupcategory").alias("group_category"),
+        probe=probe,
     )
     sales_by_product = {
         words.PRIVATE_PRODUCT: F.when(F.col("accounts") > 0, F.col("lasting_accounts")),
@@ -138,13 +146,14 @@ def stage_leads(
 ) -> DataFrame:
     """Recent leads with all their own columns, campaign cost, value and sales.
 
-    Only a lead's keys go through the joins on other columns, so its wide row is shuffled once.
+    Only a lead's keys, stored once, go through the lookups, and its wide row is joined at the end.
     """
     recent = select_staged(leads, rules)
-    keys = recent.select("leadid", "product", "customer_id", "campaignnum", "date_entered")
-    sales = with_sales(with_campaign_cost(keys, campaign_costs), customers, sales_ledger)
-    staged = with_value(recent, opportunities, customers, rules).join(
-        sales.select("leadid", *COST_COLUMNS.values(), *SALES_COLUMNS), "leadid", "left"
+    keys = materialize(recent.select(*KEY_COLUMNS), "lead-keys")
+    sold = with_sales(with_campaign_cost(keys, campaign_costs), customers, sales_ledger, keys)
+    figures = with_value(sold, opportunities, customers, rules, keys).select(
+        "leadid", *COST_COLUMNS.values(), *VALUE_COLUMNS, *SALES_COLUMNS
     )
+    staged = recent.join(figures, "leadid", "left")
     details = [name for name in leads.columns if name not in LEADING_COLUMNS + TRAILING_COLUMNS]
     return staged.select(*LEADING_COLUMNS, *details, *TRAILING_COLUMNS)
