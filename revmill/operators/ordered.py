@@ -58,15 +58,6 @@ def running_sum(value: ColumnLike) -> Scan:
     )
 
 
-def running_product(value: ColumnLike) -> Scan:
-    """The product of non-null factors up to and including this row."""
-    return Scan(
-        lambda order: F.product(value),
-        lambda products, slices: F.product(products).over(_before(slices)),
-        lambda rows, carried: F.ifnull(carried, F.lit(1.0)) * F.product(value).over(_so_far(rows)),
-    )
-
-
 def running_min(value: ColumnLike) -> Scan:
     """The least non-null value up to and including this row."""
     return Scan(

@@ -11,6 +11,7 @@ from revmill.functions.text import phone_key
 from revmill.functions.values import ColumnLike, ratio
 from revmill.operators.ordered import running_min, scan_groups
 from revmill.operators.ranking import top_per_key
+from revmill.plans.scoring.handling import counters
 
 
 def is_call() -> Column:
@@ -23,6 +24,14 @@ def is_answered() -> Column:
     return F.col("status") == words.ANSWERED
 
 
+def contact_counters() -> dict[str, Column]:
+    """The counters of lead scoring, but with outcomes counted for phone calls only."""
+    conditions = counters()
+    for outcome in ("answered_calls", "unanswered_calls"):
+        conditions[outcome] &= is_call()
+    return conditions
+
+
 def is_outbound() -> Column:
     """Whether the company made the contact."""
     return F.col("direction") == words.OUTBOUND

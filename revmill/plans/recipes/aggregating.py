@@ -9,8 +9,7 @@ from revmill.functions import aggregates
 from revmill.functions.dates import month_start
 from revmill.operators.id_matching import explode_mentions
 from revmill.plans.billing.monthly import is_final_bill
-from revmill.plans.scoring.handling import counters
-from revmill.plans.scoring.inputs import normalize_interactions
+from revmill.plans.contact.calls import contact_counters
 from revmill.plans.work.flatten import with_assignee_names
 from revmill.sources.lake import read_table, read_tables
 
@@ -41,9 +40,14 @@ def invoice_breakdown(spark: SparkSession, source: str) -> DataFrame:
 
 
 def agent_activity(spark: SparkSession, source: str) -> DataFrame:
-    """Each agent's calls by outcome, chats and emails."""
-    interactions = normalize_interactions(read_table(spark, source, "interactions"))
-    return interactions.groupBy("admin_user_name").agg(*aggregates.conditional_counts(counters()))
+    """Each agent's calls by outcome, chats and emails, with repeated deliveries counted once."""
+    deliveries = read_table(spark, source, "interactions")
+    return (
+        deliveries.select("interaction_id", "admin_user_name", "interaction", "status")
+        .distinct()
+        .groupBy("admin_user_name")
+        .agg(*aggregates.conditional_counts(contact_counters()))
+    )
 
 
 def customer_accounts(spark: SparkSession, source: str) -> DataFrame:

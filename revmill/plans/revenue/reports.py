@@ -50,7 +50,8 @@ def silent_churn(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, quiet_months: int = 2
 ) -> DataFrame:
     """Subscriptions that stopped without a final bill: the churn that the summary cannot see."""
-    return retention.lapsed_without_final_bill(_lines(spark, source), as_of, quiet_months)
+    billing_lines = read_table(spark, source, "billing_lines")
+    return retention.lapsed_without_final_bill(billing_lines, as_of, quiet_months)
 
 
 def feature_adoption(spark: SparkSession, source: str) -> DataFrame:

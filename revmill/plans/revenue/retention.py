@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmill.functions.aggregates import total, total_or_zero
 from revmill.functions.dates import each_month, month_number, months_apart
 from revmill.functions.values import or_zero, ratio
-from revmill.operators.ordered import running_product, running_sum, scan_groups
 from revmill.operators.series import by_month
+from revmill.plans.revenue.subscriptions import subscription_lines
 from revmill.sources.scratch import materialize_measured
 
 
@@ -61,24 +61,35 @@ def paying_streaks(amounts: DataFrame) -> DataFrame:
     return streaks.withColumn("gap_before", gap).drop("months_missed")
 
 
-def lapsed_without_final_bill(lines: DataFrame, as_of: date, quiet_months: int) -> DataFrame:
-    """Subscriptions unbilled for ``quiet_months`` whole months after a bill that was not final."""
+def lapsed_without_final_bill(
+    billing_lines: DataFrame, as_of: date, quiet_months: int
+) -> DataFrame:
+    """Subscriptions unbilled for ``quiet_months`` whole months, judged by the lines up to ``as_of``.
+
+    A final bill counts if it is from the last paying month or later, so a refund after it does not
+    hide it, and one from before a subscription came back does not excuse a second leaving.
+    """
+    lines = subscription_lines(billing_lines.where(F.col("invoice_date") <= as_of))
     bills = lines.groupBy("domain_name", "billing_month").agg(
-        total_or_zero("price").alias("amount"), F.count_if("is_final").alias("final_lines")
+        total_or_zero("price").alias("amount"), F.bool_or("is_final").alias("is_final")
     )
     paid_month = F.when(F.col("amount") > 0, F.col("billing_month"))
+    last_final = F.max(F.when(F.col("is_final"), F.col("billing_month")))
     subscriptions = bills.groupBy("domain_name").agg(
         F.max("billing_month").alias("last_month"),
         (months_apart(F.max("billing_month"), F.lit(as_of)) - 1).alias("months_unbilled"),
         F.max_by("amount", paid_month).alias("last_paid"),
-        F.max_by("final_lines", "billing_month").alias("final_lines"),
+        (last_final.isNull() | (last_final < F.max(paid_month))).alias("is_silent"),
     )
-    has_lapsed = (F.col("months_unbilled") >= quiet_months) & (F.col("final_lines") == 0)
-    return subscriptions.where(has_lapsed).drop("final_lines")
+    has_lapsed = (F.col("months_unbilled") >= quiet_months) & F.col("is_silent")
+    return subscriptions.where(has_lapsed).drop("is_silent")
 
 
 def survival_curve(lines: DataFrame) -> DataFrame:
-    """The Kaplan-Meier estimate by months of tenure; without a final bill a tenure is censored."""
+    """The Kaplan-Meier estimate by months of tenure; without a final bill a tenure is censored.
+
+    The windows run over one row per month of tenure.
+    """
     left_in = F.min(F.when(F.col("is_final"), F.col("billing_month")))
     tenure = months_apart(F.min("billing_month"), F.coalesce(left_in, F.max("billing_month")))
     tenures = (
@@ -91,7 +102,8 @@ def survival_curve(lines: DataFrame) -> DataFrame:
         )
     )
     ended = F.col("churned") + F.col("censored")
-    exposed = scan_groups(tenures, [], [-F.col("tenure_months")], at_risk=running_sum(ended))
+    longest_first, shortest_first = (Window.orderBy(by("tenure_months")) for by in (F.desc, F.asc))
+    exposed = tenures.withColumn("at_risk", F.sum(ended).over(longest_first))
     stayed = 1 - ratio("churned", "at_risk")
-    curve = scan_groups(exposed, [], ["tenure_months"], survival=running_product(stayed))
+    curve = exposed.withColumn("survival", F.product(stayed).over(shortest_first))
     return curve.select("tenure_months", "at_risk", "churned", "censored", "survival")

@@ -28,11 +28,9 @@ def test_scans_across_slices_equal_plain_windows(splitting, keys):
     rows = [(draw(KEYS), draw([None, 1, 2]), n, draw([None, None, -1, 1, 2])) for n in range(150)]
     table = frame(splitting, rows, "key string, day int, id int, x int")
     window = Window.partitionBy(*keys).orderBy("day", "id")
-    factor = F.coalesce("x", F.lit(1))
     scans = {
         "position": (ordered.position(), F.row_number().over(window)),
         "sum": (ordered.running_sum("x"), F.zeroifnull(F.sum("x").over(window))),
-        "product": (ordered.running_product(factor), F.product(factor).over(window)),
         "min": (ordered.running_min("x"), F.min("x").over(window)),
         "all": (ordered.group_sum("x"), F.sum("x").over(Window.partitionBy(*keys))),
         "first": (ordered.first_value("x"), F.first("x").over(window)),
