@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from itertools import combinations
-from math import ceil, sqrt
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from revmill.functions.values import ColumnLike, recode
+from revmill.operators.joins import lookup
+from revmill.operators.ordered import position, scan_groups
 from revmill.sources.scratch import materialize_measured
 
 CELLS_PER_CLUSTER = 5
-# Beyond this many points, both the number of tasks and their size grow with the square root.
-POINTS_IN_ONE_TASK = 250
+# Seeded draws depend on how points are dealt to tasks, so their number is a setting of its own.
+FIT_TASKS_SETTING = "spark.revmill.clusteringTasks"
+DEFAULT_FIT_TASKS = 8
 
 
 def cluster_vectors(
@@ -37,21 +41,40 @@ def cluster_vectors(
         weightCol="weight",
         predictionCol=name,
         k=cells,
-        # Only drawing without replacement is sure to make every point a centre.
-        initMode="random" if cells == seen["points"] else "k-means||",
+        initMode="random",
         maxIter=10,
         seed=seed,
-    ).fit(_in_fixed_order(points, vector, seen["points"]))
+    ).fit(_in_fixed_order(points, vector))
     weights = dict(model.transform(points).groupBy(name).sum("weight").collect())
     groups = _merge_cells(np.array(model.clusterCenters()), weights, clusters)
     numbers = {cell: number for number, group in enumerate(groups) for cell in group}
     return model.transform(rows).withColumn(name, recode(name, numbers))
 
 
-def _in_fixed_order(points: DataFrame, vector: str, count: int) -> DataFrame:
-    """Seeded draws depend on the layout of the rows, so it is made to follow from their values."""
+def indicator_vectors(rows: DataFrame, members: str, name: str) -> DataFrame:
+    """Add to distinct rows a sparse vector with a 1 for each of their one or more ``members``.
+
+    Members are numbered in a table, so there may be any number of them. Spark has no function that
+    builds a sparse vector, but reads one from JSON.
+    """
+    each = rows.withColumn("_member", F.explode(members))
+    catalogue = scan_groups(each.select("_member").distinct(), [], ["_member"], _place=position())
+    indexed = lookup(each, catalogue, "_member").groupBy(*rows.columns)
+    places = indexed.agg(F.sort_array(F.collect_list(F.col("_place") - 1)).alias(name))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(catalogue.count()).alias("size"),
+        F.col(name).alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(name)).alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))
+    return places.withColumn(name, parsed[0])
+
+
+def _in_fixed_order(points: DataFrame, vector: str) -> DataFrame:
+    """The layout of the points is made to follow from their values."""
     place = F.xxhash64(vector)
-    tasks = ceil(sqrt(count / POINTS_IN_ONE_TASK))
+    tasks = int(points.sparkSession.conf.get(FIT_TASKS_SETTING, str(DEFAULT_FIT_TASKS)))
     return points.repartition(tasks, place).sortWithinPartitions(place)
 
 

@@ -1,34 +1,42 @@
-"""Each feature's revenue in the coming months, from its recent trend."""
+"""Each feature's revenue in the coming months, from its trend."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmill.functions.aggregates import total, total_or_zero
 from revmill.functions.dates import months_apart
-from revmill.functions.values import floor_at_zero, or_zero
+from revmill.functions.values import floor_at_zero, or_zero, ratio
 from revmill.plans.billing.monthly import live
 from revmill.plans.revenue.subscriptions import billed_feature
 from revmill.settings import Holdout
 from revmill.sources.scratch import materialize
 
-TREND_MONTHS = 6
+DEFAULT_DECAY = 0.5
 
 
-def forecast_features(billing_lines: DataFrame, holdout: Holdout) -> DataFrame:
+def forecast_features(billing_lines: DataFrame, holdout: Holdout, decay: float) -> DataFrame:
     """Per feature and held-out month: actual and forecast revenue, and the last month's before it.
 
-    The forecast extends a least-squares line through the feature's last months.
+    The forecast extends a least-squares line through all the feature's months, in which each month
+    weighs ``decay`` times as much as the one after it.
     """
-    step = F.col("step")
+    step, revenue = F.col("step"), F.col("revenue")
+    weight = F.pow(F.lit(decay), -1 - step)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    covariance = mean(step * revenue) - mean(step) * mean(revenue)
+    slope = or_zero(ratio(covariance, mean(step**2) - mean(step) ** 2))
     series = _monthly_series(billing_lines, holdout)
     trends = (
         series.where(step < 0)
         .groupBy("feature_name")
         .agg(
-            or_zero(F.regr_slope("revenue", step)).alias("slope"),
-            F.coalesce(F.regr_intercept("revenue", step), F.avg("revenue")).alias("level"),
+            slope.alias("slope"),
+            (mean(revenue) - slope * mean(step)).alias("level"),
             total("revenue", step == -1).alias("last_revenue"),
         )
     )
@@ -65,11 +73,10 @@ def _monthly_series(billing_lines: DataFrame, holdout: Holdout) -> DataFrame:
         .groupBy("feature_name", months_apart(F.lit(holdout.cutoff), "invoice_date").alias("step"))
         .agg(total_or_zero("feature_total_price").alias("revenue"))
     )
-    first_step = F.greatest(F.min(step), F.lit(-TREND_MONTHS))
     return (
         billed.where(step < 0)
         .groupBy("feature_name")
-        .agg(F.explode(F.sequence(first_step, F.lit(holdout.months - 1))).alias("step"))
+        .agg(F.explode(F.sequence(F.min(step), F.lit(holdout.months - 1))).alias("step"))
         .join(billed, ["feature_name", "step"], "left")
         .withColumn("revenue", or_zero("revenue"))
     )

@@ -61,10 +61,15 @@ def task_duration_model(
 
 
 def revenue_forecast(
-    spark: SparkSession, source: str, target: str | None = None, holdout: Holdout = Holdout()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    holdout: Holdout = Holdout(),
+    decay: float = forecast.DEFAULT_DECAY,
 ) -> DataFrame:
     """Forecast each feature's revenue for the next months, next to what was really billed."""
-    forecasts = forecast.forecast_features(read_table(spark, source, "billing_lines"), holdout)
+    billing_lines = read_table(spark, source, "billing_lines")
+    forecasts = forecast.forecast_features(billing_lines, holdout, decay)
     run = _run_folder(spark, target, "revenue_forecast")
     _report(spark, run, forecast.forecast_quality(forecasts))
     return forecasts.drop("last_revenue")
@@ -106,7 +111,7 @@ def task_themes(
 ) -> DataFrame:
     """Recurring themes in task titles and descriptions: what kinds of work fill the team's time.
 
-    Each task's theme is written to the table ``themed_tasks``.
+    Each task's theme is written to the table ``themed_tasks``; it is null for one without words.
     """
     themed = themes.assign_themes(current_tasks(read_table(spark, source, "tasks")), count)
     stored = warehouse_table(spark, target, "themed_tasks").replace(themed)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmill.functions.values import ratio
-from revmill.operators.clustering import cluster_vectors
+from revmill.operators.clustering import cluster_vectors, indicator_vectors
 from revmill.operators.joins import lookup
+from revmill.operators.ranking import top_per_key
 from revmill.plans.revenue.subscriptions import feature_sets
-from revmill.sources.scratch import materialize, materialize_measured
+from revmill.sources.scratch import materialize
 
 
 def holdings(lines: DataFrame) -> DataFrame:
@@ -25,11 +25,7 @@ def segment_mixes(held: DataFrame, segments: int) -> DataFrame:
     far fewer rows.
     """
     counted = held.groupBy("features").agg(F.count("*").alias("subscriptions"))
-    mixes, seen = materialize_measured(counted, "mixes", mixes=F.count("*"))
-    if not seen["mixes"]:
-        return mixes.withColumn("segment", F.lit(0))
-    catalogue = sorted(CountVectorizer(inputCol="features").fit(mixes).vocabulary)
-    vectors = CountVectorizerModel.from_vocabulary(catalogue, "features", "vector").transform(mixes)
+    vectors = materialize(indicator_vectors(materialize(counted), "features", "vector"), "mixes")
     return cluster_vectors(vectors, "vector", "subscriptions", segments, "segment").drop("vector")
 
 
@@ -50,12 +46,14 @@ def suggest_features(held: DataFrame, mixes: DataFrame, count: int) -> DataFrame
     """Add to each subscription the features it lacks that its segment holds most: ``suggested``.
 
     What is most held overall fills up the list, and on its own is the rival list ``popular``.
-    Lists are worked out once per distinct set of features.
+    Lists are worked out once per distinct set of features. A ranking is needed only as far as the
+    largest set could push a suggestion down it.
     """
-    overall = _holders(mixes).agg(_most_held_first()).scalar()
-    by_segment = _holders(mixes, "segment").groupBy("segment").agg(
-        _most_held_first().alias("usual")
-    )
+    depth = count + (mixes.agg(F.max(F.size("features"))).first()[0] or 0)
+    order = [F.desc("holders"), "feature_name"]
+    overall = _holders(mixes).orderBy(*order).limit(depth).agg(_most_held_first()).scalar()
+    leading = top_per_key(_holders(mixes, "segment"), ["segment"], order, depth)
+    by_segment = leading.groupBy("segment").agg(_most_held_first().alias("usual"))
     lists = lookup(mixes, by_segment, "segment").withColumn("overall", overall)
     return lookup(
         held,

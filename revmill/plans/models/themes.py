@@ -23,12 +23,12 @@ TITLE_WEIGHT = 2
 
 
 def task_words(current: DataFrame) -> DataFrame:
-    """Each task that has any wording, with its ``words`` and the time that it stands for."""
+    """Each task with its ``words`` and the time that it stands for."""
     hours = elapsed("created_at", "completed_at", HOUR)
     headline = F.flatten(F.array_repeat(_words(F.col("title")), TITLE_WEIGHT))
     tokens = F.concat(headline, _words(strip_markup("description", " ")))
     remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
-    worded = remover.transform(current.withColumn("tokens", tokens)).select(
+    return remover.transform(current.withColumn("tokens", tokens)).select(
         "task_id",
         "title",
         "words",
@@ -36,22 +36,24 @@ def task_words(current: DataFrame) -> DataFrame:
         or_zero(estimate_minutes()).alias("estimate_minutes"),
         F.when(is_completed() & (hours >= 0), hours).alias("hours"),
     )
-    return worded.where(F.size("words") > 0)
 
 
 def assign_themes(current: DataFrame, themes: int) -> DataFrame:
-    """The rows of ``task_words``, each with the number of its ``theme``."""
-    tasks, seen = materialize_measured(task_words(current), "task-words", tasks=F.count("*"))
-    if not seen["tasks"]:
-        return tasks.withColumn("theme", F.lit(0))
+    """The rows of ``task_words``, each with the number of its ``theme``, or null without words."""
+    has_words = F.size("words") > 0
+    tasks, seen = materialize_measured(task_words(current), "words", worded=F.count_if(has_words))
+    wordless = tasks.where(~has_words).withColumn("theme", F.lit(None).cast("int"))
+    if not seen["worded"]:
+        return wordless
+    worded = tasks.where(has_words)
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="vector"),
     ]
-    vectors = Pipeline(stages=stages).fit(tasks).transform(tasks)
+    vectors = Pipeline(stages=stages).fit(worded).transform(worded)
     clustered = cluster_vectors(vectors, "vector", F.lit(1), themes, "theme")
-    return clustered.select(*tasks.columns, "theme")
+    return clustered.select(*wordless.columns).union(wordless)
 
 
 def describe_themes(themed: DataFrame, terms: int) -> DataFrame:
@@ -70,7 +72,7 @@ def describe_themes(themed: DataFrame, terms: int) -> DataFrame:
         ratio(F.sum("estimate_minutes"), F.lit(overall["minutes"])).alias("effort_share"),
         F.round(F.avg("hours"), 2).alias("mean_hours_to_complete"),
     )
-    return _telling_words(themed, overall["words"], terms).join(figures, "theme")
+    return _telling_words(themed, overall["words"], terms).join(figures, "theme", "right")
 
 
 def _words(text: Column) -> Column:

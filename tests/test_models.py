@@ -11,7 +11,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from revmill.operators.clustering import indicator_vectors
 from revmill.plans.models import reports
 from revmill.sources.tables import warehouse_table
 from revmill.sql_definitions import with_dependencies
@@ -115,6 +117,27 @@ def test_the_forecast_extends_trends_and_stops_at_zero(spark, lake):
     )
 
 
+def test_the_forecast_weighs_every_month_of_the_history(spark, lake):
+    prices = [900, 10, 30, 20, 50, 40, 70, 60, 90, 80]
+    line = {"feature_name": "a", "is_deleted": False}
+    lines = [
+        line | {"invoice_date": date(2025, month, 1), "feature_total_price": price}
+        for month, price in enumerate(prices, 1)
+    ]
+    steps = np.arange(-10, 0)
+    trend = np.polyfit(steps, prices, 1, w=np.sqrt(0.6**-steps))
+    forecasts = reports.revenue_forecast(spark, lake(billing_lines=lines), decay=0.6)
+    found = [value for _, value in rows_of(forecasts, "billing_month", "forecast_revenue")]
+    assert found == pytest.approx(np.polyval(trend, [0, 1, 2]), abs=0.01)
+
+
+def test_vectors_have_room_for_any_number_of_features(spark):
+    names = F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999).cast("array<string>")
+    mixes = spark.range(270).withColumn("features", names)
+    vectors = [row.vector for row in indicator_vectors(mixes, "features", "vector").collect()]
+    assert np.array_equal(sum(vector.toArray() for vector in vectors), np.ones(270_000))
+
+
 def test_segments_are_tight_and_profiled(spark, source, target):
     segments = by_key(reports.customer_segments(spark, source, target), "domain_name", "segment")
     held = features_held(source, "true")
@@ -162,10 +185,10 @@ def test_themes_recover_planted_topics_from_the_end_of_long_texts(spark, lake):
         for n in range(60)
     ]
     themes = reports.task_themes(spark, lake(tasks=[*tasks, {"id": 99}]), count=2, terms=3)
-    found = [
-        (size, sorted(terms.split(", "))) for size, terms in rows_of(themes, "tasks", "top_terms")
-    ]
-    assert found == [(20, topics[1]), (40, topics[0])]
+    wordless, *themed = rows_of(themes, "tasks", "task_share", "top_terms")
+    assert wordless == (1, 1 / 61, None)
+    found = [(size, share, sorted(terms.split(", "))) for size, share, terms in themed]
+    assert found == [(20, 20 / 61, topics[1]), (40, 40 / 61, topics[0])]
 
 
 def with_another_future(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
