@@ -18,7 +18,7 @@ from revmill.functions.working_time import register_working_hours
 from revmill.plans.billing.reports import billing_remote_extract
 from revmill.plans.warehouse import JOBS, refresh_warehouse
 from revmill.session import build_session
-from revmill.settings import DEFAULT_AS_OF, BillingRules
+from revmill.settings import BillingRules
 from revmill.sources.jdbc import Database
 from revmill.sources.lake import publish, read_table
 from revmill.sources.schemas import SCHEMAS
@@ -27,6 +27,7 @@ from revmill.streaming.runtime import Feed
 
 STREAMS = {
     "interactions": ingest.ingest_interactions,
+    "projects_raw": ingest.ingest_projects,
     "tasks_raw": ingest.ingest_tasks,
     "lead_contact_counters": totals.count_lead_contacts,
     "hourly_traffic": totals.count_hourly_traffic,
@@ -103,12 +104,17 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
 
 def _arguments_for(job: Callable, spark: SparkSession, options: argparse.Namespace) -> dict:
     """The target, the as-of date and any static tables, as far as the job takes them."""
+
+    def today() -> date:
+        return options.as_of or date.today()
+
+    known = {"target": options.target, "as_of": today(), "today": today}
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("target", "as_of"):
-            arguments[name] = getattr(options, name)
+        if name in known:
+            arguments[name] = known[name]
         elif name == "rules":
-            arguments[name] = replace(parameter.default, as_of=options.as_of)
+            arguments[name] = replace(parameter.default, as_of=today())
         elif name in SCHEMAS:
             if options.source is None:
                 raise SystemExit(f"{options.name} reads the table {name}: give --source")
@@ -126,13 +132,19 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         sub.add_argument("--source", required="source" in needs, help="folder of the source tables")
         sub.add_argument("--target", required="target" in needs, help="folder of the stored tables")
-        sub.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, metavar="DATE")
+        sub.add_argument(
+            "--as-of",
+            required="as_of" in needs,
+            type=date.fromisoformat,
+            metavar="DATE",
+            help="the day to report on; where it is optional, the clock is followed without it",
+        )
         return sub
 
     report = command("report", _run_report, "run one report", {"source"})
     report.add_argument("name", choices=REPORTS, metavar="NAME")
 
-    daily = command("daily", _run_daily, "refresh the warehouse tables", {"source", "target"})
+    daily = command("daily", _run_daily, "refresh the warehouse", {"source", "target", "as_of"})
     daily.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS))
 
     stream = command("stream", _run_stream, "keep a table current as files arrive", {"target"})
@@ -151,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("name", choices=REPORTS, metavar="NAME")
     export.add_argument("--table", help="by default the report's name")
 
-    extract = command("extract", _run_extract, "copy billing rows from a database", {"target"})
+    extract = command("extract", _run_extract, "copy bills from a database", {"target", "as_of"})
 
     for sub in (report, sql):
         sub.add_argument("--output", help="new Parquet folder for the result, instead of a preview")

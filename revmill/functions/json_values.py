@@ -38,6 +38,17 @@ def json_ids(document: ColumnLike) -> Column:
     return F.array_distinct(F.array_compact(numbers))
 
 
+def is_single_value(document: ColumnLike) -> Column:
+    """Whether a text is one JSON value and nothing more; never null.
+
+    Spark's parsers stop after the first value. So the text is put in an array ahead of its own
+    hash, which it cannot contain, and that must come out as the second element.
+    """
+    seal = F.xxhash64(document).cast("string")
+    elements = F.from_json(F.format_string("[%s,%s]", document, seal), "array<string>", STRICT_JSON)
+    return F.equal_null(F.get(elements, 1), seal)
+
+
 def is_not_array(document: ColumnLike) -> Column:
     """Whether a value is present but is something other than a JSON array."""
     return column(document).isNotNull() & json_elements(document).isNull()

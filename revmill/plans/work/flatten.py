@@ -12,6 +12,7 @@ from revmill.functions.text import fit_width, full_name, strip_markup
 from revmill.functions.values import or_zero, parse_whole_number, rounded
 from revmill.operators.joins import resolve_roles
 from revmill.operators.ranking import latest_per_key
+from revmill.sources.scratch import materialize
 
 # The widths of the warehouse's text columns.
 LABEL_WIDTH = 1000
@@ -101,7 +102,10 @@ def with_assignee_names(records: DataFrame, key: str, people: DataFrame) -> Data
 
 
 def flatten_projects(projects: DataFrame, people: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per project. The description keeps its markup."""
+    """One row per project with ``PROJECT_COLUMNS`` and what ``project_defects`` needs.
+
+    The description keeps its markup.
+    """
     staffed = resolve_roles(
         with_assignee_names(projects, "id", people),
         person_names(people),
@@ -112,18 +116,19 @@ def flatten_projects(projects: DataFrame, people: DataFrame, categories: DataFra
     return (
         resolve_roles(staffed, category_names, {"category": json_id("category")})
         .withColumns({name: fit_width(name, LABEL_WIDTH) for name in labels})
+        .withColumn("raw_times", F.struct(*PROJECT_TIMES))
         .withColumns({name: parse_wall_clock(name) for name in PROJECT_TIMES})
         .withColumnRenamed("id", "project_id")
-        .select(*PROJECT_COLUMNS)
+        .select(*PROJECT_COLUMNS, "raw_times", "assigned")
     )
 
 
-def project_defects(projects: DataFrame) -> DataFrame:
-    """One row that counts the values which flattening cannot read and turns into nulls."""
+def project_defects() -> list[Column]:
+    """Counts of the values which flattening cannot read and turns into nulls."""
     created, updated = (
-        F.count_if(F.isnotnull(name) & parse_wall_clock(name).isNull()) for name in PROJECT_TIMES
+        F.count_if(F.isnotnull(f"raw_times.{name}") & F.isnull(name)) for name in PROJECT_TIMES
     )
-    return projects.agg((created + updated).alias("unreadable_times"), assigned_defects())
+    return [(created + updated).alias("unreadable_times"), assigned_defects()]
 
 
 def assigned_defects() -> Column:
@@ -133,8 +138,9 @@ def assigned_defects() -> Column:
 
 def flatten_tasks(tasks: DataFrame, people: DataFrame) -> DataFrame:
     """One row per task with ``TASK_COLUMNS`` and, for auditing, the raw ``assigned`` value."""
+    current = materialize(current_tasks(tasks).drop("project", "task_list", "stage"), "tasks")
     staffed = resolve_roles(
-        with_assignee_names(current_tasks(tasks), "task_id", people),
+        with_assignee_names(current, "task_id", people),
         person_names(people),
         {"creator": json_id("creator"), "completed_by": F.col("completed_by")},
     )

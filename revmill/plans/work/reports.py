@@ -25,10 +25,10 @@ def projects_flat(spark: SparkSession, source: str, target: str | None = None) -
 
     How many raw values were unreadable is logged, and kept as the table's note ``defects``.
     """
-    projects, *names = read_tables(spark, source, *PROJECT_SOURCES)
-    defects = flatten.project_defects(projects).first().asDict()
-    table = warehouse_table(spark, target, "projects_flat")
-    table.replace(flatten.flatten_projects(projects, *names), defects=defects)
+    defects = Observation()
+    flat = flatten.flatten_projects(*read_tables(spark, source, *PROJECT_SOURCES))
+    audited = flat.observe(defects, *flatten.project_defects()).select(*flatten.PROJECT_COLUMNS)
+    table = warehouse_table(spark, target, "projects_flat").replace(audited, defects=defects)
     _log_defects(table)
     return table.read()
 
@@ -51,18 +51,22 @@ def tasks_upsert(
     source: str,
     target: str | None = None,
     batch_borders: Sequence[date] = DEFAULT_BATCH_BORDERS,
+    ids_per_range: int = versions.DEFAULT_IDS_PER_RANGE,
 ) -> DataFrame:
     """Merge task fetches, batch by batch, into the table ``tasks_current``.
 
     Batches are cut by arrival at the given past dates, and a rerun skips those that are done.
-    The last batch is open-ended, so every run merges it to pick up what has arrived since.
+    The last batch is open-ended, so every run merges it to pick up what has arrived since. Only
+    the id ranges in which a task changes are rewritten; make one about a day's new ids wide.
     """
     tasks = read_table(spark, source, "tasks")
     table = warehouse_table(spark, target, "tasks_current", partition_by=versions.ID_RANGE)
     *closed, (_, since_last_border) = versions.arrival_batches(sorted(batch_borders))
     for name, arrived in closed:
-        versions.merge_batch(table, tasks.where(arrived), name)
-    versions.merge_batch(table, tasks.where(since_last_border))
+        if name not in (merged := table.note(versions.MERGED_BATCHES, [])):
+            done = {versions.MERGED_BATCHES: [*merged, name]}
+            versions.merge_batch(table, tasks.where(arrived), ids_per_range, **done)
+    versions.merge_batch(table, tasks.where(since_last_border), ids_per_range)
     return table.read().drop(versions.ID_RANGE)
 
 

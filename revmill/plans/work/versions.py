@@ -4,32 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmill.functions.dates import HOUR, elapsed, wall_clock
 from revmill.functions.json_values import json_text
+from revmill.operators.joins import lookup
 from revmill.operators.medians import median_and_totals
 from revmill.operators.ordered import next_value, position, previous_value, scan_groups
 from revmill.operators.ranking import latest_per_key
 from revmill.plans.work.flatten import TASK_VERSION
+from revmill.sources.scratch import staged
 from revmill.sources.tables import StoredTable
 
 MERGED_BATCHES = "merged_batches"
+CHANGED_RANGES = "changed_ranges"
 
 ID_RANGE = "id_range"
-IDS_PER_RANGE_LOG2 = 24
+RANGE_WIDTH = "ids_per_range"
+DEFAULT_IDS_PER_RANGE = 4096
 MOST_ID_RANGES = 1024
 
 
-def id_range() -> Column:
-    """The partition of a stored task.
+def id_range(table: StoredTable, ids_per_range: int) -> Column:
+    """The partition of a stored task. A table keeps the width that its loads have noted.
 
     Ids are issued in order and old tasks rarely change, so a batch touches few ranges. Wrapping
     around bounds the number of partitions whatever the ids are.
     """
-    return F.pmod(F.shiftright("id", IDS_PER_RANGE_LOG2), F.lit(MOST_ID_RANGES)).cast("int")
+    if (noted := table.note(RANGE_WIDTH, ids_per_range)) != ids_per_range:
+        raise ValueError(f"{table.location} has {noted} ids per range, not {ids_per_range}")
+    return F.pmod(F.expr(f"id DIV {ids_per_range:d}"), F.lit(MOST_ID_RANGES)).cast("int")
 
 
 def stage_periods(tasks: DataFrame) -> DataFrame:
@@ -81,18 +88,25 @@ def arrival_batches(borders: list[date]) -> Iterator[tuple[str, Column]]:
         yield f"{start or ''}..{end or ''}", from_start & before_end
 
 
-def merge_batch(table: StoredTable, batch: DataFrame, name: str | None = None) -> None:
+def merge_batch(table: StoredTable, batch: DataFrame, ids_per_range: int, **notes: Any) -> None:
     """Merge fetched versions into the table of current tasks, in one step for its readers.
 
-    A named batch is recorded together with its rows and skipped from then on. Merging the same
-    rows again would change nothing either way.
+    Only ranges in which a task changes are rewritten. They are noted as ``CHANGED_RANGES``.
     """
-    merged = table.note(MERGED_BATCHES, [])
-    if name in merged:
-        return
-    fetched = batch.withColumns({"first_loaded_at": F.col("loaded_at"), ID_RANGE: id_range()})
-    notes = {MERGED_BATCHES: [*merged, name]} if name else {}
-    table.merge(fetched, lambda stored, new: newest_versions(stored.unionByName(new)), **notes)
+    fetched = batch.withColumns(
+        {"first_loaded_at": F.col("loaded_at"), ID_RANGE: id_range(table, ids_per_range)}
+    )
+    if table.exists():
+        version = F.struct(*TASK_VERSION)
+        known = table.read_partitions(table.partitions_of(fetched)).select(
+            "id", version.alias("known"), F.col("first_loaded_at").alias("known_since")
+        )
+        is_earliest = ~F.equal_null(F.least("loaded_at", "known_since"), "known_since")
+        is_news = F.isnull("known") | (version > F.col("known")) | is_earliest
+        fetched = lookup(fetched, known, "id").where(is_news).select(*fetched.columns)
+    with staged(table.spark, fetched) as changes:
+        notes |= {RANGE_WIDTH: ids_per_range, CHANGED_RANGES: table.partitions_of(changes)}
+        table.merge(changes, lambda stored, new: newest_versions(stored.unionByName(new)), **notes)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,12 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self._child(name)} was created by another writer")
 
+    def claim(self, name: str) -> Callable[[], object]:
+        """Claim an unused name. Returns a function that removes what the caller then puts there."""
+        if self.has(name):
+            raise FileExistsError(f"{self._child(name)} is in use")
+        return partial(self._files.delete, self._child(name), True)
+
     def child_until_exit(self, prefix: str) -> str:
         """Make a new subfolder that is removed when this application ends; return its path."""
         child = self._make_child(prefix)

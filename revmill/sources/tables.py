@@ -4,13 +4,15 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist. Her
 written by Spark to a folder of its own, and only then does a small numbered version file say
 which folders make up the table. A load that fails or is stopped changes nothing for readers.
 
-A table has one writer at a time. Nothing is ever deleted: folders that ``folders()`` no longer
-lists are left to the storage's retention policy.
+A table has one writer at a time. A run removes the loads that it wrote itself once the last few
+versions no longer list them, which leaves running readers time to finish. It never removes what
+another run wrote; ``superseded()`` names those folders for the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -28,6 +30,20 @@ LOAD = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITERS_PER_PARTITION = 16
 
+KEPT_VERSIONS_SETTING = "spark.revmill.keptVersions"
+DEFAULT_KEPT_VERSIONS = 4
+
+
+@dataclass
+class _OwnLoad:
+    """A load that this run wrote, and the last version that listed any of it."""
+
+    remove: Callable[[], object]
+    last_listed: int = 0
+
+
+_own_loads: dict[str, dict[str, _OwnLoad]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -66,8 +82,24 @@ class StoredTable:
         """The data folders that make up the table now."""
         return [f"{self.location}/data/{folder}" for folder in self._current().folders]
 
+    def superseded(self) -> list[str]:
+        """The load folders that none of the kept versions lists. Ask only while no load runs."""
+        last = self._current().number
+        kept = range(max(last - self._kept_versions(), 0) + 1, last + 1)
+        listed = {_load_of(folder) for number in kept for folder in self._version(number).folders}
+        loads = Folder(self.spark, f"{self.location}/data").names(f"{LOAD}=") if last else []
+        return [f"{self.location}/data/{load}" for load in loads if load not in listed]
+
+    def partitions_of(self, rows: DataFrame) -> list[Any]:
+        """The partitions that rows would fall into."""
+        return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
+
+    def read_partitions(self, values: Sequence[Any]) -> DataFrame:
+        """The current rows of some partitions."""
+        return self.read().where(F.col(self.partition_by).isin(list(values)))
+
     def read(self) -> DataFrame:
-        """The current rows, unaffected by later loads. Partition filters skip whole folders."""
+        """The current rows, unaffected by the next few loads. Partition filters skip folders."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no load has finished at {self.location}")
@@ -99,9 +131,9 @@ class StoredTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
     ) -> StoredTable:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``."""
-        touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-        stored = self.read() if self.exists() else changes.limit(0)
-        merged = combine(stored.where(F.col(self.partition_by).isin(touched)), changes)
+        touched = self.partitions_of(changes)
+        stored = self.read_partitions(touched) if self.exists() else changes.limit(0)
+        merged = combine(stored, changes)
         owned = set(map(str, touched))
         return self.replace_partitions(merged, lambda value: value in owned, **notes)
 
@@ -136,11 +168,25 @@ class StoredTable:
         )
         self._versions.create_text(_file_name(after.number), json.dumps(asdict(after)))
         self._seen = after
+        self._expire_own_loads(after)
         return self
 
+    def _expire_own_loads(self, current: Version) -> None:
+        listed, own = set(map(_load_of, current.folders)), _own_loads[self.location]
+        for name, load in list(own.items()):
+            if name in listed:
+                load.last_listed = current.number
+            elif load.last_listed <= current.number - self._kept_versions():
+                own.pop(name).remove()
+
+    def _kept_versions(self) -> int:
+        return max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 1)
+
     def _write(self, rows: DataFrame) -> list[str]:
         load = f"{LOAD}={uuid4()}"
         path = f"{self.location}/data/{load}"
+        claim = Folder(self.spark, f"{self.location}/data").claim(load)
+        _own_loads[self.location][load] = _OwnLoad(claim)
         if self.partition_by is None:
             rows.write.parquet(path)
             return [load]
@@ -159,9 +205,12 @@ class StoredTable:
             else:
                 step //= 2
         if number != self._seen.number:
-            self._seen = Version(**json.loads(self._versions.read_text(_file_name(number))))
+            self._seen = self._version(number)
         return self._seen
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+
 
 def warehouse_table(
     spark: SparkSession, target: str | None, name: str, partition_by: str | None = None
@@ -181,5 +230,9 @@ def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _value_of(partition_folder: str) -> str:
     return partition_folder.rpartition("=")[2]

@@ -2,84 +2,143 @@
 
 A stream-stream join would keep all interactions of a busy id in one state partition. Here every
 watched lead keeps just its earliest contact, and only contacts whose lead has not arrived are
-parked in a table. New leads search it from their own entry time on.
+parked, until it does. Both tables are partitioned by day, and a batch rewrites the days it changes.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmill.functions.dates import in_period, wall_clock
+from revmill.functions.dates import in_period, month_start, wall_clock
 from revmill.functions.values import yes_no
 from revmill.functions.working_time import working_hours
 from revmill.operators.id_matching import explode_mentions
-from revmill.operators.joins import lookup
+from revmill.operators.joins import lookup, narrow_to
 from revmill.operators.temporal import first_event_after
 from revmill.settings import ScoringRules
+from revmill.sources.scratch import staged
 from revmill.sources.tables import StoredTable, warehouse_table
 from revmill.streaming.runtime import LAST_BATCH, Feed, LiveTable, lacks_batch
 
-WATCHED_COLUMNS = ("leadid", "date_entered", "earliest_contact_at")
+FACTS = ("date_entered", "earliest_contact_at", "entry_period")
+CLOSING = "closing"
+UNDATED = date(1970, 1, 1)
 
 
 def watch_responses(
-    spark: SparkSession, feed: Feed, target: str, rules: ScoringRules = ScoringRules()
+    spark: SparkSession,
+    feed: Feed,
+    target: str,
+    rules: ScoringRules = ScoringRules(),
+    today: Callable[[], date] | None = None,
 ) -> LiveTable:
-    """Keep ``response_watch``: this month's leads of any product, as of that day's closing time.
+    """Keep ``response_watch``: the leads of any product from the as-of month on, with their alerts.
 
-    Reading gives the leads with an alert. An earlier contact that arrives late corrects the alert
-    or withdraws it. Rows from after closing time are kept for a restart with a later date.
+    Waiting is counted up to closing time on the as-of date or, if given, on the date that ``today``
+    returns for each batch. Reading gives the leads with an alert. An earlier contact that arrives
+    late corrects the alert or withdraws it, and rows from after closing time count once it has
+    moved on. Older leads are stored too, so that their contacts are not parked.
     """
     since = rules.month_start
-    leads = feed.read(spark, "leads").where(in_period("date_entered", since))
+    leads = feed.read(spark, "leads").select("leadid", "date_entered")
     interactions = feed.read(spark, "interactions").where(in_period("interaction_at", since))
-    arriving = leads.select("leadid", "date_entered").unionByName(
+    arriving = leads.unionByName(
         explode_mentions(interactions, "customer_ids", "leadid").select("leadid", "interaction_at"),
         allowMissingColumns=True,
     )
-    watch = warehouse_table(spark, target, "response_watch")
-    parked = warehouse_table(spark, target, "response_watch_parked")
+    watch = warehouse_table(spark, target, "response_watch", partition_by="entry_period")
+    parked = warehouse_table(spark, target, "response_watch_parked", partition_by="contact_day")
 
     def load(batch: DataFrame, **notes: int) -> None:
-        new_leads = batch.where(F.isnotnull("date_entered")).toDF(*WATCHED_COLUMNS)
-        contacts = batch.where(F.isnull("date_entered")).drop("date_entered")
-        watched = _all_watched(watch, new_leads).where(in_period("date_entered", since))
-        if lacks_batch(parked, notes[LAST_BATCH]):
-            parked.append(lookup(contacts, watched, "leadid", "left_anti"), **notes)
-        first_entry = new_leads.agg(F.min("date_entered")).first()[0]
-        if first_entry:
-            contacts = contacts.union(parked.read().where(in_period("interaction_at", first_entry)))
-        watch.replace(_with_alerts(watched, contacts, rules), **notes)
+        if lacks_batch(watch, notes[LAST_BATCH]):
+            closing = datetime.combine(today() if today else rules.as_of, rules.calendar.closes)
+            with staged(spark, _changed_leads(watch, parked, batch, closing, rules)) as changes:
+                watch.upsert(changes, ["leadid"], **notes, **{CLOSING: closing.isoformat()})
+        _park_and_release(parked, watch, batch, notes)
 
     def read() -> DataFrame:
-        return watch.read().where(F.isnotnull("alert")).drop("earliest_contact_at")
-
-    return LiveTable([feed.apply_to(watch, arriving, load)], read)
-
-
-def _all_watched(watch: StoredTable, new_leads: DataFrame) -> DataFrame:
-    """The stored and the new leads, each once even if it is delivered again."""
-    leads = new_leads.union(watch.read().select(*WATCHED_COLUMNS)) if watch.exists() else new_leads
-    return leads.groupBy("leadid").agg(*[F.min(name).alias(name) for name in WATCHED_COLUMNS[1:]])
-
-
-def _with_alerts(watched: DataFrame, contacts: DataFrame, rules: ScoringRules) -> DataFrame:
-    closing = wall_clock(datetime.combine(rules.as_of, rules.calendar.closes))
+        alerted = watch.read().where(F.isnotnull("alert") & in_period("date_entered", since))
+        return alerted.drop("earliest_contact_at", "entry_period")
+
+    return LiveTable([feed.apply_to(parked, arriving, load)], read)
+
+
+def _leads(batch: DataFrame) -> DataFrame:
+    return batch.where(F.isnull("interaction_at")).drop("interaction_at")
+
+
+def _contacts(batch: DataFrame) -> DataFrame:
+    contacts = batch.where(F.isnotnull("interaction_at")).drop("date_entered")
+    return contacts.withColumn("contact_day", F.to_date("interaction_at"))
+
+
+def _released(parked: StoredTable, batch: DataFrame) -> DataFrame:
+    """The parked contacts of the batch's leads."""
+    if not parked.exists():
+        return _contacts(batch).limit(0)
+    return lookup(parked.read(), _leads(batch).select("leadid").distinct(), "leadid", "left_semi")
+
+
+def _changed_leads(
+    watch: StoredTable, parked: StoredTable, batch: DataFrame, closing: datetime, rules: ScoringRules
+) -> DataFrame:
+    """The new rows of the leads that the batch, or a move of the closing time, changes."""
+    no_facts = {"earliest_contact_at": "timestamp_ntz", "entry_period": "date"}
+    leads = _leads(batch).withColumns({name: F.lit(None).cast(to) for name, to in no_facts.items()})
+    contacts = _contacts(batch).unionByName(_released(parked, batch))
+    if not watch.exists():
+        return _with_alerts(leads, contacts, closing, rules)
+    earlier = narrow_to(watch.read(), batch, "leadid")
+    if watch.note(CLOSING) != closing.isoformat():
+        answered = F.col("first_interaction_at")
+        is_waiting = answered.isNull() | (answered > wall_clock(closing))
+        watched = watch.read().where(F.col("entry_period") >= rules.month_start)
+        earlier = earlier.union(watched.where(is_waiting))
+    leads = leads.unionByName(earlier.select("leadid", *FACTS))
+    return _with_alerts(leads, contacts, closing, rules).subtract(earlier)
+
+
+def _with_alerts(
+    leads: DataFrame, contacts: DataFrame, closing: datetime, rules: ScoringRules
+) -> DataFrame:
+    """Each lead once. It stays in its first partition: its day if it is watched, else its month."""
+    watched_from = F.when(in_period("date_entered", rules.month_start), F.col("date_entered"))
+    period = F.coalesce(
+        "entry_period", F.to_date(watched_from), month_start("date_entered"), F.lit(UNDATED)
+    )
+    distinct = leads.groupBy("leadid").agg(*[F.min(name).alias(name) for name in FACTS])
+    placed = distinct.withColumns({"entry_period": period, "watched_from": watched_from})
     earliest = F.least("earliest_contact_at", "interaction_at")
     times = {
         "earliest_contact_at": earliest,
-        "first_interaction_at": F.when(earliest <= closing, earliest),
-        "waited_until": F.least(earliest, closing),
+        "first_interaction_at": F.when(earliest <= wall_clock(closing), earliest),
+        "waited_until": F.least(earliest, wall_clock(closing)),
     }
-    waited = working_hours("date_entered", "waited_until", rules.calendar, clamp=True)
+    waited = working_hours("watched_from", "waited_until", rules.calendar, clamp=True)
     kind = yes_no(F.isnotnull("first_interaction_at"), "late_response", "no_response")
     return (
-        first_event_after(watched, contacts, ["leadid"], "date_entered", "interaction_at")
+        first_event_after(placed, contacts, ["leadid"], "watched_from", "interaction_at")
         .withColumns(times)
         .withColumn("waited_hours", waited)
         .withColumn("alert", F.when(F.col("waited_hours") > rules.sla_hours, kind))
-        .drop("interaction_at", "waited_until")
+        .drop("watched_from", "interaction_at", "waited_until")
     )
+
+
+def _park_and_release(
+    parked: StoredTable, watch: StoredTable, batch: DataFrame, notes: dict[str, int]
+) -> None:
+    """This follows the watch's own commit, so a stop between the two loses no contact."""
+    known = narrow_to(watch.read().select("leadid"), batch, "leadid")
+    unknown = lookup(_contacts(batch), known, "leadid", "left_anti")
+    arrived = _leads(batch).select("leadid").distinct()
+
+    def still_parked(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return lookup(stored.unionByName(changes).distinct(), arrived, "leadid", "left_anti")
+
+    with staged(parked.spark, unknown.unionByName(_released(parked, batch))) as changes:
+        parked.merge(changes, still_parked, **notes)

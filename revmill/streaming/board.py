@@ -5,43 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmill.operators.ranking import latest_per_key
 from revmill.plans.work.flatten import TASK_VERSION, is_completed, task_labels
-from revmill.plans.work.versions import ID_RANGE, id_range
+from revmill.plans.work.versions import CHANGED_RANGES, DEFAULT_IDS_PER_RANGE, ID_RANGE, merge_batch
 from revmill.sources.tables import warehouse_table
 from revmill.streaming.runtime import LAST_BATCH, Feed, LiveTable, lacks_batch
 
 CELL = ("project_id", "stage_name")
 
 
-def keep_task_board(spark: SparkSession, feed: Feed, target: str) -> LiveTable:
+def keep_task_board(
+    spark: SparkSession, feed: Feed, target: str, ids_per_range: int = DEFAULT_IDS_PER_RANGE
+) -> LiveTable:
     """Keep ``task_board``, and behind it the narrow table ``task_positions`` with one row per task.
 
-    A cell's latest change cannot be taken back when a task leaves it, so the board is counted
-    anew from the positions. That also removes cells that have become empty.
+    A cell's latest change cannot be taken back when a task leaves it, so cells are counted anew,
+    which also removes emptied ones. The board is stored per range of task ids and added up when it
+    is read. A batch thus recounts only the ranges in which it changed a task.
     """
     changes = (
         feed.read(spark, "tasks")
         .withColumns(task_labels())
-        .select("id", *TASK_VERSION, *CELL, "completed", id_range().alias(ID_RANGE))
+        .select("id", *TASK_VERSION, *CELL, "completed")
     )
     positions = warehouse_table(spark, target, "task_positions", partition_by=ID_RANGE)
-    board = warehouse_table(spark, target, "task_board")
+    board = warehouse_table(spark, target, "task_board", partition_by=ID_RANGE)
 
     def load(batch: DataFrame, **notes: int) -> None:
         if lacks_batch(positions, notes[LAST_BATCH]):
-            positions.merge(batch, _newest, **notes)
-        board.replace(_cells(positions.read()), **notes)
+            merge_batch(positions, batch, ids_per_range, **notes)
+        changed = positions.note(CHANGED_RANGES)
+        cells = _cells(positions.read_partitions(changed))
+        board.replace_partitions(cells, lambda value: int(value) in changed, **notes)
 
-    return LiveTable([feed.apply_to(board, changes, load)], board.read)
+    def read() -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("tasks", "open_tasks")]
+        last_change = F.max("last_change_at").alias("last_change_at")
+        return board.read().groupBy(*CELL).agg(*totals, last_change)
 
-
-def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(arrived), ["id"], TASK_VERSION)
+    return LiveTable([feed.apply_to(board, changes, load)], read)
 
 
 def _cells(positions: DataFrame) -> DataFrame:
-    return positions.groupBy(*CELL).agg(
+    return positions.groupBy(ID_RANGE, *CELL).agg(
         F.count("*").alias("tasks"),
         F.count_if(~is_completed()).alias("open_tasks"),
         F.max("updated_at").alias("last_change_at"),

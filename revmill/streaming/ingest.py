@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revmill.functions.dates import DAY, elapsed_micros, month_start
-from revmill.functions.json_values import STRICT_JSON, json_elements, json_id, json_text
+from revmill.functions.json_values import (
+    STRICT_JSON,
+    is_single_value,
+    json_elements,
+    json_id,
+    json_ids,
+    json_text,
+)
 from revmill.plans.scoring.inputs import normalize_interactions
 from revmill.sources.schemas import JSON_COLUMNS, SCHEMAS
 from revmill.sources.tables import warehouse_table
@@ -48,21 +55,29 @@ def ingest_interactions(spark: SparkSession, feed: Feed, target: str) -> LiveTab
 def ingest_json(spark: SparkSession, feed: Feed, target: str, name: str) -> LiveTable:
     """Load landed API files, one JSON record per line, into the typed table ``<name>_raw``.
 
-    Damaged lines go to ``<name>_quarantine`` with their text and file name. A file is read once,
-    so loading the same folder again adds nothing.
+    A line is loaded only if it is exactly one object, with an ``id`` and values of the declared
+    types. Every other line goes to ``<name>_quarantine`` with its text and file name, so none is
+    lost. A file is read once, so loading the same folder again adds nothing.
     """
     nested = JSON_COLUMNS.get(name, ())
     fields = [
         T.StructField(f.name, T.VariantType()) if f.name in nested else f for f in SCHEMAS[name]
     ]
+    record = F.from_json(
+        "value",
+        T.StructType(fields).add(RAW_LINE, T.StringType()),
+        {"columnNameOfCorruptRecord": RAW_LINE, **STRICT_JSON},
+    )
+    is_sound = F.isnull(RAW_LINE) & F.isnotnull("id") & is_single_value("value")
     lines = (
         feed.reader(spark, name)
-        .schema(T.StructType(fields).add(RAW_LINE, T.StringType()))
-        .options(columnNameOfCorruptRecord=RAW_LINE, **STRICT_JSON)
-        .format("json")
+        .format("text")
         .load()
-        .withColumn(FILE_NAME, F.col("_metadata.file_name"))
+        .select("value", F.col("_metadata.file_name").alias(FILE_NAME), record.alias("record"))
+        .select("record.*", FILE_NAME, "value")
+        .withColumn(RAW_LINE, F.when(~is_sound, F.col("value")))
         .withColumns({column: F.nullif(F.to_json(column), F.lit("null")) for column in nested})
+        .drop("value")
     )
     table = warehouse_table(spark, target, f"{name}_raw")
     quarantine = warehouse_table(spark, target, f"{name}_quarantine")
@@ -76,6 +91,18 @@ def ingest_json(spark: SparkSession, feed: Feed, target: str, name: str) -> Live
     return LiveTable([feed.apply_to(table, lines, load)], table.read)
 
 
+def ingest_projects(spark: SparkSession, feed: Feed, target: str) -> LiveTable:
+    """Load landed project files into ``projects_raw``, read with the nested ids as numbers."""
+    raw = ingest_json(spark, feed, target, "projects")
+
+    def read() -> DataFrame:
+        ids = {f"{role}_id": json_id(role) for role in ("category", "creator", "manager")}
+        typed = raw.read().withColumns({**ids, "assigned_ids": json_ids("assigned")})
+        return typed.drop(*JSON_COLUMNS["projects"])
+
+    return LiveTable(raw.queries, read)
+
+
 def ingest_tasks(spark: SparkSession, feed: Feed, target: str) -> LiveTable:
     """Load landed task files into ``tasks_raw``, read with the main nested values as columns."""
     raw = ingest_json(spark, feed, target, "tasks")

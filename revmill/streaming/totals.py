@@ -13,12 +13,12 @@ from revmill.functions.dates import hour_start, in_period, month_start, week_sta
 from revmill.functions.text import normalized
 from revmill.functions.values import floor_at_zero
 from revmill.operators.id_matching import explode_mentions
-from revmill.operators.joins import lookup
+from revmill.operators.joins import lookup, narrow_to
 from revmill.plans.billing.monthly import is_final_bill, live, recurring_lines
-from revmill.plans.contact.calls import is_call, is_missed
-from revmill.plans.scoring.handling import counters
+from revmill.plans.contact.calls import contact_counters, is_call, is_missed
 from revmill.plans.scoring.inputs import leads_of_month, product_interactions
 from revmill.settings import BillingRules, ScoringRules
+from revmill.sources.scratch import staged
 from revmill.sources.tables import warehouse_table
 from revmill.streaming.runtime import Feed, LiveTable, first_deliveries
 
@@ -103,14 +103,16 @@ def total_billing(
     table = warehouse_table(spark, target, "billing_totals", partition_by="billing_month")
 
     def load(batch: DataFrame, **notes: int) -> None:
-        invoiced = lookup(batch, live(invoices), "invoice_id", "left_semi")
+        billed = narrow_to(live(invoices), batch, "invoice_id")
+        invoiced = lookup(batch, billed, "invoice_id", "left_semi")
         changes = invoiced.groupBy(*keys).agg(
             F.count("*").alias("line_count"),
             total_or_zero("price").alias("total_features"),
             any_flag(F.col("is_final")).alias("if_final_bill"),
             total_or_zero("price", F.col("is_final")).alias("final_bill"),
         )
-        table.merge(changes, _adding_up(keys, if_final_bill=F.max), **notes)
+        with staged(spark, changes) as sums:
+            table.merge(sums, _adding_up(keys, if_final_bill=F.max), **notes)
 
     def read() -> DataFrame:
         return table.read().withColumn("total_features", floor_at_zero("total_features"))
@@ -119,15 +121,12 @@ def total_billing(
 
 
 def _contacts_per_lead(interactions: DataFrame, entries: DataFrame) -> DataFrame:
-    conditions = counters()
-    for outcome in ("answered_calls", "unanswered_calls"):
-        conditions[outcome] &= is_call()
     return (
         lookup(explode_mentions(interactions, "customer_ids", "leadid"), entries, "leadid", "inner")
         .where("interaction_at >= date_entered")
         .groupBy("leadid", week_start("date_entered").alias("entry_week"))
         .agg(
-            *conditional_counts(conditions),
+            *conditional_counts(contact_counters()),
             F.min("interaction_at").alias("first_contact_at"),
             F.max("interaction_at").alias("last_contact_at"),
         )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,13 +14,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from revmill.operators.skew import ROWS_PER_KEY_SETTING
 from revmill.session import build_session
 from revmill.sources import schemas
+from revmill.sources.tables import StoredTable
 
 PARSERS = {
     schemas.TIME: datetime.fromisoformat,
@@ -50,7 +55,9 @@ def start_test_session() -> SparkSession:
 
 def data_folder(scale: str) -> str:
     """One of the generated data sets."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{root}/{scale}"
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -136,11 +143,38 @@ def assert_matches_sql(result: DataFrame, source: str, statement: str) -> int:
     return len(rows)
 
 
+def rewritten(table: StoredTable, job: Callable[[], object]) -> int:
+    """How many of a table's partitions a job writes."""
+    before = set(table.folders())
+    job()
+    return len(set(table.folders()) - before)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as Spark prints it; after ``collect`` it shows what adaptive execution chose."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans() -> Iterator[Mapping[SparkSession, list[str]]]:
+    """Record, per session, the plan of everything that is written or collected within the block."""
+    plans = defaultdict(list)
+    write, collect = DataFrameWriter.parquet, ClassicDataFrame.collect
+
+    def recorded_write(writer: DataFrameWriter, *arguments):
+        plans[writer._df.sparkSession].append(physical_plan(writer._df))
+        return write(writer, *arguments)
+
+    def recorded_collect(rows: DataFrame):
+        plans[rows.sparkSession].append(physical_plan(rows))
+        return collect(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded_write)
+        patch.setattr(ClassicDataFrame, "collect", recorded_collect)
+        yield plans
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from revmill.cli import main
+from revmill.settings import DEFAULT_AS_OF
 from revmill.sources.lake import read_table
 from revmill.sources.tables import warehouse_table
 from revmill.sql_definitions import sql_definition
@@ -34,6 +35,12 @@ def test_daily_runs_only_the_chosen_jobs(lake, target, capsys):
     assert {path.name for path in Path(target).iterdir()} == {"projects_flat", "run_log"}
 
 
+def test_daily_needs_a_date(lake, target, capsys):
+    with pytest.raises(SystemExit):
+        run(f"daily --source {lake()} --target {target}")
+    assert "--as-of" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_report_passes_the_date_on(lake, target):
     days = ("2020-01-01", "2021-01-01")
     source = lake(leads=[{"leadid": day, "date_entered": day, "status": "New"} for day in days])
@@ -66,7 +73,7 @@ def test_stream_catches_up_with_the_landing_folder(spark, lake, target, tmp_path
 
 def test_export_loads_a_report_into_a_database_unchanged(lake, database):
     source = lake(**OddRows(seed=5).tables())
-    run(f"export lead_scores --source {source} --url '{database.url}'")
+    run(f"export lead_scores --source {source} --url '{database.url}' --as-of {DEFAULT_AS_OF}")
     assert_matches_sql(database.read_table("lead_scores"), source, sql_definition("lead_scores"))
 
 
@@ -74,6 +81,6 @@ def test_extract_copies_billing_rows_from_a_database(spark, lake, target, databa
     source = lake(**OddRows(seed=5).tables())
     for name in ("billing_lines", "invoices", "sales_ledger"):
         database.write(name, read_table(spark, source, name))
-    run(f"extract --url '{database.url}' --target {target}")
+    run(f"extract --url '{database.url}' --target {target} --as-of {DEFAULT_AS_OF}")
     extract = warehouse_table(spark, target, "billing_extract").read()
     assert assert_matches_sql(extract, source, sql_definition("billing_extract")) > 0

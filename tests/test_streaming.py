@@ -18,7 +18,7 @@ from revmill.sources.lake import read_table
 from revmill.sources.tables import warehouse_table
 from revmill.streaming import alerts, board, ingest, sessions, totals
 from revmill.streaming.runtime import Feed, LiveTable, lacks_batch
-from tests.support import arrow_table, by_key, rows_of
+from tests.support import arrow_table, by_key, rewritten, rows_of
 
 
 @pytest.fixture
@@ -211,6 +211,50 @@ def test_rows_after_closing_time_count_once_the_date_moves_on(spark, feed, targe
     assert alerts_on(3) == {"a": (9, "late_response")}
 
 
+def test_a_running_watch_follows_the_date(spark, feed, target):
+    days = [date(2026, 2, 2)]
+    running = Feed(feed.landing, interval="100 milliseconds")
+    live = alerts.watch_responses(spark, running, target, today=lambda: days[-1])
+    try:
+        land(feed, "leads", {"leadid": "a", "date_entered": monday("16:00")})
+        live.queries[0].processAllAvailable()
+        assert live.read().isEmpty()
+        days.append(date(2026, 2, 3))
+        land(feed, "leads", {"leadid": "b", "date_entered": "2026-02-03 10:00"})
+        live.queries[0].processAllAvailable()
+        assert by_key(live.read(), "leadid", "waited_hours") == {"a": 11, "b": 8}
+    finally:
+        live.stop()
+
+
+def test_the_watch_rewrites_only_changed_days_and_releases_parked_contacts(spark, feed, target):
+    watch = warehouse_table(spark, target, "response_watch", "entry_period")
+    parked = warehouse_table(spark, target, "response_watch_parked", "contact_day")
+
+    def run() -> int:
+        return rewritten(watch, lambda: alerts.watch_responses(spark, feed, target).finish())
+
+    land(feed, "leads", *[{"leadid": f"l{n}", "date_entered": f"2026-02-0{n}"} for n in (1, 2, 3)])
+    land(feed, "interactions", call(1, "old,unknown", "10:00"))
+    assert (run(), rows_of(parked.read(), "leadid")) == (3, [("old",), ("unknown",)])
+    land(feed, "leads", {"leadid": "old", "date_entered": "2025-06-01"})
+    assert (run(), rows_of(parked.read(), "leadid")) == (1, [("unknown",)])
+    for expected in (1, 0):
+        land(feed, "interactions", call(2, "l2,old", "11:00"))
+        assert (run(), rows_of(parked.read(), "leadid")) == (expected, [("unknown",)])
+
+
+def test_the_board_recounts_only_the_ranges_of_changed_tasks(spark, feed, target):
+    stored = warehouse_table(spark, target, "task_board", "id_range")
+
+    def run(*ids: int, time: str) -> int:
+        times = {"updated_at": monday(time), "loaded_at": monday(time)}
+        land(feed, "tasks", *[{"id": number, **times} for number in ids])
+        return rewritten(stored, lambda: board.keep_task_board(spark, feed, target, 10).finish())
+
+    assert [run(1, 11, 21, time="09:00"), run(11, time="10:00"), run(11, time="10:00")] == [3, 1, 0]
+
+
 def test_the_board_drops_emptied_cells_and_ignores_old_versions(spark, feed, target, crash):
     def start() -> LiveTable:
         return board.keep_task_board(spark, feed, target)
@@ -257,8 +301,20 @@ def test_damaged_json_lines_are_set_aside_and_files_load_once(spark, feed, targe
         "project": {"id": 5000000007.0},
         "assigned": [1, None, 1],
     }
-    # Damaged lines made up for the test: cut short, mistyped and no JSON at all.
-    damaged = [json.dumps(record)[:-1], '{"id": "one"}', "<html>"]
+    # Damaged lines made up for the test.
+    damaged = [
+        json.dumps(record)[:-1],
+        '{"id": "one"}',
+        '{"id": 2}{"id": 3}',
+        '{"id": 2}, {"id": 3}',
+        '{"id": 4} garbage',
+        '{"id": 4}] garbage',
+        '[{"id": 5}]',
+        "[]",
+        "",
+        '{"error": "rate limit"}',
+        "<html>",
+    ]
     Path(feed.landing, "tasks", "page1.json").write_text("\n".join([json.dumps(record), *damaged]))
     crash(start)
     start().finish()

@@ -7,7 +7,8 @@ from datetime import date, datetime
 import pytest
 
 from revmill.plans.work import reports, versions
-from tests.support import by_key, rows_of
+from revmill.sources.tables import warehouse_table
+from tests.support import by_key, rewritten, rows_of
 
 PEOPLE = [
     {"id": 1, "first_name": "Ann", "last_name": "Lee"},
@@ -80,3 +81,17 @@ def test_an_upsert_resumes_with_the_first_unfinished_batch(spark, lake, target,
         1: (None, datetime(2026, 1, 6)),
         2: ("new", datetime(2026, 3, 2)),
     }
+
+
+def test_an_upsert_rewrites_only_the_ranges_that_change(spark, lake, target):
+    table = warehouse_table(spark, target, "tasks_current", versions.ID_RANGE)
+    tasks = [task(number, "2026-02-01", "2026-02-02") for number in (1, 11, 21)]
+    later = [*tasks, task(11, "2026-02-03", "2026-02-04")]
+
+    def upsert(rows: list[dict], width: int = 10) -> int:
+        source = lake(tasks=rows)
+        return rewritten(table, lambda: reports.tasks_upsert(spark, source, target, [], width))
+
+    assert [upsert(tasks), upsert(later), upsert(later)] == [3, 1, 0]
+    with pytest.raises(ValueError, match="10 ids per range"):
+        upsert(later, width=20)
