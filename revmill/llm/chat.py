@@ -160,8 +160,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     whole = parts.where("n_parts = 1").withColumns(
         {"turns_sha256": F.sha2("transcript", 256), "loss_sha256": F.sha2("loss_text", 256)}
     )
-    split = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return whole.select(*DIGESTS.arrow.names).union(split.mapInArrow(_digest_parts, DIGESTS.spark))
+    long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.select(*DIGESTS.arrow.names).union(long.mapInArrow(_digest_parts, DIGESTS.spark))
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:

@@ -102,7 +102,7 @@ class Rendering:
 class ChatTemplate:
     """A compiled template. ``tree`` has the folded statements before, in and after its loop."""
 
-    def __init__(self, source: str, constants: Mapping[str, str | int | bool] | None = None) -> None:
+    def __init__(self, source: str, constants: Scope | None = None) -> None:
         self.tree = tuple(map(_fold, _parse(source, constants or {})))
         self._opening, self._turn, self._closing = map(_renderer, self.tree)
 

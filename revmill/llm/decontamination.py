@@ -40,7 +40,9 @@ from revmill.operators.ordered import running_sum, scan_groups
 UNKNOWN = -1
 CANDIDATES_AT_ONCE = 1 << 18
 
-FINDINGS = Layout(n_words=pa.int64(), hit_words=pa.list_(pa.int32()), item_ids=pa.list_(pa.string()))
+FINDINGS = Layout(
+    n_words=pa.int64(), hit_words=pa.list_(pa.int32()), item_ids=pa.list_(pa.string())
+)
 FREQUENCIES = Layout(shingle=pa.int64(), occurrences=pa.int64())
 
 

@@ -24,7 +24,9 @@ def text_bytes() -> Column:
     return F.octet_length("text")
 
 
-def tempered_weights(documents: DataFrame, exponent: float, size: Column | None = None) -> DataFrame:
+def tempered_weights(
+    documents: DataFrame, exponent: float, size: Column | None = None
+) -> DataFrame:
     """A ``weight`` per ``source``: its size to a power. 1 keeps the mix and 0 makes it even."""
     sizes = _source_sizes(documents, size)
     return sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
@@ -73,9 +75,8 @@ def mix_sources(
     """
     rates = repetition_rates(documents, weights, size=size, epochs=epochs)
     source = F.struct("source").alias("key")
-    seeded = documents.select(
-        F.struct("*").alias("document"), source, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    )
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    seeded = documents.select(F.struct("*").alias("document"), source, draw)
     distributions = _poisson_distributions(rates.select(source, "rate"))
     rated = measured_lookup(seeded, distributions, "key", "inner", probe=documents.select(source))
 

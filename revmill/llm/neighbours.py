@@ -123,11 +123,8 @@ class TreeIndex:
         homes: dict[int, Counter[int]] = defaultdict(Counter)
         for query_id, leaf in exact.select("query_id", "leaf").collect():
             homes[query_id][leaf] += 1
-        walks = [
-            (self._tree.value.best_bins(query), homes[query_id])
-            for query_id, query in zip(trial["id"].to_pylist(), _matrix(trial["vector"]), strict=True)
-            if query_id in homes
-        ]
+        vectors = dict(zip(trial["id"].to_pylist(), _matrix(trial["vector"]), strict=True))
+        walks = [(self._tree.value.best_bins(vectors[key]), homes[key]) for key in sorted(homes)]
         wanted = np.array([home.total() for _, home in walks])
         visits, found = 0, np.zeros(len(walks))
         while walks and _pessimistic_mean(found / wanted) < min(self._indexing.recall, 1):

@@ -118,7 +118,8 @@ class Encoder:
             self._tokenize = SentencePieceProcessor(model_proto=vocabulary.content).encode
         else:
             self._splitting = Splitting.of(json.loads(vocabulary.content))
-            self._tokenize = _tokenize_with(Tokenizer.from_buffer(vocabulary.content), self._splitting)
+            tokenizer = Tokenizer.from_buffer(vocabulary.content)
+            self._tokenize = _tokenize_with(tokenizer, self._splitting)
 
     def split(self, texts: pa.Array) -> Words:
         """Cut texts into pre-tokens. No byte is dropped, and null has none."""

@@ -99,7 +99,8 @@ class SuffixSorter:
     def _sort(self, suffixes: np.ndarray) -> np.ndarray:
         ordering = self._sort_directly(suffixes)
         while len(ordering.tied):
-            ordering.refine(np.sign(self._rank_gap(ordering.items[ordering.tied], ordering.pivots())))
+            gaps = self._rank_gap(ordering.items[ordering.tied], ordering.pivots())
+            ordering.refine(np.sign(gaps))
         return ordering.items
 
     def _sort_directly(self, suffixes: np.ndarray) -> _Ordering:

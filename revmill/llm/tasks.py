@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -28,6 +27,8 @@ SLICE_BYTES = 4 << 20
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_supplied_applications: set[str] = set()
+
 
 class Layout:
     """The columns of the rows that a task returns."""
@@ -91,12 +92,9 @@ def store(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the application's Python workers."""
-    _ship_once(spark.sparkContext.applicationId)
-
-
-@cache
-def _ship_once(application: str) -> None:
-    spark = SparkSession.active()
+    application = spark.sparkContext.applicationId
+    if application in _supplied_applications:
+        return
     package = __name__.partition(".")[0]
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as target:
@@ -105,6 +103,7 @@ def _ship_once(application: str) -> None:
     folder, name = scratch_path(spark, "code"), f"{package}-{application}.zip"
     Folder(spark, folder).create(name, archive.getvalue())
     spark.sparkContext.addPyFile(f"{folder}/{name}")
+    _supplied_applications.add(application)
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:

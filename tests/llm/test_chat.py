@@ -42,7 +42,7 @@ def awkward_text(rng: random.Random) -> str:
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
-        ("{{ upper(m.role) + ':' + trim(m['content']) }};", "SYSTEM:Be brief.;USER:Hi;ASSISTANT:🙂!;"),
+        ("{{ upper(m.role) + ':' + trim(m['content']) }}", "SYSTEM:Be brief.USER:HiASSISTANT:🙂!"),
         ("{{ loop.index - 1 }}/{{ loop.length }}{{ '' if loop.last else ',' }}", "0/3,1/3,2/3"),
         ("{% if loop.first %}a{% elif loop.index % 2 == 0 %}b{% else %}c{% endif %}", "abc"),
         ("{% if m.role in ['user', 'tool'] or not length(m.content) < 5 %}x{% endif %}", "xx"),
@@ -94,7 +94,8 @@ def test_escaping_hides_control_strings_reversibly(spark):
     rng = random.Random(7)
     texts = frame(spark, [(awkward_text(rng),) for _ in range(3_000)], "text string")
     escaped = texts.withColumn("escaped", STANDARD_CONTROLS.escape("text"))
-    for text, hidden, restored in escaped.select("*", STANDARD_CONTROLS.unescape("escaped")).collect():
+    round_trips = escaped.withColumn("restored", STANDARD_CONTROLS.unescape("escaped"))
+    for text, hidden, restored in round_trips.collect():
         assert restored == text
         assert not any(control in hidden for control in STANDARD_CONTROLS.strings)
 

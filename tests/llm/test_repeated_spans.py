@@ -67,7 +67,8 @@ def test_buckets_form_the_suffix_array(data, step, bucket_size):
 
 
 @pytest.mark.parametrize(
-    ("width", "spreading"), [(50, Spreading()), (50, FINELY_SPREAD), (9, FINELY_SPREAD), (130, FINELY_SPREAD)]
+    ("width", "spreading"),
+    [(50, Spreading()), (50, FINELY_SPREAD), (9, FINELY_SPREAD), (130, FINELY_SPREAD)],
 )
 def test_removal_equals_brute_force(spark, width, spreading):
     rows = corpus()

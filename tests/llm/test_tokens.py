@@ -82,7 +82,9 @@ def test_texts_stay_whole_for_an_unknown_way_of_splitting():
     assert encode(Encoder(Vocabulary(".json", content)), [text]) == [expected]
 
 
-@given(st.dictionaries(st.binary(min_size=1, max_size=23), st.integers(0, 23)), st.lists(st.binary()))
+@given(
+    st.dictionaries(st.binary(min_size=1, max_size=23), st.integers(0, 23)), st.lists(st.binary())
+)
 def test_the_length_table_answers_like_a_dictionary(lengths, others):
     table = LengthTable(pa.array(list(lengths), pa.binary()), np.array(list(lengths.values())))
     asked = [*lengths, *others, *[key + b"\x00" for key in lengths], *[key * 30 for key in lengths]]
@@ -151,7 +153,8 @@ def test_unordered_shards_keep_the_order_of_their_input(spark, target):
     layout = FileLayout(dictionary_ids=False)
     shards = write_token_shards(rows, target, tokenizer_file(BYTES), 0, order_by=(), layout=layout)
     assert shards.manifest.count() > 1
-    assert rows_of(shards.documents(), "start", "doc_id") == [(3 * n, n * 7 % 20) for n in range(20)]
+    found = rows_of(shards.documents(), "start", "doc_id")
+    assert found == [(3 * n, n * 7 % 20) for n in range(20)]
 
 
 def test_no_documents_make_an_empty_data_set(spark, target):
