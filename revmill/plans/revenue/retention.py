@@ -64,7 +64,7 @@ def paying_streaks(amounts: DataFrame) -> DataFrame:
 def lapsed_without_final_bill(
     billing_lines: DataFrame, as_of: date, quiet_months: int
 ) -> DataFrame:
-    """Subscriptions unbilled for ``quiet_months`` whole months, judged by the lines up to ``as_of``.
+    """Subscriptions unbilled for ``quiet_months`` whole months, by the lines up to ``as_of``.
 
     A final bill counts if it is from the last paying month or later, so a refund after it does not
     hide it, and one from before a subscription came back does not excuse a second leaving.

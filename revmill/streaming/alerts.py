@@ -84,7 +84,11 @@ def _released(parked: StoredTable, batch: DataFrame) -> DataFrame:
 
 
 def _changed_leads(
-    watch: StoredTable, parked: StoredTable, batch: DataFrame, closing: datetime, rules: ScoringRules
+    watch: StoredTable,
+    parked: StoredTable,
+    batch: DataFrame,
+    closing: datetime,
+    rules: ScoringRules,
 ) -> DataFrame:
     """The new rows of the leads that the batch, or a move of the closing time, changes."""
     no_facts = {"earliest_contact_at": "timestamp_ntz", "entry_period": "date"}

@@ -97,7 +97,7 @@ def test_silent_churn_of_a_past_day_ignores_what_came_later(spark, lake):
 
 
 def test_anomalies_need_three_months_and_a_factor_of_three(spark, lake):
-    lines = monthly(up=[10, 12, 50, 37], down=[30, 30, 30, 9], edge=[10, 10, 10, 30], new=[1, 1, 99])
+    lines = monthly(up=[10, 12, 50, 37], down=[30, 30, 30, 9], edge=[3, 3, 3, 9], new=[1, 1, 99])
     found = reports.billing_anomalies(spark, lake(billing_lines=lines))
     assert rows_of(found) == [("down", APR, 9, 30.0, "drop"), ("up", APR, 37, 12.0, "spike")]
 
