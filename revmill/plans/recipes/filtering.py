@@ -40,7 +40,10 @@ def live_invoices(spark: SparkSession, source: str) -> DataFrame:
 
 
 def real_leads(spark: SparkSession, source: str) -> DataFrame:
-    """Leads of any product and date that no id, name or status marks as a test."""
+    """Leads of any product and date that no id, name or status marks as a test.
+
+    A lead without a full name or without a status is left out too.
+    """
     real = read_table(spark, source, "leads").where(is_real_lead() & has_real_status())
     return real.select("leadid", "first_name", "last_name", "status")
 

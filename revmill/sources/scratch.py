@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
@@ -35,23 +35,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str = "step", options: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Compute rows once into shared storage and continue from there.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the
-    columns they need and are planned with the table's real size.
+    columns they need and are planned with the table's real size. ``options`` go to the writer.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, /, **measures: Column
+    rows: DataFrame, label: str, options: Mapping[str, Any] | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, plus aggregates of the rows that are taken while they are written."""
     seen = Observation()
-    return materialize(rows.observe(seen, *named(measures)), label), seen.get
+    return materialize(rows.observe(seen, *named(measures)), label, options), seen.get
 
 
 @contextmanager
