@@ -29,8 +29,8 @@ from revmill.llm.arrays import (
     slices_within,
     tally,
 )
+from revmill.llm.columns import BOX, private_name
 from revmill.llm.tasks import Layout, byte_lengths, ship_library, store
-from revmill.session import session_settings
 
 LOW_HALF = 0xFFFFFFFF
 
@@ -39,10 +39,10 @@ TALLIES = Layout(block=pa.int64(), bucket=pa.int64(), tails=pa.binary(), counts=
 
 # Parquet settings for few, large rows that are compressed already.
 BLOCK_FILES = {
-    "spark.sql.parquet.compression.codec": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(16 << 20),
-    "parquet.page.size.row.check.min": "1",
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
 }
 
 
@@ -58,14 +58,12 @@ class Blocks:
                     packed, size = _serialize(batch[part]), sizes[part].sum()
                     yield BLOCKS.batch(block=[next(numbers)], text_bytes=[size], packed=[packed])
 
-        spark = documents.sparkSession
-        ship_library(spark)
-        typed = documents.withColumns(
-            {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
-        )
-        with session_settings(spark, BLOCK_FILES):
-            packed = typed.mapInArrow(pack, BLOCKS.spark)
-            stored, seen = store(packed, "blocks", size=F.sum("text_bytes"))
+        ship_library(documents.sparkSession)
+        own = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
+        typed = documents.withColumns(own)
+        plain = typed.toDF(*[name if name in own else private_name() for name in typed.columns])
+        packed = plain.mapInArrow(pack, BLOCKS.spark)
+        stored, seen = store(packed, "blocks", BLOCK_FILES, size=F.sum("text_bytes"))
         self._row_type = to_arrow_type(typed.schema.toNullable())
         self._stored = stored.select("block", "packed")
         self.text_bytes = seen["size"] or 0
@@ -121,13 +119,13 @@ class Blocks:
         compute: Callable[[pa.RecordBatch, pa.Table], Mapping[str, Any]],
         layout: Layout,
     ) -> DataFrame:
-        """Each document as the struct ``document``, beside the columns that ``compute`` gives."""
+        """Each document as the struct ``BOX``, beside the columns that ``compute`` gives."""
         row_type = self._row_type
-        whole = Layout(document=row_type, **{field.name: field.type for field in layout.arrow})
+        whole = Layout(**{BOX: row_type}, **layout.types)
 
         def extend(_: int, rows: pa.RecordBatch, received: pa.Table) -> list[pa.RecordBatch]:
-            boxed = rows.to_struct_array().cast(row_type)
-            return [whole.batch(document=boxed, **compute(rows, received))]
+            boxed = rows.rename_columns(row_type.names).to_struct_array().cast(row_type)
+            return [whole.batch(**{BOX: boxed}, **compute(rows, received))]
 
         return self.deliver(messages, extend, whole)
 

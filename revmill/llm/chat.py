@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from revmill.functions.values import ColumnLike
 from revmill.llm.chat_template import ChatTemplate
-from revmill.llm.tasks import Layout, ship_library, with_fields
+from revmill.llm.columns import with_fields
+from revmill.llm.tasks import Layout, ship_library
 from revmill.operators.joins import measured_lookup
 from revmill.operators.ordered import position, scan_groups
 
@@ -115,7 +116,7 @@ def format_conversations(
         (F.col("part") * part_turns).alias("skipped"),
         "total",
     )
-    rendered = with_fields(_parts(turns, part_turns), render(arguments), RENDERED)
+    rendered = with_fields(_parts(turns, part_turns), render(arguments), RENDERED.types)
     return rendered.select("key.conv_id", "part", "n_parts", "text", "loss_spans")
 
 
@@ -161,7 +162,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         {"turns_sha256": F.sha2("transcript", 256), "loss_sha256": F.sha2("loss_text", 256)}
     )
     long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return whole.select(*DIGESTS.arrow.names).union(long.mapInArrow(_digest_parts, DIGESTS.spark))
+    return whole.select(*DIGESTS.types).union(long.mapInArrow(_digest_parts, DIGESTS.spark))
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:

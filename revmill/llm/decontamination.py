@@ -33,6 +33,7 @@ from revmill.llm.arrays import (
     slices_within,
     tally,
 )
+from revmill.llm.columns import box, private_name, unbox
 from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, ship_library, store
 from revmill.llm.words import NOT_ALPHANUMERIC, ngram_starts, sequence_hashes, split_words
 from revmill.operators.ordered import running_sum, scan_groups
@@ -154,31 +155,30 @@ def mark_contamination(
     """
     ship_library(documents.sparkSession)
     first, *later = _benchmark_shards(benchmark, shard_bytes)
-    found = F.col("n_words")
-    marked = documents.withColumn("n_words", _findings(documents, first, matching))
+    so_far, latest = private_name(), private_name()
+    found = F.col(so_far)
+    marked = documents.withColumn(so_far, _findings(documents, first, matching))
     for items in later:
         marked, _ = store(marked, "marked")
-        marked = marked.withColumn("hit_words", _findings(marked, items, matching))
         united = found
         for name in ("hit_words", "item_ids"):
-            united = united.withField(name, F.array_union(found[name], F.col("hit_words")[name]))
-        marked = marked.withColumns({"n_words": united, "hit_words": F.lit(0)})
-    return marked.withColumns(
-        {
-            "n_words": found["n_words"],
-            "hit_words": F.sort_array(found["hit_words"]),
-            "item_ids": F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))),
-        }
-    )
+            united = united.withField(name, F.array_union(found[name], F.col(latest)[name]))
+        searched = marked.withColumn(latest, _findings(marked, items, matching))
+        marked = searched.withColumn(so_far, united).drop(latest)
+    results = {
+        "n_words": found["n_words"],
+        "hit_words": F.sort_array(found["hit_words"]),
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))),
+    }
+    return marked.withColumns(results).drop(so_far)
 
 
 def remove_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The documents, with all their columns, in which no window of the benchmark occurs."""
-    boxed = documents.select("text", F.struct("*").alias("document"))
-    marked = mark_contamination(boxed, benchmark, matching)
-    return marked.where(F.size("hit_words") == 0).select("document.*")
+    marked = mark_contamination(documents.select("text", box()), benchmark, matching)
+    return unbox(marked.where(F.size("hit_words") == 0))
 
 
 def _benchmark_shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:

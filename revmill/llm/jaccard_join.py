@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from revmill.llm.arrays import bounds_of, elements_of, list_array
 from revmill.llm.blocks import Blocks, Repeats
+from revmill.llm.columns import unbox
 from revmill.llm.count_tree import CountTree
 from revmill.llm.tasks import SLICE_BYTES, Layout, store
 from revmill.llm.waves import meet_in_waves
@@ -106,7 +107,7 @@ class JaccardJoin:
 
         others = self._grouped().where("first.block <> block OR first.row <> row")
         judged = self._blocks.annotate(others.select("block", "row"), judge, VERDICTS)
-        return judged.where("stays").select("document.*")
+        return unbox(judged.where("stays"))
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id`` and ``class_id``, the least id among the rows with the same set."""
@@ -127,7 +128,8 @@ class JaccardJoin:
         links = links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct()
         links, _ = store(links, "links")
         for end in "ab":
-            links = lookup(links, self._class_ids().toDF(end, f"id_{end}"), end, spread_by="ab")
+            class_ids = self._class_ids().toDF(end, f"id_{end}")
+            links = lookup(links, class_ids, end, spread_by=["a", "b"])
         return links.select(
             F.least("id_a", "id_b").alias("class_a"),
             F.greatest("id_a", "id_b").alias("class_b"),

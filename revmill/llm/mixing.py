@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmill.functions.values import or_zero
+from revmill.llm.columns import BOX, box, unbox
 from revmill.llm.tasks import store
 from revmill.operators.joins import measured_lookup, null_safe_join
 
@@ -19,11 +20,6 @@ from revmill.operators.joins import measured_lookup, null_safe_join
 DEVIATIONS, MARGIN = 9, 20
 
 
-def text_bytes() -> Column:
-    """The usual measure of a document's size."""
-    return F.octet_length("text")
-
-
 def tempered_weights(
     documents: DataFrame, exponent: float, size: Column | None = None
 ) -> DataFrame:
@@ -76,22 +72,21 @@ def mix_sources(
     rates = repetition_rates(documents, weights, size=size, epochs=epochs)
     source = F.struct("source").alias("key")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    seeded = documents.select(F.struct("*").alias("document"), source, draw)
+    seeded = documents.select(box(), source, draw)
     distributions = _poisson_distributions(rates.select(source, "rate"))
     rated = measured_lookup(seeded, distributions, "key", "inner", probe=documents.select(source))
 
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda share: share <= uniform))
-    counted = rated.select("document", "draw", count.alias("copies"))
+    counted = rated.select(BOX, "draw", count.alias("copies"))
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
-    copies = counted.select("document", "draw", F.explode(numbers).alias("copy"))
-    row = F.col("document").withField("copy", F.col("copy"))
-    keyed = copies.select(row.withField("shuffle_key", F.xxhash64("draw", "copy")).alias("row"))
-    return keyed.select("row.*").repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    copies = counted.select(BOX, "draw", F.explode(numbers).alias("copy"))
+    keyed = unbox(copies, copy=F.col("copy"), shuffle_key=F.xxhash64("draw", "copy"))
+    return keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
 
 
 def _source_sizes(documents: DataFrame, size: Column | None) -> DataFrame:
-    counted = F.greatest(or_zero(text_bytes() if size is None else size), F.lit(0))
+    counted = F.greatest(or_zero(F.octet_length("text") if size is None else size), F.lit(0))
     sizes = documents.groupBy("source").agg(F.sum(counted).cast("double").alias("size"))
     return sizes.where("size > 0")
 

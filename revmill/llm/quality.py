@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmill.llm.arrays import bytes_of, elements_of, list_array, owners, tally
-from revmill.llm.tasks import FREE_SHUFFLE_FILES, Layout, per_text, store, with_fields
+from revmill.llm.columns import with_fields
+from revmill.llm.tasks import FREE_SHUFFLE_FILES, Layout, per_text, store
 from revmill.llm.words import (
     WHITE_SPACE,
     Words,
@@ -78,7 +79,7 @@ class QualityModel:
             slots, values, bounds = hashed_features(texts, training)
             return {"score": _logistic(np.add.reduceat(weights.value[slots] * values, bounds[:-1]))}
 
-        return with_fields(documents, per_text(spark, predict, SCORES), SCORES)
+        return with_fields(documents, per_text(spark, predict, SCORES), SCORES.types)
 
 
 def train_quality_model(
@@ -169,7 +170,7 @@ def _examples(
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
     features = per_text(documents.sparkSession, featurize, FEATURES)
-    examples, seen = store(with_fields(texts, features, FEATURES).drop("text"), "examples")
+    examples, seen = store(with_fields(texts, features, FEATURES.types).drop("text"), "examples")
     return examples, seen["rows"]
 
 

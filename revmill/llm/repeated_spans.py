@@ -41,6 +41,7 @@ from revmill.llm.arrays import (
     strings_of,
 )
 from revmill.llm.blocks import Blocks, Repeats, bucket_of, unpack
+from revmill.llm.columns import unbox
 from revmill.llm.suffix_array import SuffixSorter
 from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths
 from revmill.llm.words import hash_strings
@@ -102,8 +103,7 @@ def remove_repeated_spans(
     sent = blocks.deliver(anchors, send, PARCELS)
     marks = sent.groupBy("bucket").applyInArrow(sort_bucket, MARKS.spark)
     cut = blocks.annotate(marks, partial(_cut_out, width=min_bytes), REMAINS)
-    row = F.col("document").withField("spans", F.col("spans")).withField("kept", F.col("kept"))
-    return cut.select(row.alias("row")).select("row.*")
+    return unbox(cut, spans=F.col("spans"), kept=F.col("kept"))
 
 
 def _find_stretches(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from revmill.llm.arrays import slices_within
 from revmill.session import session_settings
@@ -31,19 +30,16 @@ _supplied_applications: set[str] = set()
 
 
 class Layout:
-    """The columns of the rows that a task returns."""
+    """The columns of the rows that a task returns, as an Arrow and as a Spark schema."""
 
     def __init__(self, **types: pa.DataType) -> None:
+        self.types = types
         self.arrow = pa.schema(types)
-
-    @property
-    def spark(self) -> StructType:
-        """The columns as a Spark schema."""
-        return from_arrow_schema(self.arrow)
+        self.spark = from_arrow_schema(self.arrow)
 
     def batch(self, **columns: Any) -> pa.RecordBatch:
         """Rows from one list, NumPy array or Arrow array per column."""
-        return pa.record_batch([columns[name] for name in self.arrow.names], schema=self.arrow)
+        return pa.record_batch([columns[name] for name in self.types], schema=self.arrow)
 
     def table(self, **columns: Any) -> pa.Table:
         """``batch`` as a table. Without columns it has no rows."""
@@ -74,20 +70,15 @@ def per_text(
     return F.arrow_udf(evaluate, layout.spark).asNondeterministic()(F.col("text").cast("string"))
 
 
-def with_fields(rows: DataFrame, struct: Column, layout: Layout) -> DataFrame:
-    """Add a struct's fields as columns. They replace columns of the same name, and no others."""
-    holder, *_ = names = layout.arrow.names
-    held = rows.withColumn(holder, struct)
-    return held.withColumns({name: F.col(holder)[name] for name in names})
-
-
-def store(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def store(
+    rows: DataFrame, label: str, options: Mapping[str, Any] | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to shared storage and free the shuffle files that led to them.
 
     Returns the stored rows and the given aggregates of them, with their number as ``rows``.
     """
     with session_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
-        return materialize_measured(rows, label, rows=F.count("*"), **measures)
+        return materialize_measured(rows, label, options, rows=F.count("*"), **measures)
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmill.llm.arrays import bounds_of, bytes_of, scramble, slices_within, strings_of
+from revmill.llm.columns import with_fields
 from revmill.llm.pretokens import ID_BYTES, Encoder, Vocabulary, worker_encoder
-from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, ship_library, with_fields
+from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, ship_library
 
 # A key holds a pre-token's bytes and, in its last byte, their number.
 KEY_BYTES = 24
@@ -94,7 +95,7 @@ def count_tokens(
         so_far = bounds_of(lengths[pretokens.codes])
         return {"n_bytes": byte_lengths(texts), "n_tokens": np.diff(so_far[pretokens.bounds])}
 
-    return with_fields(documents, per_text(spark, count, COUNTS), COUNTS)
+    return with_fields(documents, per_text(spark, count, COUNTS), COUNTS.types)
 
 
 def _frequent_lengths(

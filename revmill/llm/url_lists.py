@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmill.functions.values import ColumnLike
+from revmill.llm.columns import box, unbox
 from revmill.operators.joins import lookup, measured_lookup
 from revmill.operators.ordered import Scan, next_value, scan_groups
 from revmill.sources.scratch import materialize_measured
@@ -91,10 +92,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = _as_of(questions, intervals).groupBy("moment")
     verdicts = active.agg(F.max_by(listing, precedence).alias("listing"))
 
-    boxed = captures.select(F.struct("*").alias("capture"), moment)
+    judged = lookup(captures.select(box(), moment), verdicts, "moment", probe=moments)
     blocked = F.equal_null("listing.action", F.lit(BLOCK))
-    row = F.col("capture").withField("listing", F.col("listing")).withField("blocked", blocked)
-    return lookup(boxed, verdicts, "moment", probe=moments).select(row.alias("row")).select("row.*")
+    return unbox(judged, listing=F.col("listing"), blocked=blocked)
 
 
 def _as_of(questions: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revmill.llm.arrays import bounds_of
+from revmill.llm.columns import BOX
 from revmill.llm.count_tree import CountTree
 from revmill.llm.jaccard_join import JaccardJoin, Similarity
 from tests.llm.support import documents, edited, prose, with_odd_rows
@@ -98,7 +99,7 @@ def test_classes_and_pairs_equal_brute_force(splitting):
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "A B C D E"), (7, "a b c d"), (8, "a b c")]
     rows += [(9, None), (9, None), (None, "alone")]
-    clashing = documents(spark, rows).withColumns({"stays": F.lit("x"), "document": F.lit("y")})
+    clashing = documents(spark, rows).withColumns({"stays": F.lit("x"), BOX: F.lit("y")})
     kept = JaccardJoin(clashing, Similarity(shingle_words=1, percent=80)).representatives()
     expected = [(None, "alone"), (5, "a b c d e"), (8, "a b c"), (9, None), (9, None)]
     assert rows_of(kept) == [(*row, "x", "y") for row in expected]

@@ -9,6 +9,7 @@ from itertools import accumulate, count, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from revmill.llm.columns import BOX
 from revmill.llm.mixing import mix_sources, repetition_rates, tempered_weights
 from tests.llm.support import documents
 from tests.support import by_key, frame, rows_of
@@ -66,9 +67,9 @@ def test_the_mix_is_the_same_in_any_layout_and_without_broadcasts(corpus, weight
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None, "a"), (1, "", "a"), (2, "x" * 10**5, "a"), (2, "x" * 10**5, "a")]
     odd = documents(spark, [*rows, (3, None, "sizeless")], SCHEMA)
-    clashing = odd.withColumns({name: F.lit(name) for name in ("copy", "rate", "key", "document")})
+    clashing = odd.withColumns({name: F.lit(name) for name in ("copy", "rate", "key", BOX)})
     mixed = mix_sources(clashing, tempered_weights(clashing, 0.5), epochs=30)
-    copies = Counter(rows_of(mixed, "doc_id", "copy", "rate", "key", "document"))
+    copies = Counter(rows_of(mixed, "doc_id", "copy", "rate", "key", BOX))
     assert {(row[0], times) for row, times in copies.items()} == {(None, 1), (1, 1), (2, 2)}
-    assert {row[2:] for row in copies} == {("rate", "key", "document")}
+    assert {row[2:] for row in copies} == {("rate", "key", BOX)}
     assert mix_sources(odd.limit(0), tempered_weights(odd.limit(0), 0.5)).isEmpty()

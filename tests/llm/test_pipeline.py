@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from revmill.llm.columns import BOX
 from revmill.llm.token_shards import TokenShards
 from revmill.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import data_folder, rows_of
 
 SCHEMA = "doc_id long, text string, source string"
-CLASHING = ("score", "document", "block", "n_words", "copy", "shard")
+CLASHING = ("score", BOX, "block", "n_words", "copy", "shard", "dotted.name")
 JUNK, COPY, NEAR_COPY, LEAK = range(9_001, 9_005)
 
 
@@ -45,7 +46,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, source):
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, source))
-        assert docs.dtypes == columns and set(rows_of(docs, *CLASHING)) == {CLASHING}
+        assert docs.dtypes == columns and {row[3:] for row in rows_of(docs)} == {CLASHING}
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id") if doc_id])
     assert kept[:3] == [[1, 1, 2, COPY, NEAR_COPY, LEAK], [1, 2, LEAK], [1, 2]]
     stored = corpus_pipeline.write_token_ids(spark, docs, source)
