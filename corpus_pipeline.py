@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmill.llm import queries
+from revmill.llm.columns import box, unbox
 from revmill.llm.decontamination import remove_contaminated
 from revmill.llm.jaccard_join import JaccardJoin
 from revmill.llm.mixing import mix_sources, tempered_weights
@@ -25,9 +26,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged like an empty one, and repeated rows share their fate.
     """
-    boxed = docs.select("text", F.struct("*").alias("document"))
-    scored = queries.quality_model(spark, sf_dir).score(boxed)
-    return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select("document.*")
+    scored = queries.quality_model(spark, sf_dir).score(docs.select("text", box()))
+    return unbox(scored.where(F.col("score") >= queries.QUALITY_THRESHOLD))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,8 @@ def mix_and_shuffle(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Copies keep their id. A null source is a source like any other.
     """
-    boxed = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
-    mixed = mix_sources(boxed, tempered_weights(docs, queries.SOURCE_EXPONENT))
-    return mixed.select("document.*")
+    weights = tempered_weights(docs, queries.SOURCE_EXPONENT)
+    return unbox(mix_sources(docs.select("doc_id", "source", "text", box()), weights))
 
 
 def write_token_ids(
