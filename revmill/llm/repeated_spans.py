@@ -5,7 +5,7 @@ shorter strings in it. Equal windows have equal anchors, so the suffix array can
 each bucket of anchors. Neighbouring windows mostly share their anchor and travel as one *stretch*.
 
 1. All anchors are counted. A suffix whose anchor occurs once repeats nothing and stays at home.
-2. The other stretches go to their buckets, copies within a block only once. The windows of a very
+2. The other stretches go to their buckets, equal ones of a block only once. The windows of a very
    frequent anchor are dealt out singly, by all their bytes.
 3. Each bucket sorts its suffixes blockwise (see ``suffix_array``) and marks every suffix that has
    the same window as one of a smaller document.
@@ -50,8 +50,10 @@ from revmill.llm.words import hash_strings
 STRETCH_WINDOWS = 32
 WINDOWS_AT_ONCE = 1 << 15
 
-PLACE = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("windows", "u1")])
-MARK = np.dtype([("start", "<u4"), ("windows", "<u4")])
+PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("windows", "u1")])
+# A mark has a bit per window. With a twin it holds only where that stretch is marked too.
+MARK = np.dtype([("start", "<i4"), ("windows", "<u4"), ("twin", "<i4")])
+NO_TWIN = -1
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 PARCELS = Layout(
@@ -147,7 +149,10 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
 def _shared_stretches(
     block: int, rows: pa.RecordBatch, repeats: Repeats, width: int, spreading: Spreading
 ) -> Iterator[pa.Table]:
-    """The block's stretches that may repeat, with the ``route`` to take and whether ``is_copy``."""
+    """The block's stretches that may repeat, each with the ``route`` to take and its ``twin``.
+
+    The twin is where its document first has the same bytes. A copy has none.
+    """
     data, bounds = bytes_of(rows["text"])
     doc_ids = rows["doc_id"].fill_null(0).to_numpy()
     longest = width + STRETCH_WINDOWS - 1
@@ -156,19 +161,25 @@ def _shared_stretches(
     def spell(starts: np.ndarray, windows: np.ndarray) -> pa.Table:
         sizes = windows + width - 1
         flat = from_each_byte[starts][np.arange(longest) < sizes[:, None]]
-        columns = {
-            "block": np.full(len(starts), block),
-            "doc_id": doc_ids[np.searchsorted(bounds, starts, "right") - 1],
-            "start": starts,
-            "text": binary_array(flat, bounds_of(sizes)),
-        }
-        return pa.table(columns | {"is_copy": _is_copy(pa.table(columns))})
+        stretches = pa.table(
+            {
+                "block": np.full(len(starts), block),
+                "doc_id": doc_ids[np.searchsorted(bounds, starts, "right") - 1],
+                "start": starts,
+                "text": binary_array(flat, bounds_of(sizes)),
+            }
+        )
+        codes = _codes(stretches)
+        is_original = ~_is_copy(stretches, codes)
+        twins = np.full(len(starts), NO_TWIN)
+        twins[is_original] = _least_of_equals(starts[is_original], codes[is_original])
+        return stretches.append_column("twin", [twins])
 
     starts, windows, anchors = _find_stretches(rows, width)
     counts = repeats.counts(anchors)
     starts, windows, anchors, counts = (x[counts > 1] for x in (starts, windows, anchors, counts))
     stretches = spell(starts, windows).append_column("route", [anchors])
-    is_hot = (counts > spreading.hot_stretches) & ~stretches["is_copy"].to_numpy()
+    is_hot = (counts > spreading.hot_stretches) & (stretches["twin"].to_numpy() == starts)
     yield stretches.filter(~is_hot)
     starts, windows = starts[is_hot], windows[is_hot]
     for part in slices_within(windows, 8 * WINDOWS_AT_ONCE):
@@ -177,24 +188,35 @@ def _shared_stretches(
         yield singles.append_column("route", [hash_strings(strings_of(singles["text"]))])
 
 
-def _is_copy(stretches: pa.Table) -> np.ndarray:
+def _codes(stretches: pa.Table) -> np.ndarray:
+    """A number for each stretch that is the same for the same bytes."""
+    return stretches["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+
+def _least_of_equals(values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    least = np.full(codes.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, values)
+    return least[codes]
+
+
+def _is_copy(stretches: pa.Table, codes: np.ndarray) -> np.ndarray:
     """Whether the same bytes are also here from a smaller document, so all their windows repeat."""
-    encoded = stretches["text"].combine_chunks().dictionary_encode()
-    codes, doc_ids = encoded.indices.to_numpy(), stretches["doc_id"].to_numpy()
-    least = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(least, codes, doc_ids)
-    return doc_ids > least[codes]
+    doc_ids = stretches["doc_id"].to_numpy()
+    return doc_ids > _least_of_equals(doc_ids, codes)
 
 
 def _parcels(block: int, stretches: pa.Table, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A compressed parcel for each bucket. Copies are marked here and just pass through one."""
-    is_copy = stretches["is_copy"].to_numpy()
-    for marks in _marks(stretches.filter(is_copy), width)["marks"]:
+    """A compressed parcel of distinct stretches for each bucket.
+
+    The others are marked here, and their marks just pass through some bucket.
+    """
+    travels = stretches["twin"].to_numpy() == stretches["start"].to_numpy()
+    for marks in _marks(stretches.filter(~travels), width)["marks"]:
         anywhere = bucket_of(scramble(np.array([block])), buckets)
         yield PARCELS.batch(
             bucket=anywhere, block=[block], places=[None], texts=[None], marks=[marks.as_py()]
         )
-    originals = stretches.filter(~is_copy)
+    originals = stretches.filter(travels)
     targets = bucket_of(originals["route"].to_numpy(), buckets)
     order = np.argsort(targets, kind="stable")
     originals, targets = originals.take(order), targets[order]
@@ -221,6 +243,7 @@ def _open_parcels(parcels: pa.RecordBatch, width: int) -> pa.Table:
             "doc_id": places["doc_id"].copy(),
             "start": places["start"].copy(),
             "text": binary_array(np.frombuffer(b"".join(texts), np.uint8), bounds),
+            "twin": np.full(len(places), NO_TWIN, np.int8),
         }
     )
 
@@ -233,7 +256,7 @@ def _mark_bucket(
 
     def release_copies() -> pa.RecordBatch:
         stretches = pa.concat_tables(held)
-        is_copy = _is_copy(stretches)
+        is_copy = _is_copy(stretches, _codes(stretches))
         held[:] = [stretches.filter(~is_copy)]
         return _marks(stretches.filter(is_copy), width)
 
@@ -273,17 +296,25 @@ def _marks(stretches: pa.Table, width: int, bits: np.ndarray | None = None) -> p
     order = np.flatnonzero(bits)
     order = order[np.argsort(blocks[order], kind="stable")]
     firsts, lengths = runs(run_heads(blocks[order]))
-    marks = np.rec.fromarrays([stretches["start"].to_numpy()[order], bits[order]], MARK)
+    marks = np.rec.fromarrays([stretches["start"], bits, stretches["twin"]], MARK)[order]
     return MARKS.batch(block=blocks[order[firsts]], marks=binary_array(marks, bounds_of(lengths)))
 
 
+def _marked_windows(marks: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Twins of single windows are followed first, because a stretch's twin may consist of them."""
+    is_repeated = np.zeros(n_bytes + 1, bool)
+    has_twin = marks["twin"] != NO_TWIN
+    for chosen in (marks[~has_twin], marks[has_twin & (marks["windows"] == 1)], marks[has_twin]):
+        bits = np.unpackbits(chosen["windows"].copy().view(np.uint8), bitorder="little")
+        mark, step = np.nonzero(bits.view(bool).reshape(-1, STRETCH_WINDOWS))
+        twins = chosen["twin"][mark]
+        is_repeated[chosen["start"][mark] + step] = (twins == NO_TWIN) | is_repeated[twins + step]
+    return is_repeated
+
+
 def _cut_out(rows: pa.RecordBatch, messages: pa.Table, width: int) -> dict[str, pa.Array]:
     data, bounds = bytes_of(rows["text"])
-    marks, _ = unpack(messages["marks"], MARK)
-    is_repeated = np.zeros(len(data) + 1, bool)
-    for bit in range(STRETCH_WINDOWS):
-        marks = marks[marks["windows"] >> bit > 0]
-        is_repeated[marks["start"][marks["windows"] >> bit & 1 == 1] + bit] = True
+    is_repeated = _marked_windows(unpack(messages["marks"], MARK)[0], len(data))
     changes = np.flatnonzero(np.diff(is_repeated, prepend=False))
     starts, ends = changes[0::2], changes[1::2] + width - 1
     row = np.searchsorted(bounds, starts, "right") - 1

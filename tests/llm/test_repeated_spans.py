@@ -49,6 +49,7 @@ def corpus() -> list[tuple]:
     texts += ["".join(rng.choices("ab", [9, 1], k=400)) for _ in range(12)]
     texts += ["=" * n for n in (49, 50, 51, 500)] + ["\x00" * 80, "\x00" * 60]
     texts += ["x" * 30, "x" * 30, "only within itself, " * 20, " ".join(prose(rng, 12_000) + base)]
+    texts += [f"{n} {passage[n : n + 70]}; " * 4 for n in range(12)]
     rng.shuffle(texts)
     return with_odd_rows([" ".join(base), *texts])
 
@@ -84,6 +85,13 @@ def test_touching_matches_are_one_span_and_other_columns_pass_through(spark):
     assert rows_of(last, "block", "at", "spans", "kept") == [("mine", 5, [(1, 17)], b"<>")]
 
 
+def test_a_text_that_repeats_itself_for_megabytes(spark):
+    rows = [(2, "again and " * 10**6 + "end"), (1, "again and " * 6), (3, "x" * 10**7)]
+    result = remove_repeated_spans(documents(spark, rows)).withColumn("kept", F.length("kept"))
+    expected = [(1, [], 60), (2, [(0, 10**7)], 3), (3, [], 10**7)]
+    assert rows_of(result, "doc_id", "spans", "kept") == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(None, None), (2, "short")]])
 def test_tables_without_windows(spark, rows):
     result = remove_repeated_spans(documents(spark, rows))
