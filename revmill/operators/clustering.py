@@ -57,10 +57,11 @@ def indicator_vectors(rows: DataFrame, members: str, name: str) -> DataFrame:
     Members are numbered in a table, so there may be any number of them. Spark has no function that
     builds a sparse vector, but reads one from JSON.
     """
-    each = rows.withColumn("_member", F.explode(members))
-    catalogue = scan_groups(each.select("_member").distinct(), [], ["_member"], _place=position())
-    indexed = lookup(each, catalogue, "_member").groupBy(*rows.columns)
-    places = indexed.agg(F.sort_array(F.collect_list(F.col("_place") - 1)).alias(name))
+    keyed = rows.withColumn("_set", F.sha2(F.to_json(members), 256))
+    each = keyed.select("_set", F.explode(members).alias("member"))
+    catalogue = scan_groups(each.select("member").distinct(), [], ["member"], place=position())
+    indexed = lookup(each, catalogue, "member").groupBy("_set")
+    places = indexed.agg(F.sort_array(F.collect_set(F.col("place") - 1)).alias(name))
     sparse = F.struct(
         F.lit(0).alias("type"),
         F.lit(catalogue.count()).alias("size"),
@@ -68,7 +69,7 @@ def indicator_vectors(rows: DataFrame, members: str, name: str) -> DataFrame:
         F.array_repeat(F.lit(1.0), F.size(name)).alias("values"),
     )
     parsed = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))
-    return places.withColumn(name, parsed[0])
+    return keyed.join(places.withColumn(name, parsed[0]), "_set").drop("_set")
 
 
 def _in_fixed_order(points: DataFrame, vector: str) -> DataFrame:

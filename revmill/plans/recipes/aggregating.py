@@ -75,7 +75,7 @@ def final_invoice_flags(spark: SparkSession, source: str) -> DataFrame:
 def project_teams(spark: SparkSession, source: str) -> DataFrame:
     """Each project's assignees as one line of names, in list order."""
     projects, people = read_tables(spark, source, "projects", "people")
-    return with_assignee_names(projects, "id", people).select("id", "assigned_users")
+    return with_assignee_names(projects.select("id", "assigned"), "id", people).drop("assigned")
 
 
 def customer_tariffs(spark: SparkSession, source: str) -> DataFrame:

@@ -12,7 +12,6 @@ from revmill.functions.text import fit_width, full_name, strip_markup
 from revmill.functions.values import or_zero, parse_whole_number, rounded
 from revmill.operators.joins import resolve_roles
 from revmill.operators.ranking import latest_per_key
-from revmill.sources.scratch import materialize
 
 # The widths of the warehouse's text columns.
 LABEL_WIDTH = 1000
@@ -93,12 +92,20 @@ def person_names(people: DataFrame) -> DataFrame:
 def with_assignee_names(records: DataFrame, key: str, people: DataFrame) -> DataFrame:
     """Add ``assigned_users``: the known names of the ``assigned`` array, in its order.
 
-    Only the key and the array are exploded and regrouped, never the record's wide columns.
+    Only a record's first slot carries its wide columns, so the records are read once and need not
+    be joined back.
     """
-    slots = records.select(key, F.posexplode(json_elements("assigned")).alias("slot", "element"))
+    slots = records.select(
+        key,
+        F.struct("*").alias("record"),
+        F.posexplode_outer(json_elements("assigned")).alias("slot", "element"),
+    ).withColumn("record", F.when(or_zero("slot") == 0, F.col("record")))
     named = resolve_roles(slots, person_names(people), {"name": parse_whole_number("element")})
-    teams = named.groupBy(key).agg(joined_in_order("name", "slot").alias("assigned_users"))
-    return records.join(teams, key, "left")
+    teams = named.groupBy(key).agg(
+        F.first("record", ignorenulls=True).alias("record"),
+        joined_in_order("name", "slot").alias("assigned_users"),
+    )
+    return teams.select("record.*", "assigned_users")
 
 
 def flatten_projects(projects: DataFrame, people: DataFrame, categories: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def assigned_defects() -> Column:
 
 def flatten_tasks(tasks: DataFrame, people: DataFrame) -> DataFrame:
     """One row per task with ``TASK_COLUMNS`` and, for auditing, the raw ``assigned`` value."""
-    current = materialize(current_tasks(tasks).drop("project", "task_list", "stage"), "tasks")
+    current = current_tasks(tasks).drop("project", "task_list", "stage")
     staffed = resolve_roles(
         with_assignee_names(current, "task_id", people),
         person_names(people),

@@ -19,6 +19,12 @@ from tests.support import executed_plans, physical_plan, rows_of
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
+def count_scans(spark, source: str, report: str, table: str) -> int:
+    with executed_plans() as plans:
+        REPORTS[report](spark, source).collect()
+    return len(re.findall(f"FileScan.*/{table}.parquet", "".join(plans[spark])))
+
+
 @pytest.mark.parametrize(
     ("report", "table", "scans"),
     [
@@ -27,14 +33,15 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
         ("approx_heavy_leads", "interactions", 1),
         ("billing_summary", "billing_lines", 1),
         ("lead_staging", "leads", 2),
-        ("tasks_flat", "tasks", 1),
     ],
 )
 def test_the_main_table_is_scanned_as_seldom_as_planned(splitting, lake, report, table, scans):
-    source = lake(**OddRows(seed=2).tables())
-    with executed_plans() as plans:
-        REPORTS[report](splitting, source).collect()
-    assert len(re.findall(f"FileScan.*/{table}.parquet", "".join(plans[splitting]))) == scans
+    assert count_scans(splitting, lake(**OddRows(seed=2).tables()), report, table) == scans
+
+
+@pytest.mark.parametrize("table", ["tasks", "projects"])
+def test_flattening_scans_its_records_once(spark, lake, table):
+    assert count_scans(spark, lake(**OddRows(seed=2).tables()), f"{table}_flat", table) == 1
 
 
 def test_a_long_id_list_is_not_copied_for_each_of_its_leads(spark, lake):
