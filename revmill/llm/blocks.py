@@ -30,7 +30,7 @@ from revmill.llm.arrays import (
     tally,
 )
 from revmill.llm.columns import BOX, private_name
-from revmill.llm.tasks import Layout, byte_lengths, ship_library, store
+from revmill.llm.tasks import Layout, byte_lengths, prepare_workers, store
 
 LOW_HALF = 0xFFFFFFFF
 
@@ -58,7 +58,7 @@ class Blocks:
                     packed, size = _serialize(batch[part]), sizes[part].sum()
                     yield BLOCKS.batch(block=[next(numbers)], text_bytes=[size], packed=[packed])
 
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         own = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
         typed = documents.withColumns(own)
         plain = typed.toDF(*[name if name in own else private_name() for name in typed.columns])

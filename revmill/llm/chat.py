@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revmill.functions.values import ColumnLike
 from revmill.llm.chat_template import ChatTemplate
 from revmill.llm.columns import with_fields
-from revmill.llm.tasks import Layout, ship_library
+from revmill.llm.tasks import Layout, prepare_workers
 from revmill.operators.joins import measured_lookup
 from revmill.operators.ordered import position, scan_groups
 
@@ -101,7 +101,7 @@ def format_conversations(
     role or text is empty, and the rows without an id are one conversation. Other columns are
     ignored, and no rows give no conversations.
     """
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
 
     @F.arrow_udf(RENDERED.spark)
     def render(parts: pa.Array) -> pa.Array:

@@ -34,7 +34,7 @@ from revmill.llm.arrays import (
     tally,
 )
 from revmill.llm.columns import box, private_name, unbox
-from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, ship_library, store
+from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, prepare_workers, store
 from revmill.llm.words import NOT_ALPHANUMERIC, ngram_starts, sequence_hashes, split_words
 from revmill.operators.ordered import running_sum, scan_groups
 
@@ -153,7 +153,7 @@ def mark_contamination(
     but is not listed. An empty benchmark marks nothing. A broadcast holds ``shard_bytes`` of items,
     or one item more.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     first, *later = _benchmark_shards(benchmark, shard_bytes)
     so_far, latest = private_name(), private_name()
     found = F.col(so_far)

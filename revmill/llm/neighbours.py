@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revmill.llm.arrays import bounds_of, elements_of, owners, ranges, run_heads, runs
 from revmill.llm.kmeans_tree import KMeansTree
-from revmill.llm.tasks import Layout, ship_library, store
+from revmill.llm.tasks import Layout, prepare_workers, store
 from revmill.llm.waves import meet_in_waves
 
 QUERIES_AT_ONCE, PAIRS_AT_ONCE = 256, 1 << 13
@@ -59,7 +59,7 @@ class TreeIndex:
 
     def __init__(self, embeddings: DataFrame, indexing: Indexing = Indexing()) -> None:
         self._spark, self._indexing = embeddings.sparkSession, indexing
-        ship_library(self._spark)
+        prepare_workers(self._spark)
         lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
         most_common = lengths.orderBy(F.desc("count"), "length").first()
         self._dimensions, n_rows = most_common or (0, 0)

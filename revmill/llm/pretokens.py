@@ -28,7 +28,7 @@ from revmill.llm.arrays import binary_array, bytes_of
 from revmill.llm.words import WHITE_SPACE, Words, is_any_of
 
 ID_BYTES = 4
-CACHE_ENTRIES = 680_000
+CACHE_ENTRIES = 340_000
 LONGEST_CACHED = 48
 
 # How a tokenizer file states a split into words that drops white space, and the normalisers that

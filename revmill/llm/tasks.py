@@ -23,6 +23,8 @@ from revmill.sources.scratch import materialize_measured, scratch_path
 
 # How much text a task works on at a time. Its arrays take some twenty times as much.
 SLICE_BYTES = 4 << 20
+# A batch is held twice in the executor and twice in its worker, and should fit in one slice.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -59,7 +61,7 @@ def per_text(
     ``compute`` gets whole texts, ``SLICE_BYTES`` of them at a time, and returns a column for each
     field of the layout.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -81,8 +83,9 @@ def store(
         return materialize_measured(rows, label, options, rows=F.count("*"), **measures)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the application's Python workers."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, and limit their batches unless the session does."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
     application = spark.sparkContext.applicationId
     if application in _supplied_applications:
         return

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from revmill.llm.arrays import bounds_of, bytes_of, scramble, slices_within, strings_of
 from revmill.llm.columns import with_fields
 from revmill.llm.pretokens import ID_BYTES, Encoder, Vocabulary, worker_encoder
-from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, ship_library
+from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, prepare_workers
 
 # A key holds a pre-token's bytes and, in its last byte, their number.
 KEY_BYTES = 24
@@ -116,7 +116,7 @@ def _frequent_lengths(
         chosen = [pretoken for pretoken, _ in seen.most_common(entries)]
         yield FREQUENT.batch(pretoken=chosen, n_tokens=_encoded_lengths(encoder, chosen))
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(F.col("text").cast("string"))
     drawn = texts.sample(min(draws / max(texts.count(), 1), 1.0), seed=0).repartition(1)
     frequent = drawn.mapInArrow(most_frequent, FREQUENT.spark).toArrow()

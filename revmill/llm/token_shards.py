@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revmill.functions.values import ColumnLike
 from revmill.llm.arrays import list_array, slices_within
 from revmill.llm.pretokens import Vocabulary, worker_encoder
-from revmill.llm.tasks import FREE_SHUFFLE_FILES, SLICE_BYTES, Layout, byte_lengths, ship_library
+from revmill.llm.tasks import FREE_SHUFFLE_FILES, SLICE_BYTES, Layout, byte_lengths, prepare_workers
 from revmill.session import session_settings
 
 TOKENS = Layout(
@@ -116,7 +116,7 @@ def write_token_shards(
     other than ``doc_id`` and ``text`` are not stored, and no rows make an empty data set.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     vocabulary = spark.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
