@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -21,13 +19,16 @@ _application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset, and then uses its warehouse folder.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -70,8 +71,3 @@ def _application_folder(spark: SparkSession) -> str:
         shared = Folder(spark, shared_folder(spark))
         _application_folders[application] = shared.child_until_exit("revmill")
     return _application_folders[application]
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="revmill-")
