@@ -229,15 +229,19 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.select("key", "label")
 
 
-def _postings(tiles: DataFrame) -> DataFrame:
-    return tiles.select(F.explode("prefix").alias("token"), "key", "tile", "label")
+def _postings(tiles: DataFrame, *others: str) -> DataFrame:
+    return tiles.select(F.explode("prefix").alias("token"), "key", "tile", "label", *others)
 
 
 def _scout_visits(tiles: DataFrame) -> DataFrame:
-    """One set of each group visits the first tile in which another such set has its token."""
-    scouts = _postings(tiles.where("key = label"))
-    spans = scouts.groupBy("token").agg(F.min("tile").alias("target"), F.max("tile").alias("last"))
-    routed = lookup(scouts, spans.where("target < last"), "token", "inner", spread_by=["key"])
+    """One set of each group visits, for each of its tokens, the tile of the largest such group."""
+    groups = tiles.groupBy(F.col("label").alias("key")).count()
+    scouts = _postings(tiles.join(groups, "key"), "count")
+    tokens = scouts.groupBy("token").agg(
+        F.max(F.struct("count", "tile"))["tile"].alias("target"),
+        (F.min("tile") < F.max("tile")).alias("is_spread"),
+    )
+    routed = lookup(scouts, tokens.where("is_spread"), "token", "inner", spread_by=["key"])
     return routed.where("target <> tile").select("key", "target").distinct()
 
 

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from revmill.llm import jaccard_join
 from revmill.llm.arrays import bounds_of
 from revmill.llm.columns import BOX
 from revmill.llm.count_tree import CountTree
@@ -96,6 +97,25 @@ def test_classes_and_pairs_equal_brute_force(splitting):
     assert_same_rows(rows_of(join.pairs()), expected)
 
 
+def test_copies_that_link_only_with_their_original_need_one_visit_each(spark, monkeypatch):
+    rng, visit, counts = random.Random(9), jaccard_join._visit, []
+    original = prose(rng, 200, vocabulary=10**6)
+    copies = [
+        [f"own{n}" if place in places else word for place, word in enumerate(original)]
+        for n, places in enumerate(rng.sample(range(3, 195, 4), 3) for _ in range(300))
+    ]
+
+    def counted_visit(tiles, visits, *arguments, **options):
+        counts.append(visits.count())
+        return visit(tiles, visits, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_visit", counted_visit)
+    rows = documents(spark, enumerate(map(" ".join, [*copies, original])))
+    found = JaccardJoin(rows, Similarity(3, 90, tile_tokens=9_000)).components()
+    assert set(rows_of(found, "component_id")) == {(0,)}
+    assert 0 < sum(counts) < 2 * len(copies)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "A B C D E"), (7, "a b c d"), (8, "a b c")]
     rows += [(9, None), (9, None), (None, "alone")]
