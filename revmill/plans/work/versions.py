@@ -34,7 +34,7 @@ def id_range(table: StoredTable, ids_per_range: int) -> Column:
     Ids are issued in order and old tasks rarely change, so a batch touches few ranges. Wrapping
     around bounds the number of partitions whatever the ids are.
     """
-    if (noted := table.note(RANGE_WIDTH, ids_per_range)) != ids_per_range:
+    if table.exists() and (noted := table.note(RANGE_WIDTH)) != ids_per_range:
         raise ValueError(f"{table.location} has {noted} ids per range, not {ids_per_range}")
     return F.pmod(F.expr(f"id DIV {ids_per_range:d}"), F.lit(MOST_ID_RANGES)).cast("int")
 
