@@ -133,6 +133,7 @@ def write_token_shards(
                     input_ids=list_array(ids, bounds),
                 )
                 written += len(ids)
+        pa.default_memory_pool().release_unused()
 
     ordered = documents.orderBy(*order_by, F.xxhash64("text")) if order_by else documents
     texts = ordered.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
