@@ -21,15 +21,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from revmill.llm.arrays import binary_array, bytes_of
+from revmill.llm.arrays import binary_array, bytes_of, strings_of
+from revmill.llm.tasks import byte_lengths
 from revmill.llm.words import WHITE_SPACE, Words, is_any_of
 
 ID_BYTES = 4
-CACHE_ENTRIES = 680_000
+CACHE_BYTES = 32 << 20
 LONGEST_CACHED = 48
+# What a cache entry takes besides its pre-token and ids: two offsets and a count.
+ENTRY_BYTES = 20
 
 # How a tokenizer file states a split into words that drops white space, and the normalisers that
 # do not move such a split.
@@ -104,6 +108,48 @@ class Splitting:
         return codecs.charmap_decode(word.encode(), "strict", BYTE_ALPHABET)[0]
 
 
+class IdCache:
+    """The ids of the most used short pre-tokens, in flat arrays of ``limit`` bytes at most."""
+
+    def __init__(self, limit: int) -> None:
+        self._limit = limit
+        self._pretokens = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
+
+    @property
+    def size(self) -> int:
+        """The bytes in use."""
+        return self._pretokens.nbytes + self._ids.nbytes + self._uses.nbytes
+
+    def get(self, pretokens: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct pre-tokens. ``compute`` gives those that the cache lacks."""
+        # Only the few that are asked for are put in a hash table, so the cache needs no index.
+        asked_at = pc.index_in(self._pretokens, value_set=pretokens).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked_at >= 0)
+        self._uses[hits] += 1
+        places = np.full(len(pretokens), -1)
+        places[asked_at[hits]] = np.arange(len(hits))
+        misses = np.flatnonzero(places < 0)
+        places[misses] = len(hits) + np.arange(len(misses))
+        new = pretokens.take(misses)
+        new_ids = compute(new)
+        ids = pa.concat_arrays([self._ids.take(hits), new_ids]).take(places)
+        is_short = byte_lengths(new) <= LONGEST_CACHED
+        self._add(new.filter(is_short), new_ids.filter(is_short))
+        return ids
+
+    def _add(self, pretokens: pa.Array, ids: pa.Array) -> None:
+        self._pretokens = pa.concat_arrays([self._pretokens, pretokens])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._uses = np.append(self._uses, np.ones(len(ids), np.int32))
+        if self.size > self._limit:
+            by_use = np.argsort(-self._uses, kind="stable")
+            sizes = byte_lengths(self._pretokens) + byte_lengths(self._ids) + ENTRY_BYTES
+            kept = np.sort(by_use[np.cumsum(sizes[by_use]) <= self._limit * 3 // 4])
+            self._pretokens = self._pretokens.take(kept)
+            self._ids, self._uses = self._ids.take(kept), self._uses[kept]
+
+
 class Encoder:
     """A tokenizer with a bounded cache of the pre-tokens it has met.
 
@@ -111,8 +157,8 @@ class Encoder:
     their ids, as the libraries do by default.
     """
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._cache: dict[bytes, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary, cache_bytes: int = CACHE_BYTES) -> None:
+        self._cache = IdCache(cache_bytes)
         if vocabulary.suffix == ".model":
             self._splitting = None
             self._tokenize = SentencePieceProcessor(model_proto=vocabulary.content).encode
@@ -131,27 +177,22 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return Words.of(binary_array(data, cuts), np.searchsorted(cuts, bounds))
 
-    def packed_ids(self, pretokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token as 32-bit integers, from the cache or else the library."""
-        cached = self._cache.get
-        return [cached(pretoken) or self._learn(pretoken) for pretoken in pretokens]
+    def packed_ids(self, pretokens: pa.Array) -> pa.Array:
+        """The ids of distinct pre-tokens as 32-bit integers, from the cache or else the library."""
+        return self._cache.get(pretokens, self._tokenize_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of whole texts, as a ragged array."""
         pretokens = self.split(texts)
-        distinct = pa.array(self.packed_ids(pretokens.distinct()), pa.large_binary())
-        data, bounds = bytes_of(distinct.take(pretokens.codes))
+        data, bounds = bytes_of(self.packed_ids(pretokens.vocabulary).take(pretokens.codes))
         return data.view(np.int32), bounds[pretokens.bounds] // ID_BYTES
 
-    def _learn(self, pretoken: bytes) -> bytes:
-        ids = array("i", self._tokenize(pretoken.decode(errors="replace"))).tobytes()
-        if len(self._cache) >= CACHE_ENTRIES:
-            # Frequent pre-tokens were met early, so the latest make room.
-            for _ in range(CACHE_ENTRIES // 4):
-                self._cache.popitem()
-        if len(pretoken) <= LONGEST_CACHED:
-            self._cache[pretoken] = ids
-        return ids
+    def _tokenize_each(self, pretokens: pa.Array) -> pa.Array:
+        ids, bounds = array("i"), [0]
+        for pretoken in strings_of(pretokens):
+            ids.fromlist(self._tokenize(pretoken.decode(errors="replace")))
+            bounds.append(len(ids))
+        return binary_array(np.array(ids, np.int32), np.array(bounds))
 
 
 @lru_cache(maxsize=1)

@@ -25,7 +25,7 @@ from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, prepa
 KEY_BYTES = 24
 
 COUNTS = Layout(n_bytes=pa.int64(), n_tokens=pa.int64())
-FREQUENT = Layout(pretoken=pa.binary(), n_tokens=pa.int32())
+FREQUENT = Layout(pretoken=pa.large_binary(), n_tokens=pa.int64())
 
 
 class LengthTable:
@@ -91,7 +91,7 @@ def count_tokens(
         pretokens = encoder.split(texts)
         lengths = table.value.get(pretokens.vocabulary)
         misses = np.flatnonzero(lengths < 0)
-        lengths[misses] = _encoded_lengths(encoder, strings_of(pretokens.vocabulary.take(misses)))
+        lengths[misses] = _encoded_lengths(encoder, pretokens.vocabulary.take(misses))
         so_far = bounds_of(lengths[pretokens.codes])
         return {"n_bytes": byte_lengths(texts), "n_tokens": np.diff(so_far[pretokens.bounds])}
 
@@ -113,7 +113,7 @@ def _frequent_lengths(
                 seen.update(dict(zip(short, counts, strict=True)))
                 if len(seen) > 4 * entries:
                     seen = Counter(dict(seen.most_common(2 * entries)))
-        chosen = [pretoken for pretoken, _ in seen.most_common(entries)]
+        chosen = pa.array(list(dict(seen.most_common(entries))), pa.large_binary())
         yield FREQUENT.batch(pretoken=chosen, n_tokens=_encoded_lengths(encoder, chosen))
 
     prepare_workers(documents.sparkSession)
@@ -123,8 +123,8 @@ def _frequent_lengths(
     return LengthTable(frequent["pretoken"], frequent["n_tokens"].to_numpy())
 
 
-def _encoded_lengths(encoder: Encoder, pretokens: list[bytes]) -> list[int]:
-    return [len(ids) // ID_BYTES for ids in encoder.packed_ids(pretokens)]
+def _encoded_lengths(encoder: Encoder, pretokens: pa.Array) -> np.ndarray:
+    return byte_lengths(encoder.packed_ids(pretokens)) // ID_BYTES
 
 
 def _keys(pretokens: pa.Array) -> np.ndarray:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from revmill.llm import pretokens
-from revmill.llm.pretokens import Encoder, Splitting, Vocabulary
+from revmill.llm.pretokens import LONGEST_CACHED, Encoder, IdCache, Splitting, Vocabulary
 from revmill.llm.queries import token_checksums, tokenizer_file
 from revmill.llm.token_counts import LengthTable, count_tokens
 from revmill.llm.token_shards import FileLayout, write_token_shards
@@ -66,13 +66,29 @@ def test_pieces_encode_like_whole_texts(name, texts):
     assert encode(encoder(name), texts) == [library(name)(text) for text in texts]
 
 
-def test_a_full_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 8)
-    fresh = Encoder(Vocabulary.read(tokenizer_file(BYTES)))
+@pytest.mark.parametrize("cache_bytes", [0, 300])
+def test_a_full_cache_changes_no_ids(cache_bytes):
+    fresh = Encoder(Vocabulary.read(tokenizer_file(BYTES)), cache_bytes)
     for _ in range(2):
         assert encode(fresh, ODD_TEXTS) == [library(BYTES)(text or "") for text in ODD_TEXTS]
 
 
+def test_the_cache_keeps_its_size_and_its_most_used_entries():
+    ids, computed, long = IdCache(1_000), [], b"x" * (LONGEST_CACHED + 1)
+
+    def reverse(pretokens: pa.Array) -> pa.Array:
+        computed.extend(pretokens.to_pylist())
+        return pc.binary_reverse(pretokens)
+
+    for batch in range(50):
+        rare = [f"rare{batch}.{number}".encode() for number in range(5)]
+        asked = [*rare, long, *[b"common"] * (batch >= 20)]
+        found = ids.get(pa.array(asked, pa.large_binary()), reverse)
+        assert found.to_pylist() == [pretoken[::-1] for pretoken in asked]
+        assert ids.size <= 1_000
+    assert computed.count(b"common") <= 2 and computed.count(long) == 50
+
+
 def test_texts_stay_whole_for_an_unknown_way_of_splitting():
     changed = json.loads(Path(tokenizer_file(BYTES)).read_bytes())
     changed["pre_tokenizer"]["add_prefix_space"] = True
