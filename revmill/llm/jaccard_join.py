@@ -220,13 +220,19 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return labelled.select(TILES.arrow.names).cast(TILES.arrow)
 
     tiles, _ = store(sets.groupBy("tile").applyInArrow(connect_tile, TILES.spark), "tiles")
-    for plan_visits in (_scout_visits, _visits):
-        if (links := _visit(tiles, plan_visits(tiles), similarity, merge=True)) is not None:
-            merged = connected_components(links).toDF("label", "merged")
-            found = lookup(tiles, merged, "label", spread_by=["key"])
-            relabelled = found.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-            tiles, _ = store(relabelled, "tiles")
-    return tiles.select("key", "label")
+    tiles = _relabel(tiles, _visit(tiles, _scout_visits(tiles), similarity, merge=True))
+    links = _visit(tiles, _visits(tiles), similarity, merge=True)
+    return _relabel(tiles.select("key", "label"), links)
+
+
+def _relabel(sets: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The sets, with one ``label`` for all those whose labels the links connect."""
+    if links is None:
+        return sets
+    merged = connected_components(links).toDF("label", "merged")
+    found = lookup(sets, merged, "label", spread_by=["key"])
+    relabelled = found.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+    return store(relabelled, "relabelled")[0]
 
 
 def _postings(tiles: DataFrame, *others: str) -> DataFrame:
