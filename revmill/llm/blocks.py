@@ -19,18 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from revmill.llm.arrays import (
-    binary_array,
-    bounds_of,
-    bytes_of,
-    find,
-    run_heads,
-    runs,
-    slices_within,
-    tally,
-)
+from revmill.llm.arrays import binary_array, bounds_of, bytes_of, find, run_heads, runs, tally
 from revmill.llm.columns import BOX, private_name
-from revmill.llm.tasks import Layout, byte_lengths, prepare_workers, store
+from revmill.llm.tasks import (
+    Layout,
+    byte_lengths,
+    in_slices,
+    prepare_workers,
+    release_memory,
+    store,
+)
 
 LOW_HALF = 0xFFFFFFFF
 
@@ -52,11 +50,9 @@ class Blocks:
     def __init__(self, documents: DataFrame, block_bytes: int) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = count(TaskContext.get().partitionId() << 32)
-            for batch in batches:
-                sizes = byte_lengths(batch["text"])
-                for part in slices_within(sizes, block_bytes):
-                    packed, size = _serialize(batch[part]), sizes[part].sum()
-                    yield BLOCKS.batch(block=[next(numbers)], text_bytes=[size], packed=[packed])
+            for rows in in_slices(batches, block_bytes):
+                packed, size = _serialize(rows), byte_lengths(rows["text"]).sum()
+                yield BLOCKS.batch(block=[next(numbers)], text_bytes=[size], packed=[packed])
 
         prepare_workers(documents.sparkSession)
         own = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
@@ -93,6 +89,7 @@ class Blocks:
                         tails=binary_array(prints.astype(np.uint32), bounds),
                         counts=binary_array(_saturated(counts, np.uint16), bounds),
                     )
+            release_memory()
 
         announced = self._stored.mapInArrow(announce, TALLIES.spark)
         return announced.groupBy("bucket").applyInArrow(_keep_repeated, TALLIES.spark)
@@ -107,7 +104,8 @@ class Blocks:
 
         def open_block(stored: pa.Table, received: pa.Table) -> pa.Table:
             rows = _deserialize(stored["packed"][0])
-            results = compute(stored["block"][0].as_py(), rows, received)
+            results = list(compute(stored["block"][0].as_py(), rows, received))
+            release_memory()
             return pa.Table.from_batches(results, layout.arrow)
 
         together = self._stored.groupBy("block").cogroup(messages.groupBy("block"))

@@ -34,7 +34,7 @@ from revmill.llm.arrays import (
     tally,
 )
 from revmill.llm.columns import box, private_name, unbox
-from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, prepare_workers, store
+from revmill.llm.tasks import Layout, in_slices, per_text, prepare_workers, store
 from revmill.llm.words import NOT_ALPHANUMERIC, ngram_starts, sequence_hashes, split_words
 from revmill.operators.ordered import running_sum, scan_groups
 
@@ -225,10 +225,9 @@ def _corpus_frequencies(documents: DataFrame, shared: Broadcast[Windows], size:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, totals = shared.value, np.zeros(size, np.int64)
-        for batch in batches:
-            for part in slices_within(byte_lengths(batch["text"]), SLICE_BYTES):
-                _, shingles = windows.find_shingles(*windows.encode(batch["text"][part]))
-                totals += np.bincount(shingles, minlength=size)
+        for rows in in_slices(batches):
+            _, shingles = windows.find_shingles(*windows.encode(rows["text"]))
+            totals += np.bincount(shingles, minlength=size)
         yield FREQUENCIES.batch(shingle=np.flatnonzero(totals), occurrences=totals[totals > 0])
 
     partial = documents.select(F.col("text").cast("string")).mapInArrow(count, FREQUENCIES.spark)

@@ -34,6 +34,8 @@ from revmill.session import session_settings
 PUNCTUATION = string.punctuation.encode()
 BIAS = 0
 REPEATED_WORD = np.uint64(1)
+# Each word has four features, whose arrays take some fifty times the size of the text.
+FEATURE_SLICE_BYTES = 1 << 20
 
 SCORES = Layout(score=pa.float64())
 FEATURES = Layout(slots=pa.list_(pa.int32()), values=pa.list_(pa.float32()))
@@ -79,7 +81,8 @@ class QualityModel:
             slots, values, bounds = hashed_features(texts, training)
             return {"score": _logistic(np.add.reduceat(weights.value[slots] * values, bounds[:-1]))}
 
-        return with_fields(documents, per_text(spark, predict, SCORES), SCORES.types)
+        scores = per_text(spark, predict, SCORES, FEATURE_SLICE_BYTES)
+        return with_fields(documents, scores, SCORES.types)
 
 
 def train_quality_model(
@@ -169,7 +172,7 @@ def _examples(
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "target").agg(F.min("text").alias("text"))
-    features = per_text(documents.sparkSession, featurize, FEATURES)
+    features = per_text(documents.sparkSession, featurize, FEATURES, FEATURE_SLICE_BYTES)
     examples, seen = store(with_fields(texts, features, FEATURES.types).drop("text"), "examples")
     return examples, seen["rows"]
 

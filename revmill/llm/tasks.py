@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -53,20 +53,41 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def release_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed.
+
+    Workers are reused, and each of the two allocators would keep the most that any step needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def in_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in order, ``slice_bytes`` of ``text`` at a time; a longer text comes alone."""
+    for batch in batches:
+        for part in slices_within(byte_lengths(batch["text"]), slice_bytes):
+            yield batch[part]
+    release_memory()
+
+
 def per_text(
-    spark: SparkSession, compute: Callable[[pa.Array], Mapping[str, Any]], layout: Layout
+    spark: SparkSession,
+    compute: Callable[[pa.Array], Mapping[str, Any]],
+    layout: Layout,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A struct of what ``compute`` gives for the column ``text``.
 
-    ``compute`` gets whole texts, ``SLICE_BYTES`` of them at a time, and returns a column for each
+    ``compute`` gets whole texts, ``slice_bytes`` of them at a time, and returns a column for each
     field of the layout.
     """
     prepare_workers(spark)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices_within(byte_lengths(texts), SLICE_BYTES):
-                yield layout.batch(**compute(texts[part])).to_struct_array()
+        for rows in in_slices((pa.record_batch({"text": texts}) for texts in batches), slice_bytes):
+            yield layout.batch(**compute(rows["text"])).to_struct_array()
 
     # Spark would copy a deterministic function into every filter on its result.
     return F.arrow_udf(evaluate, layout.spark).asNondeterministic()(F.col("text").cast("string"))

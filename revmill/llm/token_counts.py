@@ -16,10 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.llm.arrays import bounds_of, bytes_of, scramble, slices_within, strings_of
+from revmill.llm.arrays import bounds_of, bytes_of, scramble, strings_of
 from revmill.llm.columns import with_fields
 from revmill.llm.pretokens import ID_BYTES, Encoder, Vocabulary, worker_encoder
-from revmill.llm.tasks import SLICE_BYTES, Layout, byte_lengths, per_text, prepare_workers
+from revmill.llm.tasks import Layout, byte_lengths, in_slices, per_text, prepare_workers
 
 # A key holds a pre-token's bytes and, in its last byte, their number.
 KEY_BYTES = 24
@@ -104,15 +104,14 @@ def _frequent_lengths(
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(vocabulary.value)
         seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for part in slices_within(byte_lengths(batch["text"]), SLICE_BYTES):
-                pretokens = encoder.split(batch["text"][part])
-                fits = byte_lengths(pretokens.vocabulary) < KEY_BYTES
-                counts = np.bincount(pretokens.codes)[fits].tolist()
-                short = strings_of(pretokens.vocabulary.filter(fits))
-                seen.update(dict(zip(short, counts, strict=True)))
-                if len(seen) > 4 * entries:
-                    seen = Counter(dict(seen.most_common(2 * entries)))
+        for rows in in_slices(batches):
+            pretokens = encoder.split(rows["text"])
+            fits = byte_lengths(pretokens.vocabulary) < KEY_BYTES
+            counts = np.bincount(pretokens.codes)[fits].tolist()
+            short = strings_of(pretokens.vocabulary.filter(fits))
+            seen.update(dict(zip(short, counts, strict=True)))
+            if len(seen) > 4 * entries:
+                seen = Counter(dict(seen.most_common(2 * entries)))
         chosen = pa.array(list(dict(seen.most_common(entries))), pa.large_binary())
         yield FREQUENT.batch(pretoken=chosen, n_tokens=_encoded_lengths(encoder, chosen))
 

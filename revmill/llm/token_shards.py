@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revmill.functions.values import ColumnLike
-from revmill.llm.arrays import list_array, slices_within
+from revmill.llm.arrays import list_array
 from revmill.llm.pretokens import Vocabulary, worker_encoder
-from revmill.llm.tasks import FREE_SHUFFLE_FILES, SLICE_BYTES, Layout, byte_lengths, prepare_workers
+from revmill.llm.tasks import FREE_SHUFFLE_FILES, Layout, in_slices, prepare_workers
 from revmill.session import session_settings
 
 TOKENS = Layout(
@@ -121,19 +121,17 @@ def write_token_shards(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for part in slices_within(byte_lengths(batch["text"]), SLICE_BYTES):
-                ids, bounds = worker_encoder(vocabulary.value).encode(batch["text"][part])
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                yield TOKENS.batch(
-                    doc_id=batch["doc_id"][part],
-                    shard=np.full(len(bounds) - 1, shard),
-                    shard_offset=written + bounds[:-1],
-                    n_tokens=np.diff(bounds),
-                    input_ids=list_array(ids, bounds),
-                )
-                written += len(ids)
-        pa.default_memory_pool().release_unused()
+        for rows in in_slices(batches):
+            ids, bounds = worker_encoder(vocabulary.value).encode(rows["text"])
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield TOKENS.batch(
+                doc_id=rows["doc_id"],
+                shard=np.full(len(rows), shard),
+                shard_offset=written + bounds[:-1],
+                n_tokens=np.diff(bounds),
+                input_ids=list_array(ids, bounds),
+            )
+            written += len(ids)
 
     ordered = documents.orderBy(*order_by, F.xxhash64("text")) if order_by else documents
     texts = ordered.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
