@@ -77,7 +77,7 @@ class TreeIndex:
         if not seen["rows"]:
             matches = self._spark.createDataFrame(MATCHES.table(), MATCHES.spark)
         else:
-            trial = _draw(asked, seen["rows"], self._indexing.calibration_queries)
+            trial = _draw(asked, seen["rows"], self._indexing.calibration_queries, "calibration")
             matches = self._visit(asked, self._calibrate(trial, k), k)
         return _best(matches, k).select("query_id", "rank", "vec_id", "score")
 
@@ -87,7 +87,7 @@ class TreeIndex:
 
     def _build(self, vectors: DataFrame, n_rows: int) -> None:
         indexing = self._indexing
-        drawn = _draw(vectors, n_rows, max(indexing.sample_values // self._dimensions, 1))
+        drawn = _draw(vectors, n_rows, max(indexing.sample_values // self._dimensions, 1), "tree")
         leaf_share = max(indexing.leaf_rows, math.sqrt(n_rows)) / n_rows
         leaf_points = max(round(leaf_share * len(drawn)), FEWEST_LEAF_POINTS)
         fitted = KMeansTree(_matrix(drawn["vector"]), n_rows, leaf_points, indexing.branching)
@@ -176,9 +176,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("id") & is_complete & (largest > 0) & (largest < float("inf")))
 
 
-def _draw(vectors: DataFrame, n_rows: int, most: int) -> pa.Table:
-    """At most so many vectors, and at least one, in the order of a hash of their ids."""
-    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
+def _draw(vectors: DataFrame, n_rows: int, most: int, salt: str) -> pa.Table:
+    """At most so many vectors, and at least one, in the order of a salted hash of their ids.
+
+    Draws with different salts are independent. Calibration needs that: a point that the tree was
+    fitted on finds its neighbours in fewer visits than other queries do.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(salt), "id"), 11) / float(1 << 53)
     drawn = vectors.where(draw < 2 * most / n_rows).orderBy(draw, "id").limit(most).toArrow()
     return drawn if len(drawn) else vectors.orderBy(draw, "id").limit(most).toArrow()
 

@@ -54,6 +54,21 @@ def test_recall_holds_for_queries_outside_the_calibration(spark):
     assert np.mean([wanted.get((query, row)) == score for query, _, row, score in found]) >= 0.9
 
 
+def test_recall_holds_with_more_small_groups_than_the_sample_has_rows(spark):
+    rng, k = np.random.default_rng(6), 5
+    points = rng.normal(size=(1_000, 64)).repeat(10, axis=0) + rng.normal(0, 0.2, (10_000, 64))
+    points = points.astype(np.float32).astype(np.float64)
+    indexing = Indexing(sample_values=500 * 64, calibration_queries=80)
+    found = search(spark, enumerate(points.tolist()), k, indexing)
+    queries = np.arange(0, len(points), 5)
+    scores = points[queries] @ points.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    wanted = dict(zip(queries, np.argpartition(scores, -k)[:, -k:], strict=True))
+    assert len(found) == k * len(queries)
+    recall = np.mean([row in wanted[query] for query, _, row, _ in found])
+    assert recall >= 0.9
+
+
 def test_the_first_bins_hold_most_neighbours():
     points = np.unique(vectors(4_000), axis=0)
     tree = KMeansTree(points, len(points), leaf_points=30, branching=6)
