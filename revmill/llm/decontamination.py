@@ -6,14 +6,15 @@ that prefix of the rarest shingles is joined (Xiao, Wang, Lin and Yu, "Efficient
 for near duplicate detection", 2008). A match fixes where the window would lie. If the document is
 long enough and the window fits there, the stretch is verified word by word.
 
-The benchmark is the small side: it is broadcast in shards of a measured size, and the corpus is
-never shuffled. Each shard reads the corpus twice, to count its shingles and to probe.
+A benchmark that is measured to fit in one shard is indexed in a task and broadcast. The corpus is
+then read twice, to count its shingles and to probe, and never shuffled. A larger benchmark is
+joined with the corpus by ``window_join``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,10 +34,10 @@ from revmill.llm.arrays import (
     slices_within,
     tally,
 )
-from revmill.llm.columns import box, private_name, unbox
+from revmill.llm.columns import box, unbox, with_fields
 from revmill.llm.tasks import Layout, in_slices, per_text, prepare_workers, store
+from revmill.llm.window_join import join_windows
 from revmill.llm.words import NOT_ALPHANUMERIC, ngram_starts, sequence_hashes, split_words
-from revmill.operators.ordered import running_sum, scan_groups
 
 UNKNOWN = -1
 CANDIDATES_AT_ONCE = 1 << 18
@@ -45,6 +46,8 @@ FINDINGS = Layout(
     n_words=pa.int64(), hit_words=pa.list_(pa.int32()), item_ids=pa.list_(pa.string())
 )
 FREQUENCIES = Layout(shingle=pa.int64(), occurrences=pa.int64())
+ITEMS = Layout(item_id=pa.string(), text=pa.string())
+BUILT = Layout(pickled=pa.binary())
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,20 @@ class Matching:
     containment: float = 1.0
     separators: bytes = NOT_ALPHANUMERIC
 
+    def windows_of(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the size of every window, and how many windows each item has."""
+        item_words = np.diff(bounds)
+        sizes = np.minimum(item_words, self.window_words)
+        counts = np.where(sizes > 0, item_words - sizes + 1, 0)
+        return ranges(bounds[:-1], counts), np.repeat(sizes, counts), counts
+
+    def shingles_of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each window size: the size and number of shingles, and how many must occur."""
+        shingle_sizes = np.minimum(sizes, self.shingle_words)
+        n_shingles = sizes - shingle_sizes + 1
+        needed = np.ceil(n_shingles * self.containment - 1e-9).astype(np.int64)
+        return shingle_sizes, n_shingles, np.maximum(needed, 1)
+
 
 class Windows:
     """The distinct windows of some benchmark items, their shingles and the items that have them."""
@@ -72,10 +89,7 @@ class Windows:
         self.codes = words.codes
         self.item_ids = items["item_id"].combine_chunks()
 
-        item_words = np.diff(words.bounds)
-        sizes = np.minimum(item_words, matching.window_words)
-        counts = np.where(sizes > 0, item_words - sizes + 1, 0)
-        starts, sizes = ranges(words.bounds[:-1], counts), np.repeat(sizes, counts)
+        starts, sizes, counts = matching.windows_of(words.bounds)
         spelled = binary_array(words.codes[ranges(starts, sizes)], bounds_of(sizes))
         window_of = spelled.dictionary_encode().indices.to_numpy()
         by_window = np.argsort(window_of)
@@ -83,10 +97,7 @@ class Windows:
         firsts = by_window[self.item_bounds[:-1]]
         self.starts, self.sizes = starts[firsts], sizes[firsts]
 
-        self.shingle_sizes = np.minimum(self.sizes, matching.shingle_words)
-        self.n_shingles = self.sizes - self.shingle_sizes + 1
-        needed = np.ceil(self.n_shingles * matching.containment - 1e-9).astype(np.int64)
-        self.needed = np.maximum(needed, 1)
+        self.shingle_sizes, self.n_shingles, self.needed = matching.shingles_of(self.sizes)
         self.shingles, self.shingle_at = self._index_shingles(words.bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,27 +161,20 @@ def mark_contamination(
 
     Every document row is returned, repeated ones too. A null text has no words, and an item
     without words no windows. A repeated item id is listed once. An item without an id marks words
-    but is not listed. An empty benchmark marks nothing. A broadcast holds ``shard_bytes`` of items,
-    or one item more.
+    but is not listed. An empty benchmark marks nothing. Up to ``shard_bytes`` of items are
+    broadcast, and more are joined, with the same result.
     """
     prepare_workers(documents.sparkSession)
-    first, *later = _benchmark_shards(benchmark, shard_bytes)
-    so_far, latest = private_name(), private_name()
-    found = F.col(so_far)
-    marked = documents.withColumn(so_far, _findings(documents, first, matching))
-    for items in later:
-        marked, _ = store(marked, "marked")
-        united = found
-        for name in ("hit_words", "item_ids"):
-            united = united.withField(name, F.array_union(found[name], F.col(latest)[name]))
-        searched = marked.withColumn(latest, _findings(marked, items, matching))
-        marked = searched.withColumn(so_far, united).drop(latest)
+    items, size = _distinct_items(benchmark)
+    if size <= shard_bytes:
+        marked = with_fields(documents, _findings(documents, items, matching), FINDINGS.types)
+    else:
+        marked = join_windows(documents, items, matching)
     results = {
-        "n_words": found["n_words"],
-        "hit_words": F.sort_array(found["hit_words"]),
-        "item_ids": F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))),
+        "hit_words": F.sort_array("hit_words"),
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
     }
-    return marked.withColumns(results).drop(so_far)
+    return marked.withColumns(results)
 
 
 def remove_contaminated(
@@ -181,23 +185,39 @@ def remove_contaminated(
     return unbox(marked.where(F.size("hit_words") == 0))
 
 
-def _benchmark_shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+def _distinct_items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The items that have a text, and their size in bytes."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    size = F.octet_length(F.concat_ws("", "item_id", "text"))
-    sized = items.where(F.isnotnull("text")).distinct().withColumn("size", size)
-    placed = scan_groups(sized, [], ["item_id", "text"], end=running_sum("size"))
-    stored, seen = store(placed, "benchmark", size=F.max("end"))
-    shard = F.floor((F.col("end") - 1) / shard_bytes)
-    shards = math.ceil((seen["size"] or 1) / shard_bytes)
-    return [stored.where(shard == number).select("item_id", "text") for number in range(shards)]
+    size = F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))
+    stored, seen = store(items.where(F.isnotnull("text")).distinct(), "benchmark", size=size)
+    return stored, seen["size"] or 0
+
+
+def _built_in_task(
+    rows: DataFrame, layout: Layout, build: Callable[[pa.Table], object]
+) -> Broadcast:
+    """Broadcast what one task builds from a bounded number of rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches([batch.cast(layout.arrow) for batch in batches], layout.arrow)
+        yield BUILT.batch(pickled=[pickle.dumps(build(table))])
+
+    # Without rows, Spark starts no task.
+    results = rows.repartition(1).mapInArrow(run, BUILT.spark).collect()
+    built = pickle.loads(results[0]["pickled"]) if results else build(layout.table())
+    return rows.sparkSession.sparkContext.broadcast(built)
 
 
 def _findings(documents: DataFrame, items: DataFrame, matching: Matching) -> Column:
     spark = documents.sparkSession
-    indexed = Windows(items.toArrow(), matching)
-    shared = spark.sparkContext.broadcast(indexed)
-    frequencies = _corpus_frequencies(documents, shared, len(indexed.shingles))
-    prefixes = spark.sparkContext.broadcast(PrefixIndex(indexed, frequencies))
+    shared = _built_in_task(items, ITEMS, lambda table: Windows(table, matching))
+
+    def index_prefixes(counted: pa.Table) -> PrefixIndex:
+        frequencies = np.zeros(len(shared.value.shingles), np.int64)
+        frequencies[counted["shingle"].to_numpy()] = counted["occurrences"].to_numpy()
+        return PrefixIndex(shared.value, frequencies)
+
+    prefixes = _built_in_task(_corpus_frequencies(documents, shared), FREQUENCIES, index_prefixes)
 
     def search(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         windows = shared.value
@@ -220,10 +240,11 @@ def _findings(documents: DataFrame, items: DataFrame, matching: Matching) -> Col
     return per_text(spark, search, FINDINGS)
 
 
-def _corpus_frequencies(documents: DataFrame, shared: Broadcast[Windows], size: int) -> np.ndarray:
+def _corpus_frequencies(documents: DataFrame, shared: Broadcast[Windows]) -> DataFrame:
     """How often each shingle of the benchmark shard occurs in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(shared.value.shingles)
         windows, totals = shared.value, np.zeros(size, np.int64)
         for rows in in_slices(batches):
             _, shingles = windows.find_shingles(*windows.encode(rows["text"]))
@@ -231,10 +252,7 @@ def _corpus_frequencies(documents: DataFrame, shared: Broadcast[Windows], size:
         yield FREQUENCIES.batch(shingle=np.flatnonzero(totals), occurrences=totals[totals > 0])
 
     partial = documents.select(F.col("text").cast("string")).mapInArrow(count, FREQUENCIES.spark)
-    summed = partial.groupBy("shingle").agg(F.sum("occurrences").alias("total")).toArrow()
-    frequencies = np.zeros(size, np.int64)
-    frequencies[summed["shingle"].to_numpy()] = summed["total"].to_numpy()
-    return frequencies
+    return partial.groupBy("shingle").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def _occurrences(

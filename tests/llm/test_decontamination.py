@@ -9,9 +9,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from revmill.llm import decontamination
 from revmill.llm.decontamination import Matching, mark_contamination, remove_contaminated
 from tests.llm.support import documents, edited, prose, with_odd_rows
-from tests.support import frame, in_order, physical_plan, rows_of
+from tests.support import executed_plans, frame, in_order, physical_plan, rows_of
 
 ITEMS = "item_id long, text string"
 
@@ -69,7 +70,9 @@ def tables() -> tuple[list[tuple], list[tuple]]:
         (Matching(), 10**6),
         (Matching(), 250),
         (Matching(containment=0.5), 10**6),
+        (Matching(containment=0.5), 250),
         (Matching(window_words=2), 10**6),
+        (Matching(window_words=2), 250),
     ],
 )
 def test_marks_equal_brute_force(spark, matching, shard_bytes):
@@ -81,6 +84,26 @@ def test_marks_equal_brute_force(spark, matching, shard_bytes):
     assert found == by_brute_force(rows, items, matching)
 
 
+def test_only_tasks_build_the_index(spark, monkeypatch):
+    # Workers import the module for themselves, so this holds for the calling process alone.
+    for part in (decontamination.Windows, decontamination.PrefixIndex):
+        monkeypatch.setattr(part, "__init__", lambda *_: pytest.fail("built outside a task"))
+    marked = mark_contamination(documents(spark, [(1, "a b")]), frame(spark, [(7, "b")], ITEMS))
+    assert rows_of(marked, "hit_words", "item_ids") == [([1], ["7"])]
+
+
+def test_a_large_benchmark_copies_the_corpus_once_and_marks_all_of_a_long_text(spark):
+    words = [f"w{n}" for n in range(1_200)]
+    items = frame(spark, [(n, " ".join(words[n : n + 10])) for n in range(1_191)], ITEMS)
+    rows = frame(spark, [(" ".join(words), "mine")], "text string, carried_along string")
+    with executed_plans() as plans:
+        marked = mark_contamination(rows, items, shard_bytes=20_000)
+    assert sum("carried_along" in plan for plan in plans[spark]) == 1
+    assert rows_of(marked, "carried_along", "n_words", "hit_words", "item_ids") == [
+        ("mine", 1_200, list(range(1_200)), sorted(map(str, range(1_191))))
+    ]
+
+
 def test_clean_documents_stay_unchanged_and_unshuffled(spark):
     rows = frame(spark, [(1, "a secret b"), (2, "secrets"), (3, None)], "doc_id long, text string")
     clashing = rows.withColumn("hit_words", F.lit("mine"))
