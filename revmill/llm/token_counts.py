@@ -1,4 +1,4 @@
-"""Exact token counts without a shuffle, from a two-tier lookup of pre-token lengths.
+"""Exact token counts without a shuffle of texts, from a two-tier lookup of pre-token lengths.
 
 The first tier is a compact hash table of frequent pre-tokens, broadcast to all executors. What it
 lacks goes to the second, a cache in each worker in front of the tokenizer itself.
@@ -6,7 +6,6 @@ lacks goes to the second, a cache in each worker in front of the tokenizer itsel
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmill.llm.arrays import bounds_of, bytes_of, scramble, strings_of
+from revmill.llm.arrays import bounds_of, bytes_of, scramble
 from revmill.llm.columns import with_fields
 from revmill.llm.pretokens import ID_BYTES, Encoder, Vocabulary, worker_encoder
 from revmill.llm.tasks import Layout, byte_lengths, in_slices, per_text, prepare_workers
@@ -25,6 +24,7 @@ from revmill.llm.tasks import Layout, byte_lengths, in_slices, per_text, prepare
 KEY_BYTES = 24
 
 COUNTS = Layout(n_bytes=pa.int64(), n_tokens=pa.int64())
+OCCURRENCES = Layout(pretoken=pa.large_binary(), occurrences=pa.int64())
 FREQUENT = Layout(pretoken=pa.large_binary(), n_tokens=pa.int64())
 
 
@@ -71,19 +71,18 @@ def count_tokens(
     tokenizer_path: str,
     *,
     table_entries: int = 1 << 17,
-    warm_up_documents: int = 5_000,
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, as the tokenizer's library counts.
 
     The broadcast table holds at most ``table_entries`` pre-tokens, at 52 bytes each. They are the
-    most frequent in a draw of about ``warm_up_documents``. Both numbers affect only the speed.
+    most frequent in all documents, which a first pass counts. Their number affects only the speed.
 
     Every row is returned, repeated ones too. A null text counts as empty. Other columns pass
     through, except that the two results replace columns of their names.
     """
     spark = documents.sparkSession
     vocabulary = spark.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
-    frequent = _frequent_lengths(documents, vocabulary, table_entries, warm_up_documents)
+    frequent = _frequent_lengths(documents, vocabulary, table_entries)
     table = spark.sparkContext.broadcast(frequent)
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -99,26 +98,27 @@ def count_tokens(
 
 
 def _frequent_lengths(
-    documents: DataFrame, vocabulary: Broadcast[Vocabulary], entries: int, draws: int
+    documents: DataFrame, vocabulary: Broadcast[Vocabulary], entries: int
 ) -> LengthTable:
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(vocabulary.value)
-        seen: Counter[bytes] = Counter()
         for rows in in_slices(batches):
             pretokens = encoder.split(rows["text"])
             fits = byte_lengths(pretokens.vocabulary) < KEY_BYTES
-            counts = np.bincount(pretokens.codes)[fits].tolist()
-            short = strings_of(pretokens.vocabulary.filter(fits))
-            seen.update(dict(zip(short, counts, strict=True)))
-            if len(seen) > 4 * entries:
-                seen = Counter(dict(seen.most_common(2 * entries)))
-        chosen = pa.array(list(dict(seen.most_common(entries))), pa.large_binary())
-        yield FREQUENT.batch(pretoken=chosen, n_tokens=_encoded_lengths(encoder, chosen))
+            counts = np.bincount(pretokens.codes)[fits]
+            yield OCCURRENCES.batch(pretoken=pretokens.vocabulary.filter(fits), occurrences=counts)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(vocabulary.value)
+        for batch in batches:
+            chosen = batch["pretoken"].cast(pa.large_binary())
+            yield FREQUENT.batch(pretoken=chosen, n_tokens=_encoded_lengths(encoder, chosen))
 
     prepare_workers(documents.sparkSession)
-    texts = documents.select(F.col("text").cast("string"))
-    drawn = texts.sample(min(draws / max(texts.count(), 1), 1.0), seed=0).repartition(1)
-    frequent = drawn.mapInArrow(most_frequent, FREQUENT.spark).toArrow()
+    partial = documents.select(F.col("text").cast("string")).mapInArrow(count, OCCURRENCES.spark)
+    summed = partial.groupBy("pretoken").agg(F.sum("occurrences").alias("total"))
+    most_frequent = summed.orderBy(F.desc("total"), "pretoken").limit(entries)
+    frequent = most_frequent.mapInArrow(measure, FREQUENT.spark).toArrow()
     return LengthTable(frequent["pretoken"], frequent["n_tokens"].to_numpy())
 
 

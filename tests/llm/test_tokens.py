@@ -117,6 +117,24 @@ def test_counts_equal_the_librarys(spark, name, entries):
     assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == in_order(expected)
 
 
+def test_the_table_holds_the_most_frequent_pretokens_of_all_documents(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recorded(value):
+        sent.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    local = [f" only{letter}" for letter in "abcdefgh"]
+    # " spread" outnumbers " runner" only once the partitions are summed.
+    texts = [word * 200 for word in local] + [" spread"] * 120 + [" runner" * 100] + [""] * 50_000
+    count_tokens(documents(spark, enumerate(texts)), tokenizer_file(BYTES), table_entries=9)
+    (table,) = [value for value in sent if isinstance(value, LengthTable)]
+    frequent = [*local, " spread"]
+    lengths = [len(library(BYTES)(word)) for word in frequent]
+    assert table.get(pa.array([*frequent, " runner"])).tolist() == [*lengths, -1]
+
+
 def test_counting_shuffles_nothing_and_replaces_only_its_own_columns(spark):
     rows = frame(spark, [("a b", "old", "kept")], "text string, n_tokens string, pretoken string")
     counted = count_tokens(rows, tokenizer_file(BYTES))
