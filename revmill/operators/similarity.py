@@ -17,6 +17,9 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     insertion if some deletion from one gives the other. Joining on hashes of those shortened
     forms therefore brings together only true pairs, but for hash collisions, which the final
     distance check removes. The shuffle carries three numbers per form, however long the text is.
+
+    No side is broadcast. Spark would judge the forms by the compressed size of the texts, although
+    there is one per letter, and gather them all in one process.
     """
     # In a fixed-width encoding a letter can be cut out without counting those before it.
     encoded = texts.select(F.encode(text, "UTF-32").alias("letters"), F.col(text).alias("label"))
@@ -32,11 +35,11 @@ def one_edit_pairs(texts: DataFrame, text: str) -> DataFrame:
     whole = labels.select("id", F.lit(ANYWHERE).alias("gap"), F.col("id").alias("form"))
     seeking = shortened.withColumn("gap", F.explode(F.array("gap", F.lit(ANYWHERE))))
     offered = shortened.unionByName(whole).withColumnRenamed("id", "other_id")
-    meetings = seeking.join(offered, ["form", "gap"]).where("id <> other_id")
+    meetings = seeking.join(offered.hint("merge"), ["form", "gap"]).where("id <> other_id")
     candidates = meetings.select("id", "other_id").distinct()
     return (
-        candidates.join(labels.toDF("id", "one"), "id")
-        .join(labels.toDF("other_id", "other"), "other_id")
+        candidates.join(labels.toDF("id", "one").hint("merge"), "id")
+        .join(labels.toDF("other_id", "other").hint("merge"), "other_id")
         .where(F.levenshtein("one", "other", 1) == 1)
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()

@@ -82,7 +82,7 @@ def near_company_names(leads: DataFrame, min_length: int) -> DataFrame:
     return (
         one_edit_pairs(names, "name")
         .toDF("name_a", "name_b")
-        .join(names.toDF("name_a", "leads_a"), "name_a")
-        .join(names.toDF("name_b", "leads_b"), "name_b")
+        .join(names.toDF("name_a", "leads_a").hint("merge"), "name_a")
+        .join(names.toDF("name_b", "leads_b").hint("merge"), "name_b")
         .select("name_a", "name_b", "leads_a", "leads_b")
     )

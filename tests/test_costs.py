@@ -58,6 +58,17 @@ def test_a_long_id_list_is_not_copied_for_each_of_its_leads(spark, lake):
         assert rows_of(touches) == [(3.0, len(ids))]
 
 
+def test_company_names_and_their_shortened_forms_are_never_broadcast(spark, lake):
+    # The names are made up for the test; any two differ in at least two letters.
+    names = [f"{number:04d} and {number:04d} {'holding' * 20}" for number in range(2_000)]
+    slip = names[7][:-1]
+    source = lake(leads=[{"company_name": name} for name in [*names, slip, slip.upper()]])
+    small_heap = {"spark.sql.maxBroadcastTableSize": "10m"}
+    with session_settings(spark, small_heap), executed_plans() as plans:
+        assert rows_of(REPORTS["similar_company_names"](spark, source)) == [(slip, names[7], 2, 1)]
+    assert "Broadcast" not in "".join(plans[spark])
+
+
 def test_a_broadcast_is_forced_by_measured_size_and_never_by_file_size(spark):
     rows = spark.range(10**6)
     wide = materialize(spark.range(0, 50, 1, 1).withColumn("text", F.repeat(F.lit("x"), 10_000)))
