@@ -73,9 +73,12 @@ def narrow_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
     The range of the batch's keys lets the scan skip files. The keys are broadcast if their
     measured size is within the session's limit.
     """
-    keys = batch.select(on).distinct()
-    first, last, size = keys.agg(F.min(on), F.max(on), F.sum(_row_bytes(keys))).first()
-    fits = (size or 0) <= broadcast_limit(table.sparkSession)
+    values, limit = batch.select(on), broadcast_limit(table.sparkSession)
+    keys = values.distinct()
+    rough_size = F.approx_count_distinct(on) * F.min(_row_bytes(values))
+    first, last, least = values.agg(F.min(on), F.max(on), rough_size).first()
+    # Measuring takes a shuffle, which is spared where the keys are plainly too many.
+    fits = (least or 0) <= limit and (keys.agg(F.sum(_row_bytes(keys))).first()[0] or 0) <= limit
     in_range = table.where(F.col(on).between(first, last))
     return in_range.join(F.broadcast(keys) if fits else keys, on, "left_semi")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmill.functions.dates import in_period, month_start, wall_clock
@@ -24,7 +24,15 @@ from revmill.sources.scratch import staged
 from revmill.sources.tables import StoredTable, warehouse_table
 from revmill.streaming.runtime import LAST_BATCH, Feed, LiveTable, lacks_batch
 
-FACTS = ("date_entered", "earliest_contact_at", "entry_period")
+# What tells two rows of one lead apart. The kind of an alert follows from these.
+STATE = {
+    "date_entered": "timestamp_ntz",
+    "earliest_contact_at": "timestamp_ntz",
+    "entry_period": "date",
+    "first_interaction_at": "timestamp_ntz",
+    "waited_hours": "bigint",
+    "alert": "boolean",
+}
 CLOSING = "closing"
 UNDATED = date(1970, 1, 1)
 
@@ -54,11 +62,15 @@ def watch_responses(
     parked = warehouse_table(spark, target, "response_watch_parked", partition_by="contact_day")
 
     def load(batch: DataFrame, **notes: int) -> None:
-        if lacks_batch(watch, notes[LAST_BATCH]):
-            closing = datetime.combine(today() if today else rules.as_of, rules.calendar.closes)
-            with staged(spark, _changed_leads(watch, parked, batch, closing, rules)) as changes:
-                watch.upsert(changes, ["leadid"], **notes, **{CLOSING: closing.isoformat()})
-        _park_and_release(parked, watch, batch, notes)
+        closing = datetime.combine(today() if today else rules.as_of, rules.calendar.closes)
+        with staged(spark, _touched_leads(watch, batch, closing, rules)) as leads:
+            new = _contacts(batch)
+            waiting = parked.read() if parked.exists() else new.limit(0)
+            if lacks_batch(watch, notes[LAST_BATCH]):
+                changed = _changed_leads(leads, new.unionByName(waiting), closing, rules)
+                with staged(spark, changed) as changes:
+                    watch.upsert(changes, ["leadid"], **notes, **{CLOSING: closing.isoformat()})
+            _park_and_release(parked, leads, new, waiting, notes)
 
     def read() -> DataFrame:
         alerted = watch.read().where(F.isnotnull("alert") & in_period("date_entered", since))
@@ -76,47 +88,54 @@ def _contacts(batch: DataFrame) -> DataFrame:
     return contacts.withColumn("contact_day", F.to_date("interaction_at"))
 
 
-def _released(parked: StoredTable, batch: DataFrame) -> DataFrame:
-    """The parked contacts of the batch's leads."""
-    if not parked.exists():
-        return _contacts(batch).limit(0)
-    return lookup(parked.read(), _leads(batch).select("leadid").distinct(), "leadid", "left_semi")
+def _state(name: str) -> Column:
+    """One part of a lead's ``STATE``. All have a fixed width, so grouping them needs no sort."""
+    return F.isnotnull(name) if name == "alert" else F.col(name)
+
+
+def _touched_leads(
+    watch: StoredTable, batch: DataFrame, closing: datetime, rules: ScoringRules
+) -> DataFrame:
+    """Each lead once that the batch, or a move of the closing time, may change.
+
+    The ``stored_`` columns hold its state so far, and ``arrived`` marks the batch's own leads.
+    """
+    no_state = {f"stored_{name}": F.lit(None).cast(to) for name, to in STATE.items()}
+    leads = _leads(batch).withColumns({"arrived": F.lit(True), **no_state})
+    if watch.exists():
+        earlier = narrow_to(watch.read(), batch, "leadid")
+        if watch.note(CLOSING) != closing.isoformat():
+            answered = F.col("first_interaction_at")
+            is_waiting = answered.isNull() | (answered > wall_clock(closing))
+            watched = watch.read().where(F.col("entry_period") >= rules.month_start)
+            earlier = earlier.union(watched.where(is_waiting))
+        state = [_state(name).alias(f"stored_{name}") for name in STATE]
+        stored = earlier.select("leadid", "date_entered", *state)
+        leads = leads.unionByName(stored, allowMissingColumns=True)
+    merged = [F.min(name).alias(name) for name in ("date_entered", "arrived", *no_state)]
+    return leads.groupBy("leadid").agg(*merged)
 
 
 def _changed_leads(
-    watch: StoredTable,
-    parked: StoredTable,
-    batch: DataFrame,
-    closing: datetime,
-    rules: ScoringRules,
+    leads: DataFrame, contacts: DataFrame, closing: datetime, rules: ScoringRules
 ) -> DataFrame:
-    """The new rows of the leads that the batch, or a move of the closing time, changes."""
-    no_facts = {"earliest_contact_at": "timestamp_ntz", "entry_period": "date"}
-    leads = _leads(batch).withColumns({name: F.lit(None).cast(to) for name, to in no_facts.items()})
-    contacts = _contacts(batch).unionByName(_released(parked, batch))
-    if not watch.exists():
-        return _with_alerts(leads, contacts, closing, rules)
-    earlier = narrow_to(watch.read(), batch, "leadid")
-    if watch.note(CLOSING) != closing.isoformat():
-        answered = F.col("first_interaction_at")
-        is_waiting = answered.isNull() | (answered > wall_clock(closing))
-        watched = watch.read().where(F.col("entry_period") >= rules.month_start)
-        earlier = earlier.union(watched.where(is_waiting))
-    leads = leads.unionByName(earlier.select("leadid", *FACTS))
-    return _with_alerts(leads, contacts, closing, rules).subtract(earlier)
+    """The new rows of those touched leads whose state is not the stored one."""
+    now = F.struct(*[_state(name).alias(name) for name in STATE])
+    before = F.struct(*[F.col(f"stored_{name}").alias(name) for name in STATE])
+    judged = _with_alerts(leads, contacts, closing, rules)
+    return judged.where(~now.eqNullSafe(before)).select("leadid", *STATE)
 
 
 def _with_alerts(
     leads: DataFrame, contacts: DataFrame, closing: datetime, rules: ScoringRules
 ) -> DataFrame:
-    """Each lead once. It stays in its first partition: its day if it is watched, else its month."""
+    """A lead stays in its first partition: its day if it is watched, else its month."""
     watched_from = F.when(in_period("date_entered", rules.month_start), F.col("date_entered"))
     period = F.coalesce(
-        "entry_period", F.to_date(watched_from), month_start("date_entered"), F.lit(UNDATED)
+        "stored_entry_period", F.to_date(watched_from), month_start("date_entered"), F.lit(UNDATED)
     )
-    distinct = leads.groupBy("leadid").agg(*[F.min(name).alias(name) for name in FACTS])
-    placed = distinct.withColumns({"entry_period": period, "watched_from": watched_from})
-    earliest = F.least("earliest_contact_at", "interaction_at")
+    placed = leads.withColumns({"entry_period": period, "watched_from": watched_from})
+    earliest = F.least("stored_earliest_contact_at", "interaction_at")
     times = {
         "earliest_contact_at": earliest,
         "first_interaction_at": F.when(earliest <= wall_clock(closing), earliest),
@@ -129,20 +148,21 @@ def _with_alerts(
         .withColumns(times)
         .withColumn("waited_hours", waited)
         .withColumn("alert", F.when(F.col("waited_hours") > rules.sla_hours, kind))
-        .drop("watched_from", "interaction_at", "waited_until")
     )
 
 
 def _park_and_release(
-    parked: StoredTable, watch: StoredTable, batch: DataFrame, notes: dict[str, int]
+    parked: StoredTable, leads: DataFrame, new: DataFrame, waiting: DataFrame, notes: dict[str, int]
 ) -> None:
     """This follows the watch's own commit, so a stop between the two loses no contact."""
-    known = narrow_to(watch.read().select("leadid"), batch, "leadid")
-    unknown = lookup(_contacts(batch), known, "leadid", "left_anti")
-    arrived = _leads(batch).select("leadid").distinct()
+    arrived = leads.where("arrived").select("leadid")
+    unknown = lookup(new, leads.select("leadid"), "leadid", "left_anti")
+    # A row without a contact has its day rewritten.
+    released = lookup(waiting, arrived, "leadid", "left_semi").select("contact_day").distinct()
 
     def still_parked(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(stored.unionByName(changes).distinct(), arrived, "leadid", "left_anti")
+        kept = lookup(stored, arrived, "leadid", "left_anti")
+        return kept.unionByName(changes.where(F.isnotnull("interaction_at"))).distinct()
 
-    with staged(parked.spark, unknown.unionByName(_released(parked, batch))) as changes:
+    with staged(parked.spark, unknown.unionByName(released, allowMissingColumns=True)) as changes:
         parked.merge(changes, still_parked, **notes)

@@ -84,6 +84,13 @@ def test_a_table_is_narrowed_to_a_batch_at_its_scan(spark):
     assert rows_of(narrowed) == [(40,), (45,)]
 
 
+def test_keys_that_are_plainly_too_many_to_broadcast_are_not_shuffled_to_measure_them(spark):
+    with session_settings(spark, {BROADCAST_LIMIT: "1k"}), executed_plans() as plans:
+        narrowed = narrow_to(spark.range(2000), materialize(spark.range(0, 2000, 2)), "id")
+    assert "hashpartitioning" not in "".join(plans[spark])
+    assert rows_of(narrowed) == [(number,) for number in range(0, 2000, 2)]
+
+
 def test_storage_stays_flat_and_recent_versions_stay_readable(spark, target):
     foreign = Path(target, "numbers", "data", "load_id=of-another-run")
     foreign.mkdir(parents=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
@@ -18,7 +19,7 @@ from revmill.sources.lake import read_table
 from revmill.sources.tables import warehouse_table
 from revmill.streaming import alerts, board, ingest, sessions, totals
 from revmill.streaming.runtime import Feed, LiveTable, lacks_batch
-from tests.support import arrow_table, by_key, rewritten, rows_of
+from tests.support import arrow_table, by_key, executed_plans, rewritten, rows_of
 
 
 @pytest.fixture
@@ -244,6 +245,20 @@ def test_the_watch_rewrites_only_changed_days_and_releases_parked_contacts(spark
         assert (run(), rows_of(parked.read(), "leadid")) == (expected, [("unknown",)])
 
 
+def test_a_batch_reads_the_watch_once_to_find_its_leads_and_once_to_rewrite(spark, feed, target):
+    land(feed, "leads", {"leadid": "a", "date_entered": monday("09:00")})
+    land(feed, "interactions", call(1, "b,unknown", "15:00"))
+    alerts.watch_responses(spark, feed, target).wait()
+    land(feed, "leads", {"leadid": "b", "date_entered": monday("09:00")})
+    land(feed, "interactions", call(2, "a", "17:00"), call(1, "b,unknown", "15:00"))
+    with executed_plans() as plans:
+        found = alerts.watch_responses(spark, feed, target).finish()
+    assert by_key(found, "leadid", "waited_hours") == {"a": 8, "b": 6}
+    parked = warehouse_table(spark, target, "response_watch_parked", "contact_day")
+    assert rows_of(parked.read()) == [("unknown", monday("15:00"), date(2026, 2, 2))]
+    assert len(re.findall("FileScan.*/response_watch/data", "".join(plans[spark]))) == 2
+
+
 def test_the_board_recounts_only_the_ranges_of_changed_tasks(spark, feed, target):
     stored = warehouse_table(spark, target, "task_board", "id_range")
 
